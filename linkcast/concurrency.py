@@ -1,0 +1,18 @@
+"""Submitting independent Spark actions side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run the actions at once, so that a small one doesn't leave the cluster idle.
+
+    Returns their results in order. All of them end before the first failure is raised.
+    """
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(in_session(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,0 +1,157 @@
+"""Running a whole table of forecast requests at once, each with its own link and settings."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkcast.concurrency import run_together
+from linkcast.functions.text import PADDED_DATE
+from linkcast.links import LABELLED_LINK, LINK
+from linkcast.operators import arima, series
+from linkcast.operators.forecast import READING_ORDER
+from linkcast.operators.histories import build_histories
+from linkcast.operators.rollup import daily_rollup
+from linkcast.operators.skew import Parts
+from linkcast.plans.export_run import ExportRun
+from linkcast.sinks.folder_tree import dated_lines, file_of, write_tree
+from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES
+from linkcast.sources.tables import read_table
+from linkcast.workspace import materialize, new_folder
+
+# Requests that agree in these columns share one history and one model.
+_VARIANT = [*LINK, "base", "trend"]
+_LEVELS = ("request_id", *LABELLED_LINK)
+_REQUESTS_PER_PART = 20_000
+
+
+def run_forecast_requests(
+    spark: SparkSession, data_dir: str, output: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Validate and run every submitted forecast request; an invalid one doesn't stop the others.
+
+    ``exports`` names a folder of CSV files to use in place of the ``export_lines`` table. One row
+    per request; see :func:`serve_requests`.
+    """
+    run = ExportRun(spark, exports or data_dir, output or new_folder(spark, "requests"))
+    requests = read_table(spark, data_dir, "forecast_requests")
+    return serve_requests(requests, run.readings(), run.output).drop("reason")
+
+
+def serve_requests(submitted: DataFrame, readings: DataFrame, output: str) -> DataFrame:
+    """Write each request's files and a report, and return the report.
+
+    ``status`` is ``invalid``, with a ``reason``; ``no_data`` for an unknown link; ``too_short``
+    if ARIMA has under five observations; or ``done``. Files go to
+    ``output/requests/<request_id>/cbu/phub/cmts/macdomain``. An LSTM request gets its history and
+    threshold, which ``lstm_forecast_job`` can then train on.
+    """
+    requests = validate_requests(submitted)
+    is_valid, wants_arima = F.col("reason").isNull(), F.col("model") == "ARIMA"
+    variants = (
+        requests.where(is_valid)
+        .groupBy(*_VARIANT)
+        .agg(F.count("*").alias("n_rows"), F.bool_or(wants_arima).alias("needs_model"))
+    )
+    daily = daily_rollup(readings).join(variants, list(LINK))
+    keys = [*_VARIANT, "needs_model"]
+    histories = materialize(build_histories(daily, keys, F.col("base"), F.col("trend")))
+
+    parts = Parts(readings.groupBy(*LINK).agg(F.count("*").alias("n_rows")), LINK)
+    is_raw = F.col("values").isNull()
+    raw_variants = parts.repeat(histories.where(is_raw).select(*keys))
+    raw = materialize(parts.assign(readings).join(raw_variants, [*LINK, "part"]))
+
+    model = [*_VARIANT, *arima.MODEL_COLUMNS]
+    packed_models = arima.fit(histories.where(~is_raw & F.col("needs_model")))
+    raw_models = arima.fit_readings(raw.where("needs_model"), _VARIANT, READING_ORDER)
+    models = packed_models.select(*model).unionByName(raw_models.select(*model))
+    answers = histories.join(models, _VARIANT, "left")
+    served = materialize(
+        Parts(variants, _VARIANT, _REQUESTS_PER_PART)
+        .join(requests.where(is_valid), answers, "left")
+        .withColumn("forecast", F.when(wants_arima, arima.forecast_values(F.col("horizon"))))
+    )
+
+    files = _packed_files(served).unionByName(_raw_files(served, raw, parts))
+    report = _report(served.unionByName(requests.where(~is_valid), allowMissingColumns=True))
+    run_together(
+        submitted.sparkSession,
+        lambda: write_tree(files, f"{output}/requests", _LEVELS),
+        lambda: report.hint("rebalance").write.parquet(f"{output}/report"),
+    )
+    return report
+
+
+def validate_requests(submitted: DataFrame) -> DataFrame:
+    """Type the arguments of each request, and add the ``reason`` why it is invalid, if it is.
+
+    Any ``base`` but ``average`` and ``peak`` means no roll-up. Only ARIMA reads the horizon.
+    """
+    model, trend, base, horizon = (F.col(name) for name in ("model", "trend", "base", "horizon"))
+    steps = F.when(horizon.rlike(r"\A[0-9]+\z"), horizon.try_cast("int"))
+    rules = {f"{name} is missing": F.col(name).isNotNull() for name in (*LABELLED_LINK, "base")} | {
+        "model must be ARIMA or LSTM": model.isin("ARIMA", "LSTM"),
+        "trend must be True or False": trend.isin("True", "False"),
+        "horizon must be a positive 32-bit integer": ~model.eqNullSafe("ARIMA") | (steps > 0),
+    }
+    broken = (F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items())
+    return submitted.select(
+        *_LEVELS,
+        "model",
+        steps.alias("horizon"),
+        F.when(base.isin("average", "peak"), base).otherwise("raw").alias("base"),
+        (trend == "True").alias("trend"),
+        F.nullif(F.concat_ws("; ", *broken), F.lit("")).alias("reason"),
+    )
+
+
+def _report(requests: DataFrame) -> DataFrame:
+    status = (
+        F.when(F.col("reason").isNotNull(), "invalid")
+        .when(~_has_history(), "no_data")
+        .when((F.col("model") == "ARIMA") & ~arima.is_fitted(), "too_short")
+        .otherwise("done")
+    )
+    return requests.select(
+        "request_id",
+        status.alias("status"),
+        F.col("n_obs").alias("history_rows"),
+        F.col("highest").alias("history_max"),
+        "last_day",
+        "threshold",
+        F.when(_has_history(), F.coalesce(F.array_size("forecast"), F.lit(0))).alias(
+            "forecast_rows"
+        ),
+        "forecast",
+        "reason",
+    )
+
+
+def _packed_files(served: DataFrame) -> DataFrame:
+    history = F.when(F.col("trend"), dated_lines("days", "values")).otherwise(
+        dated_lines("days", "values", PADDED_DATE)
+    )
+    forecast_days = series.days_after("last_day", F.array_size("forecast"))
+    files = F.array(
+        file_of(HISTORIES, history),
+        file_of(FORECASTS, dated_lines(forecast_days, "forecast", date_first=False)),
+        file_of(CAPACITIES, F.col("threshold")),
+    )
+    return served.select(*_LEVELS, F.inline(files))
+
+
+def _raw_files(served: DataFrame, raw: DataFrame, parts: Parts) -> DataFrame:
+    """One file per raw history, or one per part of it where the link is too busy for one task."""
+    point = F.struct(*READING_ORDER, F.col("traffic").alias("value"))
+    texts = (
+        raw.groupBy(*LINK, "part")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .transform(series.from_points)
+        .select(*LINK, "part", dated_lines("days", "values", PADDED_DATE).alias("text"))
+    )
+    wanted = served.where(_has_history() & F.col("values").isNull()).select(*_LEVELS)
+    files = parts.repeat(wanted).join(texts, [*LINK, "part"])
+    return files.select(*_LEVELS, F.inline(F.array(file_of(HISTORIES, files.text, files.part))))
+
+
+def _has_history() -> Column:
+    return F.col("n_obs").isNotNull()
