@@ -87,7 +87,7 @@ def predict_samples(
     segments: dict[str, tuple[Column, Column]],
     settings: LstmSettings = LstmSettings(),
 ) -> DataFrame:
-    """The lag samples of trained windows, each with its one-step ``prediction`` in traffic units."""
+    """The lag samples of trained windows, each with its unscaled one-step ``prediction``."""
     samples = windows.lag_samples(models, segments, settings.look_back)
     return samples.withColumn("prediction", predict(F.col("weights"), F.col("features"), settings))
 

@@ -178,7 +178,8 @@ def _narrow(runs: DataFrame, settings: WindowSettings) -> DataFrame:
 def _inner_by_date(in_line_order: Column, settings: WindowSettings) -> Column:
     head, tail = settings.trim
     inner = between(in_line_order, head + 1, F.size("lines") - tail)
-    return F.sort_array(F.transform(inner, lambda line: _reordered(line, "day", "line_no", "value")))
+    date_first = F.transform(inner, lambda line: _reordered(line, "day", "line_no", "value"))
+    return F.sort_array(date_first)
 
 
 def _reordered(line: Column, *fields: str) -> Column:

@@ -90,8 +90,8 @@ def arima_backtest_error(spark: SparkSession, data_dir: str) -> DataFrame:
     split = windows.split_backtest(downstream_peaks(spark, data_dir))
     segments = windows.per_segment(_fitted(split, F.col("n_train")), windows.train_and_backtest())
     first, last = F.greatest("first", F.lit(2)), F.col("last")
-    scored = segments.withColumn("mse", arrays.mean_square(arrays.between("residuals", first, last)))
-    return scored.select(
+    mse = arrays.mean_square(arrays.between("residuals", first, last))
+    return segments.withColumn("mse", mse).select(
         *LINK,
         "segment",
         (last - first + 1).cast("bigint").alias("n_scored"),

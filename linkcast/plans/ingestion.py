@@ -33,7 +33,8 @@ def ingest_exports(spark: SparkSession, source: str, output: str | None = None)
     routed = classified.withColumns(
         {"line": F.when(~export_lines.is_ok(), F.col("line")), "table": table}
     )
-    return write_table(routed, output or new_folder(spark, "ingested"), "table").drop("line", "table")
+    written = write_table(routed, output or new_folder(spark, "ingested"), "table")
+    return written.drop("line", "table")
 
 
 def audit_export_files(spark: SparkSession, source: str) -> DataFrame:
@@ -42,10 +43,10 @@ def audit_export_files(spark: SparkSession, source: str) -> DataFrame:
     One row per file, with its lines counted by verdict. ``n_repeated`` counts ok lines whose
     exact text stands earlier in this file or one before it; they would count twice in a roll-up.
     """
-    classified = _classified_exports(spark, source)
+    classified, verdict = _classified_exports(spark, source), F.col("verdict")
     counts = classified.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("verdict") == each).alias(f"n_{each}") for each in export_lines.VERDICTS),
+        *(F.count_if(verdict == each).alias(f"n_{each}") for each in export_lines.VERDICTS),
         F.min(F.when(export_lines.is_bad(), F.col("line_no"))).alias("first_bad_line"),
     )
     originals = (

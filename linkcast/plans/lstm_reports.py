@@ -225,7 +225,7 @@ def best_model_per_history(spark: SparkSession, source: str) -> DataFrame:
 def lstm_setting_search(
     spark: SparkSession, source: str, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:
-    """Tune look-back, units, epochs and learning rate per saved history, and forecast with the best.
+    """Tune look-back, units, epochs and learning rate per history, and forecast with the best.
 
     One row per folder and step. ``backtest_rmse`` is the winner's one-step error in traffic units
     and ``default_rmse`` that of the default settings. The winner was picked on those same days, so

@@ -143,7 +143,7 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
-    """Measure the autocorrelation of each link's peaks, to judge model order and look-back.
+    """Measure the autocorrelation of each link's peaks, to choose model order and look-back.
 
     One row per link and lag. A lag counts observations, and a constant series has a null ``acf``.
     """
