@@ -12,7 +12,7 @@ PADDED_DATE = "MM/dd/yyyy"
 PLAIN_DATE = "M/d/yyyy"
 
 _DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_CHARACTERS = r"\A[0123456789.eE +-]+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -31,17 +31,17 @@ def parse_decimal(text: Column) -> Column:
     A bare cast would also take ``NaN``, ``1d`` and hexadecimal. A huge exponent still overflows
     to infinity, so check the result with :func:`is_finite`.
     """
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:
     """A real month/day/year date, padded or not, with nothing around it."""
-    return F.when(text.rlike(_DATE + r"\z"), F.try_to_date(text, PLAIN_DATE))
+    return F.when(text.rlike(_DATE + r"\z"), _cast_leading_date(text))
 
 
 def leading_date(text: Column) -> Column:
     """The real month/day/year date that the text starts with."""
-    return F.try_to_date(F.regexp_extract(text, _DATE, 0), PLAIN_DATE)
+    return F.when(text.rlike(_DATE), _cast_leading_date(text))
 
 
 def after_date(text: Column) -> Column:
@@ -62,3 +62,11 @@ def evaluated_once(**columns: Column) -> Column:
     would parse each line again for every condition. It doesn't push through a generator.
     """
     return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def _cast_leading_date(text: Column) -> Column:
+    """Moving the year to the front allows a cast, which is cheaper than parsing by pattern."""
+    month_and_day = F.substring_index(text, "/", 2)
+    year = F.substr(text, F.length(month_and_day) + 2, F.lit(4))
+    iso_date = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    return iso_date.try_cast("date")

@@ -7,6 +7,8 @@ import pyarrow as pa
 
 # Enough series to hide NumPy's cost per call, few enough for the matrices to stay in cache.
 _BLOCK_SERIES = 512
+# Below this length, padding a series costs less than giving it a block of its own.
+_SMALLEST_CLASS = 256
 
 
 def lengths_of(lists: pa.Array) -> np.ndarray:
@@ -15,8 +17,8 @@ def lengths_of(lists: pa.Array) -> np.ndarray:
 
 
 def size_class(lengths: np.ndarray) -> np.ndarray:
-    """The next power of two. Series of one class share a matrix that is at least half full."""
-    return 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
+    """The next power of two. Series share a matrix by class, so a long one pads no short ones."""
+    return 1 << np.ceil(np.log2(np.maximum(lengths, _SMALLEST_CLASS))).astype(np.int64)
 
 
 def to_matrix(lists: pa.Array, min_width: int = 0) -> np.ndarray:

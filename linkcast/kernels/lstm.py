@@ -25,8 +25,11 @@ from linkcast.kernels.batches import (
     to_structs,
 )
 
-VECTOR_TYPE = pa.list_(pa.float64())
-FIT_TYPE = pa.struct({"weights": VECTOR_TYPE, "loss": pa.float64(), "holdout_loss": pa.float64()})
+_VECTOR = pa.list_(pa.float64())
+RUN_TYPE = pa.struct({"one_step": _VECTOR, "fed_back": _VECTOR})
+FIT_TYPE = pa.struct(
+    [("weights", _VECTOR), ("loss", pa.float64()), ("holdout_loss", pa.float64()), *RUN_TYPE]
+)
 
 # Adam's decay rates and stabilizer (Kingma and Ba, 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -92,9 +95,13 @@ def evaluate(
 
 
 def fit_series(
-    scaled: pa.Array, n_train: pa.Array, choice: pa.Array, options: Sequence[LstmSettings]
+    scaled: pa.Array,
+    n_train: pa.Array,
+    choice: pa.Array,
+    options: Sequence[LstmSettings],
+    horizon: int,
 ) -> pa.Array:
-    """Train one network per series on its first ``n_train`` values, with ``options[choice]``.
+    """Train a network on each series' first ``n_train`` values, with ``options[choice]``; run it.
 
     The last train value is not a label. ``holdout_loss`` covers every value after it.
     """
@@ -102,46 +109,36 @@ def fit_series(
     n_samples = train_lengths - np.array([option.look_back for option in options])[choices] - 1
 
     def fit_block(rows: np.ndarray, chosen: int, _: int) -> pa.Array:
-        settings, y = options[chosen], np.ascontiguousarray(to_matrix(scaled.take(rows)).T)
-        weights = _train(y, n_samples[rows], settings)
+        y, lags = _by_position(scaled.take(rows)), options[chosen].look_back
+        weights = _train(y, n_samples[rows], options[chosen])
+        one_step, fed_back = _run(weights, y, lengths[rows], lags, horizon)
 
-        starts = np.arange(len(y) - settings.look_back)[:, None]
-        features, labels = _samples(y, starts, settings.look_back)
-        squared = (evaluate(weights, features)[0] - labels) ** 2
-        label_at = starts + settings.look_back
+        squared, label_at = (one_step - y[lags:]) ** 2, np.arange(lags, len(y))[:, None]
         held_out = (label_at >= train_lengths[rows]) & (label_at < lengths[rows])
         return to_structs(
             FIT_TYPE,
             weights=to_lists(weights.T),
-            loss=_mean_where(squared, starts < n_samples[rows]),
+            loss=_mean_where(squared, label_at < train_lengths[rows] - 1),
             holdout_loss=_mean_where(squared, held_out),
+            one_step=to_lists(one_step.T, lengths[rows] - lags),
+            fed_back=to_lists(fed_back.T),
         )
 
     return map_blocks(fit_block, n_samples > 0, (choices, size_class(lengths)), FIT_TYPE)
 
 
-def feed_back(
-    scaled: pa.Array,
-    weights: pa.Array,
-    choice: pa.Array,
-    options: Sequence[LstmSettings],
-    horizon: int,
-) -> pa.Array:
-    """Continue each series by ``horizon`` values, using every output as the next input."""
+def run_series(scaled: pa.Array, weights: pa.Array, lags: int, horizon: int) -> pa.Array:
+    """Run each series through its already trained network."""
     lengths = lengths_of(scaled)
 
-    def continue_block(rows: np.ndarray, chosen: int, _: int) -> pa.Array:
-        lags = options[chosen].look_back
-        networks = np.ascontiguousarray(to_matrix(weights.take(rows)).T)
-        newest = lengths[rows] - lags + np.arange(lags)[:, None]
-        path = np.empty((lags + horizon, len(rows)))
-        path[:lags] = np.take_along_axis(to_matrix(scaled.take(rows)).T, newest, axis=0)
-        for step in range(horizon):
-            path[lags + step] = evaluate(networks, path[step : step + lags, None])[0]
-        return to_lists(path[lags:].T)
+    def run_block(rows: np.ndarray, _: int) -> pa.Array:
+        networks, y = _by_position(weights.take(rows)), _by_position(scaled.take(rows))
+        one_step, fed_back = _run(networks, y, lengths[rows], lags, horizon)
+        one_step = to_lists(one_step.T, lengths[rows] - lags)
+        return to_structs(RUN_TYPE, one_step=one_step, fed_back=to_lists(fed_back.T))
 
-    labels = choice.to_numpy(), size_class(lengths)
-    return map_blocks(continue_block, lengths_of(weights) > 0, labels, VECTOR_TYPE)
+    runnable = (lengths_of(weights) > 0) & (lengths >= lags)
+    return map_blocks(run_block, runnable, [size_class(lengths)], RUN_TYPE)
 
 
 def normal_equations(weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -184,6 +181,22 @@ def _train(y: np.ndarray, n_samples: np.ndarray, settings: LstmSettings) -> np.n
     return weights
 
 
+def _run(
+    weights: np.ndarray, y: np.ndarray, n: np.ndarray, lags: int, horizon: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The output for each value from those before it, and the outputs fed back beyond the end."""
+    features, _ = _samples(y, np.arange(len(y) - lags)[:, None], lags)
+    path = np.empty((lags + horizon, len(n)))
+    path[:lags] = np.take_along_axis(y, n - lags + np.arange(lags)[:, None], axis=0)
+    for step in range(horizon):
+        path[lags + step] = evaluate(weights, path[step : step + lags, None])[0]
+    return evaluate(weights, features)[0], path[lags:]
+
+
+def _by_position(lists: pa.Array) -> np.ndarray:
+    return np.ascontiguousarray(to_matrix(lists).T)
+
+
 def _samples(y: np.ndarray, starts: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
     windows = y[starts + np.arange(lags + 1)[:, None, None], np.arange(y.shape[1])]
     return windows[:-1], windows[-1]

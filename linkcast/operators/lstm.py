@@ -1,18 +1,21 @@
 """One small LSTM per window: training, one-step predictions and forecasts.
 
-Training and feeding back run in NumPy on batches of windows. One-step predictions are a column
-expression over the ``weights`` array, so a stored model table is scored without Python.
+A single pass of NumPy over each batch of windows trains their networks and runs them. It adds:
+
+* ``predictions``, which lines up with ``values``: the output for each from the values before it;
+* ``forecasts``, for the days after ``last_day``, where each output is fed back as the next input.
+
+Both are in traffic units, and null for a window without a network.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from linkcast.functions.arrays import between
 from linkcast.functions.scaling import unscale
 from linkcast.kernels import lstm as kernel
 from linkcast.kernels.lstm import LstmSettings
@@ -21,99 +24,76 @@ from linkcast.operators import series, windows
 DEFAULT_HORIZON = 100
 
 
-def sample_count(look_back: Column | int) -> Column:
+def sample_count(look_back: Column | int = LstmSettings.look_back) -> Column:
     """How many train samples a window gives. It takes one to train a network."""
     return F.greatest(F.col("n_train") - look_back - 1, F.lit(0))
 
 
-def fit(prepared: DataFrame, settings: LstmSettings = LstmSettings()) -> DataFrame:
-    """Add trained ``weights`` to each window, null if it has no train sample.
+def fit(
+    prepared: DataFrame, horizon: int = 1, settings: LstmSettings = LstmSettings()
+) -> DataFrame:
+    """Train and run a network on each window. A window without a train sample gets nulls.
 
-    ``loss`` and ``holdout_loss`` are their mean squared errors, in scaled units, on the train
-    samples and on all backtest values. Weights depend on the window and the settings alone.
+    Also adds the ``weights``, which depend on the window and the settings alone, and their mean
+    squared errors in scaled units: ``loss`` on the train samples, ``holdout_loss`` on the backtest.
     """
-    return fit_chosen(prepared, [settings], F.lit(0))
+    return fit_chosen(prepared, horizon, [settings], F.lit(0))
 
 
-def fit_trainable(prepared: DataFrame, settings: LstmSettings = LstmSettings()) -> DataFrame:
+def fit_trainable(
+    prepared: DataFrame, horizon: int = 1, settings: LstmSettings = LstmSettings()
+) -> DataFrame:
     """As :func:`fit`, without the windows that are too short."""
-    return fit(prepared.where(sample_count(settings.look_back) > 0), settings)
+    return fit(prepared.where(sample_count(settings.look_back) > 0), horizon, settings)
 
 
-def fit_chosen(prepared: DataFrame, options: Sequence[LstmSettings], choice: Column) -> DataFrame:
+def fit_chosen(
+    prepared: DataFrame, horizon: int, options: Sequence[LstmSettings], choice: Column
+) -> DataFrame:
     """As :func:`fit`, with ``options[choice]`` as the settings of each row."""
+    series.check_horizon(horizon)
 
     @F.arrow_udf(from_arrow_type(kernel.FIT_TYPE))
     def train_lstm(scaled: pa.Array, n_train: pa.Array, chosen: pa.Array) -> pa.Array:
-        return kernel.fit_series(scaled, n_train, chosen, options)
+        return kernel.fit_series(scaled, n_train, chosen, options, horizon)
 
-    fitted = prepared.withColumn("fit", train_lstm("scaled", "n_train", choice))
-    return fitted.select("*", "fit.*").drop("fit")
+    return _with_results(prepared, train_lstm("scaled", "n_train", choice))
 
 
-def with_forecasts(
-    models: DataFrame, horizon: int, settings: LstmSettings = LstmSettings()
-) -> DataFrame:
-    """Add ``forecasts``: the ``horizon`` values after ``last_day``, unscaled; null if untrained."""
-    return with_chosen_forecasts(models, horizon, [settings], F.lit(0))
-
-
-def with_chosen_forecasts(
-    models: DataFrame, horizon: int, options: Sequence[LstmSettings], choice: Column
-) -> DataFrame:
-    """As :func:`with_forecasts`, with ``options[choice]`` as the settings of each row."""
+def run(models: DataFrame, horizon: int = 1, look_back: int = LstmSettings.look_back) -> DataFrame:
+    """Run each window through the ``weights`` on its row, such as stored or shared ones."""
     series.check_horizon(horizon)
 
-    @F.arrow_udf(from_arrow_type(kernel.VECTOR_TYPE))
-    def feed_back(scaled: pa.Array, weights: pa.Array, chosen: pa.Array) -> pa.Array:
-        return kernel.feed_back(scaled, weights, chosen, options, horizon)
-
-    continued = models.withColumn("forecasts", feed_back("scaled", "weights", choice))
-    return continued.withColumns(
-        {"forecasts": F.transform("forecasts", unscale), "last_day": series.last_day()}
-    )
-
+    @F.arrow_udf(from_arrow_type(kernel.RUN_TYPE))
+    def run_lstm(scaled: pa.Array, weights: pa.Array) -> pa.Array:
+        return kernel.run_series(scaled, weights, look_back, horizon)
 
-def forecast(
-    prepared: DataFrame, horizon: int = DEFAULT_HORIZON, settings: LstmSettings = LstmSettings()
-) -> DataFrame:
-    """Train on each window and continue it, feeding every prediction back in as the next input."""
-    models = fit_trainable(prepared, settings)
-    return series.forecast_rows(with_forecasts(models, horizon, settings))
+    return _with_results(models, run_lstm("scaled", "weights"))
 
 
 def predict_samples(
-    models: DataFrame,
-    segments: dict[str, tuple[Column, Column]],
-    settings: LstmSettings = LstmSettings(),
+    models: DataFrame, segments: windows.Segments, look_back: int = LstmSettings.look_back
 ) -> DataFrame:
-    """The lag samples of trained windows, each with its unscaled one-step ``prediction``."""
-    samples = windows.lag_samples(models, segments, settings.look_back)
-    return samples.withColumn("prediction", predict(F.col("weights"), F.col("features"), settings))
-
-
-def predict(weights: Column, features: Column, settings: LstmSettings = LstmSettings()) -> Column:
-    """The network's output for scaled features, in the traffic units of the row's window."""
-    return unscale(output(weights, features, settings))
-
-
-def output(weights: Column, features: Column, settings: LstmSettings = LstmSettings()) -> Column:
-    """The network's scaled output. See :mod:`linkcast.kernels.lstm` for the order of weights."""
-    lags, units = settings.look_back, settings.units
-    per_gate = (lags + 1) * units
-
-    def gate_sum(gate: int, unit: int) -> Column:
-        first = gate * per_gate + unit
-        terms = (weights[first + lag * units] * features[lag] for lag in range(lags))
-        return reduce(operator.add, terms, weights[first + lags * units])
-
-    def unit_share(unit: int) -> Column:
-        cell = F.tanh(F.tanh(gate_sum(1, unit)) / (1 + F.exp(-gate_sum(0, unit))))
-        return weights[3 * per_gate + unit] * cell / (1 + F.exp(-gate_sum(2, unit)))
-
-    return reduce(operator.add, map(unit_share, range(units)), weights[3 * per_gate + units])
-
-
-def weights_where(condition: Column) -> Column:
-    """``weights`` on one row of each series and null on the others, to keep long results small."""
-    return F.when(condition, F.col("weights")).alias("weights")
+    """The lag samples of windows that have been run, each with its one-step ``prediction``."""
+    samples = windows.lag_samples(models, segments, look_back)
+    return samples.withColumn("prediction", F.get("predictions", F.col("pos") - 1))
+
+
+def errors(first: Column, last: Column) -> Column:
+    """Prediction minus value, from position ``first`` to ``last``."""
+    return between(F.zip_with("predictions", "values", lambda got, true: got - true), first, last)
+
+
+def _with_results(prepared: DataFrame, results: Column) -> DataFrame:
+    without_input = F.array_repeat(F.lit(None).cast("double"), series.length() - F.size("one_step"))
+    unscaled = {
+        "predictions": F.concat(without_input, F.transform("one_step", unscale)),
+        "forecasts": F.transform("fed_back", unscale),
+        "last_day": series.last_day(),
+    }
+    return (
+        prepared.withColumn("results", results)
+        .select("*", "results.*")
+        .withColumns(unscaled)
+        .drop("results", "one_step", "fed_back")
+    )

@@ -1,7 +1,7 @@
 """Trying many model settings on every series, and keeping the best for each.
 
-Each pair of series and setting is a row of its own. Rebalancing those rows sizes the tasks by
-the work to be done, and a partial aggregate picks the winners.
+Each pair of series and setting is a row of its own, and an aggregate picks the winners. A
+series' trials stay in its task, so only the winning one is shuffled.
 """
 
 from collections.abc import Sequence
@@ -51,7 +51,7 @@ def best_arima_order(
     needed = arima.MIN_OBSERVATIONS + p + q + _OBSERVATIONS_PER_COEFFICIENT * extra_coefficients
     slim = packed.select(*keys, "values", series.last_day().alias("last_day"))
     trials = (
-        _trials(slim, keys, [dict(zip("pdq", order, strict=True)) for order in orders])
+        _trials(slim, [dict(zip("pdq", order, strict=True)) for order in orders])
         .where(series.length() >= needed)
         .withColumn("fit", fit_order("values", p, d, q))
     )
@@ -69,27 +69,23 @@ def best_lstm_settings(
     horizon: int,
     options: Sequence[LstmSettings] = LSTM_OPTIONS,
 ) -> DataFrame:
-    """Each window with the settings of least ``holdout_loss``, their weights and ``forecasts``.
+    """The settings of least ``holdout_loss`` for each window, with ``weights`` and ``forecasts``.
 
     All options are scored on the same backtest values, whatever their look-back.
     ``default_holdout_loss`` is the score of the first option.
     """
-    trials = _trials(prepared.drop("values"), keys, [asdict(option) for option in options])
+    trials = _trials(prepared, [asdict(option) for option in options])
     trainable = trials.where(lstm.sample_count(F.col("look_back")) > 0)
-    scored = lstm.fit_chosen(trainable, options, F.col("choice"))
-    winners = _winners(scored, keys, "holdout_loss", is_default=F.col("choice") == 0)
-    return lstm.with_chosen_forecasts(winners, horizon, options, F.col("choice"))
+    scored = lstm.fit_chosen(trainable, horizon, options, F.col("choice"))
+    slim = scored.drop("days", "values", "scaled", "predictions")
+    return _winners(slim, keys, "holdout_loss", is_default=F.col("choice") == 0)
 
 
-def _trials(rows: DataFrame, keys: Sequence[str], options: Sequence[dict]) -> DataFrame:
+def _trials(rows: DataFrame, options: Sequence[dict]) -> DataFrame:
     """Repeat each row for every option, numbered by ``choice`` and with a column per setting."""
-    choice = F.col("choice")
-    return (
-        rows.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(len(options) - 1))))
-        .hint("rebalance", *keys, "choice")
-        .sortWithinPartitions("choice")
-        .withColumns({name: F.lit([each[name] for each in options])[choice] for name in options[0]})
-    )
+    repeated = rows.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(len(options) - 1))))
+    settings = {name: F.lit([option[name] for option in options]) for name in options[0]}
+    return repeated.withColumns({name: F.get(each, "choice") for name, each in settings.items()})
 
 
 def _winners(trials: DataFrame, keys: Sequence[str], score: str, is_default: Column) -> DataFrame:

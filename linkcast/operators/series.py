@@ -6,18 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.arrays import between, last_of
+from linkcast.parallelism import task_count
 
 
 def pack(daily: DataFrame, keys: Sequence[str], value: Column | str, **facts: Column) -> DataFrame:
     """One row per series, with its ``days`` and their ``values``, and one column per fact.
 
     ``facts`` are aggregates over the series' daily rows. Gaps stay unfilled, so a step along the
-    arrays is one observation and not always one calendar day.
+    arrays is one observation and not always one calendar day. The models run in the stage that
+    starts here, so it is spread over all cores however small the rows are.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    points = F.sort_array(F.collect_list(F.struct("day", value.alias("value"))))
+    points = F.sort_array(F.collect_list(F.struct("day", _column(value).alias("value"))))
     return (
-        daily.groupBy(*keys)
+        daily.repartition(task_count(daily.sparkSession), *keys)
+        .groupBy(*keys)
         .agg(points.alias("points"), *(fact.alias(name) for name, fact in facts.items()))
         .transform(from_points)
     )
@@ -39,9 +41,7 @@ def unpack(series: DataFrame, **arrays: Column | str) -> DataFrame:
 
     Shorter arrays are padded with null. All other columns are repeated on every row.
     """
-    named = series.withColumns(
-        {name: F.col(array) if isinstance(array, str) else array for name, array in arrays.items()}
-    )
+    named = series.withColumns({name: _column(array) for name, array in arrays.items()})
     points = F.posexplode(F.arrays_zip(*arrays)).alias("index", "point")
     elements = {name: F.col("point")[name] for name in arrays}
     return (
@@ -107,3 +107,7 @@ def forecast_rows(rows: DataFrame) -> DataFrame:
 
 def _keep_positions(series: DataFrame, first: Column | int, last: Column | int) -> DataFrame:
     return series.withColumns({name: between(name, first, last) for name in ("days", "values")})
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -9,17 +9,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.kernels import lstm as kernel
 from linkcast.kernels.batches import to_matrix
 from linkcast.kernels.lstm import LstmSettings
+from linkcast.operators import windows
 
 # A pass costs mostly its scan, so each one tries three step sizes.
 _DAMPING_FACTORS = np.array([0.03, 1.0, 30.0])
 _FIRST_DAMPING, _MAX_DAMPING = 1e-3, 1e3
-_NEGLIGIBLE_LOSS = 1e-9
+_NEGLIGIBLE_LOSS = 1e-7
+_MIN_RIDGE, _RIDGE_PER_LOSS = 1e-13, 1e-5
+
+
+def train_samples(prepared: DataFrame, look_back: int = LstmSettings.look_back) -> DataFrame:
+    """The lag samples of every window's train segment."""
+    train = {"train": windows.train_and_backtest()["train"]}
+    return windows.lag_samples(prepared, train, look_back)
+
+
+def shared_weights(prepared: DataFrame, settings: LstmSettings = LstmSettings()) -> Column:
+    """Train on materialized windows, and return the weights as a literal; null without samples."""
+    weights = fit_shared(train_samples(prepared, settings.look_back), settings)
+    return F.lit(weights).cast("array<double>")
 
 
 def fit_shared(
@@ -37,7 +51,8 @@ def fit_shared(
     first = _mean_normal_equations(samples, weights[None])
     if len(first) == 0:
         return None
-    system = first[0]
+    weights = _with_fitted_last_layer(weights, first[0], settings.units)
+    (system,) = _mean_normal_equations(samples, weights[None])
 
     for _ in range(max_passes):
         curvature, pull, loss = system[:-1, :-1], system[:-1, -1], system[-1, -1]
@@ -58,6 +73,20 @@ def fit_shared(
     return weights.tolist()
 
 
+def _with_fitted_last_layer(weights: np.ndarray, system: np.ndarray, units: int) -> np.ndarray:
+    """The output is linear in the last layer, so a single step fits it and gives a good start.
+
+    A ridge in proportion to the error that must remain keeps that layer from chasing noise.
+    """
+    layer = np.arange(len(weights) - units - 1, len(weights))
+    curvature, pull, identity = system[np.ix_(layer, layer)], system[layer, -1], np.eye(units + 1)
+    least_loss = system[-1, -1] - pull @ np.linalg.solve(curvature + _MIN_RIDGE * identity, pull)
+    ridge = max(_RIDGE_PER_LOSS * least_loss, _MIN_RIDGE)
+    fitted = weights.copy()
+    fitted[layer] += np.linalg.solve(curvature + ridge * identity, pull)
+    return fitted
+
+
 def _mean_normal_equations(samples: DataFrame, trials: np.ndarray) -> np.ndarray:
     """One matrix per row of trial weights, averaged over the samples."""
     size = trials.shape[1] + 1

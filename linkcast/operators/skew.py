@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkcast.parallelism import task_count
 from linkcast.workspace import materialize
 
-ROWS_PER_PART = 500_000
+ROWS_PER_TASK = 500_000
 _MAX_BUSY_KEYS = 100_000
 
 
@@ -20,7 +21,7 @@ def sort_across_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     return (
         rows.withColumn("place", F.spark_partition_id())
-        .repartitionByRange(*columns, "place")
+        .repartitionByRange(task_count(rows.sparkSession), *columns, "place")
         .sortWithinPartitions(*columns)
         .withColumn("place", F.spark_partition_id())
     )
@@ -43,37 +44,35 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return numbered.join(offsets, [*keys, "place"]).select(*rows.columns, pos.alias("pos"))
 
 
-class Parts:
-    """Splits each busy series into parts of about ``rows_per_part`` rows; others have one part.
+def join_salted(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """An inner, left or semi join of ``rows``, in which a key may be very common, with ``facts``.
 
-    ``sizes`` holds the keys and their row counts as ``n_rows``. Only the busiest keys are
-    broadcast, and their number is limited. Any key beyond the limit stays whole, which is safe
-    because it is smaller than each of those, and so a tiny share of the rows.
+    The rows are counted first, so they should be materialized. Those of a busy key are dealt over
+    as many salts as they need, and its facts are repeated for each; other keys aren't touched.
+
+    Only the list of busy keys is broadcast, and its length is limited. A key beyond the limit is
+    joined whole, which is safe because it is smaller than each listed one, and so a tiny share.
     """
+    keys = list(keys)
+    busiest = (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_salts"))
+        .limit(_MAX_BUSY_KEYS)
+    )
+    busy = F.broadcast(rows.sparkSession.createDataFrame(busiest.toArrow()))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        counted = frame.join(busy, keys, "left").fillna(1, "n_salts")
+        return counted.withColumn("salt", salt).drop("n_salts")
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART):
-        self._keys = list(keys)
-        self._busy = (
-            sizes.where(F.col("n_rows") > rows_per_part)
-            .select(*keys, F.ceil(F.col("n_rows") / rows_per_part).cast("int").alias("n_parts"))
-            .orderBy(F.desc("n_parts"), *keys)
-            .limit(_MAX_BUSY_KEYS)
-        )
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row one ``part`` of its series."""
-        salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        part = F.pmod(salt, "n_parts").cast("int")
-        return self._with_part_count(rows).withColumn("part", part).drop("n_parts")
-
-    def repeat(self, facts: DataFrame) -> DataFrame:
-        """Repeat each row for every ``part`` of its series."""
-        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
-        return self._with_part_count(facts).withColumn("part", part).drop("n_parts")
-
-    def join(self, rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """The inner or left join on the keys, with each busy series spread over its parts."""
-        return self.assign(rows).join(self.repeat(facts), [*self._keys, "part"], how).drop("part")
-
-    def _with_part_count(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self._busy), self._keys, "left").fillna(1, "n_parts")
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "n_salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    return salted(rows, one_salt).join(salted(facts, every_salt), [*keys, "salt"], how).drop("salt")

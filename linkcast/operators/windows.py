@@ -14,10 +14,14 @@ from linkcast.functions.arrays import between
 from linkcast.functions.scaling import scale
 from linkcast.operators import series
 from linkcast.operators.saved_lines import is_dated_value, parse_history_lines
+from linkcast.parallelism import task_count
 
 # Saved lines are narrowed in runs of 2^16 line numbers, then of 2^25, and last per folder.
 _RUN_BITS = (16, 9)
 
+# The first and last position of each segment, by name.
+Segments = dict[str, tuple[Column, Column]]
+
 
 @dataclass(frozen=True)
 class WindowSettings:
@@ -71,12 +75,14 @@ def from_saved_lines(lines: DataFrame, settings: WindowSettings = WindowSettings
     parsed = parse_history_lines(lines)
     point = F.when(is_dated_value(), F.struct("line_no", "day", "value"))
     runs, gathered = parsed.withColumn("run", F.col("line_no")), F.collect_list(point)
+    narrowed = _narrowed_lines(settings)
     for bits in _RUN_BITS:
-        runs = runs.groupBy("folder", F.shiftright("run", bits).alias("run"))
-        runs = _narrow(runs.agg(gathered.alias("lines")), settings)
+        by_run = runs.groupBy("folder", F.shiftright("run", bits).alias("run"))
+        runs = by_run.agg(gathered.alias("lines")).withColumn("lines", narrowed)
         gathered = F.flatten(F.collect_list("lines"))
 
-    folders = runs.groupBy("folder").agg(F.sort_array(gathered).alias("lines"))
+    by_folder = runs.repartition(task_count(lines.sparkSession), "folder").groupBy("folder")
+    folders = by_folder.agg(F.sort_array(gathered).alias("lines"))
     packed = folders.select("folder", _inner_by_date(F.col("lines"), settings).alias("points"))
     return _prepare(series.from_points(packed), settings)
 
@@ -105,18 +111,18 @@ def segment_at(pos: Column) -> Column:
     return F.when(pos <= F.col("n_train"), "train").otherwise("backtest")
 
 
-def train_and_backtest() -> dict[str, tuple[Column, Column]]:
-    """The first and last position of both segments."""
+def train_and_backtest() -> Segments:
+    """The two segments that a window is split into."""
     n_train = F.col("n_train")
     return {"train": (F.lit(1), n_train), "backtest": (n_train + 1, series.length())}
 
 
-def replay(count: int) -> dict[str, tuple[Column, Column]]:
+def replay(count: int) -> Segments:
     """The segment of a window's first ``count`` values, which overlaps the other two."""
     return {"replay": (F.lit(1), F.least(series.length(), F.lit(count)))}
 
 
-def per_segment(windows: DataFrame, segments: dict[str, tuple[Column, Column]]) -> DataFrame:
+def per_segment(windows: DataFrame, segments: Segments) -> DataFrame:
     """Repeat each window for every ``segment``, with its ``first`` and ``last`` position."""
     bounds = (
         F.struct(F.lit(name).alias("segment"), first.alias("first"), last.alias("last"))
@@ -126,10 +132,7 @@ def per_segment(windows: DataFrame, segments: dict[str, tuple[Column, Column]])
 
 
 def lag_samples(
-    windows: DataFrame,
-    segments: dict[str, tuple[Column, Column]],
-    look_back: int = 1,
-    drop_last: bool = True,
+    windows: DataFrame, segments: Segments, look_back: int = 1, drop_last: bool = True
 ) -> DataFrame:
     """One row per value that has ``look_back`` earlier values in its own segment.
 
@@ -161,18 +164,17 @@ def _prepare(trimmed: DataFrame, settings: WindowSettings) -> DataFrame:
     return minmax_scale(split_backtest(kept, settings.train_share), settings.scale_on)
 
 
-def _narrow(runs: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Keep the lines of a run that trimming may yet hit, and the latest by date of the others."""
+def _narrowed_lines(settings: WindowSettings) -> Column:
+    """The ``lines`` of a run that trimming may yet hit, and the latest by date of the others."""
     (head, tail), size = settings.trim, F.size("lines")
     in_order = F.sort_array("lines")
     latest = F.slice(_inner_by_date(in_order, settings), -settings.keep, settings.keep)
     narrowed = F.concat(
-        between(in_order, 1, head),
+        F.slice(in_order, 1, head),
         F.transform(latest, lambda line: _reordered(line, "line_no", "day", "value")),
-        between(in_order, size - tail + 1, size),
+        F.slice(in_order, size - tail + 1, tail),
     )
-    is_long = size > head + settings.keep + tail
-    return runs.withColumn("lines", F.when(is_long, narrowed).otherwise(F.col("lines")))
+    return F.when(size > head + settings.keep + tail, narrowed).otherwise(F.col("lines"))
 
 
 def _inner_by_date(in_line_order: Column, settings: WindowSettings) -> Column:

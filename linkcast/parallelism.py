@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions side by side."""
+"""Keeping all cores of the cluster busy."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,20 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a stage that has much work per byte: the configured number, or one per core.
+
+    Adaptive execution sizes tasks by their bytes, and would merge such a stage into too few.
+    """
+    configured = (int(spark.conf.get(name, None) or 0) for name in _PARTITION_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *configured)
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once, so that a small one doesn't leave the cluster idle.

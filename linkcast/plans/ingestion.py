@@ -9,7 +9,7 @@ from linkcast.functions.text import PADDED_DATE, folder_names, parse_date, parse
 from linkcast.links import LABELLED_LINK, LINK
 from linkcast.operators import export_lines, saved_lines, series
 from linkcast.operators.rollup import daily_rollup, usable_readings
-from linkcast.sinks.folder_tree import dated_lines, file_of, read_tree, write_tree
+from linkcast.sinks.folder_tree import FolderTree, dated_lines, file_of
 from linkcast.sinks.parquet import write_table
 from linkcast.sources.exports import read_export_header, read_export_lines
 from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES, SavedKind, read_saved_lines
@@ -111,11 +111,11 @@ def publish_link_folders(
         file_of(HISTORIES, dated_lines("days", "values", PADDED_DATE)),
         file_of(CAPACITIES, F.col("threshold")),
     )
-    output = output or new_folder(spark, "link-folders")
-    write_tree(packed.select(*LABELLED_LINK, F.inline(files)), output, LABELLED_LINK)
+    tree = FolderTree(spark, output or new_folder(spark, "link-folders"))
+    tree.write(packed.select(*LABELLED_LINK, F.inline(files)), "published")
 
     is_history = F.col("subfolder") == HISTORIES.subfolder
-    lines = read_tree(spark, output).withColumns(
+    lines = tree.lines(tree.files(HISTORIES, CAPACITIES)).withColumns(
         {
             "day": parse_date(F.substring_index("line", ",", 1)),
             "value": parse_decimal(F.substring_index("line", ",", -1)),

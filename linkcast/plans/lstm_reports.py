@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.functions import arrays
-from linkcast.functions.scaling import spread
+from linkcast.functions.scaling import scale, spread
 from linkcast.links import FOLDER
 from linkcast.operators import arima, breach, lstm, model_search, series, windows
-from linkcast.operators.lstm import DEFAULT_HORIZON, LstmSettings
+from linkcast.operators.lstm import DEFAULT_HORIZON
 from linkcast.operators.saved_lines import saved_thresholds
-from linkcast.operators.shared_lstm import fit_shared
+from linkcast.operators.shared_lstm import shared_weights, train_samples
 from linkcast.plans.inputs import saved_windows
 from linkcast.sinks.parquet import write_table
 from linkcast.sinks.series_files import SeriesFiles
@@ -30,10 +30,11 @@ def lstm_forecast_job(
     One row per folder and step, with the weights on step 1. The files under ``output`` replace
     each folder's earlier forecast.
     """
-    models = lstm.fit_trainable(saved_windows(spark, source))
-    steps = series.forecast_rows(materialize(lstm.with_forecasts(models, horizon)))
+    models = lstm.fit_trainable(saved_windows(spark, source), horizon)
+    kept = materialize(models.select("folder", "last_day", "forecasts", "weights"))
+    steps = series.forecast_rows(kept)
     _publish(steps, output or new_folder(spark, "lstm"))
-    return steps.select("folder", "step", "day", "forecast", lstm.weights_where(F.col("step") == 1))
+    return steps.select("folder", "step", "day", "forecast", _weights_where(F.col("step") == 1))
 
 
 def lstm_replay_job(
@@ -54,7 +55,7 @@ def lstm_replay_job(
         F.date_add(series.last_day(), step).alias("day"),
         F.col("previous").alias("input_value"),
         F.col("prediction").alias("forecast"),
-        lstm.weights_where(step == 1),
+        _weights_where(step == 1),
     )
     _publish(steps, output or new_folder(spark, "lstm-replay"))
     return steps
@@ -87,7 +88,7 @@ def lstm_fit_models(spark: SparkSession, source: str, output: str | None = None)
 
     One row per folder; ``status`` is ``ok`` or ``too_short``.
     """
-    n_samples = lstm.sample_count(LstmSettings.look_back)
+    n_samples = lstm.sample_count()
     models = lstm.fit(saved_windows(spark, source)).select(
         "folder",
         n_samples.cast("bigint").alias("n_samples"),
@@ -104,8 +105,9 @@ def lstm_backtest_predictions(spark: SparkSession, source: str) -> DataFrame:
 
     One row per folder and sample, with the weights on the first.
     """
-    weights = lstm.weights_where(F.col("pos") == 2)
-    predictions = _predictions(saved_windows(spark, source))
+    weights = _weights_where(F.col("pos") == 2)
+    models = lstm.fit_trainable(saved_windows(spark, source))
+    predictions = lstm.predict_samples(models, windows.train_and_backtest())
     return predictions.select("folder", "pos", "segment", "day", "actual", "prediction", weights)
 
 
@@ -114,13 +116,18 @@ def lstm_backtest_error(spark: SparkSession, source: str) -> DataFrame:
 
     One row per folder and segment that has samples, in traffic units.
     """
-    by_segment = _predictions(saved_windows(spark, source)).groupBy("folder", "segment")
-    return by_segment.agg(
-        F.count("*").alias("n_samples"),
-        _mean_squared_error("prediction").alias("mse"),
-        F.sqrt(_mean_squared_error("prediction")).alias("rmse"),
-        F.sqrt(_mean_squared_error("previous")).alias("naive_rmse"),
-        F.first("weights").alias("weights"),
+    models = lstm.fit_trainable(saved_windows(spark, source))
+    first, last = F.col("first") + 1, F.col("last") - 1
+    segments = windows.per_segment(models, windows.train_and_backtest()).where(first <= last)
+    scored = segments.withColumn("errors", lstm.errors(first, last))
+    return scored.withColumn("mse", arrays.mean_square("errors")).select(
+        "folder",
+        "segment",
+        F.size("errors").cast("bigint").alias("n_samples"),
+        "mse",
+        F.sqrt("mse").alias("rmse"),
+        arrays.root_mean_square(arrays.changes("values", first, last)).alias("naive_rmse"),
+        "weights",
     )
 
 
@@ -131,19 +138,22 @@ def lstm_forecast_overlay(
 
     One row per folder and position. A segment's first and last value have no prediction.
     """
-    models = lstm.with_forecasts(lstm.fit_trainable(saved_windows(spark, source)), horizon)
-    pos, n, n_train = F.col("pos"), series.length(), F.col("n_train")
-    is_sample = pos.between(2, n_train - 1) | pos.between(n_train + 2, n - 1)
-    one_step = lstm.predict(F.col("weights"), F.array(F.get("scaled", pos - 2)))
-    predicted = F.when(is_sample, one_step).when(pos > n, F.get("forecasts", pos - n - 1))
-    return models.withColumn("pos", F.explode(series.steps(n + horizon))).select(
+    models = lstm.fit_trainable(saved_windows(spark, source), horizon)
+    points = series.unpack(
+        models.withColumn("n", series.length()),
+        day=F.concat("days", series.days_after("last_day", horizon)),
+        actual="values",
+        predicted=F.concat("predictions", "forecasts"),
+    )
+    pos, n, n_train = F.col("pos"), F.col("n"), F.col("n_train")
+    return points.select(
         "folder",
         "pos",
         F.when(pos > n, "future").otherwise(windows.segment_at(pos)).alias("segment"),
-        F.coalesce(F.get("days", pos - 1), F.date_add("last_day", pos - n)).alias("day"),
-        F.get("values", pos - 1).alias("actual"),
-        predicted.alias("predicted"),
-        lstm.weights_where(pos == 1),
+        "day",
+        "actual",
+        F.when(~pos.isin(n_train, n_train + 1, n), F.col("predicted")).alias("predicted"),
+        _weights_where(pos == 1),
     )
 
 
@@ -154,7 +164,7 @@ def lstm_capacity_breach(
 
     One row per folder. Where the history is too short, only the threshold is filled in.
     """
-    models = lstm.with_forecasts(lstm.fit(saved_windows(spark, source)), horizon)
+    models = lstm.fit(saved_windows(spark, source), horizon)
     models = models.withColumn("last_day", F.when(F.col("weights").isNotNull(), F.col("last_day")))
     thresholds = saved_thresholds(read_saved_lines(spark, source, CAPACITIES))
     assessed = breach.assess(models.join(thresholds, "folder", "left"))
@@ -168,28 +178,40 @@ def lstm_shared_model(spark: SparkSession, source: str, output: str | None = Non
     straight line fitted to the same train samples, the bar that the network should clear.
     """
     prepared = materialize(saved_windows(spark, source))
-    samples = windows.lag_samples(prepared, windows.train_and_backtest())
-    train, previous = samples.where(F.col("segment") == "train"), F.col("features")[0]
-    weights = fit_shared(train)
-    slope, mean_input, mean_label = train.agg(
-        F.zeroifnull(F.regr_slope("label", previous)), F.avg(previous), F.avg("label")
-    ).first()
-
-    shared = F.lit(weights).cast("array<double>")
+    previous, label = F.col("features")[0], F.col("label")
+    line_fit = F.zeroifnull(F.regr_slope(label, previous)), F.avg(previous), F.avg(label)
+    slope, mean_input, mean_label = train_samples(prepared).agg(*line_fit).first()
     line = F.lit(mean_label) + slope * (previous - F.lit(mean_input))
+
+    weights = shared_weights(prepared)
+    models = lstm.run(prepared.withColumn("weights", weights).where(weights.isNotNull()))
     scores = (
-        samples.where(shared.isNotNull())
+        lstm.predict_samples(models, windows.train_and_backtest())
         .groupBy("segment")
         .agg(
             F.count("*").alias("n_samples"),
-            F.avg((lstm.output(shared, F.col("features")) - F.col("label")) ** 2).alias("mse"),
-            F.avg((line - F.col("label")) ** 2).alias("line_mse"),
+            F.avg((scale(F.col("prediction")) - label) ** 2).alias("mse"),
+            F.avg((line - label) ** 2).alias("line_mse"),
         )
-        .withColumn("weights", shared)
+        .withColumn("weights", weights)
     )
     return write_table(scores, output or new_folder(spark, "shared-lstm"))
 
 
+def lstm_shared_forecast(
+    spark: SparkSession, source: str, horizon: int = DEFAULT_HORIZON
+) -> DataFrame:
+    """Forecast every saved history with one shared LSTM, even those too short for their own.
+
+    One row per folder and step; a window of one value is enough. ``is_short`` marks the folders
+    that ``lstm_forecast_job`` has to leave out.
+    """
+    prepared = materialize(saved_windows(spark, source))
+    models = lstm.run(prepared.withColumn("weights", shared_weights(prepared)), horizon)
+    is_short = (lstm.sample_count() == 0).alias("is_short")
+    return series.forecast_rows(models).select("folder", "step", "day", "forecast", is_short)
+
+
 def best_model_per_history(spark: SparkSession, source: str) -> DataFrame:
     """Backtest ARIMA, the LSTM and a last-value baseline on the same days, and name the winner.
 
@@ -197,15 +219,10 @@ def best_model_per_history(spark: SparkSession, source: str) -> DataFrame:
     """
     with_arima = arima.fit(saved_windows(spark, source), F.col("n_train")).where(arima.is_fitted())
     first, last = F.col("n_train") + 2, series.length() - 1
-    lstm_errors = F.zip_with(
-        arrays.between("scaled", first - 1, last - 1),
-        arrays.between("values", first, last),
-        lambda previous, value: lstm.predict(F.col("weights"), F.array(previous)) - value,
-    )
     errors = {
         "naive_rmse": arrays.changes("values", first, last),
         "arima_rmse": arrays.between("residuals", first, last),
-        "lstm_rmse": F.col("lstm_errors"),
+        "lstm_rmse": lstm.errors(first, last),
     }
     least = F.least(*errors)
     winner = (
@@ -215,7 +232,7 @@ def best_model_per_history(spark: SparkSession, source: str) -> DataFrame:
     )
     return (
         lstm.fit(with_arima)
-        .withColumns({"lstm_errors": lstm_errors, "n_scored": (last - first + 1).cast("bigint")})
+        .withColumn("n_scored", (last - first + 1).cast("bigint"))
         .withColumns({name: arrays.root_mean_square(each) for name, each in errors.items()})
         .withColumn("winner", winner)
         .select("folder", "n_scored", *errors, "winner", *arima.COEFFICIENTS, "weights")
@@ -244,16 +261,13 @@ def lstm_setting_search(
         "n_tried",
         (F.sqrt("holdout_loss") * spread()).alias("backtest_rmse"),
         (F.sqrt("default_holdout_loss") * spread()).alias("default_rmse"),
-        lstm.weights_where(F.col("step") == 1),
+        _weights_where(F.col("step") == 1),
     )
 
 
-def _predictions(prepared: DataFrame) -> DataFrame:
-    return lstm.predict_samples(lstm.fit_trainable(prepared), windows.train_and_backtest())
-
-
-def _mean_squared_error(prediction: str) -> Column:
-    return F.avg((F.col(prediction) - F.col("actual")) ** 2)
+def _weights_where(condition: Column) -> Column:
+    """``weights`` on one row of each folder and null on the others, to keep long results small."""
+    return F.when(condition, F.col("weights")).alias("weights")
 
 
 def _publish(steps: DataFrame, output: str) -> None:

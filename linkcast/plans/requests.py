@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.concurrency import run_together
 from linkcast.functions.text import PADDED_DATE
 from linkcast.links import LABELLED_LINK, LINK
-from linkcast.operators import arima, series
+from linkcast.operators import arima, lstm, series, windows
 from linkcast.operators.forecast import READING_ORDER
 from linkcast.operators.histories import build_histories
 from linkcast.operators.rollup import daily_rollup
-from linkcast.operators.skew import Parts
+from linkcast.operators.skew import ROWS_PER_TASK, join_salted, number_rows
+from linkcast.parallelism import run_together
 from linkcast.plans.export_run import ExportRun
-from linkcast.sinks.folder_tree import dated_lines, file_of, write_tree
+from linkcast.sinks.folder_tree import FolderTree, dated_lines, file_of
+from linkcast.sinks.parquet import write_table
 from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES
 from linkcast.sources.tables import read_table
 from linkcast.workspace import materialize, new_folder
@@ -20,7 +21,7 @@ from linkcast.workspace import materialize, new_folder
 # Requests that agree in these columns share one history and one model.
 _VARIANT = [*LINK, "base", "trend"]
 _LEVELS = ("request_id", *LABELLED_LINK)
-_REQUESTS_PER_PART = 20_000
+_REQUESTS_PER_TASK = 20_000
 
 
 def run_forecast_requests(
@@ -31,54 +32,90 @@ def run_forecast_requests(
     ``exports`` names a folder of CSV files to use in place of the ``export_lines`` table. One row
     per request; see :func:`serve_requests`.
     """
-    run = ExportRun(spark, exports or data_dir, output or new_folder(spark, "requests"))
     requests = read_table(spark, data_dir, "forecast_requests")
-    return serve_requests(requests, run.readings(), run.output).drop("reason")
+    output = output or new_folder(spark, "requests")
+    return serve_requests(requests, exports or data_dir, output).drop("reason")
 
 
-def serve_requests(submitted: DataFrame, readings: DataFrame, output: str) -> DataFrame:
-    """Write each request's files and a report, and return the report.
+def run_lstm_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    exports: str | None = None,
+    horizon: int = lstm.DEFAULT_HORIZON,
+) -> DataFrame:
+    """Take the LSTM requests all the way: write their histories, train on those files, forecast.
+
+    Each forecast file goes beside the history that it came from. One row per trained request and
+    step.
+    """
+    requests = read_table(spark, data_dir, "forecast_requests").where(F.col("model") == "LSTM")
+    output = output or new_folder(spark, "lstm-requests")
+    serve_requests(requests, exports or data_dir, output)
+    steps = add_lstm_forecasts(request_tree(spark, output), horizon)
+    return steps.withColumn("request_id", F.col("request_id").cast("bigint"))
+
+
+def request_tree(spark: SparkSession, output: str) -> FolderTree:
+    """The files of served requests, in ``output/requests/request_id/cbu/phub/cmts/macdomain``."""
+    return FolderTree(spark, f"{output}/requests", _LEVELS)
+
+
+def serve_requests(
+    submitted: DataFrame, exports: str, output: str, lines_per_file: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Write each request's files and the table ``output/report``, and return the report.
 
     ``status`` is ``invalid``, with a ``reason``; ``no_data`` for an unknown link; ``too_short``
-    if ARIMA has under five observations; or ``done``. Files go to
-    ``output/requests/<request_id>/cbu/phub/cmts/macdomain``. An LSTM request gets its history and
-    threshold, which ``lstm_forecast_job`` can then train on.
+    if ARIMA has under five observations; or ``done``. An LSTM request gets its history and
+    threshold, for :func:`add_lstm_forecasts` to train on. A raw history of more than
+    ``lines_per_file`` lines goes on in further part files, so that no task has to hold it.
     """
-    requests = validate_requests(submitted)
-    is_valid, wants_arima = F.col("reason").isNull(), F.col("model") == "ARIMA"
-    variants = (
-        requests.where(is_valid)
-        .groupBy(*_VARIANT)
-        .agg(F.count("*").alias("n_rows"), F.bool_or(wants_arima).alias("needs_model"))
+    spark = submitted.sparkSession
+    run = ExportRun(spark, exports, output, base="raw")
+    readings, requests = run_together(
+        spark, run.accepted, lambda: materialize(validate_requests(submitted))
     )
-    daily = daily_rollup(readings).join(variants, list(LINK))
-    keys = [*_VARIANT, "needs_model"]
-    histories = materialize(build_histories(daily, keys, F.col("base"), F.col("trend")))
-
-    parts = Parts(readings.groupBy(*LINK).agg(F.count("*").alias("n_rows")), LINK)
-    is_raw = F.col("values").isNull()
-    raw_variants = parts.repeat(histories.where(is_raw).select(*keys))
-    raw = materialize(parts.assign(readings).join(raw_variants, [*LINK, "part"]))
-
-    model = [*_VARIANT, *arima.MODEL_COLUMNS]
-    packed_models = arima.fit(histories.where(~is_raw & F.col("needs_model")))
-    raw_models = arima.fit_readings(raw.where("needs_model"), _VARIANT, READING_ORDER)
-    models = packed_models.select(*model).unionByName(raw_models.select(*model))
-    answers = histories.join(models, _VARIANT, "left")
-    served = materialize(
-        Parts(variants, _VARIANT, _REQUESTS_PER_PART)
-        .join(requests.where(is_valid), answers, "left")
-        .withColumn("forecast", F.when(wants_arima, arima.forecast_values(F.col("horizon"))))
+    valid = requests.where(F.col("reason").isNull())
+    variants = valid.groupBy(*_VARIANT).agg(F.bool_or(_wants_arima()).alias("needs_model"))
+
+    def packed_answers() -> DataFrame:
+        daily = daily_rollup(readings).join(variants, list(LINK))
+        histories = build_histories(daily, variants.columns, F.col("base"), F.col("trend"))
+        histories = histories.withColumnsRenamed({"n_obs": "history_rows", "last_day": "end_day"})
+        fitted = arima.fit(histories, F.when(F.col("needs_model"), series.length()))
+        return materialize(fitted.drop("residuals"))
+
+    def raw_readings() -> DataFrame:
+        return materialize(join_salted(readings, variants.where(_is_unpacked()), LINK))
+
+    answers, raw, _ = run_together(spark, packed_answers, raw_readings, run.write_quarantine)
+    served, raw_texts = run_together(
+        spark, lambda: _answer(valid, answers, raw), lambda: _raw_texts(raw, lines_per_file)
     )
-
-    files = _packed_files(served).unionByName(_raw_files(served, raw, parts))
-    report = _report(served.unionByName(requests.where(~is_valid), allowMissingColumns=True))
-    run_together(
-        submitted.sparkSession,
-        lambda: write_tree(files, f"{output}/requests", _LEVELS),
-        lambda: report.hint("rebalance").write.parquet(f"{output}/report"),
+    files = _packed_files(served).unionByName(_raw_files(served, raw_texts, lines_per_file))
+    invalid = requests.where(F.col("reason").isNotNull())
+    report = _report(served.unionByName(invalid, allowMissingColumns=True))
+    _, written = run_together(
+        spark,
+        lambda: request_tree(spark, output).write(files, "served"),
+        lambda: write_table(report.hint("rebalance"), f"{output}/report"),
     )
-    return report
+    return written
+
+
+def add_lstm_forecasts(tree: FolderTree, horizon: int = lstm.DEFAULT_HORIZON) -> DataFrame:
+    """Train an LSTM for each folder of a tree that has no forecast yet, and write it one.
+
+    Returns the tree's level columns with ``step``, ``day`` and ``forecast``.
+    """
+    pending = tree.files(HISTORIES).join(tree.files(FORECASTS), "folder", "left_anti")
+    prepared = windows.from_saved_lines(tree.lines(pending))
+    models = lstm.fit_trainable(prepared, horizon).select("folder", "last_day", "forecasts")
+    named = materialize(models.join(pending.where(F.col("part") == 0), "folder"))
+    text = dated_lines(series.days_after("last_day", horizon), "forecasts")
+    tree.write(named.select(*tree.levels, F.inline(F.array(file_of(FORECASTS, text)))), "lstm")
+    return series.forecast_rows(named).select(*tree.levels, "step", "day", "forecast")
 
 
 def validate_requests(submitted: DataFrame) -> DataFrame:
@@ -104,54 +141,73 @@ def validate_requests(submitted: DataFrame) -> DataFrame:
     )
 
 
+def _answer(valid: DataFrame, packed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each valid request with its history, if the link has one, and its ``forecast``."""
+    raw_models = arima.fit_readings(raw.where("needs_model"), LINK, READING_ORDER)
+    unpacked = packed.where(_is_unpacked()).drop(*arima.MODEL_COLUMNS)
+    answers = packed.where(~_is_unpacked()).unionByName(
+        unpacked.join(raw_models.select(*LINK, *arima.MODEL_COLUMNS), list(LINK), "left")
+    )
+    answered = join_salted(valid, answers, _VARIANT, "left", _REQUESTS_PER_TASK)
+    forecast = F.when(_wants_arima(), arima.forecast_values(F.col("horizon")))
+    return materialize(answered.withColumn("forecast", forecast))
+
+
 def _report(requests: DataFrame) -> DataFrame:
+    has_history = F.col("history_rows").isNotNull()
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")
-        .when(~_has_history(), "no_data")
-        .when((F.col("model") == "ARIMA") & ~arima.is_fitted(), "too_short")
+        .when(~has_history, "no_data")
+        .when(_wants_arima() & F.col("forecast").isNull(), "too_short")
         .otherwise("done")
     )
     return requests.select(
         "request_id",
         status.alias("status"),
-        F.col("n_obs").alias("history_rows"),
+        "history_rows",
         F.col("highest").alias("history_max"),
-        "last_day",
+        F.col("end_day").alias("last_day"),
         "threshold",
-        F.when(_has_history(), F.coalesce(F.array_size("forecast"), F.lit(0))).alias(
-            "forecast_rows"
-        ),
+        F.when(has_history, F.zeroifnull(F.array_size("forecast"))).alias("forecast_rows"),
         "forecast",
         "reason",
     )
 
 
 def _packed_files(served: DataFrame) -> DataFrame:
-    history = F.when(F.col("trend"), dated_lines("days", "values")).otherwise(
-        dated_lines("days", "values", PADDED_DATE)
-    )
-    forecast_days = series.days_after("last_day", F.array_size("forecast"))
+    measured, ramp = dated_lines("days", "values", PADDED_DATE), dated_lines("days", "values")
+    forecast_days = series.days_after("end_day", F.array_size("forecast"))
     files = F.array(
-        file_of(HISTORIES, history),
+        file_of(HISTORIES, F.when(F.col("trend"), ramp).otherwise(measured)),
         file_of(FORECASTS, dated_lines(forecast_days, "forecast", date_first=False)),
         file_of(CAPACITIES, F.col("threshold")),
     )
     return served.select(*_LEVELS, F.inline(files))
 
 
-def _raw_files(served: DataFrame, raw: DataFrame, parts: Parts) -> DataFrame:
-    """One file per raw history, or one per part of it where the link is too busy for one task."""
-    point = F.struct(*READING_ORDER, F.col("traffic").alias("value"))
-    texts = (
-        raw.groupBy(*LINK, "part")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+def _raw_texts(raw: DataFrame, lines_per_file: int) -> DataFrame:
+    """The ``text`` of each ``part`` of each link's raw history."""
+    points = raw.select(*LINK, *READING_ORDER, F.col("traffic").alias("value"))
+    part = F.floor((F.col("pos") - 1) / lines_per_file).alias("part")
+    return (
+        number_rows(points, LINK, [*READING_ORDER, "value"])
+        .groupBy(*LINK, part)
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "day", "value"))).alias("points"))
         .transform(series.from_points)
         .select(*LINK, "part", dated_lines("days", "values", PADDED_DATE).alias("text"))
     )
-    wanted = served.where(_has_history() & F.col("values").isNull()).select(*_LEVELS)
-    files = parts.repeat(wanted).join(texts, [*LINK, "part"])
-    return files.select(*_LEVELS, F.inline(F.array(file_of(HISTORIES, files.text, files.part))))
 
 
-def _has_history() -> Column:
-    return F.col("n_obs").isNotNull()
+def _raw_files(served: DataFrame, texts: DataFrame, lines_per_file: int) -> DataFrame:
+    parts = F.sequence(F.lit(0), F.floor((F.col("history_rows") - 1) / lines_per_file))
+    wanted = served.where(_is_unpacked()).select(*_LEVELS, F.explode(parts).alias("part"))
+    file = file_of(HISTORIES, F.col("text"), F.col("part"))
+    return wanted.join(texts, [*LINK, "part"]).select(*_LEVELS, F.inline(F.array(file)))
+
+
+def _wants_arima() -> Column:
+    return F.col("model") == "ARIMA"
+
+
+def _is_unpacked() -> Column:
+    return (F.col("base") == "raw") & ~F.col("trend")

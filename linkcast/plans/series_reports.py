@@ -7,7 +7,7 @@ from linkcast.functions import arrays, ramp
 from linkcast.functions.text import finite, is_finite
 from linkcast.links import DIRECTED_LINK, LINK, Link
 from linkcast.operators import arima, rollup, series, windows
-from linkcast.operators.histories import extremes
+from linkcast.operators.histories import with_extremes
 from linkcast.operators.skew import number_rows
 from linkcast.plans.inputs import directed_daily, downstream_daily, downstream_peaks
 from linkcast.sources.tables import read_both_directions, read_downstream
@@ -60,17 +60,15 @@ def series_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per link. The ramp counts days by a rule of thumb, so the two can differ widely.
     """
-    aggregates = (column.alias(name) for name, column in _peak_extremes().items())
-    per_link = downstream_daily(spark, data_dir).groupBy(*LINK)
-    return per_link.agg(F.count("*").alias("n_days"), *aggregates).select(
+    return with_extremes(downstream_peaks(spark, data_dir)).select(
         *LINK,
-        "n_days",
+        series.length().cast("bigint").alias("n_days"),
         F.col("low").alias("min_peak"),
         F.col("low_day").alias("min_day"),
         F.col("high").alias("max_peak"),
         F.col("high_day").alias("max_day"),
         F.datediff("high_day", "low_day").alias("days_apart"),
-        ramp.ramp_length(F.col("low_day"), F.col("high_day")).alias("ramp_days"),
+        "ramp_days",
     )
 
 
@@ -174,7 +172,6 @@ def trend_ramp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per link. The error covers the ramp's days on which a peak was observed.
     """
-    packed = series.pack(downstream_daily(spark, data_dir), LINK, "peak", **_peak_extremes())
     low, high, length = F.col("low"), F.col("high"), F.col("ramp_days")
 
     def error_on(day: Column, peak: Column) -> Column:
@@ -183,7 +180,7 @@ def trend_ramp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(step.between(1, length), F.abs(point - peak))
 
     return (
-        packed.withColumn("ramp_days", ramp.ramp_length(F.col("low_day"), F.col("high_day")))
+        with_extremes(downstream_peaks(spark, data_dir))
         .withColumn("errors", F.array_compact(F.zip_with("days", "values", error_on)))
         .select(
             *LINK,
@@ -206,7 +203,3 @@ def lag_features(spark: SparkSession, data_dir: str, look_back: int = 7) -> Data
     scaled = windows.minmax_scale(split, on="train")
     samples = windows.lag_samples(scaled, windows.train_and_backtest(), look_back, drop_last=False)
     return samples.select(*LINK, "day", "segment", "features", "label", "y_min", "y_max")
-
-
-def _peak_extremes() -> dict[str, Column]:
-    return extremes(F.col("peak"), F.col("peak"))

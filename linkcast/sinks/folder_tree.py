@@ -5,11 +5,12 @@
     root/cbu/phub/cmts/macdomain/_capacity/part-00000
 
 A partitioned write would move and later list every one of these files from a single process.
-Here the tasks write and read the files themselves, and a manifest table lists them. The manifest
-is committed after the last file, so a tree without one is unfinished.
+Here the tasks write and read the files themselves, and a manifest table lists them. Files are
+written in named batches, and a batch enters the manifest only after its last file.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +19,25 @@ from pyspark.sql.types import StructType
 
 from linkcast.functions.text import PLAIN_DATE
 from linkcast.kernels import small_files
+from linkcast.links import LABELLED_LINK
+from linkcast.parallelism import task_count
+from linkcast.sinks.stored_table import LogTable
 from linkcast.sources.saved import SavedKind
 from linkcast.workspace import qualified
 
 # No escaped name holds an at sign, so the manifest can't collide with a link's folder.
 _MANIFEST = "@manifest"
 _MAX_NAME_BYTES = 255
+_MAX_LINES_PER_PART = 2**32
 
 
 def dated_lines(
-    days: Column | str, values: Column | str, dates: Column | str = PLAIN_DATE, date_first=True
+    days: Column | str, values: Column | str, dates: str = PLAIN_DATE, date_first: bool = True
 ) -> Column:
     """The text of a headerless file with a date and a value on each line."""
 
     def line(day: Column, value: Column) -> Column:
-        fields = [F.call_function("date_format", day, F.lit(dates)), value.cast("string")]
+        fields = [F.date_format(day, dates), value.cast("string")]
         return F.concat_ws(",", *(fields if date_first else reversed(fields)))
 
     return F.array_join(F.zip_with(days, values, line), "\n")
@@ -47,33 +52,54 @@ def file_of(kind: SavedKind, text: Column, part: Column | int = 0) -> Column:
     )
 
 
-def write_tree(files: DataFrame, root: str, levels: Sequence[str]) -> None:
-    """Write rows of :func:`file_of` fields into folders nested by the ``levels`` columns.
-
-    A root that already holds a manifest is refused before any file is written.
-    """
-    path = F.concat_ws(
-        "/",
-        *(folder_name(F.col(level).cast("string")) for level in levels),
-        "subfolder",
-        F.format_string("part-%05d", "part"),
-    )
-    placed = (
-        files.where(F.col("text").isNotNull())
-        .select(*levels, "subfolder", path.alias("path"), "text")
-        .hint("rebalance", "path")
-    )
-    write = partial(small_files.write_files, root=qualified(files.sparkSession, root))
-    placed.mapInArrow(write, placed.drop("text").schema).write.parquet(f"{root}/{_MANIFEST}")
-
-
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of a written tree: its level columns, ``subfolder``, ``path`` and ``line``."""
-    manifest = spark.read.parquet(f"{root}/{_MANIFEST}")
-    read = partial(small_files.read_files, root=qualified(spark, root))
-    files = manifest.mapInArrow(read, StructType([*manifest.schema]).add("text", "string"))
-    lines = files.withColumn("line", F.explode(F.split("text", "\n"))).drop("text")
-    return lines.where(F.col("line") != "")
+@dataclass(frozen=True)
+class FolderTree:
+    """The folders below ``root``, nested by the ``levels`` columns."""
+
+    spark: SparkSession
+    root: str
+    levels: Sequence[str] = LABELLED_LINK
+
+    def write(self, files: DataFrame, batch: str) -> None:
+        """Write rows of level columns and :func:`file_of` fields.
+
+        A batch that broke off can be written again, but a complete one is never overwritten.
+        """
+        if self._manifest().has_load(batch):
+            raise FileExistsError(f"{self.root} already holds the {batch} files")
+        names = [F.col(level).cast("string").alias(level) for level in self.levels]
+        folder = F.concat_ws("/", *(folder_name(F.col(level)) for level in self.levels))
+        placed = (
+            files.where(F.col("text").isNotNull())
+            .select(*names, "subfolder", "part", "text")
+            .withColumn("folder", folder)
+            .withColumn("path", F.format_string("%s/%s/part-%05d", "folder", "subfolder", "part"))
+            .repartition(task_count(self.spark), "folder", "part")
+        )
+        write = partial(small_files.write_files, root=qualified(self.spark, self.root))
+        self._manifest().append(placed.mapInArrow(write, placed.drop("text").schema), batch)
+
+    def files(self, *kinds: SavedKind) -> DataFrame:
+        """The written files of these kinds, with their level columns, ``folder`` and ``part``."""
+        subfolders = [kind.subfolder for kind in kinds]
+        return self._manifest().read().where(F.col("subfolder").isin(subfolders))
+
+    def lines(self, files: DataFrame) -> DataFrame:
+        """Every ``line`` of some :meth:`files`. ``line_no`` rises through a file's parts."""
+        read = partial(small_files.read_files, root=qualified(self.spark, self.root))
+        spread = files.repartition(task_count(self.spark), "folder", "part")
+        return (
+            spread.mapInArrow(read, StructType([*files.schema]).add("text", "string"))
+            .select(*files.columns, F.posexplode(F.split("text", "\n")).alias("index", "line"))
+            .where(F.col("line") != "")
+            .withColumn("line_no", F.col("part") * _MAX_LINES_PER_PART + F.col("index") + 1)
+            .drop("index")
+        )
+
+    def _manifest(self) -> LogTable:
+        names = (*self.levels, "folder", "subfolder", "path")
+        schema = ", ".join([*(f"{name} string" for name in names), "part int"])
+        return LogTable(self.spark, f"{self.root}/{_MANIFEST}", schema, ["path"])
 
 
 def folder_name(name: Column) -> Column:

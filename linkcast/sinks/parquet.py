@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from linkcast.workspace import literal
+
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the rows to a new ``path`` and return them as read back. An existing one is refused."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -8,10 +8,11 @@ replaces its earlier lines and keeps all others; ``lookup`` retrieves one series
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.functions.text import PADDED_DATE, PLAIN_DATE
 from linkcast.links import LINK
+from linkcast.operators.skew import sort_across_tasks
 from linkcast.sinks.stored_table import BucketedTable
 
 # Standard quoting, with nothing trimmed or taken for null, so that any name comes back unchanged.
@@ -25,6 +26,16 @@ _VERBATIM_CSV = {
 }
 
 
+class SeriesTable(BucketedTable):
+    """Many lines per series, in time order even where a busy series spans several files.
+
+    Finding even ranges takes an extra look at the rows, so write from something materialized.
+    """
+
+    def _arrange(self, rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
+        return sort_across_tasks(rows, [partition, *order])
+
+
 @dataclass(frozen=True)
 class SeriesFiles:
     """The three outputs under one ``root``."""
@@ -33,24 +44,24 @@ class SeriesFiles:
     root: str
     keys: Sequence[str] = LINK
 
-    def histories(self, padded_dates: bool = False) -> BucketedTable:
+    def histories(self, padded_dates: bool = False) -> SeriesTable:
         """Lines of key, date and value. The plain date pattern reads both spellings."""
         dates = PADDED_DATE if padded_dates else PLAIN_DATE
         return self._output("actual", "day date, value double", dates)
 
-    def arima_forecasts(self) -> BucketedTable:
+    def arima_forecasts(self) -> SeriesTable:
         """Lines of key, value and date."""
         return self._output("predict_arima", "forecast double, day date")
 
-    def lstm_forecasts(self) -> BucketedTable:
+    def lstm_forecasts(self) -> SeriesTable:
         """Lines of key, date and value."""
         return self._output("predict_lstm", "day date, forecast double")
 
-    def thresholds(self) -> BucketedTable:
+    def thresholds(self) -> SeriesTable:
         """One line of key and threshold per series."""
         return self._output("capacity", "threshold double")
 
-    def _output(self, name: str, columns: str, dates: str = PLAIN_DATE) -> BucketedTable:
+    def _output(self, name: str, columns: str, dates: str = PLAIN_DATE) -> SeriesTable:
         schema = ", ".join([*(f"{key} string" for key in self.keys), columns])
         options = _VERBATIM_CSV | {"dateFormat": dates}
-        return BucketedTable(self.spark, f"{self.root}/{name}", schema, self.keys, "csv", options)
+        return SeriesTable(self.spark, f"{self.root}/{name}", schema, self.keys, "csv", options)

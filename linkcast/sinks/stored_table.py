@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcast.workspace import find_paths, materialize
+from linkcast.workspace import find_paths, literal, materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -52,33 +52,39 @@ class StoredTable:
         folders = self._partition_folders()
         return sorted(set(folders) - set(_newest(folders).values()))
 
+    def _find(self, pattern: str) -> list[str]:
+        return find_paths(self.spark, f"{literal(self.path)}/{pattern}")
+
     def _complete_loads(self) -> set[str]:
-        return {dirname(marker) for marker in find_paths(self.spark, f"{self.path}/*-*/_SUCCESS")}
+        return {dirname(marker) for marker in self._find("*-*/_SUCCESS")}
 
     def _partition_folders(self) -> list[str]:
         complete = self._complete_loads()
-        folders = find_paths(self.spark, f"{self.path}/*-*/*=*")
+        folders = self._find("*-*/*=*")
         return [folder for folder in folders if dirname(folder) in complete]
 
     def _current(self) -> dict[str, str]:
         return _newest(self._partition_folders())
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        if paths := sorted(folders):
+        if paths := sorted(map(literal, folders)):
             return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def _arrange(self, rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
+        """Rebalancing gives files of even size: it splits large partitions and joins small ones."""
+        return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
+
     def _write(
         self, rows: DataFrame, partition: str, load_id: str | None, then_by: Sequence[str] = ()
     ) -> None:
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id holds only letters, digits and _.-, not {load_id!r}")
-        attempts = find_paths(self.spark, f"{self.path}/[0-9]*-*")
+        attempts = self._find("[0-9]*-*")
         number = max(map(_load_number, attempts), default=0) + 1
         (
-            rows.hint("rebalance", partition)
-            .sortWithinPartitions(partition, *self.keys, *then_by)
+            self._arrange(rows, partition, [*self.keys, *then_by])
             .select(*StructType.fromDDL(self.schema).names, partition)
             .write.partitionBy(partition)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -152,7 +158,7 @@ class WeeklyTable(KeyedTable):
     def read_weeks_of(self, load_id: str) -> DataFrame:
         """The current rows of the weeks that a load touched."""
         current = self._current()
-        touched = find_paths(self.spark, f"{self.path}/*-{load_id}/*=*")
+        touched = self._find(f"*-{load_id}/*=*")
         return self._read({current[week] for week in map(basename, touched) if week in current})
 
 

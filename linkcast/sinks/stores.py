@@ -29,7 +29,8 @@ class ReadingStore:
     the table doesn't depend on how the readings were cut into loads, or on their order.
     """
 
-    _KEYS = (*LINK, "day", "ts")
+    # Picking the winner sorts by these, which is quickest when the first column rarely ties.
+    _KEYS = ("ts", "day", *LINK)
     _SCHEMA = (
         f"{LINK_SCHEMA}, day date, ts timestamp_ntz, "
         "received_at timestamp_ntz, traffic double, capacity double"

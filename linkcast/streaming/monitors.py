@@ -12,15 +12,15 @@ only state with one entry per link is left to the stream.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.concurrency import run_together
 from linkcast.links import DIRECTED_LINK, LINK
 from linkcast.operators import arima, breach, export_lines
 from linkcast.operators.rollup import daily_rollup, exceeds_own_capacity, usable_readings
+from linkcast.parallelism import run_together
 from linkcast.sinks.stored_table import BucketedTable, WeeklyTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id, quarantine
 from linkcast.sources.tables import stream_table, with_directions
 from linkcast.streaming.runner import run_stream
-from linkcast.workspace import new_folder
+from linkcast.workspace import materialize, new_folder
 
 
 def stream_export_peaks(
@@ -142,8 +142,12 @@ def stream_silent_links(
         .agg(latest.alias("latest"))
         .select(*LINK, "latest.*")
     )
-    run_stream(changed, lambda rows, number: table.replace(rows, load_id(number)), output, every)
 
+    def store_batch(links: DataFrame, batch_no: int) -> None:
+        # The stream's state advances only if the batch is computed, even one already stored.
+        table.replace(materialize(links), load_id(batch_no))
+
+    run_stream(changed, store_batch, output, every)
     links = table.read()
     deadline = links.select(F.max("last_ts") - F.make_dt_interval(hours=F.lit(silent_hours)))
     return links.withColumn("is_silent", F.col("last_ts") < deadline.scalar())

@@ -4,6 +4,7 @@ Everything goes under ``spark.checkpoint.dir``, which every executor can reach,
 executor never loses an intermediate result.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -36,6 +37,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def literal(path: str) -> str:
+    """The glob that matches exactly this path, whatever characters it holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted, fully qualified paths that match a glob on any file system Spark can read."""
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))

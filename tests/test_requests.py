@@ -1,0 +1,141 @@
+import re
+from pathlib import Path
+from statistics import mean
+
+import pyarrow as pa
+import pytest
+
+from linkcast.kernels import arma
+from linkcast.plans import requests
+from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
+from linkcast.plans.lstm_reports import lstm_forecast_job
+from linkcast.sources.tables import read_table
+from tests import brute_force
+from tests.support import close, column, days_after, groups
+
+READINGS = f"""WITH {DAILY_EXPORTS}
+    SELECT * FROM readings ORDER BY day, regexp_replace(ts, '^{DATE_PATTERN}', ''), traffic"""
+
+
+def is_valid(request):
+    horizon = int(request.horizon) if re.fullmatch("[0-9]+", request.horizon or "") else 0
+    return (
+        None not in (request.cbu, request.phub, request.cmts, request.macdomain, request.base)
+        and request.trend in ("True", "False")
+        and (request.model == "LSTM" or (request.model == "ARIMA" and 0 < horizon < 2**31))
+    )
+
+
+def history_of(request, readings):
+    days, values = column(readings, "day"), column(readings, "traffic")
+    if request.base in ("average", "peak"):
+        by_day = {day: [] for day in days}
+        for reading in readings:
+            by_day[reading.day].append(reading.traffic)
+        roll_up = mean if request.base == "average" else lambda traffic: max(0.0, *traffic)
+        days, values = list(by_day), list(map(roll_up, by_day.values()))
+    if request.trend == "True":
+        start, values = brute_force.ramp(days, values)
+        days = days_after(start, len(values))
+    return days, values
+
+
+def submitted(tables):
+    """Each request with the readings of its link, if it is valid and there are any."""
+    by_link = tables.groups(READINGS)
+    for (request,) in tables.groups("FROM forecast_requests", ["request_id"]).values():
+        link = request.phub, request.cmts, request.macdomain
+        yield request, by_link.get(link) if is_valid(request) else None
+
+
+def parts_of(output, request, subfolder):
+    return sorted(Path(output).glob(f"requests/{request.request_id}/*/*/*/*/{subfolder}/part-*"))
+
+
+def fields_in(parts):
+    lines = [line.split(",") for part in parts for line in part.read_text().splitlines()]
+    return [list(field) for field in zip(*lines, strict=True)]
+
+
+def plain(day):
+    return f"{day.month}/{day.day}/{day.year}"
+
+
+def test_every_request_is_answered_and_gets_its_files(spark, tables, tmp_path):
+    result = requests.run_forecast_requests(spark, tables.dir, str(tmp_path))
+    report = groups(result, ["request_id"])
+    for request, readings in submitted(tables):
+        (row,) = report.pop((request.request_id,))
+        if readings is None:
+            assert row.status == ("no_data" if is_valid(request) else "invalid")
+            assert set(list(vars(row).values())[2:]) == {None}
+            assert not parts_of(tmp_path, request, "*")
+            continue
+
+        days, values = history_of(request, readings)
+        assert (row.history_rows, row.history_max) == close((len(values), max(values)))
+        assert (row.last_day, row.threshold) == (days[-1], max(column(readings, "capacity")))
+        (history,) = parts_of(tmp_path, request, "_actual")
+        dates, numbers = fields_in([history])
+        assert dates == [plain(d) if request.trend == "True" else f"{d:%m/%d/%Y}" for d in days]
+        assert list(map(float, numbers)) == close(values)
+        assert fields_in(parts_of(tmp_path, request, "_capacity")) == [[str(row.threshold)]]
+
+        forecast_files = parts_of(tmp_path, request, "_predict")
+        if request.model == "LSTM" or len(values) < 5:
+            assert row.status == ("done" if request.model == "LSTM" else "too_short")
+            assert (row.forecast_rows, row.forecast, forecast_files) == (0, None, [])
+            continue
+
+        fit = arma.fit_series(pa.array([values]), pa.array([len(values)]))[0].as_py()
+        model = arma.Model(*(fit[name] for name in arma.Model._fields))
+        brute_force.assert_least_squares(values, model)
+        horizon = int(request.horizon)
+        expected = brute_force.arima_forecast(values, model, horizon)
+        assert (row.status, row.forecast_rows) == ("done", horizon)
+        assert row.forecast == pytest.approx(expected, rel=1e-5, abs=1e-6)
+        numbers, dates = fields_in(forecast_files)
+        assert list(map(float, numbers)) == row.forecast
+        assert dates == list(map(plain, days_after(days[-1], horizon)))
+    assert not report
+
+
+def test_invalid_requests_say_why(spark, odd):
+    validated = requests.validate_requests(read_table(spark, odd.dir, "forecast_requests"))
+    assert set(column(validated.collect(), "reason")) == {
+        None,
+        *(f"{name} is missing" for name in ("cbu", "phub", "cmts", "macdomain", "base")),
+        "model must be ARIMA or LSTM",
+        "trend must be True or False",
+        "horizon must be a positive 32-bit integer",
+    }
+
+
+def test_a_long_raw_history_goes_on_in_further_parts(spark, odd, tmp_path):
+    raw = read_table(spark, odd.dir, "forecast_requests").where("base = 'raw' AND trend = 'False'")
+    requests.serve_requests(raw, odd.dir, str(tmp_path), lines_per_file=50)
+    for request, readings in submitted(odd):
+        if (request.base, request.trend) == ("raw", "False"):
+            parts = parts_of(tmp_path, request, "_actual")
+            assert len(parts) == -(-len(readings) // 50)
+            assert list(map(float, fields_in(parts)[1])) == column(readings, "traffic")
+
+
+def test_lstm_requests_get_a_forecast_beside_their_history(spark, odd, tmp_path):
+    result = requests.run_lstm_requests(spark, odd.dir, str(tmp_path))
+    forecasts = groups(result, ["request_id"], ["step"])
+    from_files = groups(lstm_forecast_job(spark, f"{tmp_path}/requests"), ["folder"], ["step"])
+    weights = {int(folder.split("/")[0]): rows[0].weights for (folder,), rows in from_files.items()}
+    assert forecasts
+
+    for request, readings in submitted(odd):
+        days, values = history_of(request, readings) if readings else ([], [])
+        if request.model != "LSTM" or len(days) < 9:
+            continue
+        rows = forecasts.pop((request.request_id,))
+        window = brute_force.Window(days[1:-3], values[1:-3])
+        assert column(rows, "forecast") == close(window.forecast(weights[request.request_id]))
+        dates, numbers = fields_in(parts_of(tmp_path, request, "_predict"))
+        assert dates == list(map(plain, days_after(days[-4], 100)))
+        assert list(map(float, numbers)) == column(rows, "forecast")
+    assert not forecasts
