@@ -16,6 +16,7 @@ from linkcast.plans import (
     incremental,
     ingestion,
     issued_reports,
+    link_folders,
     lstm_reports,
     requests,
     series_reports,
@@ -25,6 +26,7 @@ from linkcast.streaming import monitors
 _JOB_MODULES = (
     capacity_reports,
     export_jobs,
+    link_folders,
     requests,
     arima_reports,
     lstm_reports,

@@ -55,15 +55,6 @@ def folder_names(folder: Column) -> list[Column]:
     return [F.get(pieces, index).alias(name) for index, name in enumerate(LABELLED_LINK)]
 
 
-def evaluated_once(**columns: Column) -> Column:
-    """Select the named columns so that a later filter reuses them.
-
-    Catalyst pushes a filter through a plain projection by copying the expressions into it, which
-    would parse each line again for every condition. It doesn't push through a generator.
-    """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
-
-
 def _cast_leading_date(text: Column) -> Column:
     """Moving the year to the front allows a cast, which is cheaper than parsing by pattern."""
     month_and_day = F.substring_index(text, "/", 2)

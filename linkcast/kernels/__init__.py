@@ -1,4 +1,4 @@
-"""The NumPy arithmetic that runs inside Spark tasks, on many series of an Arrow batch at once.
+"""The Python that runs inside Spark tasks, on a whole Arrow batch at once.
 
 These modules travel with the tasks that use them, so executors need NumPy and PyArrow but no
 copy of this package. For that reason they import nothing from the rest of it.

@@ -13,19 +13,11 @@ _FILES_PER_BATCH = 32
 
 
 def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``text`` to its ``path`` below ``root``, and pass the other columns on.
-
-    A file gets its name only when it is whole, and a repeated task writes the same text again.
-    """
+    """Write each row's ``text`` to its ``path`` below ``root``, and pass the other columns on."""
     file_system, base = _open(root)
     for batch in batches:
         for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
-            folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(text.as_buffer())
-            file_system.move(draft, f"{base}/{path}")
+            _write_once(file_system, f"{base}/{path}", text.as_buffer().to_pybytes())
         yield batch.drop_columns("text")
 
 
@@ -34,12 +26,29 @@ def read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Reco
     file_system, base = _open(root)
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
-            files, texts = batch.slice(start, _FILES_PER_BATCH), []
-            for path in files["path"].to_pylist():
-                with file_system.open_input_stream(f"{base}/{path}") as stream:
-                    texts.append(stream.readall())
+            files = batch.slice(start, _FILES_PER_BATCH)
+            texts = [_read(file_system, f"{base}/{path}") for path in files["path"].to_pylist()]
             yield files.append_column("text", pa.array(texts, pa.string()))
 
 
+def _write_once(file_system: FileSystem, path: str, content: bytes) -> None:
+    """A file gets its name only when it is whole, so a repeated task finds it done or absent."""
+    if file_system.get_file_info(path).is_file:
+        if _read(file_system, path) != content:
+            raise FileExistsError(f"{path} already exists with other content")
+        return
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(draft) as stream:
+        stream.write(content)
+    file_system.move(draft, path)
+
+
+def _read(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()
+
+
 def _open(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root), safe=":/@"))

@@ -44,6 +44,28 @@ def fit(packed: DataFrame, n_train: Column | None = None) -> DataFrame:
     return fitted.select("*", "fit.*").drop("fit")
 
 
+def fit_at_cutoffs(packed: DataFrame, every: int, horizon: int) -> DataFrame:
+    """One model per series and ``n_train``, for each multiple of ``every`` below its length.
+
+    ``outcomes`` lists the ``step`` and ``value`` of the observations that fall within ``horizon``
+    calendar days after the model's last day.
+    """
+    if every < MIN_OBSERVATIONS:
+        raise ValueError(f"cut-offs must be at least {MIN_OBSERVATIONS} apart, not {every}")
+    n, n_train = series.length(), F.col("n_train")
+
+    def outcome(day: Column, value: Column) -> Column:
+        step = F.datediff(day, F.get("days", n_train - 1))
+        return F.struct(step.alias("step"), value.alias("value"))
+
+    cutoffs = F.when(n > every, F.sequence(F.lit(every), n - 1, F.lit(every)))
+    following = (F.slice(name, n_train + 1, horizon) for name in ("days", "values"))
+    origins = packed.withColumn("n_train", F.explode(cutoffs)).withColumn(
+        "outcomes", F.filter(F.zip_with(*following, outcome), lambda seen: seen["step"] <= horizon)
+    )
+    return fit(series.earliest(origins, n_train))
+
+
 def fit_readings(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One model per series from all its ``traffic`` values, taken by ``order`` and then by size.
 

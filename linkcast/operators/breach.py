@@ -27,8 +27,12 @@ def assess(rows: DataFrame) -> DataFrame:
     )
 
 
+def assess_with_arima(packed: DataFrame, horizon: int) -> DataFrame:
+    """Fit and forecast each packed series, and :func:`assess` it against its ``threshold``."""
+    return assess(arima.fit(packed).withColumn("forecasts", arima.forecast_values(horizon)))
+
+
 def arima_warnings(daily: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
     """One warning row per series, from an ARIMA forecast of its daily peaks."""
-    models = arima.fit(series.pack_peaks(daily, keys))
-    assessed = assess(models.withColumn("forecasts", arima.forecast_values(horizon)))
+    assessed = assess_with_arima(series.pack_peaks(daily, keys), horizon)
     return assessed.select(*keys, *BREACH_COLUMNS, *arima.COEFFICIENTS)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkcast.functions.text import evaluated_once, finite, parse_date, parse_decimal
+from linkcast.functions.projection import evaluated_once
+from linkcast.functions.text import finite, parse_date, parse_decimal
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:

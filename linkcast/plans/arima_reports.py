@@ -110,26 +110,14 @@ def arima_rolling_backtest(
     One row per link and cut-off, after every ``every`` observations. Only days with an observed
     peak are scored. The baseline repeats the last peak before the cut-off.
     """
-    n, n_train = series.length(), F.col("n_train")
-    cutoffs = F.when(n > every, F.sequence(F.lit(every), n - 1, F.lit(every)))
-    origins = downstream_peaks(spark, data_dir).withColumn("n_train", F.explode(cutoffs))
-    following = F.arrays_zip(
-        F.slice("days", n_train + 1, horizon).alias("day"),
-        F.slice("values", n_train + 1, horizon).alias("peak"),
-    )
-    models = _fitted(series.earliest(origins.withColumn("following", following), n_train))
-
-    def step_of(point: Column) -> Column:
-        return F.datediff(point["day"], "last_day")
-
-    errors = F.transform("seen", lambda point: arima.forecast_at(step_of(point)) - point["peak"])
-    naive_errors = F.transform("seen", lambda point: F.col("last_value") - point["peak"])
-    seen = F.filter("following", lambda point: step_of(point) <= horizon)
-    return models.withColumn("seen", seen).select(
+    models = arima.fit_at_cutoffs(downstream_peaks(spark, data_dir), every, horizon)
+    errors = F.transform("outcomes", lambda seen: arima.forecast_at(seen["step"]) - seen["value"])
+    naive_errors = F.transform("outcomes", lambda seen: F.col("last_value") - seen["value"])
+    return models.select(
         *LINK,
         "n_train",
         F.col("last_day").alias("origin_day"),
-        F.size("seen").cast("bigint").alias("n_scored"),
+        F.size("outcomes").cast("bigint").alias("n_scored"),
         arrays.root_mean_square(errors).alias("rmse"),
         arrays.root_mean_square(naive_errors).alias("naive_rmse"),
         *COEFFICIENTS,
@@ -152,6 +140,34 @@ def arima_forecast_intervals(
     )
 
 
+def arima_band_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    every: int = 20,
+    horizon: int = DEFAULT_HORIZON,
+    z: float = 1.96,
+) -> DataFrame:
+    """Check how often the forecast bands held in the past, before warnings are built on them.
+
+    One row per step, over all links and the cut-offs of ``arima_rolling_backtest``. With a ``z``
+    of 1.96, honest bands have a ``coverage`` near 0.95; ``n_above`` counts the costly misses.
+    """
+    models = arima.fit_at_cutoffs(downstream_peaks(spark, data_dir), every, horizon)
+    error = F.col("value") - arima.forecast_at(F.col("step"))
+    margin = F.greatest(z * arima.forecast_deviation_at(F.col("step")), F.lit(_NOISE))
+    return (
+        models.select("*", F.inline_outer("outcomes"))
+        .dropna(subset="step")
+        .groupBy("step")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(error > margin).alias("n_above"),
+            F.count_if(error < -margin).alias("n_below"),
+        )
+        .withColumn("coverage", 1 - (F.col("n_above") + F.col("n_below")) / F.col("n_scored"))
+    )
+
+
 def arima_residual_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Find the days that a link's model cannot explain, such as spikes and counter resets.
 

@@ -1,19 +1,15 @@
-"""Jobs that move data between text files and typed tables, and account for what they leave out."""
+"""Jobs that turn text files into typed tables, and account for what they leave out."""
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.functions.text import PADDED_DATE, folder_names, parse_date, parse_decimal
-from linkcast.links import LABELLED_LINK, LINK
-from linkcast.operators import export_lines, saved_lines, series
-from linkcast.operators.rollup import daily_rollup, usable_readings
-from linkcast.sinks.folder_tree import FolderTree, dated_lines, file_of
+from linkcast.functions.text import folder_names
+from linkcast.operators import export_lines, saved_lines
 from linkcast.sinks.parquet import write_table
 from linkcast.sources.exports import read_export_header, read_export_lines
 from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES, SavedKind, read_saved_lines
-from linkcast.sources.tables import read_downstream
 from linkcast.workspace import new_folder
 
 
@@ -90,50 +86,6 @@ def load_saved_outputs(spark: SparkSession, source: str, output: str | None = No
     return write_table(typed, output or new_folder(spark, "saved-outputs"))
 
 
-def publish_link_folders(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Publish each link's daily peaks and threshold as files in a unit/hub/device/domain tree.
-
-    A link that changed business unit is published once, under the least of its labels. Returns
-    one row per link, computed from the files as read back, to verify the tree.
-    """
-    readings = usable_readings(read_downstream(spark, data_dir))
-    daily = daily_rollup(readings, LABELLED_LINK).groupBy(*LINK, "day")
-    packed = series.pack(
-        daily.agg(*(F.max(name).alias(name) for name in ("peak", "capacity")), _least("cbu")),
-        LINK,
-        "peak",
-        threshold=F.max("capacity"),
-        cbu=F.coalesce(F.min("cbu"), F.lit("unknown")),
-    )
-    files = F.array(
-        file_of(HISTORIES, dated_lines("days", "values", PADDED_DATE)),
-        file_of(CAPACITIES, F.col("threshold")),
-    )
-    tree = FolderTree(spark, output or new_folder(spark, "link-folders"))
-    tree.write(packed.select(*LABELLED_LINK, F.inline(files)), "published")
-
-    is_history = F.col("subfolder") == HISTORIES.subfolder
-    lines = tree.lines(tree.files(HISTORIES, CAPACITIES)).withColumns(
-        {
-            "day": parse_date(F.substring_index("line", ",", 1)),
-            "value": parse_decimal(F.substring_index("line", ",", -1)),
-        }
-    )
-    return lines.groupBy(*LINK, "cbu").agg(
-        F.count_if(is_history).alias("n_days"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.sum(F.when(is_history, F.col("value"))).alias("peak_sum"),
-        F.max(F.when(~is_history, F.col("value"))).alias("threshold"),
-    )
-
-
 def _classified_exports(spark: SparkSession, source: str) -> DataFrame:
     lines = read_export_lines(spark, source)
     return export_lines.classify_lines(lines, read_export_header(spark, source))
-
-
-def _least(name: str) -> Column:
-    return F.min(name).alias(name)

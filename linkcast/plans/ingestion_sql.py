@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`linkcast.plans.ingestion`."""
 
-from linkcast.plans.inputs_sql import DAILY_EXPORTS, DAILY_READINGS, FOLDER_NAMES, LINK, SAVED_FILES
+from linkcast.plans.inputs_sql import DAILY_EXPORTS, FOLDER_NAMES, SAVED_FILES
 
 CLASSIFIED_EXPORT_LINES = f"""
 WITH {DAILY_EXPORTS}
@@ -33,11 +33,3 @@ FROM (SELECT 'actual' AS dataset, folder, line_no, NULL AS model, day, value FRO
       UNION ALL SELECT 'capacity', folder, 1, NULL, NULL, threshold FROM thresholds)
 WHERE value IS NOT NULL
 """
-
-PUBLISHED_LINKS = f"""
-WITH {DAILY_READINGS},
-units AS (SELECT {LINK}, coalesce(min(cbu), 'unknown') AS cbu FROM readings GROUP BY {LINK})
-SELECT {LINK}, cbu, count(*) AS n_days, min(day) AS first_day, max(day) AS last_day,
-       sum(peak) AS peak_sum, max(threshold) AS threshold
-FROM daily JOIN units USING ({LINK}) GROUP BY {LINK}, cbu
-"""

@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.functions.text import PADDED_DATE
 from linkcast.links import LABELLED_LINK, LINK
-from linkcast.operators import arima, lstm, series, windows
+from linkcast.operators import arima, lstm, series
 from linkcast.operators.forecast import READING_ORDER
 from linkcast.operators.histories import build_histories
 from linkcast.operators.rollup import daily_rollup
-from linkcast.operators.skew import ROWS_PER_TASK, join_salted, number_rows
+from linkcast.operators.skew import ROWS_PER_TASK, join_salted
 from linkcast.parallelism import run_together
 from linkcast.plans.export_run import ExportRun
-from linkcast.sinks.folder_tree import FolderTree, dated_lines, file_of
+from linkcast.plans.link_folders import add_lstm_forecasts
+from linkcast.sinks import link_files
+from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sinks.parquet import write_table
-from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES
+from linkcast.sources.saved import HISTORIES
 from linkcast.sources.tables import read_table
 from linkcast.workspace import materialize, new_folder
 
@@ -52,7 +53,8 @@ def run_lstm_requests(
     requests = read_table(spark, data_dir, "forecast_requests").where(F.col("model") == "LSTM")
     output = output or new_folder(spark, "lstm-requests")
     serve_requests(requests, exports or data_dir, output)
-    steps = add_lstm_forecasts(request_tree(spark, output), horizon)
+    tree = request_tree(spark, output)
+    steps = add_lstm_forecasts(tree, tree.files(HISTORIES), horizon)
     return steps.withColumn("request_id", F.col("request_id").cast("bigint"))
 
 
@@ -79,43 +81,24 @@ def serve_requests(
     valid = requests.where(F.col("reason").isNull())
     variants = valid.groupBy(*_VARIANT).agg(F.bool_or(_wants_arima()).alias("needs_model"))
 
-    def packed_answers() -> DataFrame:
-        daily = daily_rollup(readings).join(variants, list(LINK))
-        histories = build_histories(daily, variants.columns, F.col("base"), F.col("trend"))
-        histories = histories.withColumnsRenamed({"n_obs": "history_rows", "last_day": "end_day"})
-        fitted = arima.fit(histories, F.when(F.col("needs_model"), series.length()))
-        return materialize(fitted.drop("residuals"))
-
-    def raw_readings() -> DataFrame:
-        return materialize(join_salted(readings, variants.where(_is_unpacked()), LINK))
-
-    answers, raw, _ = run_together(spark, packed_answers, raw_readings, run.write_quarantine)
-    served, raw_texts = run_together(
-        spark, lambda: _answer(valid, answers, raw), lambda: _raw_texts(raw, lines_per_file)
+    histories, raw, _ = run_together(
+        spark,
+        lambda: materialize(_fitted_histories(readings, variants)),
+        lambda: materialize(join_salted(readings, variants.where(_is_unpacked()), LINK)),
+        run.write_quarantine,
+    )
+    served, raw_files = run_together(
+        spark,
+        lambda: materialize(_answer(valid, _with_raw_models(histories, raw))),
+        lambda: materialize(link_files.raw_history_files(raw, LINK, lines_per_file)),
     )
-    files = _packed_files(served).unionByName(_raw_files(served, raw_texts, lines_per_file))
     invalid = requests.where(F.col("reason").isNotNull())
-    report = _report(served.unionByName(invalid, allowMissingColumns=True))
-    _, written = run_together(
+    _, report = run_together(
         spark,
-        lambda: request_tree(spark, output).write(files, "served"),
-        lambda: write_table(report.hint("rebalance"), f"{output}/report"),
+        lambda: request_tree(spark, output).write(_files(served, raw_files, lines_per_file)),
+        lambda: write_table(_report(served, invalid).hint("rebalance"), f"{output}/report"),
     )
-    return written
-
-
-def add_lstm_forecasts(tree: FolderTree, horizon: int = lstm.DEFAULT_HORIZON) -> DataFrame:
-    """Train an LSTM for each folder of a tree that has no forecast yet, and write it one.
-
-    Returns the tree's level columns with ``step``, ``day`` and ``forecast``.
-    """
-    pending = tree.files(HISTORIES).join(tree.files(FORECASTS), "folder", "left_anti")
-    prepared = windows.from_saved_lines(tree.lines(pending))
-    models = lstm.fit_trainable(prepared, horizon).select("folder", "last_day", "forecasts")
-    named = materialize(models.join(pending.where(F.col("part") == 0), "folder"))
-    text = dated_lines(series.days_after("last_day", horizon), "forecasts")
-    tree.write(named.select(*tree.levels, F.inline(F.array(file_of(FORECASTS, text)))), "lstm")
-    return series.forecast_rows(named).select(*tree.levels, "step", "day", "forecast")
+    return report
 
 
 def validate_requests(submitted: DataFrame) -> DataFrame:
@@ -141,70 +124,63 @@ def validate_requests(submitted: DataFrame) -> DataFrame:
     )
 
 
-def _answer(valid: DataFrame, packed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Each valid request with its history, if the link has one, and its ``forecast``."""
-    raw_models = arima.fit_readings(raw.where("needs_model"), LINK, READING_ORDER)
-    unpacked = packed.where(_is_unpacked()).drop(*arima.MODEL_COLUMNS)
-    answers = packed.where(~_is_unpacked()).unionByName(
-        unpacked.join(raw_models.select(*LINK, *arima.MODEL_COLUMNS), list(LINK), "left")
+def _fitted_histories(readings: DataFrame, variants: DataFrame) -> DataFrame:
+    """One row per variant whose link has readings, with a model if it is packed and needs one."""
+    daily = daily_rollup(readings).join(variants, list(LINK))
+    histories = build_histories(daily, variants.columns, F.col("base"), F.col("trend"))
+    # The fit describes only the values that it was given, which may be none.
+    facts = histories.withColumn("facts", F.struct("n_obs", "last_day"))
+    fitted = arima.fit(facts, F.when(F.col("needs_model"), series.length()))
+    return fitted.drop("n_obs", "last_day", "residuals").select("*", "facts.*").drop("facts")
+
+
+def _with_raw_models(histories: DataFrame, raw: DataFrame) -> DataFrame:
+    models = arima.fit_readings(raw.where("needs_model"), LINK, READING_ORDER)
+    unpacked = histories.where(_is_unpacked()).drop(*arima.MODEL_COLUMNS)
+    fitted = unpacked.join(models.select(*LINK, *arima.MODEL_COLUMNS), list(LINK), "left")
+    return histories.where(~_is_unpacked()).unionByName(fitted)
+
+
+def _answer(valid: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each valid request with its history, if the link has one, and its ``forecasts``."""
+    answered = join_salted(valid, histories, _VARIANT, "left", _REQUESTS_PER_TASK)
+    forecasts = F.when(_wants_arima(), arima.forecast_values(F.col("horizon")))
+    return answered.withColumn("forecasts", forecasts)
+
+
+def _files(served: DataFrame, raw_files: DataFrame, lines_per_file: int) -> DataFrame:
+    own_files = link_files.file_rows(
+        link_files.history_file(is_ramp=F.col("trend")),
+        link_files.forecast_file(date_first=False),
+        link_files.threshold_file(),
     )
-    answered = join_salted(valid, answers, _VARIANT, "left", _REQUESTS_PER_TASK)
-    forecast = F.when(_wants_arima(), arima.forecast_values(F.col("horizon")))
-    return materialize(answered.withColumn("forecast", forecast))
+    parts = F.sequence(F.lit(0), link_files.part_of(F.col("n_obs"), lines_per_file))
+    raw_parts = served.where(_is_unpacked()).select(*_LEVELS, F.explode(parts).alias("part"))
+    copies = raw_parts.join(raw_files, [*LINK, "part"])
+    return served.select(*_LEVELS, own_files).unionByName(copies)
 
 
-def _report(requests: DataFrame) -> DataFrame:
-    has_history = F.col("history_rows").isNotNull()
+def _report(served: DataFrame, invalid: DataFrame) -> DataFrame:
+    has_history, forecast = F.col("n_obs").isNotNull(), F.col("forecasts")
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")
         .when(~has_history, "no_data")
-        .when(_wants_arima() & F.col("forecast").isNull(), "too_short")
+        .when(_wants_arima() & forecast.isNull(), "too_short")
         .otherwise("done")
     )
-    return requests.select(
+    return served.unionByName(invalid, allowMissingColumns=True).select(
         "request_id",
         status.alias("status"),
-        "history_rows",
+        F.col("n_obs").alias("history_rows"),
         F.col("highest").alias("history_max"),
-        F.col("end_day").alias("last_day"),
+        "last_day",
         "threshold",
-        F.when(has_history, F.zeroifnull(F.array_size("forecast"))).alias("forecast_rows"),
-        "forecast",
+        F.when(has_history, F.zeroifnull(F.array_size(forecast))).alias("forecast_rows"),
+        forecast.alias("forecast"),
         "reason",
     )
 
 
-def _packed_files(served: DataFrame) -> DataFrame:
-    measured, ramp = dated_lines("days", "values", PADDED_DATE), dated_lines("days", "values")
-    forecast_days = series.days_after("end_day", F.array_size("forecast"))
-    files = F.array(
-        file_of(HISTORIES, F.when(F.col("trend"), ramp).otherwise(measured)),
-        file_of(FORECASTS, dated_lines(forecast_days, "forecast", date_first=False)),
-        file_of(CAPACITIES, F.col("threshold")),
-    )
-    return served.select(*_LEVELS, F.inline(files))
-
-
-def _raw_texts(raw: DataFrame, lines_per_file: int) -> DataFrame:
-    """The ``text`` of each ``part`` of each link's raw history."""
-    points = raw.select(*LINK, *READING_ORDER, F.col("traffic").alias("value"))
-    part = F.floor((F.col("pos") - 1) / lines_per_file).alias("part")
-    return (
-        number_rows(points, LINK, [*READING_ORDER, "value"])
-        .groupBy(*LINK, part)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "day", "value"))).alias("points"))
-        .transform(series.from_points)
-        .select(*LINK, "part", dated_lines("days", "values", PADDED_DATE).alias("text"))
-    )
-
-
-def _raw_files(served: DataFrame, texts: DataFrame, lines_per_file: int) -> DataFrame:
-    parts = F.sequence(F.lit(0), F.floor((F.col("history_rows") - 1) / lines_per_file))
-    wanted = served.where(_is_unpacked()).select(*_LEVELS, F.explode(parts).alias("part"))
-    file = file_of(HISTORIES, F.col("text"), F.col("part"))
-    return wanted.join(texts, [*LINK, "part"]).select(*_LEVELS, F.inline(F.array(file)))
-
-
 def _wants_arima() -> Column:
     return F.col("model") == "ARIMA"
 

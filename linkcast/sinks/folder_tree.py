@@ -5,8 +5,8 @@
     root/cbu/phub/cmts/macdomain/_capacity/part-00000
 
 A partitioned write would move and later list every one of these files from a single process.
-Here the tasks write and read the files themselves, and a manifest table lists them. Files are
-written in named batches, and a batch enters the manifest only after its last file.
+Here the tasks write and read the files themselves, and a manifest table lists them. The files
+of one write enter the manifest together, after the last of them is whole.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcast.functions.text import PLAIN_DATE
 from linkcast.kernels import small_files
 from linkcast.links import LABELLED_LINK
 from linkcast.parallelism import task_count
@@ -25,33 +24,10 @@ from linkcast.sinks.stored_table import LogTable
 from linkcast.sources.saved import SavedKind
 from linkcast.workspace import qualified
 
-# No escaped name holds an at sign, so the manifest can't collide with a link's folder.
-_MANIFEST = "@manifest"
 _MAX_NAME_BYTES = 255
 _MAX_LINES_PER_PART = 2**32
 
 
-def dated_lines(
-    days: Column | str, values: Column | str, dates: str = PLAIN_DATE, date_first: bool = True
-) -> Column:
-    """The text of a headerless file with a date and a value on each line."""
-
-    def line(day: Column, value: Column) -> Column:
-        fields = [F.date_format(day, dates), value.cast("string")]
-        return F.concat_ws(",", *(fields if date_first else reversed(fields)))
-
-    return F.array_join(F.zip_with(days, values, line), "\n")
-
-
-def file_of(kind: SavedKind, text: Column, part: Column | int = 0) -> Column:
-    """A struct that describes one file of a link. A null text means that there is no file."""
-    return F.struct(
-        F.lit(kind.subfolder).alias("subfolder"),
-        F.lit(part).cast("int").alias("part"),
-        F.concat(text.cast("string"), F.lit("\n")).alias("text"),
-    )
-
-
 @dataclass(frozen=True)
 class FolderTree:
     """The folders below ``root``, nested by the ``levels`` columns."""
@@ -60,13 +36,11 @@ class FolderTree:
     root: str
     levels: Sequence[str] = LABELLED_LINK
 
-    def write(self, files: DataFrame, batch: str) -> None:
-        """Write rows of level columns and :func:`file_of` fields.
+    def write(self, files: DataFrame) -> None:
+        """Write rows of the level columns, ``subfolder``, ``part`` and ``text``.
 
-        A batch that broke off can be written again, but a complete one is never overwritten.
+        A file that is already there with another text is never replaced; it fails the job.
         """
-        if self._manifest().has_load(batch):
-            raise FileExistsError(f"{self.root} already holds the {batch} files")
         names = [F.col(level).cast("string").alias(level) for level in self.levels]
         folder = F.concat_ws("/", *(folder_name(F.col(level)) for level in self.levels))
         placed = (
@@ -77,12 +51,12 @@ class FolderTree:
             .repartition(task_count(self.spark), "folder", "part")
         )
         write = partial(small_files.write_files, root=qualified(self.spark, self.root))
-        self._manifest().append(placed.mapInArrow(write, placed.drop("text").schema), batch)
+        self._manifest().append(placed.mapInArrow(write, placed.drop("text").schema))
 
     def files(self, *kinds: SavedKind) -> DataFrame:
         """The written files of these kinds, with their level columns, ``folder`` and ``part``."""
         subfolders = [kind.subfolder for kind in kinds]
-        return self._manifest().read().where(F.col("subfolder").isin(subfolders))
+        return self._manifest().read().where(F.col("subfolder").isin(subfolders)).distinct()
 
     def lines(self, files: DataFrame) -> DataFrame:
         """Every ``line`` of some :meth:`files`. ``line_no`` rises through a file's parts."""
@@ -96,10 +70,14 @@ class FolderTree:
             .drop("index")
         )
 
+    def side_folder(self, name: str) -> str:
+        """A folder in the root that no link can claim, as no escaped name holds an at sign."""
+        return f"{self.root}/@{name}"
+
     def _manifest(self) -> LogTable:
         names = (*self.levels, "folder", "subfolder", "path")
         schema = ", ".join([*(f"{name} string" for name in names), "part int"])
-        return LogTable(self.spark, f"{self.root}/{_MANIFEST}", schema, ["path"])
+        return LogTable(self.spark, self.side_folder("manifest"), schema, ["path"])
 
 
 def folder_name(name: Column) -> Column:

@@ -178,10 +178,12 @@ class BucketedTable(KeyedTable):
         """The rows of one key, read from its bucket alone."""
         current = self._current()
         name, bucket = self._partitioning(current)
-        literals = [F.lit(text).alias(column) for column, text in zip(self.keys, key, strict=True)]
-        partition = f"{name}={self.spark.range(1).select(*literals).select(bucket).first()[0]}"
+        texts = [F.lit(text).alias(column) for column, text in zip(self.keys, key, strict=True)]
+        partition = f"{name}={self.spark.range(1).select(*texts).select(bucket).first()[0]}"
         rows = self._read([current[partition]] if partition in current else [])
-        return rows.where(F.struct(*self.keys) == F.struct(*literals))
+        for column, text in zip(self.keys, key, strict=True):
+            rows = rows.where(F.col(column) == text)
+        return rows
 
 
 def _newest(folders: Iterable[str]) -> dict[str, str]:

@@ -8,7 +8,6 @@ from linkcast.operators.rollup import daily_totals, with_average_and_peak
 from linkcast.sinks.stored_table import LogTable, WeeklyTable
 
 LINK_SCHEMA = "phub string, cmts string, macdomain string"
-QUARANTINE_COLUMNS = ("file_name", "line_no", "verdict", "line")
 
 
 def quarantine(spark: SparkSession, root: str) -> LogTable:
@@ -65,9 +64,13 @@ class RollupStore:
 
     def load(self, readings: DataFrame, load_no: int) -> None:
         """Add usable readings, unless a load of this number is already counted."""
+        self.load_totals(daily_totals(readings), load_no)
+
+    def load_totals(self, totals: DataFrame, load_no: int) -> None:
+        """As :meth:`load`, from the daily totals of the readings."""
         number = F.lit(load_no).cast("bigint")
-        totals = daily_totals(readings).withColumns({"first_load": number, "last_load": number})
-        self.table.accumulate(totals, self._add_up, load_id(load_no))
+        numbered = totals.withColumns({"first_load": number, "last_load": number})
+        self.table.accumulate(numbered, self._add_up, load_id(load_no))
 
     def daily(self) -> DataFrame:
         """The daily rows of all loads so far, with ``average`` and ``peak``."""

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from linkcast.links import DIRECTED_LINK, LINK
 from linkcast.operators import arima, breach, export_lines
-from linkcast.operators.rollup import daily_rollup, exceeds_own_capacity, usable_readings
+from linkcast.operators.rollup import (
+    daily_rollup,
+    daily_totals,
+    exceeds_own_capacity,
+    usable_readings,
+)
 from linkcast.parallelism import run_together
 from linkcast.sinks.stored_table import BucketedTable, WeeklyTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id, quarantine
@@ -40,11 +45,12 @@ def stream_export_peaks(
     rollup, rejects = RollupStore(spark, output), quarantine(spark, output)
 
     def store_batch(lines: DataFrame, batch_no: int) -> None:
-        classified = export_lines.classify_lines(lines, header)
+        rows = export_lines.with_rejects(export_lines.classify_lines(lines, header))
+        totals = materialize(daily_totals(rows, export_lines.KEYS_WITH_REJECT))
         run_together(
             spark,
-            lambda: rollup.load(classified.where(export_lines.is_ok()), batch_no),
-            lambda: rejects.append(classified.where(export_lines.is_bad()), load_id(batch_no)),
+            lambda: rollup.load_totals(export_lines.accepted(totals), batch_no),
+            lambda: rejects.append(export_lines.rejected(totals), load_id(batch_no)),
         )
 
     lines = stream_table(spark, data_dir, "export_lines", files_per_batch)

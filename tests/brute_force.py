@@ -20,6 +20,16 @@ def arima_forecast(values, model, horizon=20):
     return path[1:]
 
 
+def bands(values, model):
+    """The lower and upper 95% bound of each of the next 20 values."""
+    sigma, limits = rms(residuals(values, model)[1:]), []
+    for earlier_steps, forecast in enumerate(arima_forecast(values, model)):
+        growth = sum(((model.ar + model.ma) * model.ar**j) ** 2 for j in range(earlier_steps))
+        margin = 1.96 * sigma * math.sqrt(1 + growth)
+        limits.append((forecast - margin, forecast + margin))
+    return limits
+
+
 def least_squared_error(values):
     """The least summed squared residuals with both coefficients within 0.95, on a fine grid."""
     y, ma = np.array(values) - np.mean(values), np.linspace(-0.95, 0.95, 381)

@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from linkcast.kernels import arma
 from linkcast.links import LINK
 from linkcast.sources.tables import SCHEMAS
+from tests.brute_force import assert_least_squares
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -76,6 +78,14 @@ def close(expected):
     return None if expected is None else pytest.approx(expected, rel=1e-7, abs=1e-7)
 
 
+def checked_fit(values):
+    """The library's ARIMA fit, once shown to be the best, for results that omit coefficients."""
+    (fit,) = arma.fit_series(pa.array([values]), pa.array([len(values)])).to_pylist()
+    model = SimpleNamespace(**fit)
+    assert_least_squares(values, model)
+    return model
+
+
 def days_after(day, count):
     return [day + timedelta(step) for step in range(1, count + 1)]
 

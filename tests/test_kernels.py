@@ -1,6 +1,8 @@
 """The arithmetic of the models, without Spark."""
 
-from functools import reduce
+import subprocess
+import sys
+from functools import partial, reduce
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from linkcast.kernels import arima_orders, arma, lag_moments, lstm
 from tests import brute_force
@@ -114,3 +117,11 @@ def test_other_series_do_not_affect_an_lstm():
 def test_lstm_settings_must_be_positive():
     with pytest.raises(ValueError):
         lstm.LstmSettings(epochs=0)
+
+
+def test_kernels_run_where_the_package_is_not_installed(tmp_path):
+    task = partial(arma.fit_series, pa.array([[1.0, 3.0, 2.0, 5.0, 4.0]]), pa.array([5]))
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer)(); print('linkcast' in sys.modules)"
+    command = [sys.executable, "-I", "-c", script]
+    output = subprocess.check_output(command, input=cloudpickle.dumps(task), cwd=tmp_path)
+    assert output.strip() == b"False"

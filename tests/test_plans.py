@@ -21,6 +21,9 @@ def plan_of(capsys, configure):
     ("job", "shuffles"),
     [
         (capacity_reports.capacity_breach, 2),
+        (capacity_reports.capacity_upgrade_plan, 2),
+        (capacity_reports.trend_capacity_breach, 3),
+        (arima_reports.arima_band_coverage, 3),
         (arima_reports.arima_fitted_path, 2),
         (arima_reports.arima_backtest_error, 2),
         (arima_reports.arima_rolling_backtest, 2),

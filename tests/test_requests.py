@@ -2,16 +2,14 @@ import re
 from pathlib import Path
 from statistics import mean
 
-import pyarrow as pa
 import pytest
 
-from linkcast.kernels import arma
 from linkcast.plans import requests
 from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
 from linkcast.plans.lstm_reports import lstm_forecast_job
 from linkcast.sources.tables import read_table
 from tests import brute_force
-from tests.support import close, column, days_after, groups
+from tests.support import checked_fit, close, column, days_after, groups
 
 READINGS = f"""WITH {DAILY_EXPORTS}
     SELECT * FROM readings ORDER BY day, regexp_replace(ts, '^{DATE_PATTERN}', ''), traffic"""
@@ -87,11 +85,8 @@ def test_every_request_is_answered_and_gets_its_files(spark, tables, tmp_path):
             assert (row.forecast_rows, row.forecast, forecast_files) == (0, None, [])
             continue
 
-        fit = arma.fit_series(pa.array([values]), pa.array([len(values)]))[0].as_py()
-        model = arma.Model(*(fit[name] for name in arma.Model._fields))
-        brute_force.assert_least_squares(values, model)
         horizon = int(request.horizon)
-        expected = brute_force.arima_forecast(values, model, horizon)
+        expected = brute_force.arima_forecast(values, checked_fit(values), horizon)
         assert (row.status, row.forecast_rows) == ("done", horizon)
         assert row.forecast == pytest.approx(expected, rel=1e-5, abs=1e-6)
         numbers, dates = fields_in(forecast_files)

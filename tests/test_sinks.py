@@ -2,10 +2,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from linkcast.sinks.folder_tree import FolderTree, file_of
+from linkcast.sinks.folder_tree import FolderTree
+from linkcast.sinks.link_files import file_of, file_rows
 from linkcast.sinks.series_files import SeriesFiles
 from linkcast.sinks.stored_table import BucketedTable, LogTable, WeeklyTable
 from linkcast.sources.saved import CAPACITIES
@@ -100,17 +101,20 @@ def test_any_name_survives_the_csv_outputs(spark, tmp_path):
     assert sorted(histories.read().collect()) == written
 
 
-def test_every_name_gets_a_folder_of_its_own_inside_the_tree(spark, tmp_path):
+def test_every_name_gets_a_folder_of_its_own_and_no_file_is_replaced(spark, tmp_path):
     tree = FolderTree(spark, f"{tmp_path}/a tree 100%")
     names = spark.createDataFrame([("B1", "007", "ct-1", n) for n in AWKWARD_NAMES], tree.levels)
-    text = F.format_string("[%s]", "macdomain")
-    files = names.select("*", F.inline(F.array(file_of(CAPACITIES, text))))
-    tree.write(files, "first")
 
-    found = list(Path(tree.root).glob("B1/007/ct-1/*/_capacity/*"))
-    assert len(found) == len(AWKWARD_NAMES)
+    def write(template):
+        text = F.format_string(template, "macdomain")
+        tree.write(names.select("*", file_rows(file_of(CAPACITIES, text))))
+
+    write("[%s]")
+    write("[%s]")
+    with pytest.raises(PythonException, match="already exists with other content"):
+        write("(%s)")
+
+    assert len(list(Path(tree.root).glob("B1/007/ct-1/*/_capacity/*"))) == len(AWKWARD_NAMES)
     assert Path(tree.root, "B1/007/ct-1/MAC 1/_capacity/part-00000").read_text() == "[MAC 1]\n"
     read_back = tree.lines(tree.files(CAPACITIES)).select("macdomain", "line").collect()
     assert sorted(read_back) == sorted((name, f"[{name}]") for name in AWKWARD_NAMES)
-    with pytest.raises(FileExistsError):
-        tree.write(files, "first")

@@ -1,15 +1,13 @@
 """One series, or one mass of copies, may hold most rows: results stay exact and tasks even."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from linkcast.kernels import arma
 from linkcast.operators import arima
 from linkcast.operators.skew import join_salted, number_rows, sort_across_tasks
 from linkcast.plans.lstm_reports import lstm_input_windows
 from linkcast.plans.lstm_reports_sql import INPUT_WINDOWS
-from tests.support import Tables, assert_same_rows, column, groups
+from tests.support import Tables, assert_same_rows, checked_fit, column, groups
 
 ROWS = 30_000
 
@@ -57,7 +55,7 @@ def test_fitting_across_tasks_and_batches_equals_fitting_in_one_piece(skewed, co
     models = groups(arima.fit_readings(skewed, ["name"], ["ts"]), ["name"])
     for key, readings in groups(skewed, ["name"], ["ts"]).items():
         values = column(readings, "traffic")
-        expected = arma.fit_series(pa.array([values]), pa.array([len(values)]))[0].as_py()
+        expected = vars(checked_fit(values))
         (model,) = models[key]
         assert (model.n_obs, model.last_day) == (len(values), readings[-1].day)
         for name in arima.MODEL_COLUMNS:

@@ -15,6 +15,8 @@ from linkcast.plans import (
     ingestion_sql,
     issued_reports,
     issued_reports_sql,
+    link_folders,
+    link_folders_sql,
     lstm_reports,
     lstm_reports_sql,
     series_reports,
@@ -31,7 +33,7 @@ SQL = {
     ingestion.ingest_exports: ingestion_sql.CLASSIFIED_EXPORT_LINES,
     ingestion.audit_export_files: ingestion_sql.EXPORT_FILE_AUDIT,
     ingestion.load_saved_outputs: ingestion_sql.SAVED_OUTPUTS,
-    ingestion.publish_link_folders: ingestion_sql.PUBLISHED_LINKS,
+    link_folders.publish_link_folders: link_folders_sql.PUBLISHED_LINKS,
     incremental.upsert_readings: incremental_sql.CURRENT_READINGS,
     incremental.merge_daily_rollup: incremental_sql.MERGED_DAILY_ROLLUP,
     incremental.extend_saved_histories: incremental_sql.EXTENDED_HISTORIES,
