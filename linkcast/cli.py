@@ -1,7 +1,9 @@
 """The command line: one subcommand per job, with the job's parameters as its options."""
 
 import argparse
+import dataclasses
 import inspect
+import json
 import typing
 from collections.abc import Callable, Sequence
 
@@ -90,6 +92,13 @@ def _option(parameter: inspect.Parameter) -> dict:
             "nargs": len(Link._fields),
             "metavar": tuple(field.upper() for field in Link._fields),
         }
+    if dataclasses.is_dataclass(kind):
+        return {
+            "type": lambda text: kind(**json.loads(text)),
+            "default": parameter.default,
+            "metavar": "JSON",
+            "help": f"any of {json.dumps(dataclasses.asdict(parameter.default))}",
+        }
     return {"type": kind, "default": parameter.default, "help": "default: %(default)s"}
 
 

@@ -51,7 +51,7 @@ def join_salted(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner, left or semi join of ``rows``, in which a key may be very common, with ``facts``.
+    """An inner, left or anti join of ``rows``, in which a key may be very common, with ``facts``.
 
     The rows are counted first, so they should be materialized. Those of a busy key are dealt over
     as many salts as they need, and its facts are repeated for each; other keys aren't touched.

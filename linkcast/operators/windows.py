@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkcast.functions.arrays import between
+from linkcast.functions.projection import evaluated_once
 from linkcast.functions.scaling import scale
 from linkcast.operators import series
 from linkcast.operators.saved_lines import is_dated_value, parse_history_lines
 from linkcast.parallelism import task_count
 
-# Saved lines are narrowed in runs of 2^16 line numbers, then of 2^25, and last per folder.
+# The lines of a long file are narrowed in runs of 2^16, and then 2^9 such runs at a time.
 _RUN_BITS = (16, 9)
 
 # The first and last position of each segment, by name.
@@ -69,21 +70,21 @@ def from_saved_lines(lines: DataFrame, settings: WindowSettings = WindowSettings
     """One window per folder of saved history lines; it is empty if too few lines are usable.
 
     Trimming goes by line number and the window by date, as saved files are often out of order.
-    A file may be of any length, so it is never gathered whole: runs of its lines are narrowed to
-    those that can still matter, and the runs are merged level by level.
+    A file may be of any length, so only its first run of lines is gathered as it is. Later lines
+    are first narrowed to those that can still matter; for ordinary files, that scan finds nothing.
     """
-    parsed = parse_history_lines(lines)
-    point = F.when(is_dated_value(), F.struct("line_no", "day", "value"))
-    runs, gathered = parsed.withColumn("run", F.col("line_no")), F.collect_list(point)
-    narrowed = _narrowed_lines(settings)
-    for bits in _RUN_BITS:
-        by_run = runs.groupBy("folder", F.shiftright("run", bits).alias("run"))
-        runs = by_run.agg(gathered.alias("lines")).withColumn("lines", narrowed)
-        gathered = F.flatten(F.collect_list("lines"))
-
-    by_folder = runs.repartition(task_count(lines.sparkSession), "folder").groupBy("folder")
-    folders = by_folder.agg(F.sort_array(gathered).alias("lines"))
-    packed = folders.select("folder", _inner_by_date(F.col("lines"), settings).alias("points"))
+    line = F.when(is_dated_value(), F.struct("line_no", "day", "value")).alias("line")
+    parsed = parse_history_lines(lines).select("folder", "line_no", line)
+    in_first_run = F.col("line_no").between(0, 2 ** _RUN_BITS[0] - 1)
+    packed = (
+        parsed.where(in_first_run)
+        .select("folder", "line")
+        .unionByName(_narrow_in_runs(parsed.where(~in_first_run), settings))
+        .repartition(task_count(lines.sparkSession), "folder")
+        .groupBy("folder")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+        .select("folder", evaluated_once(points=_inner_by_date(settings)))
+    )
     return _prepare(series.from_points(packed), settings)
 
 
@@ -164,22 +165,34 @@ def _prepare(trimmed: DataFrame, settings: WindowSettings) -> DataFrame:
     return minmax_scale(split_backtest(kept, settings.train_share), settings.scale_on)
 
 
-def _narrowed_lines(settings: WindowSettings) -> Column:
-    """The ``lines`` of a run that trimming may yet hit, and the latest by date of the others."""
+def _narrow_in_runs(parsed: DataFrame, settings: WindowSettings) -> DataFrame:
+    """Of each run of lines, keep those that trimming may yet hit and the latest of the others.
+
+    What is left of neighbouring runs is merged and narrowed again.
+    """
     (head, tail), size = settings.trim, F.size("lines")
-    in_order = F.sort_array("lines")
-    latest = F.slice(_inner_by_date(in_order, settings), -settings.keep, settings.keep)
+    latest = F.slice(_inner_by_date(settings), -settings.keep, settings.keep)
     narrowed = F.concat(
-        F.slice(in_order, 1, head),
+        F.slice("lines", 1, head),
         F.transform(latest, lambda line: _reordered(line, "line_no", "day", "value")),
-        F.slice(in_order, size - tail + 1, tail),
+        F.slice("lines", size - tail + 1, tail),
     )
-    return F.when(size > head + settings.keep + tail, narrowed).otherwise(F.col("lines"))
+    kept = F.when(size > head + settings.keep + tail, narrowed).otherwise(F.col("lines"))
+
+    runs = parsed.withColumnRenamed("line_no", "run")
+    for bits in _RUN_BITS:
+        runs = (
+            runs.groupBy("folder", F.shiftright("run", bits).alias("run"))
+            .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+            .select("folder", "run", F.explode_outer(kept).alias("line"))
+        )
+    return runs.drop("run")
 
 
-def _inner_by_date(in_line_order: Column, settings: WindowSettings) -> Column:
+def _inner_by_date(settings: WindowSettings) -> Column:
+    """``lines``, which is in line order, without its trimmed ends and in date order."""
     head, tail = settings.trim
-    inner = between(in_line_order, head + 1, F.size("lines") - tail)
+    inner = between("lines", head + 1, F.size("lines") - tail)
     date_first = F.transform(inner, lambda line: _reordered(line, "day", "line_no", "value"))
     return F.sort_array(date_first)
 

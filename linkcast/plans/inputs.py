@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.links import DIRECTED_LINK, LINK
 from linkcast.operators import rollup, series, windows
+from linkcast.operators.windows import WindowSettings
 from linkcast.sources.saved import HISTORIES, read_saved_lines
 from linkcast.sources.tables import read_both_directions, read_downstream
 
@@ -24,6 +25,8 @@ def downstream_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.pack_peaks(downstream_daily(spark, data_dir), LINK)
 
 
-def saved_windows(spark: SparkSession, source: str) -> DataFrame:
+def saved_windows(
+    spark: SparkSession, source: str, settings: WindowSettings = WindowSettings()
+) -> DataFrame:
     """One LSTM window per saved history, from their table or their folder tree."""
-    return windows.from_saved_lines(read_saved_lines(spark, source, HISTORIES))
+    return windows.from_saved_lines(read_saved_lines(spark, source, HISTORIES), settings)

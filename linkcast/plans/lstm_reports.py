@@ -1,7 +1,7 @@
 """LSTM models of the saved histories: their inputs, training, forecasts and quality.
 
 ``source`` is a data folder with a ``saved_histories`` table, or the root of the histories' folder
-tree. Each history becomes a window by the defaults of :class:`WindowSettings`. A window needs
+tree. Each history becomes a window as :class:`WindowSettings` describes. A window needs
 five values to train a network, and reports on trained networks leave shorter ones out.
 """
 
@@ -12,9 +12,10 @@ from linkcast.functions import arrays
 from linkcast.functions.scaling import scale, spread
 from linkcast.links import FOLDER
 from linkcast.operators import arima, breach, lstm, model_search, series, windows
-from linkcast.operators.lstm import DEFAULT_HORIZON
+from linkcast.operators.lstm import DEFAULT_HORIZON, LstmSettings
 from linkcast.operators.saved_lines import saved_thresholds
 from linkcast.operators.shared_lstm import shared_weights, train_samples
+from linkcast.operators.windows import WindowSettings
 from linkcast.plans.inputs import saved_windows
 from linkcast.sinks.parquet import write_table
 from linkcast.sinks.series_files import SeriesFiles
@@ -23,14 +24,19 @@ from linkcast.workspace import materialize, new_folder
 
 
 def lstm_forecast_job(
-    spark: SparkSession, source: str, output: str | None = None, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    horizon: int = DEFAULT_HORIZON,
+    window: WindowSettings = WindowSettings(),
+    network: LstmSettings = LstmSettings(),
 ) -> DataFrame:
     """Train an LSTM on each saved history and publish a forecast that feeds its own output back.
 
     One row per folder and step, with the weights on step 1. The files under ``output`` replace
     each folder's earlier forecast.
     """
-    models = lstm.fit_trainable(saved_windows(spark, source), horizon)
+    models = lstm.fit_trainable(saved_windows(spark, source, window), horizon, network)
     kept = materialize(models.select("folder", "last_day", "forecasts", "weights"))
     steps = series.forecast_rows(kept)
     _publish(steps, output or new_folder(spark, "lstm"))
@@ -38,7 +44,12 @@ def lstm_forecast_job(
 
 
 def lstm_replay_job(
-    spark: SparkSession, source: str, output: str | None = None, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    horizon: int = DEFAULT_HORIZON,
+    window: WindowSettings = WindowSettings(),
+    network: LstmSettings = LstmSettings(),
 ) -> DataFrame:
     """Train an LSTM on each saved history and publish a replay of its window under future dates.
 
@@ -47,9 +58,9 @@ def lstm_replay_job(
     per folder and step, two steps fewer than rows replayed.
     """
     series.check_horizon(horizon)
-    models = materialize(lstm.fit_trainable(saved_windows(spark, source)))
-    step = F.col("pos") - 1
-    steps = lstm.predict_samples(models, windows.replay(horizon)).select(
+    models = materialize(lstm.fit_trainable(saved_windows(spark, source, window), settings=network))
+    step = F.col("pos") - network.look_back
+    steps = lstm.predict_samples(models, windows.replay(horizon), network.look_back).select(
         "folder",
         step.alias("step"),
         F.date_add(series.last_day(), step).alias("day"),

@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkcast.functions.text import PADDED_DATE, PLAIN_DATE
 from linkcast.links import LINK
-from linkcast.operators.skew import sort_across_tasks
+from linkcast.operators.skew import join_salted, sort_across_tasks
 from linkcast.sinks.stored_table import BucketedTable
 
 # Standard quoting, with nothing trimmed or taken for null, so that any name comes back unchanged.
@@ -33,8 +34,17 @@ class SeriesTable(BucketedTable):
     """
 
     def _arrange(self, rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
+        if "stored_at" in rows.columns:
+            order = [*self.keys, "stored_at", *order[len(self.keys) :]]
         return sort_across_tasks(rows, [partition, *order])
 
+    def _replacing(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Lines have no time of day, so those that stay keep their order by their old place."""
+        stored_at = F.struct("_metadata.file_name", F.monotonically_increasing_id())
+        replaced = new.select(*self.keys).distinct()
+        kept = join_salted(stored.withColumn("stored_at", stored_at), replaced, self.keys, "anti")
+        return kept.unionByName(new, allowMissingColumns=True)
+
 
 @dataclass(frozen=True)
 class SeriesFiles:

@@ -135,12 +135,7 @@ class KeyedTable(StoredTable, ABC):
         self, rows: DataFrame, load_id: str | None = None, then_by: Sequence[str] = ()
     ) -> None:
         """Store ``rows`` in place of all stored rows with the same keys, and keep the others."""
-
-        def replacing(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new.select(*self.keys).distinct(), list(self.keys), "left_anti")
-            return kept.unionByName(new, allowMissingColumns=True)
-
-        self.merge(rows, replacing, load_id, then_by)
+        self.merge(rows, self._replacing, load_id, then_by)
 
     def accumulate(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str
@@ -148,6 +143,10 @@ class KeyedTable(StoredTable, ABC):
         """Add ``rows``, one per key; ``reduce`` makes one row of a stored row and a new one."""
         self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), load_id)
 
+    def _replacing(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        replaced = new.select(*self.keys).distinct()
+        return stored.join(replaced, list(self.keys), "left_anti").unionByName(new)
+
 
 class WeeklyTable(KeyedTable):
     """Partitioned by the week of its ``day`` column, so new and late rows touch few partitions."""

@@ -24,6 +24,14 @@ def test_options_reach_the_job(spark, odd, tmp_path):
     assert (tmp_path / "files/predict_arima").is_dir()
 
 
+def test_settings_are_given_as_json(spark, odd, tmp_path):
+    settings = ["--window", '{"trim": [0, 0], "keep": 30}', "--network", '{"look_back": 3}']
+    cli.main(["lstm_replay_job", odd.dir, *settings, "--save", f"{tmp_path}/result"])
+    replayed = spark.read.parquet(f"{tmp_path}/result")
+    assert replayed.selectExpr("max(step)", "max(size(weights))").first() == (26, 66)
+    assert replayed.where("folder = 'no slashes'").count() == 11
+
+
 def test_a_result_is_shown_unless_it_is_saved(spark, odd, capsys):
     cli.main(["series_gaps", odd.dir, "--show", "1"])
     assert "missing_days" in capsys.readouterr().out

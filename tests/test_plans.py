@@ -5,6 +5,9 @@ import pytest
 from linkcast import Link
 from linkcast.plans import arima_reports, capacity_reports, ingestion, lstm_reports, series_reports
 
+# One to gather, two that only very long files pass, and one per scan to spread a tiny table.
+WINDOW_SHUFFLES = 5
+
 
 @pytest.fixture
 def plan_of(capsys, configure):
@@ -30,11 +33,11 @@ def plan_of(capsys, configure):
         (arima_reports.arima_forecast_intervals, 2),
         (arima_reports.arima_residual_outliers, 2),
         (arima_reports.arima_order_selection, 3),
-        (lstm_reports.lstm_backtest_predictions, 4),
-        (lstm_reports.lstm_backtest_error, 4),
-        (lstm_reports.lstm_forecast_overlay, 4),
-        (lstm_reports.best_model_per_history, 4),
-        (lstm_reports.lstm_setting_search, 5),
+        (lstm_reports.lstm_backtest_predictions, WINDOW_SHUFFLES),
+        (lstm_reports.lstm_backtest_error, WINDOW_SHUFFLES),
+        (lstm_reports.lstm_forecast_overlay, WINDOW_SHUFFLES),
+        (lstm_reports.best_model_per_history, WINDOW_SHUFFLES),
+        (lstm_reports.lstm_setting_search, WINDOW_SHUFFLES + 1),
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )

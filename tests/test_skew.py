@@ -39,7 +39,7 @@ def test_rows_are_numbered_across_tasks(skewed):
         assert column(rows, "ts") == sorted(column(rows, "ts"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "anti"])
 def test_a_salted_join_equals_a_plain_one_and_is_even(spark, skewed, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
