@@ -96,13 +96,14 @@ def _best_given_ma(moments: LagMoments, by_lag: np.ndarray, ma: np.ndarray) -> M
 
     and every term on the right is a polynomial in ``r`` over the lag moments.
     """
-    r, steps = -ma, moments.n_obs - 1
-    energy, oldest, newest = by_lag[0]
-    lagged, now_start, before_end = _polynomial(by_lag[1:], r)
-    fade = r**steps
-    whole_start, whole_end = oldest + r * now_start, newest + r * before_end
-    now_end, before_start = whole_end - fade * oldest, whole_start - fade * newest
-    one_end = (1 - fade) / (1 - r)
+    r, steps, first = -ma, moments.n_obs - 1, moments.first - moments.mean
+    energy, second, newest = by_lag[0]
+    lagged, after_second, before_newest = _polynomial(by_lag[1:], r)
+    fade = r ** (steps - 1)
+    # A series' start and end are its sums with weights that fade by r from that side.
+    now_start, now_end = second + r * after_second, newest + r * before_newest
+    before_start, before_end = first + r * (now_start - fade * newest), before_newest + fade * first
+    one_end = (1 - r * fade) / (1 - r)
 
     def inner(discounted: np.ndarray, left_end: np.ndarray, right_end: np.ndarray) -> np.ndarray:
         return (discounted - r**2 * left_end * right_end) / (1 - r**2)
@@ -111,18 +112,19 @@ def _best_given_ma(moments: LagMoments, by_lag: np.ndarray, ma: np.ndarray) -> M
         return inner(((1 + r) * total - r * (start + end)) / (1 - r), end, one_end)
 
     one_one = with_one(steps, one_end, one_end)
-    now_level = with_one(-oldest, now_start, now_end) / one_one
-    before_level = with_one(-newest, before_start, before_end) / one_one
+    now_level = with_one(0.0, now_start, now_end) / one_one
+    before_level = with_one(first - newest, before_start, before_end) / one_one
 
     aligned = energy + 2 * r * lagged
-    shifted = r * energy + (1 + r**2) * lagged - r * (oldest * whole_start + newest * now_end)
-    now_now = inner(aligned - oldest * (2 * whole_start - oldest), now_end, now_end)
-    before_before = inner(aligned - newest * (2 * whole_end - newest), before_end, before_end)
+    swapped = aligned + first * (2 * before_start - first) - newest * (2 * now_end - newest)
+    shifted = r * energy + (1 + r**2) * lagged + first * now_start - r * newest * now_end
+    now_now = inner(aligned, now_end, now_end)
+    before_before = inner(swapped, before_end, before_end)
     now_variation = now_now - one_one * now_level**2
     before_variation = before_before - one_one * before_level**2
     covariation = inner(shifted, now_end, before_end) - one_one * now_level * before_level
 
-    varies = before_variation > 1e-12 * energy
+    varies = before_variation > 1e-12 * (energy + first**2)
     slope = np.divide(covariation, before_variation, out=np.zeros(varies.shape), where=varies)
     ar = np.clip(slope, -MAX_AR, MAX_AR)
     offset = now_level - ar * before_level

@@ -13,13 +13,17 @@ MAX_LAGS = 768
 
 
 class LagMoments(NamedTuple):
-    """A series' length and mean, and three views of its deviations from that mean.
+    """A series' length and first value, and the mean and deviations of the values after it.
 
     ``products[k]`` sums the products of deviations ``k`` steps apart. ``head`` starts with the
     oldest deviation and ``tail`` with the newest. Each field may have a leading series axis.
+
+    The model never has to predict the first value. Keeping it apart means that an outlier there
+    doesn't drown the errors of all the others in floating-point noise.
     """
 
     n_obs: np.ndarray
+    first: np.ndarray
     mean: np.ndarray
     products: np.ndarray
     head: np.ndarray
@@ -28,36 +32,47 @@ class LagMoments(NamedTuple):
 
 def summarize(values: np.ndarray, n_obs: np.ndarray) -> LagMoments:
     """Summarize the first ``n_obs`` values of one series, or of each row of a matrix."""
-    width = values.shape[-1]
-    inside = np.arange(width) < n_obs[..., None]
-    # Summing distances from the first value gives a constant series exactly its constant.
-    mean = values[..., 0] + ((values - values[..., :1]) * inside).sum(axis=-1) / n_obs
-    deviations = (values - mean[..., None]) * inside
+    width, later, n_later = values.shape[-1], np.roll(values, -1, axis=-1), n_obs[..., None] - 1
+    inside = np.arange(width) < n_later
+    # Summing distances from one of the values gives a constant series exactly its constant.
+    distance = ((later - later[..., :1]) * inside).sum(axis=-1, keepdims=True)
+    mean = later[..., :1] + distance / np.maximum(n_later, 1)
+    deviations = (later - mean) * inside
 
     padded = 2 << (width - 1).bit_length()
     spectrum = np.fft.rfft(deviations, padded)
     products = np.fft.irfft(spectrum.real**2 + spectrum.imag**2, padded)
 
-    lags = min(int(n_obs.max()), MAX_LAGS)
-    newest_first = np.maximum(n_obs[..., None] - 1 - np.arange(lags), 0)
+    lags = min(int(n_later.max()), MAX_LAGS)
+    newest_first = np.maximum(n_later - 1 - np.arange(lags), 0)
     tail = np.take_along_axis(deviations, newest_first, axis=-1)
     views = (view[..., :lags] * inside[..., :lags] for view in (products, deviations, tail))
-    return LagMoments(n_obs, mean, *views)
+    return LagMoments(n_obs, values[..., 0], mean[..., 0], *views)
 
 
 def join(earlier: LagMoments, later: LagMoments) -> LagMoments:
     """The summary of one stretch of a series followed directly by another."""
-    n_obs = earlier.n_obs + later.n_obs
-    mean = earlier.mean + (later.mean - earlier.mean) * (later.n_obs / n_obs)
+    bridge = LagMoments(2, np.nan, later.first, *np.zeros((3, 1)))
+    return _extend(_extend(earlier, bridge), later)
+
+
+def _extend(earlier: LagMoments, later: LagMoments) -> LagMoments:
+    """Append all values of ``later`` but its first."""
+    if later.n_obs == 1:
+        return earlier
+    if earlier.n_obs == 1:
+        return later._replace(first=earlier.first)
+    n_obs = earlier.n_obs + later.n_obs - 1
+    mean = earlier.mean + (later.mean - earlier.mean) * ((later.n_obs - 1) / (n_obs - 1))
     earlier, later = _around(earlier, mean), _around(later, mean)
 
     across = np.r_[0.0, np.convolve(earlier.tail, later.head)][:MAX_LAGS]
-    products = np.zeros(min(int(n_obs), MAX_LAGS))
+    products = np.zeros(min(int(n_obs) - 1, MAX_LAGS))
     for share in (earlier.products, later.products, across):
         products[: len(share)] += share
     head = np.r_[earlier.head, later.head][:MAX_LAGS]
     tail = np.r_[later.tail, earlier.tail][:MAX_LAGS]
-    return LagMoments(n_obs, mean, products, head, tail)
+    return LagMoments(n_obs, earlier.first, mean, products, head, tail)
 
 
 def _around(moments: LagMoments, centre: float) -> LagMoments:
@@ -66,6 +81,7 @@ def _around(moments: LagMoments, centre: float) -> LagMoments:
     ends = moments.head + moments.tail
     # Deviations add up to zero, so those paired at lag k add up to minus the k left out.
     unpaired = np.cumsum(ends) - ends
-    pairs = moments.n_obs - np.arange(len(ends))
+    pairs = moments.n_obs - 1 - np.arange(len(ends))
     products = moments.products - shift * unpaired + pairs * shift**2
-    return LagMoments(moments.n_obs, centre, products, moments.head + shift, moments.tail + shift)
+    head, tail = moments.head + shift, moments.tail + shift
+    return moments._replace(mean=centre, products=products, head=head, tail=tail)

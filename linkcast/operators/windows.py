@@ -159,10 +159,10 @@ def lag_samples(
 
 
 def _prepare(trimmed: DataFrame, settings: WindowSettings) -> DataFrame:
-    kept = series.latest(trimmed, settings.keep)
+    kept = split_backtest(series.latest(trimmed, settings.keep), settings.train_share)
     if settings.truncate:
         kept = truncate_values(kept)
-    return minmax_scale(split_backtest(kept, settings.train_share), settings.scale_on)
+    return minmax_scale(kept, settings.scale_on)
 
 
 def _narrow_in_runs(parsed: DataFrame, settings: WindowSettings) -> DataFrame:

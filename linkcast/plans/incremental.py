@@ -8,6 +8,7 @@ skipped, so running a job again changes nothing. For further loads, call the sto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import HISTORIES
 from linkcast.functions.text import folder_names
 from linkcast.links import FOLDER, LINK
 from linkcast.operators import arima, saved_lines, series
@@ -15,7 +16,7 @@ from linkcast.operators.rollup import usable_readings
 from linkcast.plans.inputs import downstream_daily
 from linkcast.sinks.stored_table import BucketedTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id
-from linkcast.sources.saved import HISTORIES, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 from linkcast.sources.tables import read_downstream
 from linkcast.workspace import new_folder
 

@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES, FileKind
 from linkcast.functions.text import folder_names
 from linkcast.operators import export_lines, saved_lines
 from linkcast.sinks.parquet import write_table
 from linkcast.sources.exports import read_export_header, read_export_lines
-from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES, SavedKind, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 from linkcast.workspace import new_folder
 
 
@@ -67,7 +68,7 @@ def load_saved_outputs(spark: SparkSession, source: str, output: str | None = No
     valid line; ``dataset`` is ``actual``, ``predict`` or ``capacity``.
     """
 
-    def lines(kind: SavedKind) -> DataFrame:
+    def lines(kind: FileKind) -> DataFrame:
         return read_saved_lines(spark, source, kind)
 
     is_valid = saved_lines.is_dated_value()

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkcast.file_kinds import HISTORIES
 from linkcast.links import DIRECTED_LINK, LINK
 from linkcast.operators import rollup, series, windows
 from linkcast.operators.windows import WindowSettings
-from linkcast.sources.saved import HISTORIES, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 from linkcast.sources.tables import read_both_directions, read_downstream
 
 

@@ -7,11 +7,12 @@ readings take a data folder, and ``saved`` if the files lie elsewhere.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
 from linkcast.functions.text import folder_names
 from linkcast.links import LINK
 from linkcast.operators import saved_lines
 from linkcast.plans.inputs import downstream_daily
-from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 
 
 def issued_forecast_breach(spark: SparkSession, source: str) -> DataFrame:

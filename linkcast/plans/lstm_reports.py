@@ -8,6 +8,7 @@ five values to train a network, and reports on trained networks leave shorter on
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import CAPACITIES
 from linkcast.functions import arrays
 from linkcast.functions.scaling import scale, spread
 from linkcast.links import FOLDER
@@ -19,7 +20,7 @@ from linkcast.operators.windows import WindowSettings
 from linkcast.plans.inputs import saved_windows
 from linkcast.sinks.parquet import write_table
 from linkcast.sinks.series_files import SeriesFiles
-from linkcast.sources.saved import CAPACITIES, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 from linkcast.workspace import materialize, new_folder
 
 

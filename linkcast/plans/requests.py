@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import HISTORIES
 from linkcast.links import LABELLED_LINK, LINK
 from linkcast.operators import arima, lstm, series
 from linkcast.operators.forecast import READING_ORDER
@@ -14,8 +15,7 @@ from linkcast.plans.export_run import ExportRun
 from linkcast.plans.link_folders import add_lstm_forecasts
 from linkcast.sinks import link_files
 from linkcast.sinks.folder_tree import FolderTree
-from linkcast.sinks.parquet import write_table
-from linkcast.sources.saved import HISTORIES
+from linkcast.sinks.stored_table import BucketedTable
 from linkcast.sources.tables import read_table
 from linkcast.workspace import materialize, new_folder
 
@@ -54,7 +54,8 @@ def run_lstm_requests(
     output = output or new_folder(spark, "lstm-requests")
     serve_requests(requests, exports or data_dir, output)
     tree = request_tree(spark, output)
-    steps = add_lstm_forecasts(tree, tree.files(HISTORIES), horizon)
+    own = requests.select(F.col("request_id").cast("string"))
+    steps = add_lstm_forecasts(tree, tree.files(HISTORIES).join(own, "request_id"), horizon)
     return steps.withColumn("request_id", F.col("request_id").cast("bigint"))
 
 
@@ -63,10 +64,19 @@ def request_tree(spark: SparkSession, output: str) -> FolderTree:
     return FolderTree(spark, f"{output}/requests", _LEVELS)
 
 
+def request_reports(spark: SparkSession, output: str) -> BucketedTable:
+    """The outcome of every request that has been run into ``output``."""
+    schema = (
+        "request_id bigint, status string, history_rows bigint, history_max double, last_day date, "
+        "threshold double, forecast_rows int, forecast array<double>, reason string"
+    )
+    return BucketedTable(spark, f"{output}/report", schema, ["request_id"])
+
+
 def serve_requests(
     submitted: DataFrame, exports: str, output: str, lines_per_file: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Write each request's files and the table ``output/report``, and return the report.
+    """Write each request's files, then store and return a report with one row per request.
 
     ``status`` is ``invalid``, with a ``reason``; ``no_data`` for an unknown link; ``too_short``
     if ARIMA has under five observations; or ``done``. An LSTM request gets its history and
@@ -92,12 +102,9 @@ def serve_requests(
         lambda: materialize(_answer(valid, _with_raw_models(histories, raw))),
         lambda: materialize(link_files.raw_history_files(raw, LINK, lines_per_file)),
     )
-    invalid = requests.where(F.col("reason").isNotNull())
-    _, report = run_together(
-        spark,
-        lambda: request_tree(spark, output).write(_files(served, raw_files, lines_per_file)),
-        lambda: write_table(_report(served, invalid).hint("rebalance"), f"{output}/report"),
-    )
+    request_tree(spark, output).write(_files(served, raw_files, lines_per_file))
+    report = _report(served, requests.where(F.col("reason").isNotNull()))
+    request_reports(spark, output).replace(report)
     return report
 
 

@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkcast.file_kinds import FileKind
 from linkcast.kernels import small_files
 from linkcast.links import LABELLED_LINK
 from linkcast.parallelism import task_count
 from linkcast.sinks.stored_table import LogTable
-from linkcast.sources.saved import SavedKind
-from linkcast.workspace import qualified
+from linkcast.workspace import any_path, literal, qualified
 
 _MAX_NAME_BYTES = 255
-_MAX_LINES_PER_PART = 2**32
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class FolderTree:
     levels: Sequence[str] = LABELLED_LINK
 
     def write(self, files: DataFrame) -> None:
-        """Write rows of the level columns, ``subfolder``, ``part`` and ``text``.
+        """Write rows of the level columns, ``subfolder``, ``part``, ``first_line`` and ``text``.
 
         A file that is already there with another text is never replaced; it fails the job.
         """
@@ -45,38 +44,42 @@ class FolderTree:
         folder = F.concat_ws("/", *(folder_name(F.col(level)) for level in self.levels))
         placed = (
             files.where(F.col("text").isNotNull())
-            .select(*names, "subfolder", "part", "text")
-            .withColumn("folder", folder)
+            .select(*names, "subfolder", "part", "first_line", "text")
+            .withColumns({"folder": folder, "name": F.concat_ws("/", *self.levels)})
             .withColumn("path", F.format_string("%s/%s/part-%05d", "folder", "subfolder", "part"))
             .repartition(task_count(self.spark), "folder", "part")
         )
         write = partial(small_files.write_files, root=qualified(self.spark, self.root))
         self._manifest().append(placed.mapInArrow(write, placed.drop("text").schema))
 
-    def files(self, *kinds: SavedKind) -> DataFrame:
-        """The written files of these kinds, with their level columns, ``folder`` and ``part``."""
+    def files(self, *kinds: FileKind) -> DataFrame:
+        """The written files of these kinds. ``folder`` is escaped, and ``name`` is verbatim."""
         subfolders = [kind.subfolder for kind in kinds]
         return self._manifest().read().where(F.col("subfolder").isin(subfolders)).distinct()
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Every ``line`` of some :meth:`files`. ``line_no`` rises through a file's parts."""
+        """Every ``line`` of some :meth:`files`. ``line_no`` runs on through a file's parts."""
         read = partial(small_files.read_files, root=qualified(self.spark, self.root))
         spread = files.repartition(task_count(self.spark), "folder", "part")
         return (
             spread.mapInArrow(read, StructType([*files.schema]).add("text", "string"))
             .select(*files.columns, F.posexplode(F.split("text", "\n")).alias("index", "line"))
             .where(F.col("line") != "")
-            .withColumn("line_no", F.col("part") * _MAX_LINES_PER_PART + F.col("index") + 1)
+            .withColumn("line_no", F.col("first_line") + F.col("index"))
             .drop("index")
         )
 
+    def has_manifest(self) -> bool:
+        """Whether the root was written by this class."""
+        return any_path(self.spark, literal(self._manifest().path))
+
     def side_folder(self, name: str) -> str:
         """A folder in the root that no link can claim, as no escaped name holds an at sign."""
         return f"{self.root}/@{name}"
 
     def _manifest(self) -> LogTable:
-        names = (*self.levels, "folder", "subfolder", "path")
-        schema = ", ".join([*(f"{name} string" for name in names), "part int"])
+        names = (*self.levels, "name", "folder", "subfolder", "path")
+        schema = ", ".join([*(f"{name} string" for name in names), "part int, first_line bigint"])
         return LogTable(self.spark, self.side_folder("manifest"), schema, ["path"])
 
 

@@ -162,7 +162,7 @@ class WeeklyTable(KeyedTable):
 
 
 class BucketedTable(KeyedTable):
-    """Partitioned by a hash of its text keys, so that one series is found in one partition.
+    """Partitioned by a hash of its keys, so that one series is found in one partition.
 
     The first load makes one bucket per core of its cluster. Their number is part of the folder
     names, as in ``bucket_of_8=3``, and stays the same whatever cluster comes later.
@@ -173,15 +173,16 @@ class BucketedTable(KeyedTable):
         buckets = next(known, self.spark.sparkContext.defaultParallelism)
         return f"bucket_of_{buckets}", F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
 
-    def lookup(self, key: Sequence[str]) -> DataFrame:
+    def lookup(self, key: Sequence) -> DataFrame:
         """The rows of one key, read from its bucket alone."""
         current = self._current()
         name, bucket = self._partitioning(current)
-        texts = [F.lit(text).alias(column) for column, text in zip(self.keys, key, strict=True)]
-        partition = f"{name}={self.spark.range(1).select(*texts).select(bucket).first()[0]}"
+        types, wanted = StructType.fromDDL(self.schema), dict(zip(self.keys, key, strict=True))
+        typed = {column: F.lit(wanted[column]).cast(types[column].dataType) for column in wanted}
+        partition = f"{name}={self.spark.range(1).withColumns(typed).select(bucket).first()[0]}"
         rows = self._read([current[partition]] if partition in current else [])
-        for column, text in zip(self.keys, key, strict=True):
-            rows = rows.where(F.col(column) == text)
+        for column, value in typed.items():
+            rows = rows.where(F.col(column) == value)
         return rows
 
 

@@ -1,38 +1,22 @@
 """The history, forecast and threshold files that earlier runs left, one of each kind per folder."""
 
 from itertools import count, takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import CAPACITIES, HISTORIES, FileKind
+from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sources.tables import SCHEMAS, has_table, read_line_table, read_table
 from linkcast.sources.text_files import number_lines, path_below
 from linkcast.workspace import any_path, find_paths
 
 
-class SavedKind(NamedTuple):
-    """A kind of saved file, and the table that holds the lines of all files of that kind."""
-
-    name: str
-    table: str
-
-    @property
-    def subfolder(self) -> str:
-        """Where the file lies within its link's folder."""
-        return f"_{self.name}"
-
-
-HISTORIES = SavedKind("actual", "saved_histories")
-FORECASTS = SavedKind("predict", "issued_forecasts")
-CAPACITIES = SavedKind("capacity", "saved_capacities")
-
-
-def read_saved_lines(spark: SparkSession, source: str, kind: SavedKind) -> DataFrame:
+def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
     """``folder``, ``line_no`` and ``line`` of every saved file of one kind.
 
     ``source`` is a data folder with the kind's table, or else the root of a tree of files such as
-    ``cbu/phub/cmts/macdomain/_actual/part-00000``.
+    ``cbu/phub/cmts/macdomain/_actual/part-00000``. A tree with a manifest is read through that.
     """
     if not has_table(spark, source, kind.table):
         return _read_tree(spark, source, kind)
@@ -42,11 +26,15 @@ def read_saved_lines(spark: SparkSession, source: str, kind: SavedKind) -> DataF
     return read_line_table(spark, source, kind.table)
 
 
-def _read_tree(spark: SparkSession, source: str, kind: SavedKind) -> DataFrame:
+def _read_tree(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
     roots = find_paths(spark, source)
     if not roots:
         raise FileNotFoundError(f"neither a {kind.table} table nor a folder tree at {source}")
 
+    tree = FolderTree(spark, source)
+    if tree.has_manifest():
+        return tree.lines(tree.files(kind)).select(F.col("name").alias("folder"), "line_no", "line")
+
     # Spark's recursive listing skips folders that start with an underscore, and a slash in a
     # domain's name deepens its folder, so each depth of the tree gets a glob of its own.
     levels = (source + "/*" * depth for depth in count(1))

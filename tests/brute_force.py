@@ -32,7 +32,7 @@ def bands(values, model):
 
 def least_squared_error(values):
     """The least summed squared residuals with both coefficients within 0.95, on a fine grid."""
-    y, ma = np.array(values) - np.mean(values), np.linspace(-0.95, 0.95, 381)
+    y, ma = np.array(values) - np.mean(values[1:]), np.linspace(-0.95, 0.95, 381)
     state, filtered = np.zeros((3, len(ma))), []
     for previous, value in zip(y, y[1:], strict=False):
         state = np.array([[value], [previous], [1.0]]) - ma * state
@@ -46,7 +46,7 @@ def least_squared_error(values):
 def assert_least_squares(values, model):
     assert abs(model.ar) <= 1 and abs(model.ma) <= 1
     reached = sum(error**2 for error in residuals(values, model))
-    noise = 1e-11 * len(values) * np.var(values) + 1e-15
+    noise = 1e-11 * len(values) * np.var(values[1:]) + 1e-15
     assert reached <= 1.0001 * least_squared_error(values) + noise
 
 

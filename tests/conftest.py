@@ -1,11 +1,12 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import Tables
+from tests.support import Tables, arrow_table
 
 
 def pytest_addoption(parser):
@@ -47,8 +48,16 @@ def configure(spark):
 
 
 @pytest.fixture(scope="session")
-def sample(request):
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))
+def tables(request, tmp_path_factory):
+    """The sample tables, with the awkward rows added to each as a second file."""
+    samples = Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale")
+    folder = tmp_path_factory.mktemp("tables")
+    for name, rows in odd_tables().items():
+        table = folder / f"{name}.parquet"
+        table.mkdir()
+        pq.write_table(pq.read_table(samples / table.name), table / "sample.parquet")
+        pq.write_table(arrow_table(name, rows), table / "odd.parquet")
+    return Tables(folder)
 
 
 @pytest.fixture(scope="session")
@@ -59,8 +68,3 @@ def odd(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return Tables.write(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "odd"])
-def tables(request):
-    return request.getfixturevalue(request.param)

@@ -1,12 +1,20 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linkcast import cli
 from tests.odd_tables import CORE
 
 
-@pytest.mark.parametrize("job", cli.jobs())
-def test_empty_tables_give_an_empty_result(spark, empty, job):
-    assert cli.jobs()[job](spark, empty.dir).collect() == []
+def test_empty_tables_give_empty_results(spark, empty):
+    with ThreadPoolExecutor(4) as pool:
+        runs = {
+            name: pool.submit(lambda job: job(spark, empty.dir).collect(), job)
+            for name, job in cli.jobs().items()
+        }
+    assert {name: run.exception() or run.result() for name, run in runs.items()} == {
+        name: [] for name in runs
+    }
 
 
 def test_every_job_describes_itself(capsys):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
@@ -46,6 +46,13 @@ def test_the_arma_fit_is_the_least_squares_one(values):
     brute_force.assert_least_squares(values, *fit_arma(values))
 
 
+@pytest.mark.parametrize("position", [0, 1, 30, 59])
+def test_a_counter_overflow_anywhere_does_not_spoil_the_fit(position):
+    values = simulate(60, [], [0.5])
+    values[position] = 2.0**40
+    brute_force.assert_least_squares(values, *fit_arma(values))
+
+
 def test_the_arma_fit_recovers_known_coefficients():
     (fit,) = fit_arma(simulate(5000, [0.6], [0.3]))
     assert (fit.ar, fit.ma) == pytest.approx((0.6, 0.3), abs=0.05)
@@ -65,6 +72,7 @@ def test_other_series_do_not_affect_an_arma_fit():
 
 @repeatable
 @given(st.sets(st.integers(1, 2499), min_size=1, max_size=6))
+@example({1, 2, 4, 2498, 2499})
 def test_summaries_of_stretches_join_into_the_summary_of_the_whole(cuts):
     def summarize(stretch):
         return lag_moments.summarize(stretch, np.array(len(stretch)))

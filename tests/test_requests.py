@@ -4,9 +4,11 @@ from statistics import mean
 
 import pytest
 
+from linkcast.file_kinds import HISTORIES
 from linkcast.plans import requests
 from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
 from linkcast.plans.lstm_reports import lstm_forecast_job
+from linkcast.sources.saved import read_saved_lines
 from linkcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import checked_fit, close, column, days_after, groups
@@ -106,14 +108,27 @@ def test_invalid_requests_say_why(spark, odd):
     }
 
 
+def test_batches_of_requests_share_an_output(spark, odd, tmp_path):
+    all_requests = read_table(spark, odd.dir, "forecast_requests")
+    for batch in ("request_id < 0", "request_id BETWEEN -1 AND 1"):
+        requests.serve_requests(all_requests.where(batch), odd.dir, str(tmp_path))
+    reports = requests.request_reports(spark, str(tmp_path))
+    assert sorted(column(reports.read().collect(), "request_id")) == [-3, -2, -1, 0, 1]
+    assert column(reports.lookup([-3]).collect(), "status") == ["done"]
+
+
 def test_a_long_raw_history_goes_on_in_further_parts(spark, odd, tmp_path):
     raw = read_table(spark, odd.dir, "forecast_requests").where("base = 'raw' AND trend = 'False'")
     requests.serve_requests(raw, odd.dir, str(tmp_path), lines_per_file=50)
+    lines = read_saved_lines(spark, f"{tmp_path}/requests", HISTORIES)
+    read_back = groups(lines, ["folder"], ["line_no"])
     for request, readings in submitted(odd):
         if (request.base, request.trend) == ("raw", "False"):
             parts = parts_of(tmp_path, request, "_actual")
             assert len(parts) == -(-len(readings) // 50)
             assert list(map(float, fields_in(parts)[1])) == column(readings, "traffic")
+            folder = "/".join(map(str, list(vars(request).values())[:5]))
+            assert column(read_back[(folder,)], "line_no") == list(range(1, len(readings) + 1))
 
 
 def test_lstm_requests_get_a_forecast_beside_their_history(spark, odd, tmp_path):

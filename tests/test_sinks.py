@@ -5,11 +5,11 @@ import pytest
 from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from linkcast.file_kinds import CAPACITIES
 from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sinks.link_files import file_of, file_rows
 from linkcast.sinks.series_files import SeriesFiles
 from linkcast.sinks.stored_table import BucketedTable, LogTable, WeeklyTable
-from linkcast.sources.saved import CAPACITIES
 from tests.odd_tables import AWKWARD_NAMES
 from tests.support import files_under
 

@@ -2,8 +2,9 @@
 
 import pytest
 
+from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
 from linkcast.sources.exports import read_export_header, read_export_lines
-from linkcast.sources.saved import CAPACITIES, FORECASTS, HISTORIES, read_saved_lines
+from linkcast.sources.saved import read_saved_lines
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, column
 

@@ -1,4 +1,4 @@
-"""Every result that SQL can state equals DuckDB's, on sample tables and on awkward ones."""
+"""Every result that SQL can state equals DuckDB's, on sample tables with awkward rows added."""
 
 import pytest
 
