@@ -20,7 +20,7 @@ from linkcast.plans import (
     issued_reports,
     link_folders,
     lstm_reports,
-    requests,
+    request_jobs,
     series_reports,
 )
 from linkcast.streaming import monitors
@@ -29,7 +29,7 @@ _JOB_MODULES = (
     capacity_reports,
     export_jobs,
     link_folders,
-    requests,
+    request_jobs,
     arima_reports,
     lstm_reports,
     series_reports,

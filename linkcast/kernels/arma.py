@@ -27,6 +27,8 @@ MAX_MA = 0.95
 _GRID_POINTS = 77
 _VALLEYS = 3
 _HALVINGS = 18
+# Far above floating-point noise, so that how a series was cut up doesn't steer the search.
+_MIN_GAIN = 1e-8
 
 
 class Model(NamedTuple):
@@ -78,7 +80,8 @@ def fit_moments(moments: LagMoments) -> Model:
         trials = np.clip(np.concatenate([ma - step, ma + step]), -MAX_MA, MAX_MA)
         errors = _best_given_ma(moments, by_lag, trials).css
         for trial, error in zip(np.split(trials, 2), np.split(errors, 2), strict=True):
-            ma, css = np.where(error < css, trial, ma), np.minimum(error, css)
+            better = error < css - _MIN_GAIN * np.abs(css)
+            ma, css = np.where(better, trial, ma), np.where(better, error, css)
 
     best = np.take_along_axis(ma, css.argmin(axis=0)[None], axis=0)
     best = np.where(moments.products[:, 0] > 0, best, 0.0)

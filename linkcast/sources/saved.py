@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linkcast.file_kinds import CAPACITIES, HISTORIES, FileKind
 from linkcast.sinks.folder_tree import FolderTree
-from linkcast.sources.tables import SCHEMAS, has_table, read_line_table, read_table
-from linkcast.sources.text_files import number_lines, path_below
+from linkcast.sources.tables import SCHEMAS, has_table, read_table, spread_lines
+from linkcast.sources.text_files import number_lines, path_below, with_splits
 from linkcast.workspace import any_path, find_paths
 
 
@@ -20,10 +20,10 @@ def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFr
     """
     if not has_table(spark, source, kind.table):
         return _read_tree(spark, source, kind)
+    lines = read_table(spark, source, kind.table)
     if kind == CAPACITIES:
-        lines = read_table(spark, source, kind.table)
         return lines.select("folder", F.lit(1).cast("bigint").alias("line_no"), "line")
-    return read_line_table(spark, source, kind.table)
+    return spread_lines(lines)
 
 
 def _read_tree(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
@@ -45,4 +45,4 @@ def _read_tree(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
         return spark.createDataFrame([], SCHEMAS[HISTORIES.table])
 
     folder = F.regexp_replace(path_below(roots[0]), r"/[^/]*/[^/]*\z", "")
-    return number_lines(spark.read.text(patterns), "folder", folder)
+    return number_lines(with_splits(spark.read.text(patterns)), "folder", folder)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linkcast.workspace import any_path
 
@@ -35,13 +36,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for a stream of files, taking all new ones in each batch unless told a number."""
+    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    # By default, a file dated over a week before the newest one would be skipped in silence.
+    return spark.readStream.options(maxFileAge="36500d", **limits)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream: its present files, then those that land in its folder later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # The braces make the path a glob, without which a file stream refuses a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -64,14 +70,13 @@ def read_both_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_directions(read_downstream(spark, data_dir), upstream)
 
 
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of numbered text lines, in at least as many partitions as there are cores.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """A scan of a table of numbered text lines, in about as many partitions as there are cores.
 
     Text compresses so well that a scan of few splits can hold a lot of parsing. Such a scan is
     spread out in runs of neighbouring lines; one that already fills the cluster isn't shuffled.
     """
-    lines = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if 2 * lines.rdd.getNumPartitions() > cores:
         return lines
     return lines.repartition(cores, lines.columns[0], F.shiftright("line_no", 9))

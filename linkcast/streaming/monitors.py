@@ -23,6 +23,7 @@ from linkcast.operators.rollup import (
 from linkcast.parallelism import run_together
 from linkcast.sinks.stored_table import BucketedTable, WeeklyTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id, quarantine
+from linkcast.sources.exports import stream_exports
 from linkcast.sources.tables import stream_table, with_directions
 from linkcast.streaming.runner import run_stream
 from linkcast.workspace import materialize, new_folder
@@ -30,7 +31,7 @@ from linkcast.workspace import materialize, new_folder
 
 def stream_export_peaks(
     spark: SparkSession,
-    data_dir: str,
+    source: str,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
@@ -38,14 +39,16 @@ def stream_export_peaks(
 ) -> DataFrame:
     """Follow CSV exports as they land, and keep each link's daily peak and capacity current.
 
-    One row per link and day. Lines with bad numbers or dates are quarantined. A stream has no
-    first line to go by, so ``header`` states the line that is skipped instead.
+    ``source`` holds an ``export_lines`` table or the CSV files. One row per link and day. Lines
+    with bad numbers or dates are quarantined. A stream has no first line to go by, so ``header``
+    states the line that is skipped instead.
     """
     output = output or new_folder(spark, "export-peaks")
     rollup, rejects = RollupStore(spark, output), quarantine(spark, output)
+    exports, lines_of = stream_exports(spark, source, files_per_batch)
 
-    def store_batch(lines: DataFrame, batch_no: int) -> None:
-        rows = export_lines.with_rejects(export_lines.classify_lines(lines, header))
+    def store_batch(batch: DataFrame, batch_no: int) -> None:
+        rows = export_lines.with_rejects(export_lines.classify_lines(lines_of(batch), header))
         totals = materialize(daily_totals(rows, export_lines.KEYS_WITH_REJECT))
         run_together(
             spark,
@@ -53,8 +56,7 @@ def stream_export_peaks(
             lambda: rejects.append(export_lines.rejected(totals), load_id(batch_no)),
         )
 
-    lines = stream_table(spark, data_dir, "export_lines", files_per_batch)
-    run_stream(lines, store_batch, output, every)
+    run_stream(exports, store_batch, output, every)
     return rollup.daily().select(*LINK, "day", "n_readings", "peak", "capacity")
 
 
@@ -172,7 +174,7 @@ def stream_breach_watch(
     One row per link. A batch refits only the links that it has readings for.
     """
     output = output or new_folder(spark, "breach-watch")
-    rollup, table = RollupStore(spark, output), warnings(spark, output)
+    rollup, table = RollupStore(spark, output), breach_warnings(spark, output)
 
     def store_batch(readings: DataFrame, batch_no: int) -> None:
         rollup.load(readings, batch_no)
@@ -204,7 +206,7 @@ def last_heard(spark: SparkSession, root: str) -> BucketedTable:
     return BucketedTable(spark, f"{root}/last_heard", schema, LINK)
 
 
-def warnings(spark: SparkSession, root: str) -> BucketedTable:
+def breach_warnings(spark: SparkSession, root: str) -> BucketedTable:
     """The table that :func:`stream_breach_watch` keeps."""
     schema = (
         f"{LINK_SCHEMA}, threshold double, last_day date, peak_forecast double, "

@@ -37,6 +37,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_partitions(frame: DataFrame) -> DataFrame:
+    """Make all later actions see the same partitions of ``frame``, without storing its rows.
+
+    Spark otherwise cuts files into splits anew for each action, by the cores it has at the time.
+    """
+    spark = frame.sparkSession
+    pinned = spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema())
+    return DataFrame(pinned, spark)
+
+
 def literal(path: str) -> str:
     """The glob that matches exactly this path, whatever characters it holds."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

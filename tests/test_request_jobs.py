@@ -2,10 +2,8 @@ import re
 from pathlib import Path
 from statistics import mean
 
-import pytest
-
 from linkcast.file_kinds import HISTORIES
-from linkcast.plans import requests
+from linkcast.plans import request_jobs
 from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
 from linkcast.plans.lstm_reports import lstm_forecast_job
 from linkcast.sources.saved import read_saved_lines
@@ -62,7 +60,7 @@ def plain(day):
 
 
 def test_every_request_is_answered_and_gets_its_files(spark, tables, tmp_path):
-    result = requests.run_forecast_requests(spark, tables.dir, str(tmp_path))
+    result = request_jobs.run_forecast_requests(spark, tables.dir, str(tmp_path))
     report = groups(result, ["request_id"])
     for request, readings in submitted(tables):
         (row,) = report.pop((request.request_id,))
@@ -90,7 +88,7 @@ def test_every_request_is_answered_and_gets_its_files(spark, tables, tmp_path):
         horizon = int(request.horizon)
         expected = brute_force.arima_forecast(values, checked_fit(values), horizon)
         assert (row.status, row.forecast_rows) == ("done", horizon)
-        assert row.forecast == pytest.approx(expected, rel=1e-5, abs=1e-6)
+        assert row.forecast == close(expected)
         numbers, dates = fields_in(forecast_files)
         assert list(map(float, numbers)) == row.forecast
         assert dates == list(map(plain, days_after(days[-1], horizon)))
@@ -98,7 +96,7 @@ def test_every_request_is_answered_and_gets_its_files(spark, tables, tmp_path):
 
 
 def test_invalid_requests_say_why(spark, odd):
-    validated = requests.validate_requests(read_table(spark, odd.dir, "forecast_requests"))
+    validated = request_jobs.validate_requests(read_table(spark, odd.dir, "forecast_requests"))
     assert set(column(validated.collect(), "reason")) == {
         None,
         *(f"{name} is missing" for name in ("cbu", "phub", "cmts", "macdomain", "base")),
@@ -111,15 +109,15 @@ def test_invalid_requests_say_why(spark, odd):
 def test_batches_of_requests_share_an_output(spark, odd, tmp_path):
     all_requests = read_table(spark, odd.dir, "forecast_requests")
     for batch in ("request_id < 0", "request_id BETWEEN -1 AND 1"):
-        requests.serve_requests(all_requests.where(batch), odd.dir, str(tmp_path))
-    reports = requests.request_reports(spark, str(tmp_path))
+        request_jobs.serve_requests(all_requests.where(batch), odd.dir, str(tmp_path))
+    reports = request_jobs.request_reports(spark, str(tmp_path))
     assert sorted(column(reports.read().collect(), "request_id")) == [-3, -2, -1, 0, 1]
     assert column(reports.lookup([-3]).collect(), "status") == ["done"]
 
 
 def test_a_long_raw_history_goes_on_in_further_parts(spark, odd, tmp_path):
     raw = read_table(spark, odd.dir, "forecast_requests").where("base = 'raw' AND trend = 'False'")
-    requests.serve_requests(raw, odd.dir, str(tmp_path), lines_per_file=50)
+    request_jobs.serve_requests(raw, odd.dir, str(tmp_path), lines_per_file=50)
     lines = read_saved_lines(spark, f"{tmp_path}/requests", HISTORIES)
     read_back = groups(lines, ["folder"], ["line_no"])
     for request, readings in submitted(odd):
@@ -132,7 +130,7 @@ def test_a_long_raw_history_goes_on_in_further_parts(spark, odd, tmp_path):
 
 
 def test_lstm_requests_get_a_forecast_beside_their_history(spark, odd, tmp_path):
-    result = requests.run_lstm_requests(spark, odd.dir, str(tmp_path))
+    result = request_jobs.run_lstm_requests(spark, odd.dir, str(tmp_path))
     forecasts = groups(result, ["request_id"], ["step"])
     from_files = groups(lstm_forecast_job(spark, f"{tmp_path}/requests"), ["folder"], ["step"])
     weights = {int(folder.split("/")[0]): rows[0].weights for (folder,), rows in from_files.items()}

@@ -1,6 +1,8 @@
 """Streams and incremental jobs end with the same tables however often they are restarted."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +13,11 @@ from linkcast.plans.inputs_sql import DAILY_EXPORTS
 from linkcast.sinks.stores import RollupStore, quarantine
 from linkcast.streaming import monitors, monitors_sql
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, files_under, groups
+from tests.support import assert_same_rows, column, files_under, groups, write_lines
 
 STREAMED = ("downstream_readings", "upstream_readings", "export_lines")
+BAD_LINES = f"""WITH {DAILY_EXPORTS}
+    SELECT file_name, line_no, verdict, line FROM classified WHERE verdict LIKE 'bad%'"""
 
 
 def follow_in_three_batches(monitor, spark, tables, folder, **options):
@@ -54,9 +58,20 @@ def test_resumed_export_peaks_count_and_quarantine_each_line_once(spark, odd, tm
     monitor = monitors.stream_export_peaks
     peaks = follow_in_three_batches(monitor, spark, odd, tmp_path, header=HEADER)
     assert_same_rows(peaks, odd.query(monitors_sql.EXPORT_PEAKS))
-    bad = "SELECT file_name, line_no, verdict, line FROM classified WHERE verdict LIKE 'bad%'"
-    rejects = quarantine(spark, f"{tmp_path}/output").read()
-    assert_same_rows(rejects, odd.query(f"WITH {DAILY_EXPORTS} {bad}"))
+    assert_same_rows(quarantine(spark, f"{tmp_path}/output").read(), odd.query(BAD_LINES))
+
+
+def test_export_peaks_follow_csv_files_however_old_they_are(spark, odd, tmp_path):
+    files = odd.groups("FROM export_lines", ["file_name"], ["line_no"])
+    for age, ((name,), rows) in enumerate(files.items()):
+        write_lines(tmp_path / "exports" / name, column(rows, "line"))
+        os.utime(tmp_path / "exports" / name, (0, time.time() - age * 30 * 86_400))
+        if age % 2:
+            peaks = monitors.stream_export_peaks(
+                spark, f"{tmp_path}/exports", f"{tmp_path}/output", header=HEADER
+            )
+    assert_same_rows(peaks, odd.query(monitors_sql.EXPORT_PEAKS))
+    assert_same_rows(quarantine(spark, f"{tmp_path}/output").read(), odd.query(BAD_LINES))
 
 
 def test_a_resumed_breach_watch_equals_the_batch_report(spark, odd, tmp_path):

@@ -7,7 +7,7 @@ from linkcast.operators import arima
 from linkcast.operators.skew import join_salted, number_rows, sort_across_tasks
 from linkcast.plans.lstm_reports import lstm_input_windows
 from linkcast.plans.lstm_reports_sql import INPUT_WINDOWS
-from tests.support import Tables, assert_same_rows, checked_fit, column, groups
+from tests.support import Tables, assert_same_rows, checked_fit, close, column, groups
 
 ROWS = 30_000
 
@@ -59,7 +59,7 @@ def test_fitting_across_tasks_and_batches_equals_fitting_in_one_piece(skewed, co
         (model,) = models[key]
         assert (model.n_obs, model.last_day) == (len(values), readings[-1].day)
         for name in arima.MODEL_COLUMNS:
-            assert getattr(model, name) == pytest.approx(expected[name], rel=1e-5, abs=1e-5)
+            assert getattr(model, name) == close(expected[name])
 
 
 def test_a_huge_saved_history_is_narrowed_without_changing_its_window(spark, tmp_path):

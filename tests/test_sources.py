@@ -6,12 +6,7 @@ from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
 from linkcast.sources.exports import read_export_header, read_export_lines
 from linkcast.sources.saved import read_saved_lines
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, column
-
-
-def write_lines(path, lines):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+from tests.support import assert_same_rows, column, write_lines
 
 
 @pytest.fixture
@@ -29,6 +24,14 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, odd, export_folder
     assert_same_rows(lines, odd.query("FROM export_lines"))
 
 
+def test_numbers_hold_when_the_cluster_would_now_split_files_otherwise(
+    spark, odd, export_folder, configure
+):
+    lines = read_export_lines(spark, str(export_folder))
+    configure("spark.sql.files.maxPartitionBytes", 7000)
+    assert_same_rows(lines, odd.query("FROM export_lines"))
+
+
 def test_a_filter_does_not_renumber_lines(spark, odd, export_folder):
     wanted = "line LIKE '%spiky%' AND file_name LIKE 'a/%'"
     lines = read_export_lines(spark, str(export_folder)).where(wanted)
