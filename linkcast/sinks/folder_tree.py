@@ -21,8 +21,8 @@ from linkcast.file_kinds import FileKind
 from linkcast.kernels import small_files
 from linkcast.links import LABELLED_LINK
 from linkcast.parallelism import task_count
+from linkcast.paths import any_path, literal, make_folder, qualified
 from linkcast.sinks.stored_table import LogTable
-from linkcast.workspace import any_path, literal, qualified
 
 _MAX_NAME_BYTES = 255
 
@@ -38,8 +38,13 @@ class FolderTree:
     def write(self, files: DataFrame) -> None:
         """Write rows of the level columns, ``subfolder``, ``part``, ``first_line`` and ``text``.
 
-        A file that is already there with another text is never replaced; it fails the job.
+        A file that is already there with another text is never replaced; it fails the job. So
+        does a root with files of another origin, as the manifest would hide those from readers.
         """
+        if not self.has_manifest():
+            if any_path(self.spark, f"{literal(self.root)}/[^@]*"):
+                raise FileExistsError(f"{self.root} holds files but no manifest; use a new folder")
+            make_folder(self.spark, self._manifest().path)
         names = [F.col(level).cast("string").alias(level) for level in self.levels]
         folder = F.concat_ws("/", *(folder_name(F.col(level)) for level in self.levels))
         placed = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from linkcast.workspace import literal
+from linkcast.paths import literal
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcast.workspace import find_paths, literal, materialize
+from linkcast.paths import find_paths, literal
+from linkcast.workspace import materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 

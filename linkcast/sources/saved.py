@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.file_kinds import CAPACITIES, HISTORIES, FileKind
+from linkcast.paths import any_path, find_paths
 from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sources.tables import SCHEMAS, has_table, read_table, spread_lines
 from linkcast.sources.text_files import number_lines, path_below, with_splits
-from linkcast.workspace import any_path, find_paths
 
 
 def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:

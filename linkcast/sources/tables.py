@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from linkcast.workspace import any_path
+from linkcast.paths import any_path
 
 _READINGS = (
     "cbu string, phub string, cmts string, macdomain string, ts timestamp_ntz, "

@@ -1,13 +1,11 @@
-"""The shared folder in which jobs keep intermediate results, and folder listing.
+"""The shared folder in which jobs keep intermediate results.
 
 Everything goes under ``spark.checkpoint.dir``, which every executor can reach, so losing an
 executor never loses an intermediate result.
 """
 
-import re
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,34 +43,3 @@ def pin_partitions(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     pinned = spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema())
     return DataFrame(pinned, spark)
-
-
-def literal(path: str) -> str:
-    """The glob that matches exactly this path, whatever characters it holds."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted, fully qualified paths that match a glob on any file system Spark can read."""
-    return sorted(status.getPath().toString() for status in _glob(spark, pattern))
-
-
-def any_path(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a glob."""
-    return len(_glob(spark, pattern)) > 0
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and authority under which Spark would resolve it."""
-    hadoop_path, file_system = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
-
-
-def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    hadoop_path, file_system = _resolve(spark, pattern)
-    return file_system.globStatus(hadoop_path) or ()
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())

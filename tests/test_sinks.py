@@ -11,7 +11,7 @@ from linkcast.sinks.link_files import file_of, file_rows
 from linkcast.sinks.series_files import SeriesFiles
 from linkcast.sinks.stored_table import BucketedTable, LogTable, WeeklyTable
 from tests.odd_tables import AWKWARD_NAMES
-from tests.support import files_under
+from tests.support import files_under, write_lines
 
 SCHEMA = "name string, day date, amount bigint"
 JANUARY, MARCH = date(2024, 1, 3), date(2024, 3, 6)
@@ -118,3 +118,9 @@ def test_every_name_gets_a_folder_of_its_own_and_no_file_is_replaced(spark, tmp_
     assert Path(tree.root, "B1/007/ct-1/MAC 1/_capacity/part-00000").read_text() == "[MAC 1]\n"
     read_back = tree.lines(tree.files(CAPACITIES)).select("macdomain", "line").collect()
     assert sorted(read_back) == sorted((name, f"[{name}]") for name in AWKWARD_NAMES)
+
+
+def test_a_tree_is_not_started_among_files_of_another_origin(spark, tmp_path):
+    write_lines(tmp_path / "B1/H1/ct-1/MAC 1/_capacity/part-00000", ["5"])
+    with pytest.raises(FileExistsError, match="no manifest"):
+        FolderTree(spark, str(tmp_path)).write(spark.range(0))
