@@ -6,5 +6,7 @@ and columns.
 """
 
 from linkcast.links import LINK, Link
+from linkcast.operators.forecast import forecast_capacity
+from linkcast.operators.rollup import usable_readings
 
-__all__ = ["LINK", "Link"]
+__all__ = ["LINK", "Link", "forecast_capacity", "usable_readings"]

@@ -10,6 +10,9 @@ DIRECTED_LINK = ("direction", *LINK)
 LABELLED_LINK = ("cbu", *LINK)
 FOLDER = ("folder",)
 
+DOWNSTREAM = "downstream"
+DIRECTIONS = (DOWNSTREAM, "upstream")
+
 
 class Link(NamedTuple):
     """One link: hub, device and MAC domain. The business unit, ``cbu``, is only a label."""

@@ -1,4 +1,4 @@
-"""ARIMA models of the downstream readings: coefficients, forecasts and their quality.
+"""ARIMA models of one direction's readings: coefficients, forecasts and their quality.
 
 Unless a report says otherwise, it fits ARIMA(1,0,1) to each link's daily peaks and leaves out
 links with fewer than five days.
@@ -8,27 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.functions import arrays
-from linkcast.links import LINK
+from linkcast.links import DOWNSTREAM, LINK
 from linkcast.operators import arima, model_search, series, windows
 from linkcast.operators.arima import COEFFICIENTS, DEFAULT_HORIZON
 from linkcast.operators.rollup import usable_readings
-from linkcast.plans.inputs import downstream_daily, downstream_peaks
+from linkcast.plans.inputs import link_daily, link_peaks
 from linkcast.sinks.parquet import write_table
-from linkcast.sources.tables import read_downstream
+from linkcast.sources.tables import read_readings
 from linkcast.workspace import new_folder
 
 # Residuals below this are arithmetic noise, as on a series that the model fits exactly.
 _NOISE = 1e-6
 
 
-def arima_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def arima_coefficients(
+    spark: SparkSession, data_dir: str, output: str | None = None, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Fit every link and write the models as a Parquet table, from which forecasts can be made.
 
     One row per link; ``status`` is ``ok`` or ``too_short``. The written table also has
     ``last_day`` and ``last_value``, which is all that :func:`arima.forecast` needs.
     """
     status = F.when(arima.is_fitted(), "ok").otherwise("too_short")
-    models = arima.fit(downstream_peaks(spark, data_dir)).select(
+    models = arima.fit(link_peaks(spark, data_dir, direction)).select(
         *LINK, "n_obs", status.alias("status"), "last_day", *arima.MODEL_COLUMNS
     )
     written = write_table(models, output or new_folder(spark, "arima-models"))
@@ -36,13 +38,13 @@ def arima_coefficients(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def arima_fitted_path(
-    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Give each link's model path over its daily averages: in-sample values, then future ones.
 
     One row per link and position, to chart the fit against the data.
     """
-    models = _fitted(series.pack(downstream_daily(spark, data_dir), LINK, "average"))
+    models = _fitted(series.pack(link_daily(spark, data_dir, direction), LINK, "average"))
     in_sample = F.zip_with("values", "residuals", lambda value, residual: value - residual)
     path = series.unpack(
         models,
@@ -55,14 +57,14 @@ def arima_fitted_path(
 
 
 def arima_raw_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Forecast every link from all its single readings, however many it has.
 
     One row per link and step. A step is one reading, although it is dated as one day.
     """
-    models = arima.fit_readings(usable_readings(read_downstream(spark, data_dir)), LINK, ["ts"])
-    forecast = arima.forecast(models, horizon)
+    readings = usable_readings(read_readings(spark, data_dir, direction))
+    forecast = arima.forecast(arima.fit_readings(readings, LINK, ["ts"]), horizon)
     return forecast.select(*LINK, "step", "day", "n_obs", "forecast", *COEFFICIENTS)
 
 
@@ -72,22 +74,25 @@ def arima_preset_forecast(
     ar: float = 0.6,
     ma: float = 0.3,
     horizon: int = DEFAULT_HORIZON,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Forecast with given coefficients and no fitting, so that a link's first day is enough.
 
     One row per link and step. Each forecast tends towards the link's mean peak.
     """
-    models = arima.preset(downstream_peaks(spark, data_dir), ar, ma)
+    models = arima.preset(link_peaks(spark, data_dir, direction), ar, ma)
     return arima.forecast(models, horizon).select(*LINK, "step", "day", "intercept", "forecast")
 
 
-def arima_backtest_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_backtest_error(
+    spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Measure each link's one-step error on train and held-out days, beside a last-value baseline.
 
     One row per link and segment. The model sees only the train segment, so a link needs eight
     days. A model that doesn't beat ``naive_rmse`` on the backtest has learned nothing.
     """
-    split = windows.split_backtest(downstream_peaks(spark, data_dir))
+    split = windows.split_backtest(link_peaks(spark, data_dir, direction))
     segments = windows.per_segment(_fitted(split, F.col("n_train")), windows.train_and_backtest())
     first, last = F.greatest("first", F.lit(2)), F.col("last")
     mse = arrays.mean_square(arrays.between("residuals", first, last))
@@ -103,14 +108,18 @@ def arima_backtest_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_rolling_backtest(
-    spark: SparkSession, data_dir: str, every: int = 20, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    every: int = 20,
+    horizon: int = DEFAULT_HORIZON,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Refit each link at many past cut-offs, and score each forecast against what followed.
 
     One row per link and cut-off, after every ``every`` observations. Only days with an observed
     peak are scored. The baseline repeats the last peak before the cut-off.
     """
-    models = arima.fit_at_cutoffs(downstream_peaks(spark, data_dir), every, horizon)
+    models = arima.fit_at_cutoffs(link_peaks(spark, data_dir, direction), every, horizon)
     errors = F.transform("outcomes", lambda seen: arima.forecast_at(seen["step"]) - seen["value"])
     naive_errors = F.transform("outcomes", lambda seen: F.col("last_value") - seen["value"])
     return models.select(
@@ -125,13 +134,17 @@ def arima_rolling_backtest(
 
 
 def arima_forecast_intervals(
-    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, z: float = 1.96
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int = DEFAULT_HORIZON,
+    z: float = 1.96,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Put bands around each link's forecast, and flag the days whose band crosses capacity.
 
     One row per link and step. The bands are ``z`` standard deviations wide; 1.96 gives 95%.
     """
-    steps = arima.forecast(_fitted(downstream_peaks(spark, data_dir)), horizon)
+    steps = arima.forecast(_fitted(link_peaks(spark, data_dir, direction)), horizon)
     margin = z * arima.forecast_deviation_at(F.col("step"))
     bounds = {"lower_bound": F.col("forecast") - margin, "upper_bound": F.col("forecast") + margin}
     at_risk = (F.col("upper_bound") > F.col("threshold")).alias("at_risk")
@@ -146,13 +159,14 @@ def arima_band_coverage(
     every: int = 20,
     horizon: int = DEFAULT_HORIZON,
     z: float = 1.96,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Check how often the forecast bands held in the past, before warnings are built on them.
 
     One row per step, over all links and the cut-offs of ``arima_rolling_backtest``. With a ``z``
     of 1.96, honest bands have a ``coverage`` near 0.95; ``n_above`` counts the costly misses.
     """
-    models = arima.fit_at_cutoffs(downstream_peaks(spark, data_dir), every, horizon)
+    models = arima.fit_at_cutoffs(link_peaks(spark, data_dir, direction), every, horizon)
     error = F.col("value") - arima.forecast_at(F.col("step"))
     margin = F.greatest(z * arima.forecast_deviation_at(F.col("step")), F.lit(_NOISE))
     return (
@@ -168,12 +182,14 @@ def arima_band_coverage(
     )
 
 
-def arima_residual_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
+def arima_residual_outliers(
+    spark: SparkSession, data_dir: str, sigmas: float = 3.0, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Find the days that a link's model cannot explain, such as spikes and counter resets.
 
     One row per link, listing the days whose residual exceeds ``sigmas`` times the typical one.
     """
-    models = _fitted(downstream_peaks(spark, data_dir))
+    models = _fitted(link_peaks(spark, data_dir, direction))
     limit = F.greatest(sigmas * F.col("sigma"), F.lit(_NOISE))
     by_day = F.arrays_zip("days", "residuals")
     return (
@@ -191,13 +207,13 @@ def arima_residual_outliers(spark: SparkSession, data_dir: str, sigmas: float =
 
 
 def arima_hub_forecast(
-    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Forecast each hub's load, the sum of its links' daily peaks, for planning above the link.
 
     One row per hub and step. The hub's threshold is the sum of its links' thresholds.
     """
-    link_days = series.unpack(downstream_peaks(spark, data_dir), day="days", peak="values")
+    link_days = series.unpack(link_peaks(spark, data_dir, direction), day="days", peak="values")
     # Counting each link's threshold on its first day lets one aggregation carry both sums.
     hub_days = link_days.groupBy("phub", "day").agg(
         F.sum("peak").alias("load"),
@@ -209,7 +225,7 @@ def arima_hub_forecast(
 
 
 def arima_order_selection(
-    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON
+    spark: SparkSession, data_dir: str, horizon: int = DEFAULT_HORIZON, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Search ARIMA orders for each link, with and without differencing, and forecast with the best.
 
@@ -217,7 +233,7 @@ def arima_order_selection(
     ``aicc`` is that order's corrected Akaike criterion and ``default_aicc`` that of (1,0,1);
     lower is better.
     """
-    best = model_search.best_arima_order(downstream_peaks(spark, data_dir), LINK, horizon)
+    best = model_search.best_arima_order(link_peaks(spark, data_dir, direction), LINK, horizon)
     return series.forecast_rows(best).select(
         *LINK, "step", "day", "forecast", *"pdq", "n_tried", "aicc", "default_aicc", *COEFFICIENTS
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.links import DIRECTED_LINK, LINK
+from linkcast.links import DIRECTED_LINK, DOWNSTREAM, LINK
 from linkcast.operators.rollup import exceeds_own_capacity, usable_readings, with_threshold
 from linkcast.plans.inputs import directed_daily
-from linkcast.sources.tables import read_downstream
+from linkcast.sources.tables import read_readings
 
 # A quantile's rank is off by at most 1 in this many values.
 _QUANTILE_ACCURACY = 1000
@@ -14,12 +14,14 @@ _QUANTILE_ACCURACY = 1000
 _LOG2_REGISTERS = 14
 
 
-def approx_monthly_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_monthly_percentiles(
+    spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Estimate each link's monthly median and 95th-percentile traffic, which spikes barely move.
 
     One row per link and month. Both estimates are traffic values that the link reported.
     """
-    readings = usable_readings(read_downstream(spark, data_dir))
+    readings = usable_readings(read_readings(spark, data_dir, direction))
     return readings.groupBy(*LINK, _month()).agg(
         F.count("*").alias("n_readings"), *_percentiles(F.col("traffic"), 50, 95)
     )
@@ -39,7 +41,9 @@ def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_reporting_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reporting_links(
+    spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Estimate how many distinct links reported, and how many exceeded their capacity.
 
     One row per business unit and month. A link counts under every unit it reported with.
@@ -48,7 +52,7 @@ def approx_reporting_links(spark: SparkSession, data_dir: str) -> DataFrame:
     def distinct(link: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(link, _LOG2_REGISTERS))
 
-    readings = usable_readings(read_downstream(spark, data_dir))
+    readings = usable_readings(read_readings(spark, data_dir, direction))
     link = F.xxhash64(*LINK)
     return readings.groupBy("cbu", _month()).agg(
         F.count("*").alias("n_readings"),

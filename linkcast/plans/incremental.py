@@ -3,6 +3,7 @@
 Three of them take a table in two loads, split by when the readings were received: a backfill of
 all before ``cutoff``, and an increment with the rest. A load that ``output`` already holds is
 skipped, so running a job again changes nothing. For further loads, call the stores directly.
+Each ``direction`` needs an ``output`` of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,34 +11,42 @@ from pyspark.sql import functions as F
 
 from linkcast.file_kinds import HISTORIES
 from linkcast.functions.text import folder_names
-from linkcast.links import FOLDER, LINK
+from linkcast.links import DOWNSTREAM, FOLDER, LINK
 from linkcast.operators import arima, saved_lines, series
 from linkcast.operators.rollup import usable_readings
-from linkcast.plans.inputs import downstream_daily
+from linkcast.plans.inputs import link_daily
 from linkcast.sinks.stored_table import BucketedTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id
 from linkcast.sources.saved import read_saved_lines
-from linkcast.sources.tables import read_downstream
+from linkcast.sources.tables import read_readings
 from linkcast.workspace import new_folder
 
 _BACKFILL, _INCREMENT = 1, 2
 
 
 def upsert_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01 12:00"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2024-03-01 12:00",
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Keep a table of the current version of every reading as late and corrected rows arrive.
 
     Returns the table after both loads: one row per link and ``ts``.
     """
     store = ReadingStore(spark, output or new_folder(spark, "readings"))
-    for load_no, readings in _two_loads(spark, data_dir, cutoff).items():
+    for load_no, readings in _two_loads(read_readings(spark, data_dir, direction), cutoff):
         store.load(readings, load_no)
     return store.table.read().select(*LINK, "ts", "traffic", "capacity", "received_at")
 
 
 def merge_daily_rollup(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01 12:00"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2024-03-01 12:00",
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Update a stored daily roll-up with new and late readings, without rereading earlier ones.
 
@@ -45,7 +54,7 @@ def merge_daily_rollup(
     ``updated`` it.
     """
     store = RollupStore(spark, output or new_folder(spark, "rollup"))
-    for load_no, readings in _two_loads(spark, data_dir, cutoff).items():
+    for load_no, readings in _two_loads(read_readings(spark, data_dir, direction), cutoff):
         store.load(readings, load_no)
     action = (
         F.when(F.col("last_load") < _INCREMENT, "kept")
@@ -62,13 +71,14 @@ def refresh_changed_forecasts(
     output: str | None = None,
     cutoff: str = "2024-03-11",
     horizon: int = arima.DEFAULT_HORIZON,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Keep stored ARIMA forecasts current by refitting only the links that got new readings.
 
     One row per fitted link and step. ``refreshed`` tells whether the increment replaced it.
     """
     output = output or new_folder(spark, "refreshed")
-    for load_no, readings in _two_loads(spark, data_dir, cutoff).items():
+    for load_no, readings in _two_loads(read_readings(spark, data_dir, direction), cutoff):
         refresh_forecasts(readings, load_no, output, horizon)
     steps = series.forecast_rows(stored_forecasts(spark, output).read())
     refreshed = (F.col("load_no") >= _INCREMENT).alias("refreshed")
@@ -100,7 +110,7 @@ def stored_forecasts(spark: SparkSession, root: str) -> BucketedTable:
 
 
 def extend_saved_histories(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Bring saved histories up to date with the daily peaks of newer readings, and store them.
 
@@ -109,7 +119,7 @@ def extend_saved_histories(
     """
     lines = read_saved_lines(spark, data_dir, HISTORIES)
     folders = lines.select("folder").distinct().select("folder", *folder_names(F.col("folder")))
-    daily = downstream_daily(spark, data_dir)
+    daily = link_daily(spark, data_dir, direction)
     peaks = folders.join(daily, list(LINK)).select("folder", "day", "peak")
     action = (
         F.when(F.col("peak").isNull(), "kept")
@@ -127,7 +137,7 @@ def extend_saved_histories(
     return table.read()
 
 
-def _two_loads(spark: SparkSession, data_dir: str, cutoff: str) -> dict[int, DataFrame]:
-    readings = usable_readings(read_downstream(spark, data_dir))
+def _two_loads(delivered: DataFrame, cutoff: str) -> list[tuple[int, DataFrame]]:
+    readings = usable_readings(delivered)
     is_early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
-    return {_BACKFILL: readings.where(is_early), _INCREMENT: readings.where(~is_early)}
+    return [(_BACKFILL, readings.where(is_early)), (_INCREMENT, readings.where(~is_early))]

@@ -7,12 +7,12 @@ from linkcast.links import DIRECTED_LINK, LINK
 from linkcast.operators import rollup, series, windows
 from linkcast.operators.windows import WindowSettings
 from linkcast.sources.saved import read_saved_lines
-from linkcast.sources.tables import read_both_directions, read_downstream
+from linkcast.sources.tables import read_both_directions, read_readings
 
 
-def downstream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily roll-up of the downstream readings, by link."""
-    return rollup.daily_rollup(rollup.usable_readings(read_downstream(spark, data_dir)))
+def link_daily(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
+    """The daily roll-up of one direction's readings, by link."""
+    return rollup.daily_rollup(rollup.usable_readings(read_readings(spark, data_dir, direction)))
 
 
 def directed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def directed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.daily_rollup(readings, DIRECTED_LINK)
 
 
-def downstream_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each link's packed downstream peaks, with its ``threshold``."""
-    return series.pack_peaks(downstream_daily(spark, data_dir), LINK)
+def link_peaks(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
+    """Each link's packed peaks in one direction, with its ``threshold``."""
+    return series.pack_peaks(link_daily(spark, data_dir, direction), LINK)
 
 
 def saved_windows(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
 from linkcast.functions.text import folder_names
-from linkcast.links import LINK
+from linkcast.links import DOWNSTREAM, LINK
 from linkcast.operators import saved_lines
-from linkcast.plans.inputs import downstream_daily
+from linkcast.plans.inputs import link_daily
 from linkcast.sources.saved import read_saved_lines
 
 
@@ -42,7 +42,7 @@ def issued_forecast_breach(spark: SparkSession, source: str) -> DataFrame:
 
 
 def issued_forecast_accuracy(
-    spark: SparkSession, data_dir: str, saved: str | None = None
+    spark: SparkSession, data_dir: str, saved: str | None = None, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Score published forecasts against the peaks measured later, by model and by days ahead.
 
@@ -53,7 +53,7 @@ def issued_forecast_accuracy(
     led = forecasts.withColumn("days_ahead", F.datediff("day", first_day) + 1)
     error = F.col("forecast") - F.col("peak")
     return (
-        _with_measured_peak(led, data_dir)
+        _with_measured_peak(led, link_daily(spark, data_dir, direction))
         .groupBy("model", "days_ahead")
         .agg(
             F.count("*").alias("n_scored"),
@@ -65,7 +65,7 @@ def issued_forecast_accuracy(
 
 
 def breach_warning_outcomes(
-    spark: SparkSession, data_dir: str, saved: str | None = None
+    spark: SparkSession, data_dir: str, saved: str | None = None, direction: str = DOWNSTREAM
 ) -> DataFrame:
     """Tell whether each published warning came true, was a false alarm or missed a real breach.
 
@@ -81,7 +81,7 @@ def breach_warning_outcomes(
         .otherwise("quiet")
     )
     return (
-        _with_measured_peak(_forecasts(spark, saved), data_dir)
+        _with_measured_peak(_forecasts(spark, saved), link_daily(spark, data_dir, direction))
         .join(_thresholds(spark, saved).dropna(subset="threshold"), "folder")
         .groupBy("folder", "threshold")
         .agg(
@@ -115,8 +115,8 @@ def _thresholds(spark: SparkSession, source: str) -> DataFrame:
     return saved_lines.saved_thresholds(read_saved_lines(spark, source, CAPACITIES))
 
 
-def _with_measured_peak(forecasts: DataFrame, data_dir: str) -> DataFrame:
-    peaks = downstream_daily(forecasts.sparkSession, data_dir).select(*LINK, "day", "peak")
+def _with_measured_peak(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    peaks = daily.select(*LINK, "day", "peak")
     return forecasts.select("*", *folder_names(F.col("folder"))).join(peaks, [*LINK, "day"])
 
 

@@ -1,8 +1,8 @@
 """LSTM models of the saved histories: their inputs, training, forecasts and quality.
 
 ``source`` is a data folder with a ``saved_histories`` table, or the root of the histories' folder
-tree. Each history becomes a window as :class:`WindowSettings` describes. A window needs
-five values to train a network, and reports on trained networks leave shorter ones out.
+tree. Each history becomes a window as :class:`WindowSettings` describes. A window needs five values
+to train a network, and reports on trained networks leave shorter ones out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

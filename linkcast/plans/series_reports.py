@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from linkcast.functions import arrays, ramp
 from linkcast.functions.text import finite, is_finite
-from linkcast.links import DIRECTED_LINK, LINK, Link
+from linkcast.links import DIRECTED_LINK, DOWNSTREAM, LINK, Link
 from linkcast.operators import arima, rollup, series, windows
 from linkcast.operators.histories import with_extremes
 from linkcast.operators.skew import number_rows
-from linkcast.plans.inputs import directed_daily, downstream_daily, downstream_peaks
-from linkcast.sources.tables import read_both_directions, read_downstream
+from linkcast.plans.inputs import directed_daily, link_daily, link_peaks
+from linkcast.sources.tables import read_both_directions, read_readings
 from linkcast.workspace import materialize
 
 CORE_LINK = Link("HCORE", "ct-core", "MAC 1")
@@ -28,12 +28,15 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return directed_daily(spark, data_dir).select(*DIRECTED_LINK, "day", *figures)
 
 
-def select_link_series(spark: SparkSession, data_dir: str, link: Link = CORE_LINK) -> DataFrame:
-    """Pull one link's complete series of downstream readings, numbered by time and then traffic.
+def select_link_series(
+    spark: SparkSession, data_dir: str, link: Link = CORE_LINK, direction: str = DOWNSTREAM
+) -> DataFrame:
+    """Pull one link's complete series of readings, numbered by time and then traffic.
 
     One row per reading, repeats included.
     """
-    readings = rollup.usable_readings(read_downstream(spark, data_dir).where(link.matches()))
+    delivered = read_readings(spark, data_dir, direction).where(link.matches())
+    readings = rollup.usable_readings(delivered)
     numbered = number_rows(readings.select("ts", "traffic"), (), ("ts", "traffic"))
     return numbered.select("pos", "ts", F.col("ts").cast("date").alias("day"), "traffic")
 
@@ -55,12 +58,12 @@ def capacity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_extrema(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM) -> DataFrame:
     """Find each link's lowest and highest day, and set their distance beside the ramp's length.
 
     One row per link. The ramp counts days by a rule of thumb, so the two can differ widely.
     """
-    return with_extremes(downstream_peaks(spark, data_dir)).select(
+    return with_extremes(link_peaks(spark, data_dir, direction)).select(
         *LINK,
         series.length().cast("bigint").alias("n_days"),
         F.col("low").alias("min_peak"),
@@ -72,12 +75,12 @@ def series_extrema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_vectors(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM) -> DataFrame:
     """Pack each link's daily averages into one chronological vector, ready for any model.
 
     One row per link. Gaps aren't filled.
     """
-    return series.pack(downstream_daily(spark, data_dir), LINK, "average").select(
+    return series.pack(link_daily(spark, data_dir, direction), LINK, "average").select(
         *LINK,
         series.length().cast("bigint").alias("n_days"),
         "days",
@@ -85,13 +88,13 @@ def series_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_gaps(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM) -> DataFrame:
     """List the runs of missing days inside each link's history, which the models would skip over.
 
     One row per link and gap.
     """
     previous_day = F.lag("day").over(Window.partitionBy(*LINK).orderBy("day"))
-    spans = downstream_daily(spark, data_dir).withColumn("previous_day", previous_day)
+    spans = link_daily(spark, data_dir, direction).withColumn("previous_day", previous_day)
     return spans.select(
         *LINK,
         F.date_add("previous_day", 1).alias("gap_start"),
@@ -100,13 +103,13 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("missing_days") > 0)
 
 
-def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_readiness(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM) -> DataFrame:
     """Report whether each link's history is clean, long, varied and fresh enough to forecast.
 
     One row per link, even one without a usable reading. ``days_behind`` is measured from the
     latest day of any link.
     """
-    delivered = read_downstream(spark, data_dir).dropna(subset=list(LINK))
+    delivered = read_readings(spark, data_dir, direction).dropna(subset=list(LINK))
     usable_day = F.when(is_finite(F.col("traffic")), F.col("ts").cast("date"))
     dated = delivered.withColumns({"day": usable_day, "capacity": finite(F.col("capacity"))})
 
@@ -140,13 +143,15 @@ def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 14) -> DataFrame:
+def series_autocorrelation(
+    spark: SparkSession, data_dir: str, max_lag: int = 14, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Measure the autocorrelation of each link's peaks, to choose model order and look-back.
 
     One row per link and lag. A lag counts observations, and a constant series has a null ``acf``.
     """
     packed = series.pack(
-        downstream_daily(spark, data_dir),
+        link_daily(spark, data_dir, direction),
         LINK,
         "peak",
         mean=F.avg("peak"),
@@ -167,7 +172,9 @@ def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 14
     )
 
 
-def trend_ramp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_ramp_deviation(
+    spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Show how far each link's trend ramp strays from its real peaks, before it is trusted.
 
     One row per link. The error covers the ramp's days on which a peak was observed.
@@ -180,7 +187,7 @@ def trend_ramp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(step.between(1, length), F.abs(point - peak))
 
     return (
-        with_extremes(downstream_peaks(spark, data_dir))
+        with_extremes(link_peaks(spark, data_dir, direction))
         .withColumn("errors", F.array_compact(F.zip_with("days", "values", error_on)))
         .select(
             *LINK,
@@ -193,13 +200,15 @@ def trend_ramp_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lag_features(spark: SparkSession, data_dir: str, look_back: int = 7) -> DataFrame:
+def lag_features(
+    spark: SparkSession, data_dir: str, look_back: int = 7, direction: str = DOWNSTREAM
+) -> DataFrame:
     """Build supervised samples from every link's whole history of peaks, with no leak from later.
 
     One row per peak that has ``look_back`` earlier peaks in its segment. Scaling is fitted on the
     train segment alone, so backtest values can fall outside 0 to 1.
     """
-    split = windows.split_backtest(downstream_peaks(spark, data_dir))
+    split = windows.split_backtest(link_peaks(spark, data_dir, direction))
     scaled = windows.minmax_scale(split, on="train")
     samples = windows.lag_samples(scaled, windows.train_and_backtest(), look_back, drop_last=False)
     return samples.select(*LINK, "day", "segment", "features", "label", "y_min", "y_max")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.file_kinds import CAPACITIES, HISTORIES, FileKind
-from linkcast.paths import any_path, find_paths
+from linkcast.paths import any_path, qualified
 from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sources.tables import SCHEMAS, has_table, read_table, spread_lines
 from linkcast.sources.text_files import number_lines, path_below, with_splits
@@ -27,22 +27,22 @@ def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFr
 
 
 def _read_tree(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
-    roots = find_paths(spark, source)
-    if not roots:
-        raise FileNotFoundError(f"neither a {kind.table} table nor a folder tree at {source}")
-
     tree = FolderTree(spark, source)
     if tree.has_manifest():
         return tree.lines(tree.files(kind)).select(F.col("name").alias("folder"), "line_no", "line")
 
     # Spark's recursive listing skips folders that start with an underscore, and a slash in a
     # domain's name deepens its folder, so each depth of the tree gets a glob of its own.
-    levels = (source + "/*" * depth for depth in count(1))
-    present = takewhile(lambda level: any_path(spark, level), levels)
-    patterns = [f"{level}/{kind.subfolder}/part-*" for level in present]
-    patterns = [pattern for pattern in patterns if any_path(spark, pattern)]
-    if not patterns:
-        return spark.createDataFrame([], SCHEMAS[HISTORIES.table])
+    depths = (source + "/*" * depth for depth in count())
+    levels = list(takewhile(lambda level: any_path(spark, level), depths))
 
-    folder = F.regexp_replace(path_below(roots[0]), r"/[^/]*/[^/]*\z", "")
-    return number_lines(with_splits(spark.read.text(patterns)), "folder", folder)
+    def globs_with(subfolder: str) -> list[str]:
+        globs = (f"{level}/{subfolder}/part-*" for level in levels)
+        return [glob for glob in globs if any_path(spark, glob)]
+
+    if globs := globs_with(kind.subfolder):
+        folder = F.regexp_replace(path_below(qualified(spark, source)), r"/?[^/]*/[^/]*\z", "")
+        return number_lines(with_splits(spark.read.text(globs)), "folder", folder)
+    if globs_with("_*"):
+        return spark.createDataFrame([], SCHEMAS[HISTORIES.table])
+    raise FileNotFoundError(f"neither a {kind.table} table nor saved files at {source}")

@@ -1,9 +1,12 @@
 """The input tables. Each is ``NAME.parquet`` in a data folder, as one file or a folder of files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from linkcast.links import DIRECTIONS
 from linkcast.paths import any_path
 
 _READINGS = (
@@ -52,22 +55,27 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def with_directions(downstream: DataFrame, upstream: DataFrame) -> DataFrame:
-    """Both sets of readings, told apart by a ``direction`` column."""
-    return downstream.withColumn("direction", F.lit("downstream")).unionByName(
-        upstream.withColumn("direction", F.lit("upstream"))
-    )
+def both_directions(read: Callable[[str], DataFrame]) -> DataFrame:
+    """What ``read`` gives for each direction, told apart by a ``direction`` column."""
+    downstream, upstream = (read(each).withColumn("direction", F.lit(each)) for each in DIRECTIONS)
+    return downstream.unionByName(upstream)
+
+
+def readings_table(direction: str) -> str:
+    """The name of the table with one direction's readings."""
+    if direction not in DIRECTIONS:
+        raise ValueError(f"direction must be one of {DIRECTIONS}, not {direction!r}")
+    return f"{direction}_readings"
 
 
-def read_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downstream readings, as delivered."""
-    return read_table(spark, data_dir, "downstream_readings")
+def read_readings(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
+    """One direction's readings, as delivered."""
+    return read_table(spark, data_dir, readings_table(direction))
 
 
 def read_both_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downstream and upstream readings, as delivered, with their ``direction``."""
-    upstream = read_table(spark, data_dir, "upstream_readings")
-    return with_directions(read_downstream(spark, data_dir), upstream)
+    return both_directions(lambda direction: read_readings(spark, data_dir, direction))
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each returns its table once it has caught up. Started again with the same ``output``, it takes
 only the files that have landed since. ``files_per_batch`` bounds a micro-batch, and ``every``
-keeps the monitor running at that interval.
+keeps the monitor running at that interval. Each ``direction`` needs an ``output`` of its own.
 
 Readings arrive up to weeks late and none may be dropped, so there is no watermark that could
 expire state. Whatever grows with time is therefore merged into a stored table, week by week, and
@@ -12,7 +12,7 @@ only state with one entry per link is left to the stream.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.links import DIRECTED_LINK, LINK
+from linkcast.links import DIRECTED_LINK, DOWNSTREAM, LINK
 from linkcast.operators import arima, breach, export_lines
 from linkcast.operators.rollup import (
     daily_rollup,
@@ -24,7 +24,7 @@ from linkcast.parallelism import run_together
 from linkcast.sinks.stored_table import BucketedTable, WeeklyTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id, quarantine
 from linkcast.sources.exports import stream_exports
-from linkcast.sources.tables import stream_table, with_directions
+from linkcast.sources.tables import both_directions, readings_table, stream_table
 from linkcast.streaming.runner import run_stream
 from linkcast.workspace import materialize, new_folder
 
@@ -66,6 +66,7 @@ def stream_corrected_rollup(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Keep daily averages and peaks current while readings are re-sent and corrected.
 
@@ -81,7 +82,7 @@ def stream_corrected_rollup(
         weeks = daily.select(*LINK, "day", F.col("n_readings").alias("n_polls"), "average", "peak")
         days.merge(weeks, lambda _, whole_weeks: whole_weeks, load_id(batch_no))
 
-    run_stream(_downstream(spark, data_dir, files_per_batch), store_batch, output, every)
+    run_stream(_readings(spark, data_dir, direction, files_per_batch), store_batch, output, every)
     return days.read()
 
 
@@ -110,12 +111,8 @@ def stream_capacity_alerts(
     def store_batch(rows: DataFrame, batch_no: int) -> None:
         table.accumulate(widen(rows), widen, load_id(batch_no))
 
-    delivered = with_directions(
-        stream_table(spark, data_dir, "downstream_readings", files_per_batch),
-        stream_table(spark, data_dir, "upstream_readings", files_per_batch),
-    )
     overloads = (
-        usable_readings(delivered)
+        both_directions(lambda direction: _readings(spark, data_dir, direction, files_per_batch))
         .where(exceeds_own_capacity())
         .select(
             *table.keys,
@@ -135,6 +132,7 @@ def stream_silent_links(
     files_per_batch: int | None = None,
     every: str | None = None,
     silent_hours: int = 48,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Track when each link was last heard from, and show the links that have stopped reporting.
 
@@ -145,7 +143,7 @@ def stream_silent_links(
     table = last_heard(spark, output)
     latest = F.max(F.struct(F.col("ts").alias("last_ts"), F.col("traffic").alias("last_traffic")))
     changed = (
-        _downstream(spark, data_dir, files_per_batch)
+        _readings(spark, data_dir, direction, files_per_batch)
         .groupBy(*LINK)
         .agg(latest.alias("latest"))
         .select(*LINK, "latest.*")
@@ -168,6 +166,7 @@ def stream_breach_watch(
     files_per_batch: int | None = None,
     every: str | None = None,
     horizon: int = arima.DEFAULT_HORIZON,
+    direction: str = DOWNSTREAM,
 ) -> DataFrame:
     """Refresh each link's ARIMA forecast and breach warning as its readings come in.
 
@@ -181,7 +180,7 @@ def stream_breach_watch(
         refitted = breach.arima_warnings(rollup.links_changed_since(batch_no), LINK, horizon)
         table.replace(refitted, load_id(batch_no))
 
-    run_stream(_downstream(spark, data_dir, files_per_batch), store_batch, output, every)
+    run_stream(_readings(spark, data_dir, direction, files_per_batch), store_batch, output, every)
     return table.read()
 
 
@@ -215,5 +214,8 @@ def breach_warnings(spark: SparkSession, root: str) -> BucketedTable:
     return BucketedTable(spark, f"{root}/warnings", schema, LINK)
 
 
-def _downstream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return usable_readings(stream_table(spark, data_dir, "downstream_readings", files_per_batch))
+def _readings(
+    spark: SparkSession, data_dir: str, direction: str, files_per_batch: int | None
+) -> DataFrame:
+    delivered = stream_table(spark, data_dir, readings_table(direction), files_per_batch)
+    return usable_readings(delivered)

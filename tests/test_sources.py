@@ -68,7 +68,13 @@ def test_saved_files_are_found_at_any_depth(spark, odd, tmp_path, kind):
     assert_same_rows(read_saved_lines(spark, str(tmp_path), kind), from_table.toArrow())
 
 
-def test_a_tree_may_lack_a_kind_but_must_exist(spark, tmp_path):
-    assert read_saved_lines(spark, str(tmp_path), FORECASTS).isEmpty()
+def test_one_links_own_folder_is_a_source(spark, tmp_path):
+    write_lines(tmp_path / "_actual/part-00000", ["1/1/2024,5"])
+    assert read_saved_lines(spark, str(tmp_path), HISTORIES).collect() == [("", 1, "1/1/2024,5")]
+
+
+def test_a_tree_may_lack_a_kind_but_not_all_kinds(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        read_saved_lines(spark, f"{tmp_path}/missing", FORECASTS)
+        read_saved_lines(spark, str(tmp_path), FORECASTS)
+    write_lines(tmp_path / "link/_actual/part-00000", ["1/1/2024,5"])
+    assert read_saved_lines(spark, str(tmp_path), FORECASTS).isEmpty()

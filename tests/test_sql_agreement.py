@@ -71,3 +71,15 @@ def test_result_equals_sql(spark, tables, job):
     expected = tables.query(SQL[job])
     assert expected.num_rows > 0
     assert_same_rows(job(spark, tables.dir), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [series_reports.series_extrema, incremental.merge_daily_rollup, monitors.stream_silent_links],
+    ids=lambda job: job.__name__,
+)
+def test_a_job_takes_the_upstream_readings_instead(spark, odd, job):
+    expected = odd.query(SQL[job].replace("direction = 'downstream'", "direction = 'upstream'"))
+    assert_same_rows(job(spark, odd.dir, direction="upstream"), expected)
+    with pytest.raises(ValueError, match="direction"):
+        job(spark, odd.dir, direction="sideways")
