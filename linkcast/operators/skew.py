@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkcast.parallelism import task_count
 from linkcast.workspace import materialize
 
-ROWS_PER_TASK = 500_000
+_ROWS_PER_SALT = 20_000
 _MAX_BUSY_KEYS = 100_000
 
 
@@ -49,7 +49,7 @@ def join_salted(
     facts: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner, left or anti join of ``rows``, in which a key may be very common, with ``facts``.
 
@@ -62,7 +62,7 @@ def join_salted(
     keys = list(keys)
     busiest = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("n_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
         .where(F.col("n_salts") > 1)
         .orderBy(F.desc("n_salts"))
         .limit(_MAX_BUSY_KEYS)

@@ -17,7 +17,9 @@ from linkcast.operators import series
 from linkcast.operators.saved_lines import is_dated_value, parse_history_lines
 from linkcast.parallelism import task_count
 
-# The lines of a long file are narrowed in runs of 2^16, and then 2^9 such runs at a time.
+# Over five years of daily lines, which is more than an ordinary file has.
+_ORDINARY_LINES = 2000
+# Lines beyond those are narrowed in runs of 2^16, and then 2^9 such runs at a time.
 _RUN_BITS = (16, 9)
 
 # The first and last position of each segment, by name.
@@ -70,16 +72,16 @@ def from_saved_lines(lines: DataFrame, settings: WindowSettings = WindowSettings
     """One window per folder of saved history lines; it is empty if too few lines are usable.
 
     Trimming goes by line number and the window by date, as saved files are often out of order.
-    A file may be of any length, so only its first run of lines is gathered as it is. Later lines
+    A file may be of any length, so only its early lines are gathered as they are. Later lines
     are first narrowed to those that can still matter; for ordinary files, that scan finds nothing.
     """
     line = F.when(is_dated_value(), F.struct("line_no", "day", "value")).alias("line")
     parsed = parse_history_lines(lines).select("folder", "line_no", line)
-    in_first_run = F.col("line_no").between(0, 2 ** _RUN_BITS[0] - 1)
+    is_early = F.col("line_no").between(0, _ORDINARY_LINES)
     packed = (
-        parsed.where(in_first_run)
+        parsed.where(is_early)
         .select("folder", "line")
-        .unionByName(_narrow_in_runs(parsed.where(~in_first_run), settings))
+        .unionByName(_narrow_in_runs(parsed.where(~is_early), settings))
         .repartition(task_count(lines.sparkSession), "folder")
         .groupBy("folder")
         .agg(F.sort_array(F.collect_list("line")).alias("lines"))

@@ -9,7 +9,7 @@ from linkcast.operators import arima, lstm, series
 from linkcast.operators.forecast import READING_ORDER
 from linkcast.operators.histories import build_histories
 from linkcast.operators.rollup import daily_rollup
-from linkcast.operators.skew import ROWS_PER_TASK, join_salted
+from linkcast.operators.skew import join_salted
 from linkcast.parallelism import run_together
 from linkcast.plans.export_run import ExportRun
 from linkcast.plans.link_folders import add_lstm_forecasts
@@ -22,7 +22,10 @@ from linkcast.workspace import materialize, new_folder
 # Requests that agree in these columns share one history and one model.
 _VARIANT = [*LINK, "base", "trend"]
 _LEVELS = ("request_id", *LABELLED_LINK)
-_REQUESTS_PER_TASK = 20_000
+# Each request gets a copy of a whole history, so few of them make a large group.
+_REQUESTS_PER_SALT = 200
+# A forecast is one array and one text in one row. Far beyond this it would fail the whole batch.
+_MAX_HORIZON = 10_000_000
 
 
 def run_forecast_requests(
@@ -74,7 +77,7 @@ def request_reports(spark: SparkSession, output: str) -> BucketedTable:
 
 
 def serve_requests(
-    submitted: DataFrame, exports: str, output: str, lines_per_file: int = ROWS_PER_TASK
+    submitted: DataFrame, exports: str, output: str, lines_per_file: int = link_files.LINES_PER_FILE
 ) -> DataFrame:
     """Write each request's files, then store and return a report with one row per request.
 
@@ -115,10 +118,12 @@ def validate_requests(submitted: DataFrame) -> DataFrame:
     """
     model, trend, base, horizon = (F.col(name) for name in ("model", "trend", "base", "horizon"))
     steps = F.when(horizon.rlike(r"\A[0-9]+\z"), horizon.try_cast("int"))
+    ignores_horizon = ~model.eqNullSafe("ARIMA")
     rules = {f"{name} is missing": F.col(name).isNotNull() for name in (*LABELLED_LINK, "base")} | {
         "model must be ARIMA or LSTM": model.isin("ARIMA", "LSTM"),
         "trend must be True or False": trend.isin("True", "False"),
-        "horizon must be a positive 32-bit integer": ~model.eqNullSafe("ARIMA") | (steps > 0),
+        "horizon must be a positive 32-bit integer": ignores_horizon | (steps > 0),
+        "horizon is too long to hold": ignores_horizon | (F.zeroifnull(steps) <= _MAX_HORIZON),
     }
     broken = (F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items())
     return submitted.select(
@@ -150,7 +155,7 @@ def _with_raw_models(histories: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _answer(valid: DataFrame, histories: DataFrame) -> DataFrame:
     """Each valid request with its history, if the link has one, and its ``forecasts``."""
-    answered = join_salted(valid, histories, _VARIANT, "left", _REQUESTS_PER_TASK)
+    answered = join_salted(valid, histories, _VARIANT, "left", _REQUESTS_PER_SALT)
     forecasts = F.when(_wants_arima(), arima.forecast_values(F.col("horizon")))
     return answered.withColumn("forecasts", forecasts)
 

@@ -7,8 +7,9 @@ from linkcast.plans import request_jobs
 from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
 from linkcast.plans.lstm_reports import lstm_forecast_job
 from linkcast.sources.saved import read_saved_lines
-from linkcast.sources.tables import read_table
+from linkcast.sources.tables import SCHEMAS, read_table
 from tests import brute_force
+from tests.odd_tables import CORE
 from tests.support import checked_fit, close, column, days_after, groups
 
 READINGS = f"""WITH {DAILY_EXPORTS}
@@ -106,6 +107,14 @@ def test_invalid_requests_say_why(spark, odd):
     }
 
 
+def test_an_absurd_horizon_fails_only_its_own_request(spark, odd, tmp_path):
+    rows = [(n, "B1", *CORE, str(n), "peak", "ARIMA", "False") for n in (50_000, 2**31 - 1)]
+    batch = spark.createDataFrame(rows, SCHEMAS["forecast_requests"])
+    long, absurd = sorted(request_jobs.serve_requests(batch, odd.dir, str(tmp_path)).collect())
+    assert (long.status, len(long.forecast)) == ("done", 50_000)
+    assert (absurd.status, absurd.reason) == ("invalid", "horizon is too long to hold")
+
+
 def test_batches_of_requests_share_an_output(spark, odd, tmp_path):
     all_requests = read_table(spark, odd.dir, "forecast_requests")
     for batch in ("request_id < 0", "request_id BETWEEN -1 AND 1"):

@@ -44,7 +44,7 @@ def test_a_salted_join_equals_a_plain_one_and_is_even(spark, skewed, configure,
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     facts = spark.createDataFrame([("busy", 1), ("quiet 5", 2), ("unknown", 3)], ["name", "fact"])
-    salted = join_salted(skewed, facts, ["name"], how, rows_per_task=200)
+    salted = join_salted(skewed, facts, ["name"], how, rows_per_salt=200)
     assert_same_rows(salted, skewed.join(facts, "name", how).toArrow())
     assert largest_share(salted) < 0.4
 
