@@ -23,8 +23,7 @@ _BLANK_LINE = b"\r\n\r\n"
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """The ``source`` path of each file in a folder or glob, without reading the files."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("source"))
+    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("source"))
 
 
 def normalise(sources: DataFrame, folder: str, level: int = 6) -> DataFrame:
