@@ -89,9 +89,8 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
         return F.filter(numbers, lambda number: _can_go(F.col("chunks")[number]))
 
     # Both groupings give the places that stay, so no join ever meets a common chunk's many rows.
-    hashed = rows.select(
-        "key", F.posexplode(F.transform(chunks, lambda chunk: F.xxhash64(chunk))).alias("number", "hash")
-    )
+    hashes = F.posexplode(F.transform(chunks, _chunk_hash))
+    hashed = rows.select("key", hashes.alias("number", "hash"))
     by_hash = hashed.groupBy("hash").agg(F.count("*").alias("count"), F.min(place).alias("place"))
     screened = rows.join(numbers_by_document(by_hash.where("count = 1"), "unique"), "key", "left")
 
@@ -126,5 +125,9 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
     return cleaned.select(row.alias("row")).select("row.*")
 
 
+def _chunk_hash(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
 def _can_go(chunk: Column) -> Column:
     return chunk.contains("\n") & chunk.rlike(r"\S")
