@@ -1,9 +1,10 @@
 """Fitting, scoring and continuing ARIMA(p,d,q) models with a constant, for ``d`` of 0 or 1.
 
-Coefficients minimize the conditional sum of squares by damped Gauss-Newton steps that stay
-stationary and invertible. Every order is scored on the same observations, all but the first, so
-the corrected Akaike criterion (Hurvich and Tsai, 1989) compares across ``d`` as well. The last
-axis of every array here runs over series.
+Coefficients minimize the conditional sum of squares by damped Gauss-Newton steps, until no step
+promises a gain. The steps move partial autocorrelations, whose bounds keep a model stationary and
+invertible (Jones, 1980). Every order is scored on the same observations, all but the first, so the
+corrected Akaike criterion (Hurvich and Tsai, 1989) compares across ``d`` as well. The last axis of
+every array here runs over series.
 """
 
 import numpy as np
@@ -18,11 +19,18 @@ from linkcast.kernels.batches import (
     to_structs,
 )
 
-_STEPS = 8
+# A fit has converged when a full step promises less than this share of its sum of squares.
+TOLERANCE = 1e-7
+
+_MOST_CORRELATION = 0.999
+_LEAST_DAMPING, _MOST_DAMPING = 1e-7, 1e9
+# A guard against endless creeping. A fit that meets it is reported as not converged.
+_MOST_STEPS = 5000
 _VECTOR = pa.list_(pa.float64())
 FIT_TYPE = pa.struct(
     {
         "aicc": pa.float64(),
+        "converged": pa.bool_(),
         "intercept": pa.float64(),
         "ar": _VECTOR,
         "ma": _VECTOR,
@@ -31,7 +39,14 @@ FIT_TYPE = pa.struct(
 )
 
 
-def fit_series(values: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, horizon: int) -> pa.Array:
+def fit_series(
+    values: pa.Array,
+    p: pa.Array,
+    d: pa.Array,
+    q: pa.Array,
+    horizon: int,
+    tolerance: float = TOLERANCE,
+) -> pa.Array:
     """Fit each series with the order on its own row and forecast ``horizon`` values."""
     lengths = lengths_of(values)
 
@@ -45,7 +60,7 @@ def fit_series(values: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, horizon:
         unit = np.maximum(np.abs(deviations).max(axis=0), np.finfo(float).tiny)
         z = deviations / unit
 
-        coefficients, residuals = _least_squares(z, scored, p, q)
+        coefficients, residuals, converged = _least_squares(z, scored, p, q, tolerance)
         offset, ar, ma = np.split(coefficients, [1, 1 + p])
         forecasts = level + unit * _continue(coefficients, z, residuals, n, p, horizon)
         if d:
@@ -58,6 +73,7 @@ def fit_series(values: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, horizon:
         return to_structs(
             FIT_TYPE,
             aicc=(n - 1) * (np.log(variance) + 2 * free / (n - free - 2)),
+            converged=converged,
             intercept=unit * offset[0] + level * (1 - ar.sum(axis=0)),
             ar=to_lists(ar.T),
             ma=to_lists(ma.T),
@@ -69,30 +85,65 @@ def fit_series(values: pa.Array, p: pa.Array, d: pa.Array, q: pa.Array, horizon:
 
 
 def _least_squares(
-    z: np.ndarray, scored: np.ndarray, p: int, q: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The constant, AR and MA coefficients, stacked, and their residuals."""
+    z: np.ndarray, scored: np.ndarray, p: int, q: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The constant, AR and MA coefficients, stacked; their residuals; and whether they converged.
+
+    Each series takes its own steps, and leaves the batch when it is done.
+    """
+    size, count = 1 + p + q, z.shape[1]
     regressors = np.concatenate([np.ones_like(z)[:, None], _lags(z, p)], axis=1)
-    coefficients, residuals = np.zeros((1 + p + q, z.shape[1])), z * scored
-    damping = np.full(z.shape[1], 1e-3)
-
-    for _ in range(_STEPS):
-        inputs = np.concatenate([regressors, _lags(residuals, q)], axis=1)
-        slopes = _undo_ma(inputs, coefficients[1 + p :], scored[:, None])
-        curvature = np.einsum("tib,tjb->bij", slopes, slopes)
-        curvature += np.eye(1 + p + q) * (damping[:, None, None] * curvature + 1e-9)
-        pull = np.einsum("tib,tb->bi", slopes, residuals)
-        trial = coefficients + np.linalg.solve(curvature, pull[..., None])[..., 0].T
-
-        allowed = _is_stable(trial[1 : 1 + p]) & _is_stable(-trial[1 + p :])
-        trial = np.where(allowed, trial, coefficients)
-        unexplained = z - np.einsum("tib,ib->tb", regressors, trial[: 1 + p])
-        trial_residuals = _undo_ma(unexplained, trial[1 + p :], scored)
-        better = allowed & ((trial_residuals**2).sum(axis=0) < (residuals**2).sum(axis=0))
-        coefficients = np.where(better, trial, coefficients)
-        residuals = np.where(better, trial_residuals, residuals)
-        damping *= np.where(better, 0.3, 10.0)
-    return coefficients, residuals
+    partials, residuals = np.zeros((size, count)), z * scored
+    damping, busy = np.full(count, 1e-3), np.arange(count)
+
+    for _ in range(_MOST_STEPS):
+        now, errors, known = partials[:, busy], residuals[:, busy], regressors[..., busy]
+        coefficients = _coefficients(now, p)
+        # Coefficients are linear in each partial, so a whole unit's difference is the derivative.
+        chain = _coefficients(now[:, None] + np.eye(size)[..., None], p) - coefficients[:, None]
+        inputs = np.concatenate([known, _lags(errors, q)], axis=1)
+        slopes = _undo_ma(inputs, coefficients[1 + p :], scored[:, None, busy])
+        slopes = np.ascontiguousarray(chain.T) @ np.ascontiguousarray(slopes.T)
+        pull = np.einsum("bit,tb->bi", slopes, errors)
+
+        limit = np.r_[np.inf, np.full(p + q, _MOST_CORRELATION)]
+        is_free = (np.abs(now.T) < limit) | (now.T * pull < 0)
+        curvature = slopes @ slopes.mT * is_free[:, None] * is_free[..., None]
+        pull *= is_free
+        full_step = _damped_step(curvature, pull, np.full(len(busy), _LEAST_DAMPING))
+        trial = np.clip(now.T + _damped_step(curvature, pull, damping[busy]), -limit, limit).T
+
+        moved, tried = (trial - now).T, _coefficients(trial, p)
+        unexplained = z[:, busy] - np.einsum("tib,ib->tb", known, tried[: 1 + p])
+        trial_errors = _undo_ma(unexplained, tried[1 + p :], scored[:, busy])
+        css = (errors**2).sum(axis=0)
+        gain = css - (trial_errors**2).sum(axis=0)
+        promised = (moved * (2 * pull - np.einsum("bij,bj->bi", curvature, moved))).sum(axis=1)
+        better = gain > 0
+        partials[:, busy[better]] = trial[:, better]
+        residuals[:, busy[better]] = trial_errors[:, better]
+        factor = np.select([~better, gain < promised / 4, gain > promised * 3 / 4], [8, 3, 0.3], 1)
+        damping[busy] = np.maximum(damping[busy] * factor, _LEAST_DAMPING)
+
+        may_gain = (full_step * pull).sum(axis=1) > tolerance * css + 1e-24
+        busy = busy[may_gain & (damping[busy] < _MOST_DAMPING)]
+        if not len(busy):
+            break
+    return _coefficients(partials, p), residuals, ~np.isin(np.arange(count), busy)
+
+
+def _damped_step(curvature: np.ndarray, pull: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    ridge = np.eye(pull.shape[1]) * (damping[:, None, None] * (curvature + 1e-6))
+    return np.linalg.solve(curvature + ridge, pull[..., None])[..., 0]
+
+
+def _coefficients(partials: np.ndarray, p: int) -> np.ndarray:
+    """From the constant and the partial autocorrelations, by the Durbin-Levinson recursion."""
+    coefficients = partials.copy()
+    for weights, sign in ((coefficients[1 : 1 + p], -1), (coefficients[1 + p :], 1)):
+        for order in range(1, len(weights)):
+            weights[:order] += sign * weights[order] * weights[order - 1 :: -1]
+    return coefficients
 
 
 def _lags(z: np.ndarray, count: int) -> np.ndarray:
@@ -106,22 +157,13 @@ def _lags(z: np.ndarray, count: int) -> np.ndarray:
 def _undo_ma(x: np.ndarray, ma: np.ndarray, scored: np.ndarray) -> np.ndarray:
     """Solve ``e[t] + ma[0]*e[t-1] + ... = x[t]`` over the scored times."""
     e = x * scored
-    for time in range(1, len(e)):
-        for lag in range(min(len(ma), time)):
-            e[time] -= ma[lag] * e[time - lag - 1]
+    steps, weights = list(e), list(ma)
+    for time, step in enumerate(steps):
+        for lag, weight in enumerate(weights[:time], 1):
+            step -= weight * steps[time - lag]
     return e * scored
 
 
-def _is_stable(weights: np.ndarray) -> np.ndarray:
-    """Whether a recursion with these weights dies out: all partial correlations are below 1."""
-    stable = np.ones(weights.shape[1], bool)
-    while len(weights):
-        stable &= np.abs(weights[-1]) < 1
-        last, rest = np.where(stable, weights[-1], 0.0), weights[:-1]
-        weights = (rest + last * rest[::-1]) / (1 - last**2)
-    return stable
-
-
 def _continue(
     coefficients: np.ndarray, z: np.ndarray, e: np.ndarray, n: np.ndarray, p: int, horizon: int
 ) -> np.ndarray:

@@ -35,8 +35,9 @@ def best_arima_order(
 ) -> DataFrame:
     """The order ``p``, ``d``, ``q`` with the least ``aicc`` for each series, with its model.
 
-    ``ar``, ``ma`` and ``forecasts`` are arrays. ``default_aicc`` is the score of (1,0,1). Short
-    series try only the orders that they have enough observations for.
+    ``ar``, ``ma`` and ``forecasts`` are arrays. ``default_aicc`` is the score of (1,0,1), and
+    ``converged`` holds if every order's fit did. Short series try only the orders that they have
+    enough observations for.
     """
     series.check_horizon(horizon)
     if any(d not in (0, 1) or min(p, q) < 0 for p, d, q in orders):
@@ -60,6 +61,7 @@ def best_arima_order(
         keys,
         "aicc",
         is_default=(p == 1) & (d == 0) & (q == 1),
+        converged=F.bool_and("converged"),
     )
 
 
@@ -88,12 +90,18 @@ def _trials(rows: DataFrame, options: Sequence[dict]) -> DataFrame:
     return repeated.withColumns({name: F.get(each, "choice") for name, each in settings.items()})
 
 
-def _winners(trials: DataFrame, keys: Sequence[str], score: str, is_default: Column) -> DataFrame:
-    """The trial with the least score of each series; the earlier option wins a tie."""
-    trial = F.struct(*(column for column in trials.columns if column not in keys))
+def _winners(
+    trials: DataFrame, keys: Sequence[str], score: str, is_default: Column, **totals: Column
+) -> DataFrame:
+    """The trial with the least score of each series, and ``totals`` over all of its trials.
+
+    The earlier option wins a tie.
+    """
+    trial = F.struct(*trials.drop(*keys, *totals).columns)
     ranked = trials.groupBy(*keys).agg(
         F.min_by(trial, F.struct(score, "choice")).alias("best"),
         F.count("*").alias("n_tried"),
         F.min(F.when(is_default, F.col(score))).alias(f"default_{score}"),
+        *(total.alias(name) for name, total in totals.items()),
     )
     return ranked.select("*", "best.*").drop("best")

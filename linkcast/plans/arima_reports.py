@@ -231,12 +231,12 @@ def arima_order_selection(
 
     One row per link and step, with the chosen ``p``, ``d`` and ``q`` and their coefficients.
     ``aicc`` is that order's corrected Akaike criterion and ``default_aicc`` that of (1,0,1);
-    lower is better.
+    lower is better. ``converged`` tells whether the fits of all the link's orders did.
     """
     best = model_search.best_arima_order(link_peaks(spark, data_dir, direction), LINK, horizon)
-    return series.forecast_rows(best).select(
-        *LINK, "step", "day", "forecast", *"pdq", "n_tried", "aicc", "default_aicc", *COEFFICIENTS
-    )
+    search = (*"pdq", "n_tried", "converged", "aicc", "default_aicc")
+    steps = series.forecast_rows(best)
+    return steps.select(*LINK, "step", "day", "forecast", *search, *COEFFICIENTS)
 
 
 def _fitted(packed: DataFrame, n_train: Column | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from linkcast.kernels import arima_orders, arma, lag_moments, lstm
+from linkcast.operators.model_search import ARIMA_ORDERS
 from tests import brute_force
 
 traffic = st.integers(-10_000, 300_000).map(lambda hundredths: hundredths / 100)
@@ -91,6 +92,23 @@ def test_higher_orders_recover_known_coefficients(d):
     assert fit["ar"].as_py() + fit["ma"].as_py() == pytest.approx([0.5, -0.3, 0.4], abs=0.06)
 
 
+def test_fitting_on_changes_no_chosen_order():
+    random, time = np.random.default_rng(6), np.arange(120)
+    shapes = 40 * np.sin(time * 2 * np.pi / 7), time / 2, np.zeros(120)
+    series = [300 + shape + random.normal(0, 15, 120) for shape in shapes for _ in range(8)]
+
+    def scores(tolerance):
+        for order in ARIMA_ORDERS:
+            columns = (pa.array([each] * len(series)) for each in order)
+            fits = arima_orders.fit_series(pa.array(series), *columns, 1, tolerance)
+            assert all(fits.field("converged").to_pylist())
+            yield fits.field("aicc").to_numpy()
+
+    usual, further = (np.array(list(scores(arima_orders.TOLERANCE / by))) for by in (1, 1000))
+    assert usual.argmin(axis=0).tolist() == further.argmin(axis=0).tolist()
+    assert usual == pytest.approx(further, abs=0.01)
+
+
 @pytest.mark.parametrize("look_back", [1, 3])
 def test_the_lstm_gradient_matches_finite_differences(look_back):
     random = np.random.default_rng(2)
