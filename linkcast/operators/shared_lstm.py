@@ -6,6 +6,7 @@ matrix comes back. A handful of passes do what takes thousands of gradient steps
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +41,13 @@ def fit_shared(
     samples: DataFrame,
     settings: LstmSettings = LstmSettings(),
     tolerance: float = 2e-3,
-    max_passes: int = 60,
+    max_passes: int | None = None,
 ) -> list[float] | None:
     """The weights of least squared error on all ``features`` and ``label`` rows; None if empty.
 
-    Training ends when a pass improves the error by less than the share ``tolerance``. The samples
-    are read once per pass, so they should come from something materialized.
+    Training ends when a pass improves the error by less than the share ``tolerance``. If that
+    takes more than ``max_passes``, it is an error. The samples are read once per pass, so they
+    should come from something materialized.
     """
     weights, damping = kernel.initial_weights(settings), _FIRST_DAMPING
     first = _mean_normal_equations(samples, weights[None])
@@ -54,10 +56,12 @@ def fit_shared(
     weights = _with_fitted_last_layer(weights, first[0], settings.units)
     (system,) = _mean_normal_equations(samples, weights[None])
 
-    for _ in range(max_passes):
+    for passes in count():
         curvature, pull, loss = system[:-1, :-1], system[:-1, -1], system[-1, -1]
         if loss < _NEGLIGIBLE_LOSS or damping > _MAX_DAMPING:
             break
+        if passes == max_passes:
+            raise RuntimeError(f"the shared LSTM has not converged in {passes} passes: loss {loss}")
         dampings = damping * _DAMPING_FACTORS
         damped = curvature + dampings[:, None, None] * np.eye(len(weights))
         trials = weights + np.linalg.solve(damped, pull[:, None])[..., 0]
@@ -92,15 +96,15 @@ def _mean_normal_equations(samples: DataFrame, trials: np.ndarray) -> np.ndarray
     size = trials.shape[1] + 1
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, count = np.zeros((len(trials), size, size)), 0
+        sums, seen = np.zeros((len(trials), size, size)), 0
         for batch in batches:
             features, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
             sums += [kernel.normal_equations(trial, features, labels) for trial in trials]
-            count += len(batch)
-        if count:
+            seen += len(batch)
+        if seen:
             cells = np.arange(sums.size)
             yield pa.record_batch(
-                {"cell": cells, "total": sums.ravel(), "n": np.full_like(cells, count)}
+                {"cell": cells, "total": sums.ravel(), "n": np.full_like(cells, seen)}
             )
 
     means = (
