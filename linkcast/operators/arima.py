@@ -18,6 +18,7 @@ from linkcast.functions import arrays
 from linkcast.kernels import arma, stretches
 from linkcast.operators import series
 from linkcast.operators.skew import sort_across_tasks
+from linkcast.workspace import materialize
 
 DEFAULT_HORIZON = 20
 MIN_OBSERVATIONS = arma.MIN_OBSERVATIONS
@@ -69,9 +70,10 @@ def fit_at_cutoffs(packed: DataFrame, every: int, horizon: int) -> DataFrame:
 def fit_readings(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One model per series from all its ``traffic`` values, taken by ``order`` and then by size.
 
-    No task holds a whole series. Spark sorts the readings into even ranges, each range reduces
-    its stretch of a series to a summary of fixed size, and the summaries are joined and solved.
-    The result is the one that :func:`fit` would give. Series that are too short get no row.
+    No task has to hold a whole series. Spark sorts the readings into even ranges, which fit the
+    series that lie within them. Only a series at an edge is reduced to summaries of fixed size,
+    which are then joined and solved. The result is the one that :func:`fit` would give. Series
+    that are too short get no row.
     """
     columns = dict.fromkeys([*keys, *order, "day", "traffic"])
     ranged = sort_across_tasks(readings.select(*columns), [*keys, *order, "traffic"])
@@ -79,14 +81,20 @@ def fit_readings(readings: DataFrame, keys: Sequence[str], order: Sequence[str])
     def keyed(fields: list[pa.Field]) -> StructType:
         return StructType([*readings.select(*keys).schema, *from_arrow_schema(pa.schema(fields))])
 
-    summarize = partial(stretches.summarize_partition, keys=keys)
-    return (
-        ranged.select(*keys, "place", "day", F.col("traffic").alias("value"))
-        .mapInArrow(summarize, keyed(stretches.SUMMARY_FIELDS))
+    first_pass = materialize(
+        ranged.withColumn("place", F.monotonically_increasing_id())
+        .select(*keys, "place", "day", F.col("traffic").alias("value"))
+        .mapInArrow(
+            partial(stretches.fit_or_summarize, keys=keys), keyed(stretches.MODEL_OR_SUMMARY_FIELDS)
+        )
+    )
+    joined = (
+        first_pass.dropna(subset="place")
         .repartition(*keys)
         .sortWithinPartitions(*keys, "place")
         .mapInArrow(partial(stretches.fit_partition, keys=keys), keyed(stretches.MODEL_FIELDS))
     )
+    return joined.union(first_pass.where(F.col("place").isNull()).select(*joined.columns))
 
 
 def preset(packed: DataFrame, ar: float, ma: float, intercept: float | None = None) -> DataFrame:
