@@ -13,7 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014), which takes logarithmically many
     passes. Each step is a partial aggregate and a join, so a hub's edges never meet in one task.
     """
-    graph = edges.select(F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low"))
+    graph = edges.select(
+        F.greatest("left", "right").alias("high"), F.least("left", "right").alias("low")
+    )
     while True:
         graph = store(graph.where(F.col("high") != F.col("low")).distinct(), "graph")
         ends = F.array(
@@ -32,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if junctions.isEmpty():
             return graph.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
-        raised = graph.join(junctions, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+        raised = graph.join(junctions, "low", "left").select(
+            "high", F.coalesce("lowest", "low").alias("low")
+        )
         forks = raised.groupBy("high").agg(F.min("low").alias("lowest"), F.max("low").alias("top"))
         forks = lookup_table(forks.where("lowest < top").drop("top"), "forks")
         lowest = F.coalesce("lowest", "low")

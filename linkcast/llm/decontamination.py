@@ -20,7 +20,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
         starts = F.when(F.size(all_terms) > 0, F.sequence(F.lit(1), last))
         return F.transform(starts, lambda start: F.slice(all_terms, start, window_words))
 
-    runs = benchmark.select("item_id", F.explode(bind(terms(F.col("text")), windows)).alias("terms"))
+    runs = benchmark.select(
+        "item_id", F.explode(bind(terms(F.col("text")), windows)).alias("terms")
+    )
     return runs.select("item_id", F.xxhash64("terms").alias("phrase"), "terms").distinct()
 
 

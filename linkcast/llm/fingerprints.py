@@ -18,7 +18,7 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def compare(left: Column | str, right: Column | str) -> Column:
-    """The ``left`` and ``right`` fingerprints, ``common_prefix``, ``common_suffix`` and ``likeness``.
+    """Fingerprints ``left`` and ``right``, ``common_prefix``, ``common_suffix`` and ``likeness``.
 
     The suffix never overlaps the prefix. The likeness is the share of the longer text that the
     two cover, so it is 1 only for equal texts, and falls with the size of the changed stretch.

@@ -42,7 +42,7 @@ def lookup_table(frame: DataFrame, label: str) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null is an id like any other."""
+    """The rows of ``docs`` whose ``doc_id`` is not in ``unwanted``. Null counts as an id."""
     ids = lookup_table(unwanted.select("doc_id").distinct(), "unwanted-ids")
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 

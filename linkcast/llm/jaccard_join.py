@@ -25,7 +25,8 @@ from linkcast.parallelism import task_count
 
 _LINKS = "left long, right long, similarity double"
 _CARRIED = (
-    "region long, member long, n_shingles long, shingles binary, centrality double, parent_load long"
+    "region long, member long, n_shingles long, shingles binary, centrality double, "
+    "parent_load long"
 )
 _MEMBER = (*(field.split()[0] for field in _CARRIED.split(", ")), "side", "label")
 # What a row weighs besides its shingles or its text, so that short rows also fill a task.
@@ -97,7 +98,9 @@ class JaccardJoin:
         reports = dealt(texts.withColumn("block", block), "block").applyInArrow(
             lambda rows: counter.report(rows), census.REPORTS
         )
-        replies = dealt(reports, "bucket").applyInArrow(lambda rows: counter.tally(rows), census.REPLIES)
+        replies = dealt(reports, "bucket").applyInArrow(
+            lambda rows: counter.tally(rows), census.REPLIES
+        )
         described = (
             dealt(texts.withColumn("block", block), "block")
             .cogroup(dealt(replies, "block"))
@@ -202,9 +205,13 @@ def _island_members(sets: DataFrame, classes: DataFrame) -> DataFrame:
     named = classes.withColumnRenamed("class_id", "doc_id")
     leaders = sets.where(F.col("prefix").isNotNull()).join(named, ["digest", "doc_id"], "left_semi")
     postings = leaders.select("doc_id", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("doc_id").alias("left"), F.max("doc_id").alias("last"))
+    holders = postings.groupBy("shingle").agg(
+        F.min("doc_id").alias("left"), F.max("doc_id").alias("last")
+    )
     anchors = lookup_table(holders.where("left < last").drop("last"), "anchors")
-    stars = connected_components(postings.join(anchors, "shingle").withColumnRenamed("doc_id", "right"))
+    stars = connected_components(
+        postings.join(anchors, "shingle").withColumnRenamed("doc_id", "right")
+    )
     islands = stars.select(F.explode(F.array("node", "component")).alias("doc_id"), "component")
     members = leaders.join(lookup_table(islands.distinct(), "islands"), "doc_id").withColumns(
         {

@@ -35,7 +35,9 @@ class FactorisationMachine:
         """Lower the logistic loss on ``EXAMPLES`` by Adam, at a rate that falls to zero."""
         if not len(examples):
             return self
-        numbers, labels = Ragged.from_arrow(examples["numbers"], "<i4"), examples["label"].to_numpy()
+        numbers, labels = Ragged.from_arrow(
+            examples["numbers"], "<i4"
+        ), examples["label"].to_numpy()
         values = Ragged.from_arrow(examples["values"], "<f4").values
         statistics = values[_statistic_places(numbers)]
         self.centre, self.spread = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
@@ -75,7 +77,9 @@ class FactorisationMachine:
         linear = np.add.reduceat(self.weights[used] * values, starts)
         return self.bias + linear + (sum(sums.astype(float) ** 2) - squares) / 2, sums
 
-    def gradients(self, numbers: Ragged, values: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(
+        self, numbers: Ragged, values: np.ndarray, labels: np.ndarray
+    ) -> list[np.ndarray]:
         """Of the penalised mean logistic loss, for the bias, the weights and the factors."""
         logits, sums = self.logits(numbers, values)
         errors = (_logistic(logits) - labels) / len(labels)
@@ -87,7 +91,9 @@ class FactorisationMachine:
 
         factors = np.array([by_feature(pull * each[rows]) for each in sums])
         factors += self.factors * (_FACTOR_PENALTY - by_feature(pull * values))
-        return [errors.sum(keepdims=True), by_feature(pull) + _WEIGHT_PENALTY * self.weights, factors]
+        return [
+            errors.sum(keepdims=True), by_feature(pull) + _WEIGHT_PENALTY * self.weights, factors
+        ]
 
     def _standardise(self, numbers: Ragged, values: np.ndarray) -> np.ndarray:
         places, values = _statistic_places(numbers), values.copy()

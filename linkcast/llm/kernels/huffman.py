@@ -51,7 +51,9 @@ class Code:
         ordered = used[np.argsort(lengths[used], kind="stable")]
         spans = 1 << (self._bits - lengths[ordered].astype(np.int64))
         self._left_aligned = np.zeros(len(lengths), np.uint64)
-        self._left_aligned[ordered] = (np.cumsum(spans) - spans).astype(np.uint64) << (64 - self._bits)
+        self._left_aligned[ordered] = (np.cumsum(spans) - spans).astype(np.uint64) << (
+            64 - self._bits
+        )
         entries = np.repeat((ordered << 5 | lengths[ordered]).astype(np.uint32), spans)
         self._table = np.pad(entries, (0, (1 << self._bits) - len(entries)))
 

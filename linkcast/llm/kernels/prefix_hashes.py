@@ -68,7 +68,9 @@ def comparisons(left: pa.Array, right: pa.Array) -> pa.Array:
     """Both fingerprints of each pair of texts, and how far their starts and their ends agree."""
 
     def compare(index: PrefixHashes, _: slice) -> pa.Array:
-        starts, ends, sizes = (each.reshape(2, -1) for each in (index.starts, index.ends, index.sizes))
+        starts, ends, sizes = (
+            each.reshape(2, -1) for each in (index.starts, index.ends, index.sizes)
+        )
         prefix = index.extension(*starts, sizes.min(axis=0))
         suffix = index.extension(*ends, sizes.min(axis=0) - prefix, backward=True)
         longer = sizes.max(axis=0)
@@ -89,7 +91,9 @@ def extensions(left: pa.Array, right: pa.Array, probes: pa.Array) -> pa.Array:
         counts = probes[rows].value_lengths().fill_null(0).to_numpy()
         fields = probes[rows].flatten().flatten()
         places = np.array([field.fill_null(-1).to_numpy() for field in fields], np.int64)
-        starts, sizes = (np.repeat(x.reshape(2, -1), counts, axis=1) for x in (index.starts, index.sizes))
+        starts, sizes = (
+            np.repeat(x.reshape(2, -1), counts, axis=1) for x in (index.starts, index.sizes)
+        )
         is_inside = ((places >= 0) & (places <= sizes)).all(axis=0)
         places *= is_inside
         found = index.extension(*(starts + places), (sizes - places).min(axis=0))
@@ -99,7 +103,9 @@ def extensions(left: pa.Array, right: pa.Array, probes: pa.Array) -> pa.Array:
     return _by_slice([left, right], extend)
 
 
-def _by_slice(columns: list[pa.Array], answer: Callable[[PrefixHashes, slice], pa.Array]) -> pa.Array:
+def _by_slice(
+    columns: list[pa.Array], answer: Callable[[PrefixHashes, slice], pa.Array]
+) -> pa.Array:
     answers = []
     for rows in slices(sum(map(byte_sizes, columns)), _SLICE_BYTES):
         texts = [text for column in columns for text in column[rows].to_pylist()]
@@ -117,7 +123,7 @@ def _powers(count: int) -> np.ndarray:
 
 
 def _reduce(values: np.ndarray) -> np.ndarray:
-    """Each row modulo its prime, in place. NumPy divides by a constant faster than it takes ``%``."""
+    """Each row modulo its prime, in place. NumPy's ``//`` by a constant is faster than ``%``."""
     for row, modulus in zip(values, MODULI.ravel().tolist()):
         row -= row // modulus * modulus
     return values

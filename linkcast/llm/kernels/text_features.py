@@ -69,7 +69,9 @@ def _statistics(data: Ragged, words: Ragged, word_sizes: np.ndarray, shares: Rag
         table[list(members.encode())] = number
     classes = np.frombuffer(data.values.tobytes().translate(table), np.uint8)
     marked = Ragged(classes, data.offsets).keep(classes > 0)
-    by_class = [marked.keep(marked.values == number + 1) for number in range(len(_CHARACTER_CLASSES))]
+    by_class = [
+        marked.keep(marked.values == number + 1) for number in range(len(_CHARACTER_CLASSES))
+    ]
 
     count = np.maximum(words.lengths, 1)
     letters = np.diff(np.concatenate([[0], np.cumsum(word_sizes)])[words.offsets])

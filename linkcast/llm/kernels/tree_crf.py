@@ -112,7 +112,9 @@ def _true_states(nodes: list[dom.Node], text: str) -> list[int]:
     leaves = [place for place, node in enumerate(nodes) if node.text]
     blocks = [nodes[place].text for place in leaves]
     content = np.zeros(len(nodes), int)
-    for first, _, size in SequenceMatcher(None, blocks, text.split("\n"), False).get_matching_blocks():
+    for first, _, size in SequenceMatcher(
+        None, blocks, text.split("\n"), False
+    ).get_matching_blocks():
         content[leaves[first : first + size]] = 1
     for place in range(len(nodes) - 1, 0, -1):
         content[nodes[place].parent] += content[place]

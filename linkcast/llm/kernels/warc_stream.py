@@ -24,7 +24,9 @@ _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 20
 
 
-def normalise(folder: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def normalise(
+    folder: str, level: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Rewrite each ``source`` as its ``archive`` in ``folder``, with a sidecar, and ``REPORT``."""
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         count, offset, error = 0, 0, None
@@ -108,8 +110,8 @@ def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
             headers[name] += " " + text.strip()
         else:
             name, _, value = text.partition(":")
-            name = name.strip().lower()
-            headers[name] = f"{headers[name]}, {value.strip()}" if name in headers else value.strip()
+            name, value = name.strip().lower(), value.strip()
+            headers[name] = f"{headers[name]}, {value}" if name in headers else value
     return b"".join([*lines, line]), headers
 
 

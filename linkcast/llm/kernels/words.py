@@ -28,7 +28,7 @@ def word_hashes(texts: Ragged) -> tuple[Ragged, np.ndarray]:
 
 
 def shingle_sets(words: Ragged, width: int) -> Ragged:
-    """Each row's distinct runs of ``width`` words, sorted. Fewer words, but not none, are one run."""
+    """Each row's distinct runs of ``width`` words, sorted. Fewer words, if any, are one run."""
     padded = np.insert(words.values, np.repeat(words.offsets[1:], width - 1), 0)
     count = max(len(padded) - width + 1, 0)
     hashes = np.zeros(count, np.uint64)

@@ -46,7 +46,9 @@ def fit_classifier(
 
     def loss(point: np.ndarray) -> float:
         logits = features @ point
-        return counts @ (np.logaddexp(0, logits) - targets * logits) + ((point - start) ** 2).sum() / 2
+        return counts @ (
+            np.logaddexp(0, logits) - targets * logits
+        ) + ((point - start) ** 2).sum() / 2
 
     weights = start
     while True:

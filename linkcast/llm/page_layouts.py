@@ -53,7 +53,9 @@ class _Layout:
 
     def _article(self) -> str:
         chance = self._chance
-        title = self._kept(chance.choice(["h1", "h1", "h1", "h2"]), 12) if chance.random() < 0.9 else ""
+        title = self._kept(
+            chance.choice(["h1", "h1", "h1", "h2"]), 12
+        ) if chance.random() < 0.9 else ""
         if title and chance.random() < 0.2 * self._semantic:
             title = f"<header>{title}</header>"
         tag = chance.choice(["p"] * 6 + ["div"])
@@ -77,7 +79,7 @@ class _Layout:
             lambda: f"<ul>{self._several(lambda: kept('li', 20))}</ul>",
             lambda: f"<ol>{self._several(lambda: kept('li', 20))}</ol>",
             lambda: f"<dl>{self._several(lambda: kept('dt', 3) + kept('dd', 20))}</dl>",
-            lambda: f"<table>{self._several(lambda: '<tr>' + kept('th', 2) + kept('td', 6))}</table>",
+            lambda: f"<table>{self._several(self._table_row)}</table>",
             lambda: kept("span", 60) + "<hr>",
         ]
         intruders = (self._advert, self._advert, self._form, self._sidebar, self._notice)
@@ -85,9 +87,14 @@ class _Layout:
         for _ in range(chance.choice([0, 1, 2, 4, 7])):
             blocks.append(self._some(0.03 * (self._classed == 1), *intruders))
             usual = chance.random() < 0.7
-            blocks.append(kept(tag, chance.choice([3, 40, 150])) if usual else chance.choice(others)())
+            blocks.append(
+                kept(tag, chance.choice([3, 40, 150])) if usual else chance.choice(others)()
+            )
         return "".join(blocks)
 
+    def _table_row(self) -> str:
+        return "<tr>" + self._kept("th", 2) + self._kept("td", 6)
+
     def _header(self) -> str:
         name = self._line(self._chance.choice(["h1", "div", "a"]), 3)
         return self._part("header", name + self._some(0.5, lambda: self._line("p", 10), self._menu))
@@ -96,7 +103,9 @@ class _Layout:
         return self._part("menu", self._link_list(2))
 
     def _notice(self) -> str:
-        return self._part("notice", self._line("p", 40) + self._some(0.6, lambda: self._line("a", 2)))
+        return self._part(
+            "notice", self._line("p", 40) + self._some(0.6, lambda: self._line("a", 2))
+        )
 
     def _advert(self) -> str:
         if self._classed == 1 and self._chance.random() < 0.15:
@@ -108,7 +117,9 @@ class _Layout:
         return self._part("sidebar", self._line("h3", 3) + teaser + self._some(0.8, self._links))
 
     def _links(self) -> str:
-        return self._part("links", self._some(0.5, lambda: self._line("h3", 3)) + self._link_list(9))
+        return self._part(
+            "links", self._some(0.5, lambda: self._line("h3", 3)) + self._link_list(9)
+        )
 
     def _form(self) -> str:
         return self._part("form", f"<form>{self._line('p', 20)}{self._line('label', 3)}</form>")

@@ -119,5 +119,7 @@ class PhraseIndex:
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)

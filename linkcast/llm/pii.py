@@ -46,7 +46,9 @@ class SpanModel:
             targets = label_model.posterior(votes, estimated)
             start = np.pad(label_model.log_odds(estimated), (0, _SHAPES))
             accuracies[kind.name] = dict(zip(PRIOR_ACCURACY, estimated.tolist()))
-            weights[kind.name] = label_model.fit_classifier(features, targets, counts, start).tolist()
+            weights[kind.name] = label_model.fit_classifier(
+                features, targets, counts, start
+            ).tolist()
         return cls(accuracies, weights)
 
     def probability(self) -> Column:
@@ -95,7 +97,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("key", "kind").orderBy("number"))
+    end = F.sum(F.col("gap") + F.col("length")).over(
+        Window.partitionBy("key", "kind").orderBy("number")
+    )
     is_base = _by_kind(lambda kind: F.lit(kind.base)) & (F.col("features")[0] == 1)
     return voted.select(
         "key",
@@ -122,7 +126,9 @@ def with_spans(docs: DataFrame, model: SpanModel | None = None, least: float = 0
     candidates = store(find_candidates(docs), "span-candidates")
     model = model or SpanModel.fit(candidates)
     name = _by_kind(
-        lambda kind: F.when(F.lit(kind.base) & ~F.col("is_base"), f"possible_{kind.name}").otherwise(kind.name)
+        lambda kind: F.when(
+            F.lit(kind.base) & ~F.col("is_base"), f"possible_{kind.name}"
+        ).otherwise(kind.name)
     )
     scored = candidates.withColumn("probability", model.probability())
     kept = _clear_of_base(scored.where(F.col("is_base") | (F.col("probability") >= least)))

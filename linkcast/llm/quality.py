@@ -38,7 +38,7 @@ class QualityModel:
         rank: int = 8,
         steps: int = 400,
     ) -> "QualityModel":
-        """Learn the 0 or 1 in ``label`` from at most ``max_rows`` labelled documents, drawn by hash.
+        """Learn the 0 or 1 in ``label`` from at most ``max_rows`` documents, drawn by hash.
 
         Null ids and labels are passed over, and an id with several labels gets their mean. Without
         any labelled document, the model scores everything 0.5 and so accepts everything.
@@ -61,7 +61,9 @@ class QualityModel:
             .orderBy("draw")
             .limit(max_rows)
         )
-        return cls(factorisation.FactorisationMachine(rank).fit(examples.toArrow(), steps), metadata)
+        return cls(
+            factorisation.FactorisationMachine(rank).fit(examples.toArrow(), steps), metadata
+        )
 
     def score(self) -> Column:
         """The chance that a row's whole ``text`` has label 1. A null text is scored as empty."""

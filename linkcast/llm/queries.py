@@ -51,13 +51,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, from a model that saw only texts and no held-out label."""
     docs = read_spread(spark, data_dir, "documents")
     score = QualityModel.fit(docs, training_labels(spark, data_dir)).score()
-    scored = docs.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    scored = docs.select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_FROM).cast("int"))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that came earlier in the corpus."""
-    return remove_repeated_chunks(read_spread(spark, data_dir, "documents").select("doc_id", "text"))
+    return remove_repeated_chunks(
+        read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row. Only a scan with fewer splits than cores is shuffled."""
+    """A table for heavy work on each row. Only a scan with fewer splits than cores is shuffled."""
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if table.rdd.getNumPartitions() >= cores:

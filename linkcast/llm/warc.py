@@ -51,7 +51,9 @@ def normalise(sources: DataFrame, folder: str, level: int = 6) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """``archive, offset, length, record_id, record_type, uri`` from all sidecars in a folder."""
     reader = spark.read.schema(warc_stream.INDEX)
-    return reader.json(literal(folder), pathGlobFilter=f"*{warc_stream.INDEX_SUFFIX}", mode="FAILFAST")
+    return reader.json(
+        literal(folder), pathGlobFilter=f"*{warc_stream.INDEX_SUFFIX}", mode="FAILFAST"
+    )
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -95,7 +97,9 @@ def page_records(pages: DataFrame, least_bytes: int = 0, date: datetime | None =
             "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
             "WARC-Record-ID": _record_id("page_id"),
             "WARC-Date": F.lit(f"{(date or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
-            "WARC-Target-URI": F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\s", "%20"),
+            "WARC-Target-URI": F.regexp_replace(
+                F.coalesce("url", F.lit("about:blank")), r"\s", "%20"
+            ),
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),
             "WARC-Page-ID": F.col("page_id"),
             "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
@@ -153,10 +157,14 @@ def base32(sha1: Column) -> Column:
 def _head(first_line: str, fields: dict[str, Column]) -> Column:
     """Header lines as bytes, without the fields that are null."""
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
-    return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(_BLANK_LINE))
+    return F.concat(
+        F.concat_ws("\r\n", F.lit(first_line), *lines).cast("binary"), F.lit(_BLANK_LINE)
+    )
 
 
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     digest = F.md5(F.concat_ws("/", page_id, "sha1"))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

@@ -79,7 +79,9 @@ def benchmark_hits(texts, items, width=10):
 
 
 def _luhn(digits):
-    doubled = (sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1]))
+    doubled = (
+        sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])
+    )
     return sum(doubled) % 10 == 0
 
 

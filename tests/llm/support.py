@@ -16,7 +16,9 @@ CLASHING_NAMES = (
 def prose(seed, words):
     """Words that no other seed gives in this order."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("aeiklmnorstu", k=chance.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("aeiklmnorstu", k=chance.randint(2, 8))) for _ in range(words)
+    )
 
 
 def odd_documents():
@@ -43,7 +45,9 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(frame):
-    return frame.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES if name not in frame.columns))
+    return frame.select(
+        "*", *(F.lit(name).alias(name) for name in CLASHING_NAMES if name not in frame.columns)
+    )
 
 
 def kept_clashing_columns(rows):

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from linkcast.llm.decontamination import contamination, drop_contaminated
 from linkcast.llm.phrase_index import PhraseIndex, terms
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, kept_clashing_columns, odd_documents, prose, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def benchmark(spark, items):
@@ -25,7 +32,9 @@ def assert_equals_brute_force(spark, rows, items, width=10):
     def places(row):
         return tuple(place for span in row.spans for place in range(*span))
 
-    got = [(r.doc_id, r.n_words, r.n_hit, r.contaminated, places(r), tuple(r.items)) for r in report]
+    got = [
+        (r.doc_id, r.n_words, r.n_hit, r.contaminated, places(r), tuple(r.items)) for r in report
+    ]
     assert bag(got) == bag(expected)
     return sum(row.contaminated for row in report)
 
@@ -45,7 +54,9 @@ def test_overlapping_windows_of_a_tiny_vocabulary(spark, monkeypatch, configure,
 
 
 def test_odd_documents_and_items(spark):
-    items = [(10, prose(5, 12)), (10, prose(5, 12)), (9, prose(5, 10).upper()), (None, prose(8, 11))]
+    items = [
+        (10, prose(5, 12)), (10, prose(5, 12)), (9, prose(5, 10).upper()), (None, prose(8, 11))
+    ]
     items += [(1, None), (2, "?!"), (3, "one"), (4, prose(1500, 30)), (5, prose(9, 2))]
     assert assert_equals_brute_force(spark, odd_documents(), items) == 7
 
@@ -56,10 +67,14 @@ def test_empty_tables(spark):
 
 
 def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
-    texts = ["the red fox ran", "the red old fox ran", "ran the red very very old fox", "the red ran"]
+    texts = [
+        "the red fox ran", "the red old fox ran", "ran the red very very old fox", "the red ran"
+    ]
     PhraseIndex.build(documents(spark, enumerate(texts)), f"{tmp_path}/index [1]")
     index = PhraseIndex.open(spark, f"{tmp_path}/index [1]")
-    phrases = spark.range(1).select(F.col("id").alias("phrase"), terms(F.lit("The red FOX ran")).alias("terms"))
+    phrases = spark.range(1).select(
+        F.col("id").alias("phrase"), terms(F.lit("The red FOX ran")).alias("terms")
+    )
 
     def found(slack):
         matches = index.search(phrases, slack).join(index.documents(), "doc")

@@ -12,7 +12,9 @@ TEXTS = st.text("ab\0é😀", max_size=40)
 
 
 def polynomial(text):
-    pairs = zip(prefix_hashes.BASES.ravel().tolist(), prefix_hashes.MODULI.ravel().tolist(), strict=True)
+    pairs = zip(
+        prefix_hashes.BASES.ravel().tolist(), prefix_hashes.MODULI.ravel().tolist(), strict=True
+    )
     sums = (sum((ord(c) + 1) * pow(b, i, m) for i, c in enumerate(text)) % m for b, m in pairs)
     return "".join(f"{value:08x}" for value in sums)
 
@@ -26,15 +28,25 @@ def test_comparisons_equal_those_of_the_characters(parts):
         prefix = len(commonprefix([left, right]))
         suffix = len(commonprefix([left[prefix:][::-1], right[prefix:][::-1]]))
         likeness = 1 if left == right else (prefix + suffix) / max(len(left), len(right))
-        assert list(result.values()) == [polynomial(left), polynomial(right), prefix, suffix, likeness]
+        assert list(result.values()) == [
+            polynomial(left), polynomial(right), prefix, suffix, likeness
+        ]
 
 
 def test_extensions_from_every_pair_of_places(spark):
     left, right = "abaab😀abaabab", "baab😀abab"
     probes = [(i, j) for i in range(len(left) + 1) for j in range(len(right) + 1)]
-    rows = [(left, right, probes), (left, None, [(0, 0), (0, 1), (-1, 0), (None, 0), None]), ("", "", None)]
-    frame = spark.createDataFrame(rows, "a string, b string, at array<struct<left_start int, right_start int>>")
-    found = [row[0] for row in frame.select(fingerprints.common_extensions("a", "b", "at")).collect()]
+    rows = [
+        (left, right, probes),
+        (left, None, [(0, 0), (0, 1), (-1, 0), (None, 0), None]),
+        ("", "", None),
+    ]
+    frame = spark.createDataFrame(
+        rows, "a string, b string, at array<struct<left_start int, right_start int>>"
+    )
+    found = [
+        row[0] for row in frame.select(fingerprints.common_extensions("a", "b", "at")).collect()
+    ]
     assert found[0] == [len(commonprefix([left[i:], right[j:]])) for i, j in probes]
     assert found[1:] == [[0, None, None, None, None], []]
 

@@ -12,7 +12,14 @@ from linkcast.llm import html_extraction, queries
 from linkcast.llm.kernels import dom
 from linkcast.llm.kernels.tree_crf import Forest, TreeModel
 from linkcast.llm.page_layouts import labelled_pages
-from tests.llm.support import bag, kept_clashing_columns, plan_of, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    kept_clashing_columns,
+    plan_of,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 FIRST, SECOND, REMARK = prose(1, 60), prose(2, 45), prose(3, 120)
 PAGES = {
@@ -25,9 +32,11 @@ PAGES = {
         <div class="post-body"><h1>Title</h1><p>{FIRST}</p><script>f("</p>")</script><p>{SECOND}</p>
         <form><label>Your mail</label><input><button>Send</button></form></div>
         <div class="comments"><div class="comment"><b>Reader</b><p>{REMARK}</p></div></div>""",
-    "no hints": f"""<div class="a"><a href=/>Home</a> | <a href=/b>Blog</a> | <a href=/c>Shop</a></div>
+    "no hints": f"""<div class="a"><a href=/>Home</a> | <a href=/b>Blog</a> |
+        <a href=/c>Shop</a></div>
         <div class="b"><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
-        <div class="c"><ul><li><a href=/1>An older story</a><li><a href=/2>Another one</a></ul></div>
+        <div class="c"><ul><li><a href=/1>An older story</a>
+        <li><a href=/2>Another one</a></ul></div>
         <div class="d">All rights reserved. <a href=/t>Terms</a></div>""",
     "table": f"""<table><tr><td><a href=/>Home</a><br><a href=/b>Blog</a>
         <td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table><div style="display: none">{REMARK}</div>""",
@@ -45,7 +54,8 @@ def test_the_article_is_found_in_hand_written_layouts(layout):
 
 
 def test_blocks_are_decoded_and_their_white_space_is_reduced():
-    inner = f"<p>  Fish &amp;\n chi<b>ps</b><br>caf&eacute; &#x1F600; &lt;p&gt; </p><p>{FIRST}<ul><li>a<li>b"
+    inner = "<p>  Fish &amp;\n chi<b>ps</b><br>caf&eacute; &#x1F600; &lt;p&gt; </p>"
+    inner += f"<p>{FIRST}<ul><li>a<li>b"
     assert main_text(f"<article>{inner}") == f"Fish & chips café 😀 <p>\n{FIRST}\na\nb"
 
 
@@ -74,16 +84,21 @@ def test_message_passing_equals_a_sum_over_all_labellings():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? p div li td script a & &# x \" = /".split())))
+@given(
+    st.lists(st.sampled_from("< > </ <! <![ <!-- <? p div li td script a & &# x \" = /".split()))
+)
 def test_any_markup_gives_a_text(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
 
 def test_a_model_learns_a_site_from_its_labelled_pages(spark):
     def page(seed):
-        return f"<article><p>{prose(seed, 80)}</article><aside>{prose(-seed, 9)}</aside>", prose(-seed, 9)
+        wanted = prose(f"aside {seed}", 9)
+        return f"<article><p>{prose(seed, 80)}</article><aside>{wanted}</aside>", wanted
 
-    labelled = spark.createDataFrame([*map(page, range(1, 30)), (None, "x")], "html string, text string")
+    labelled = spark.createDataFrame(
+        [*map(page, range(1, 30)), (None, "x")], "html string, text string"
+    )
     pages = spark.createDataFrame([page(77)], "html string, expected string")
     (row,) = html_extraction.extract_main_text(pages, html_extraction.fit(labelled)).collect()
     assert row.text == row.expected
@@ -102,7 +117,9 @@ def test_odd_pages(spark):
         (5, "<div>" * 5000 + FIRST, FIRST),
         (6, FIRST, FIRST),
     ]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    pages = with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, html string, text string")
+    )
     result = html_extraction.extract_main_text(pages).collect()
     assert bag((row.page_id, row.html, row.text) for row in result) == bag(rows)
     assert kept_clashing_columns(result)

@@ -7,7 +7,14 @@ from linkcast.llm.components import connected_components
 from linkcast.llm.jaccard_join import JaccardJoin
 from linkcast.llm.kernels import pivots
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, kept_clashing_columns, odd_documents, prose, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 
 
 def drifting_texts(count, families, seed=0):
@@ -18,7 +25,9 @@ def drifting_texts(count, families, seed=0):
         words = list(chance.choice(texts))
         for _ in range(chance.randint(0, 3)):
             words[chance.randrange(len(words))] = prose(chance.random(), 1)
-        texts.append(words[chance.randint(0, 4) :] + prose(chance.random(), chance.randint(0, 4)).split())
+        texts.append(
+            words[chance.randint(0, 4) :] + prose(chance.random(), chance.randint(0, 4)).split()
+        )
     return dict(zip(chance.sample(range(-500, 5000), count), map(" ".join, texts), strict=True))
 
 
@@ -27,12 +36,16 @@ def assert_exact(spark, join, texts):
     pairs = brute_force.similar_pairs(texts, join.width, Fraction(str(join.threshold)))
     rows = join.components(docs).collect()
     assert {row.doc_id: row.component_id for row in rows} == brute_force.components(texts, pairs)
-    assert all(row.n_shingles == len(brute_force.shingles(texts[row.doc_id], join.width)) for row in rows)
+    assert all(
+        row.n_shingles == len(brute_force.shingles(texts[row.doc_id], join.width)) for row in rows
+    )
 
     links, members = join.pairs(docs)
     classes = brute_force.components(texts, [pair for pair, alike in pairs.items() if alike == 1])
     assert {row.doc_id: row.class_id for row in members.collect()} == classes
-    between_classes = [(*pair, alike) for pair, alike in pairs.items() if all(classes[n] == n for n in pair)]
+    between_classes = [
+        (*pair, alike) for pair, alike in pairs.items() if all(classes[n] == n for n in pair)
+    ]
     assert bag(links.collect()) == bag(between_classes)
     assert between_classes
 
@@ -58,7 +71,9 @@ def test_a_dense_space_of_single_words(spark):
 def test_the_threshold_is_exact_and_only_ascii_case_and_space_are_ignored(spark):
     rows = [(1, prose(1, 104)), (2, prose(1, 79)), (3, prose(2, 104)), (4, prose(2, 78))]
     rows += [(5, "Big  É\tday"), (6, "big É day\n"), (7, "big é day"), (8, "big\xa0É day")]
-    found = JaccardJoin().components(documents(spark, rows)).select("doc_id", "n_shingles", "component_id")
+    found = JaccardJoin().components(documents(spark, rows)).select(
+        "doc_id", "n_shingles", "component_id"
+    )
     sizes, components = [100, 75, 100, 74, 1, 1, 1, 1], [1, 1, 3, 4, 5, 5, 7, 8]
     assert sorted(found.collect()) == list(zip(range(1, 9), sizes, components, strict=True))
 
@@ -72,7 +87,9 @@ def test_odd_documents(spark):
     assert bag(JaccardJoin().components(docs).drop("class_id").collect()) == bag(expected)
 
     kept = JaccardJoin().deduplicate(docs).collect()
-    assert bag((row.doc_id, row.text) for row in kept) == bag(row for row in rows if row[0] not in linked)
+    assert bag((row.doc_id, row.text) for row in kept) == bag(
+        row for row in rows if row[0] not in linked
+    )
     assert kept_clashing_columns(kept)
 
 

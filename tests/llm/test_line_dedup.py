@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from linkcast.llm import line_dedup, queries
 from linkcast.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.llm.support import bag, documents, kept_clashing_columns, odd_documents, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def lines(first, count):
@@ -36,8 +44,12 @@ def summary(frame):
 
 @pytest.mark.parametrize(("least", "most"), [(2, 32), (4, 6)])
 def test_chunks_rebuild_the_text_and_keep_their_sizes(spark, least, most):
-    texts = ["\n".join(lines(0, count)) for count in range(1, 40)] + ["same\n" * 100, "\n\n", "a\r\nb"]
-    for text, chunks in zip(texts, chunks_of(spark, texts, min_lines=least, max_lines=most), strict=True):
+    texts = ["\n".join(lines(0, count)) for count in range(1, 40)] + [
+        "same\n" * 100, "\n\n", "a\r\nb"
+    ]
+    for text, chunks in zip(
+        texts, chunks_of(spark, texts, min_lines=least, max_lines=most), strict=True
+    ):
         sizes = [chunk.count("\n") + 1 for chunk in chunks]
         assert "\n".join(chunks) == text
         assert len(chunks) == 1 or least <= min(sizes) <= max(sizes) < most + least
@@ -53,7 +65,9 @@ def test_boundaries_do_not_move_when_lines_are_put_in_front(spark):
 def test_a_shared_passage_stays_once_and_own_lines_all_stay(spark):
     passage = lines(0, 40)
     own = {doc_id: lines(1000 * doc_id, 4 + doc_id) for doc_id in range(1, 6)}
-    rows = [(doc_id, "\n".join(each[:doc_id] + passage + each[doc_id:])) for doc_id, each in own.items()]
+    rows = [
+        (doc_id, "\n".join(each[:doc_id] + passage + each[doc_id:])) for doc_id, each in own.items()
+    ]
     first, *others = summary(remove_repeated_chunks(documents(spark, rows)))
     assert first.text == rows[0][1]
     for row in others:
@@ -66,7 +80,10 @@ def test_many_repeats_within_and_across_documents(spark, monkeypatch, collide):
     if collide:
         monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.length(chunk))
     chance = random.Random(1)
-    rows = [(n, "\n".join(chance.choices(["a", "b", "A", ""], k=chance.randint(1, 25)))) for n in range(60)]
+    rows = [
+        (n, "\n".join(chance.choices(["a", "b", "A", ""], k=chance.randint(1, 25))))
+        for n in range(60)
+    ]
     assert summary(remove_repeated_chunks(documents(spark, rows))) == brute_force(spark, rows)
 
 

@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from linkcast.llm import pack_plan, packing, queries
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, kept_clashing_columns, odd_documents, table_rows, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    table_rows,
+    with_clashing_columns,
+)
 
 
 def sequence_count(rows, capacity):
@@ -29,7 +36,9 @@ def expected_pieces(rows):
         ids = brute_force.token_ids(text)
         for piece, end in enumerate(range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)):
             start = max(end - 2048, 0)
-            yield doc_id, piece, start, end - start, zlib.crc32(brute_force.id_bytes(ids[start:end]))
+            yield doc_id, piece, start, end - start, zlib.crc32(
+                brute_force.id_bytes(ids[start:end])
+            )
 
 
 @settings(deadline=None)
@@ -56,7 +65,9 @@ def test_a_large_corpus_is_packed_with_almost_no_padding():
 
 
 def test_only_the_first_piece_is_shorter_and_sequences_hold_the_ids(spark):
-    rows = [(size, brute_force.id_bytes(range(100 * size, 101 * size))) for size in (1, 3, 4, 5, 8, 10)]
+    rows = [
+        (size, brute_force.id_bytes(range(100 * size, 101 * size))) for size in (1, 3, 4, 5, 8, 10)
+    ]
     tokens = spark.createDataFrame([*rows, (0, b""), (None, None)], "doc_id long, ids binary")
     packed = packing.pack(packing.cut_pieces(tokens, 4), 4)
     of_longest = packed.where("doc_id = 10").select("piece", "start", "length")
@@ -71,7 +82,9 @@ def test_only_the_first_piece_is_shorter_and_sequences_hold_the_ids(spark):
 
 
 def test_a_common_length_and_repeated_rows_are_placed_in_small_groups(spark):
-    pieces = spark.range(3000).selectExpr("id % 900 AS doc_id", "if(id % 2 = 0, 5, id % 16 + 1) AS length", "'x' AS offset")
+    pieces = spark.range(3000).selectExpr(
+        "id % 900 AS doc_id", "if(id % 2 = 0, 5, id % 16 + 1) AS length", "'x' AS offset"
+    )
     rows = packing.pack(with_clashing_columns(pieces), 16, rows_per_group=20).collect()
     assert bag((row.doc_id, row.length) for row in rows) == bag(pieces.drop("offset").collect())
     assert sequence_count(rows, 16) < 1.05 * sum(row.length for row in rows) / 16
@@ -86,12 +99,16 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 def test_the_sample_documents(spark, data_dir):
     rows = queries.packed_pieces(spark, data_dir).collect()
-    assert bag(row[:5] for row in rows) == bag(expected_pieces(table_rows(data_dir, "documents", "doc_id", "text")))
+    assert bag(row[:5] for row in rows) == bag(
+        expected_pieces(table_rows(data_dir, "documents", "doc_id", "text"))
+    )
     assert sequence_count(rows, 2048) <= 1.01 * sum(row.length for row in rows) / 2048 + 1
 
 
 def test_odd_documents(spark):
-    rows = queries.packing_layout(with_clashing_columns(documents(spark, odd_documents()))).collect()
+    rows = queries.packing_layout(
+        with_clashing_columns(documents(spark, odd_documents()))
+    ).collect()
     assert bag(row[:5] for row in rows) == bag(expected_pieces(odd_documents()))
     assert sequence_count(rows, 2048)
     assert queries.packing_layout(documents(spark, [])).collect() == []

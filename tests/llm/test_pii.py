@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from linkcast.llm import label_model, pii, queries
 from tests.llm import brute_force
-from tests.llm.support import bag, documents, kept_clashing_columns, odd_documents, plan_of, table_rows, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    plan_of,
+    table_rows,
+    with_clashing_columns,
+)
 
 PIECES = [
     *"a . @ - + ( ) 0 7 255 256 007 é 😀 _ %".split(),
@@ -48,14 +56,18 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
     texts = ["".join(chance.choices(PIECES, k=chance.randint(0, 25))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0000000000000000001.2.3.4"]
     rows = pii.with_spans(documents(spark, enumerate(texts))).collect()
-    assert {row.text: base_spans(row) for row in rows} == {text: brute_force.base_spans(text) for text in texts}
+    assert {row.text: base_spans(row) for row in rows} == {
+        text: brute_force.base_spans(text) for text in texts
+    }
     assert {span.kind for row in rows for span in row.spans} >= set(brute_force.BASE_KINDS)
 
 
 def test_the_classifier_adds_spans_and_leaves_lookalikes_alone(spark):
     texts = [text for text, *_ in ADDED] + CLEAN + ["phone +1 (212) 555-0100"]
     rows = pii.with_spans(documents(spark, enumerate(texts))).collect()
-    added = [(r.text, s.kind, r.text[s.start : s.end]) for r in rows for s in r.spans if not s.is_base]
+    added = [
+        (r.text, s.kind, r.text[s.start : s.end]) for r in rows for s in r.spans if not s.is_base
+    ]
     assert sorted(added) == sorted(ADDED)
 
 
@@ -64,7 +76,9 @@ def test_reliabilities_are_recovered_from_votes_alone():
     truth = chance.choice([-1, 1], (50_000, 1))
     votes = np.where(chance.random((50_000, 3)) < accuracies, truth, -truth)
     votes *= chance.random(votes.shape) < 0.8
-    estimated = label_model.estimate_accuracies(*np.unique(votes, axis=0, return_counts=True), np.full(3, 0.7))
+    estimated = label_model.estimate_accuracies(
+        *np.unique(votes, axis=0, return_counts=True), np.full(3, 0.7)
+    )
     assert estimated == pytest.approx(accuracies, abs=0.03)
 
     # A feature that no labeler looks at lets the classifier decide where all of them abstain.
@@ -75,14 +89,22 @@ def test_reliabilities_are_recovered_from_votes_alone():
 
 
 def test_a_fitted_model_is_applied_to_other_texts_and_redacts_them(spark):
-    model = pii.SpanModel.fit(pii.find_candidates(documents(spark, enumerate(text for text, *_ in ADDED))))
-    docs = documents(spark, [(1, "😀 a@example.com, 1.2.3.4@example.org or 10.0.0.1!"), (2, None), (3, "x")])
-    cleaned = pii.with_spans(docs, model).select("doc_id", pii.redacted(F.col("text"), F.col("spans")))
+    model = pii.SpanModel.fit(
+        pii.find_candidates(documents(spark, enumerate(text for text, *_ in ADDED)))
+    )
+    docs = documents(
+        spark, [(1, "😀 a@example.com, 1.2.3.4@example.org or 10.0.0.1!"), (2, None), (3, "x")]
+    )
+    cleaned = pii.with_spans(docs, model).select(
+        "doc_id", pii.redacted(F.col("text"), F.col("spans"))
+    )
     assert sorted(cleaned.collect()) == [(1, "😀 [email], [email] or [ip]!"), (2, None), (3, "x")]
 
 
 def test_long_runs_and_many_matches(spark):
-    texts = ["a" * 200_000, "1" * 200_000, "1 " * 100_000, "+" + "1-" * 100_000, "x@" + "a." * 50_000]
+    texts = [
+        "a" * 200_000, "1" * 200_000, "1 " * 100_000, "+" + "1-" * 100_000, "x@" + "a." * 50_000
+    ]
     texts += ["10.0.0.1, " * 20_000, "a-" * 100_000 + "1"]
     rows = sorted(pii.with_spans(documents(spark, enumerate(texts))).collect())
     assert [len(base_spans(row)) for row in rows] == [0, 0, 0, 0, 1, 20_000, 0]
@@ -90,10 +112,17 @@ def test_long_runs_and_many_matches(spark):
 
 
 def test_odd_documents(spark):
-    rows = [*odd_documents(), *[(8, "at 10.0.0.1")] * 2, (8, "a@example.com"), (None, "or a@example.com")]
+    rows = [
+        *odd_documents(),
+        *[(8, "at 10.0.0.1")] * 2,
+        (8, "a@example.com"),
+        (None, "or a@example.com"),
+    ]
     docs = with_clashing_columns(documents(spark, rows)).withColumn("spans", F.lit("old"))
     found = pii.with_spans(docs).collect()
-    assert bag((row.doc_id, *base_spans(row)) for row in found) == bag((n, *brute_force.base_spans(text)) for n, text in rows)
+    assert bag((row.doc_id, *base_spans(row)) for row in found) == bag(
+        (n, *brute_force.base_spans(text)) for n, text in rows
+    )
     assert kept_clashing_columns(found)
     assert "Python" not in plan_of(pii.find_candidates(docs))
     assert pii.with_spans(documents(spark, [])).collect() == []

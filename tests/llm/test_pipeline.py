@@ -2,7 +2,13 @@ import pytest
 
 import corpus_pipeline
 from linkcast.llm.frames import store
-from tests.llm.support import bag, kept_clashing_columns, odd_documents, prose, with_clashing_columns
+from tests.llm.support import (
+    bag,
+    kept_clashing_columns,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 JUNK, COPY, NEAR_COPY, LEAK = range(160, 190), 200, 201, 202
@@ -13,7 +19,9 @@ def article(seed):
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(n, text, None, "web", len(text or "")) for n, text in rows], SCHEMA)
+    return spark.createDataFrame(
+        [(n, text, None, "web", len(text or "")) for n, text in rows], SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +34,9 @@ def folder(spark, tmp_path_factory):
     rows += [(LEAK, f"{article(LEAK)} {prose('item', 12)}")]
     table(spark, rows).write.parquet(f"{path}/documents.parquet")
     labels = [(doc_id, int(doc_id not in JUNK)) for doc_id in range(110, 180)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{path}/labels.parquet"
+    )
     items = spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string")
     items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
@@ -34,7 +44,9 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     docs = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet"))
-    for (name, stage), gone in zip(corpus_pipeline.STAGES, [JUNK, [COPY], [NEAR_COPY], [LEAK]], strict=False):
+    for (name, stage), gone in zip(
+        corpus_pipeline.STAGES, [JUNK, [COPY], [NEAR_COPY], [LEAK]], strict=False
+    ):
         kept = store(stage(spark, docs, folder), name)
         assert kept.schema == docs.schema
         assert bag(kept.collect()) == bag(row for row in docs.collect() if row.doc_id not in gone)
@@ -54,14 +66,20 @@ def test_odd_documents_pass_through_the_stages_that_have_nothing_against_them(sp
         docs = store(stage(spark, docs, folder), name)
     assert bag(docs.select("doc_id", "text").collect()) == bag(rows)
     assert kept_clashing_columns(docs.collect())
-    assert corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").count() == len(rows)
+    assert corpus_pipeline.pack_sequences(
+        spark, docs, folder
+    ).where("piece = 0").count() == len(rows)
 
 
 def test_a_run_packs_the_clean_documents(spark, folder):
-    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == list(range(100, 160))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder).collect()) == list(
+        range(100, 160)
+    )
 
 
 def test_an_empty_table_gives_no_pieces(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(
+            f"{tmp_path}/{name}.parquet"
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -7,7 +7,14 @@ from linkcast.llm import queries
 from linkcast.llm.kernels import factorisation
 from linkcast.llm.kernels.ragged import Ragged
 from linkcast.llm.quality import QualityModel
-from tests.llm.support import documents, kept_clashing_columns, odd_documents, prose, table_rows, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    kept_clashing_columns,
+    odd_documents,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
 
 NUMBERS = Ragged(np.array([0, 5, 9, 700, 5, 31]), np.array([0, 4, 6]))
 VALUES = np.array([0.5, -1.0, 2.0, 0.3, 1.5, -0.7])
@@ -32,7 +39,10 @@ def machine():
 
 def test_the_sum_of_squares_equals_the_sum_over_pairs(machine):
     features = list(zip(NUMBERS[0], VALUES, strict=False))
-    pairs = (machine.factors[:, i] @ machine.factors[:, j] * x * y for (i, x), (j, y) in combinations(features, 2))
+    pairs = (
+        machine.factors[:, i] @ machine.factors[:, j] * x * y
+        for (i, x), (j, y) in combinations(features, 2)
+    )
     expected = sum(machine.weights[i] * x for i, x in features) + sum(pairs)
     assert machine.logits(NUMBERS, VALUES)[0][0] == pytest.approx(expected)
 
@@ -47,7 +57,9 @@ def test_gradients_equal_finite_differences(machine, monkeypatch):
         return np.mean(np.logaddexp(0, logits) - targets * logits)
 
     _, weights, factors = machine.gradients(NUMBERS, VALUES, targets)
-    for parameter, gradient, place in ((machine.weights, weights, 5), (machine.factors, factors, (1, 5))):
+    for parameter, gradient, place in (
+        (machine.weights, weights, 5), (machine.factors, factors, (1, 5))
+    ):
         before = loss()
         parameter[place] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], rel=1e-3)
@@ -56,7 +68,9 @@ def test_gradients_equal_finite_differences(machine, monkeypatch):
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     truth = dict(table_rows(data_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, data_dir).collect()
-    right = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    right = [
+        row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert len(rows) == len(table_rows(data_dir, "documents", "doc_id"))
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert len(right) > 20 and np.mean(right) >= 0.95
@@ -78,7 +92,9 @@ def test_an_interaction_that_no_linear_model_can_express_is_learnt(spark):
     rows = [(n, prose(n, 20), "ab"[n % 2], "cd"[n // 2 % 2]) for n in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, site string, section string")
     truth = {n: int(n % 2 == n // 2 % 2) for n in range(400)}
-    model = QualityModel.fit(docs, labels(spark, list(truth.items())[:300]), metadata=["site", "section"])
+    model = QualityModel.fit(
+        docs, labels(spark, list(truth.items())[:300]), metadata=["site", "section"]
+    )
     accepted = {row.doc_id for row in model.accepted(docs.where("doc_id >= 300")).collect()}
     assert accepted == {n for n in range(300, 400) if truth[n]}
 
@@ -90,7 +106,9 @@ def test_odd_documents_and_labels(spark):
     model = QualityModel.fit(docs, with_clashing_columns(labels(spark, marks)), max_rows=30)
     scores = docs.select("text", model.score()).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
-    assert len({(text or "", score) for text, score in scores}) == len({text or "" for _, text in rows})
+    assert len({(text or "", score) for text, score in scores}) == len(
+        {text or "" for _, text in rows}
+    )
 
     accepted = model.accepted(docs.where("doc_id BETWEEN 140 AND 160")).collect()
     assert sorted(row.doc_id for row in accepted) == list(range(141, 160, 2))

@@ -21,7 +21,10 @@ def tokens(spark, rows):
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.lists(st.sampled_from([1, 1, 2, 3, 5, 13, 100, 10**13]), min_size=2, max_size=6), st.integers(3, 4))
+@given(
+    st.lists(st.sampled_from([1, 1, 2, 3, 5, 13, 100, 10**13]), min_size=2, max_size=6),
+    st.integers(3, 4),
+)
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
     def is_code(lengths):
         return sum(0.5**length for length in lengths) <= 1
@@ -39,7 +42,9 @@ def test_too_many_ids_for_the_limit_are_refused():
 
 def test_codes_are_canonical():
     code = huffman.Code(np.array([2, 1, 0, 3, 3], np.uint8), block_tokens=2)
-    payload, checkpoints = code.encode(Ragged.of_lengths(np.array([1, 0, 3, 4, 0]), np.array([4, 1])))
+    payload, checkpoints = code.encode(
+        Ragged.of_lengths(np.array([1, 0, 3, 4, 0]), np.array([4, 1]))
+    )
     assert [f"{byte:08b}" for byte in payload.values] == ["01011011", "10000000", "10000000"]
     assert (checkpoints[0].tolist(), checkpoints[1].tolist()) == ([0, 3], [0])
 
@@ -57,12 +62,19 @@ def test_any_block_decodes_on_its_own(max_bits):
 
 def test_any_range_of_the_token_stream_can_be_read(spark, tmp_path):
     ends = list(accumulate(size * 37 % 90 for size in range(1, 60)))
-    rows = [(n, brute_force.id_bytes(range(start, end))) for n, (start, end) in enumerate(zip([0, *ends], ends, strict=False))]
+    rows = [
+        (n, brute_force.id_bytes(range(start, end)))
+        for n, (start, end) in enumerate(zip([0, *ends], ends, strict=False))
+    ]
     folder = f"{tmp_path}/100% [odd] name"
-    write_token_files(tokens(spark, rows[::-1]), folder, block_tokens=16, shard_tokens=400, frame_bytes=200)
+    write_token_files(
+        tokens(spark, rows[::-1]), folder, block_tokens=16, shard_tokens=400, frame_bytes=200
+    )
     for start, stop in [(0, 1), (37, 111), (100, 1999), (ends[-1] - 3, 10**9), (500, 500)]:
         found = read_token_files(spark, folder, start, stop).orderBy("start").collect()
-        assert b"".join(row.ids for row in found) == brute_force.id_bytes(range(start, min(stop, ends[-1])))
+        assert b"".join(row.ids for row in found) == brute_force.id_bytes(
+            range(start, min(stop, ends[-1]))
+        )
         assert all(row.ids.startswith(brute_force.id_bytes([row.start])) for row in found)
     with pytest.raises(FileExistsError):
         write_token_files(tokens(spark, rows), folder)
@@ -72,7 +84,9 @@ def test_a_damaged_frame_is_noticed_and_a_stray_file_is_ignored(spark, tmp_path)
     write_token_files(tokens(spark, [(1, brute_force.id_bytes([7] * 99))]), str(tmp_path))
     (shard,) = tmp_path.glob("*.tok")
     (tmp_path / "shard-000000-of-a-lost-executor.tok").write_bytes(shard.read_bytes())
-    assert read_token_files(spark, str(tmp_path)).collect() == [(1, 0, brute_force.id_bytes([7] * 99))]
+    assert read_token_files(spark, str(tmp_path)).collect() == [
+        (1, 0, brute_force.id_bytes([7] * 99))
+    ]
     # Deliberate damage, made up for this test.
     shard.write_bytes(shard.read_bytes()[:-1] + b"\xff")
     with pytest.raises(PythonException, match="damaged"):
@@ -84,7 +98,9 @@ def test_odd_documents(spark, tmp_path):
     write_token_files(with_clashing_columns(given_rows), f"{tmp_path}/odd")
     rows = read_token_files(spark, f"{tmp_path}/odd").orderBy("start", "ids").collect()
     ids = [row.doc_id for row in rows]
-    assert bag((row.doc_id, row.ids) for row in rows) == bag((n, each or b"") for n, each in given_rows.collect())
+    assert bag((row.doc_id, row.ids) for row in rows) == bag(
+        (n, each or b"") for n, each in given_rows.collect()
+    )
     assert ids == [None, None, *sorted(ids[2:])]
     assert [row.start for row in rows] == [0, *accumulate(len(row.ids) // 4 for row in rows[:-1])]
 
@@ -92,7 +108,9 @@ def test_odd_documents(spark, tmp_path):
     assert read_token_files(spark, f"{tmp_path}/empty").collect() == []
 
 
-def test_the_sample_documents_come_back_and_take_less_room_than_two_bytes_an_id(spark, data_dir, tmp_path):
+def test_the_sample_documents_come_back_and_take_less_room_than_two_bytes_an_id(
+    spark, data_dir, tmp_path
+):
     expected, start = [], 0
     for doc_id, text in sorted(table_rows(data_dir, "documents", "doc_id", "text")):
         ids = brute_force.token_ids(text)

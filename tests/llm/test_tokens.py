@@ -12,7 +12,9 @@ from tests.llm import brute_force
 from tests.llm.support import bag, documents, odd_documents, prose, with_clashing_columns
 
 PIECES = [*"ab Z9.,'!<|\n\t\r\0é…😀\x85\xa0 　", " ", "\n", "'s", "'ll", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=4)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=4
+)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -40,6 +42,8 @@ def test_forgetting_words_changes_no_id(monkeypatch):
 
 def test_odd_documents(spark):
     tokens = tokenize(with_clashing_columns(documents(spark, odd_documents())))
-    expected = [(n, brute_force.id_bytes(brute_force.token_ids(text))) for n, text in odd_documents()]
+    expected = [
+        (n, brute_force.id_bytes(brute_force.token_ids(text))) for n, text in odd_documents()
+    ]
     assert bag(tokens.collect()) == bag(expected)
     assert tokenize(documents(spark, [])).collect() == []

@@ -20,7 +20,9 @@ def record(number, block):
     return head.encode() + block + b"\r\n\r\n"
 
 
-BLOCKS = [b"", b"\r\n\r\n" + record(99, b"inner"), random.Random(0).randbytes(3 << 20), b"\x1f\x8bend"]
+BLOCKS = [
+    b"", b"\r\n\r\n" + record(99, b"inner"), random.Random(0).randbytes(3 << 20), b"\x1f\x8bend"
+]
 RECORDS = [record(number, block) for number, block in enumerate(BLOCKS)]
 
 
@@ -36,14 +38,18 @@ def normalised(spark, tmp_path, **files):
 def test_every_record_becomes_a_member_that_its_index_entry_points_at(spark, tmp_path):
     whole = b"".join(RECORDS)
     two_streams = gzip.compress(whole[:300]) + gzip.compress(whole[300:])
-    report, folder = normalised(spark, tmp_path, one=gzip.compress(whole), two=two_streams, plain=whole)
+    report, folder = normalised(
+        spark, tmp_path, one=gzip.compress(whole), two=two_streams, plain=whole
+    )
     index = warc.read_index(spark, str(folder)).orderBy("offset").collect()
     assert [(row.n_records, row.error) for row in report.values()] == [(4, None)] * 3
     for row in report.values():
         archive = (folder / row.archive).read_bytes()
         entries = [entry for entry in index if entry.archive == row.archive]
         assert gzip.decompress(archive) == whole
-        assert [gzip.decompress(archive[e.offset : e.offset + e.length]) for e in entries] == RECORDS
+        assert [
+            gzip.decompress(archive[e.offset : e.offset + e.length]) for e in entries
+        ] == RECORDS
 
     before = {path: path.read_bytes() for path in folder.iterdir()}
     normalised(spark, tmp_path)
@@ -68,7 +74,9 @@ def test_a_damaged_file_keeps_its_whole_records_and_says_so(spark, tmp_path):
     }
     report, folder = normalised(spark, tmp_path, **files)
     outcomes = {name: (row.n_records, bool(row.error)) for name, row in report.items()}
-    assert outcomes == {"cut": (2, True), "garbage": (1, True), "unsized": (1, True), "nothing": (0, False)}
+    assert outcomes == {
+        "cut": (2, True), "garbage": (1, True), "unsized": (1, True), "nothing": (0, False)
+    }
     assert gzip.decompress((folder / report["cut"].archive).read_bytes()) == b"".join(RECORDS[:2])
 
 
@@ -84,7 +92,9 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, least_by
         (4, "http://example.org/long", long, None),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, refers_to long")
-    records = warc.page_records(with_clashing_columns(pages), least_bytes, datetime(2024, 5, 6, tzinfo=UTC))
+    records = warc.page_records(
+        with_clashing_columns(pages), least_bytes, datetime(2024, 5, 6, tzinfo=UTC)
+    )
     whole = b"".join(row.record for row in records.collect())
     _, folder = normalised(spark, tmp_path, pages=gzip.compress(whole))
     stored = warc.read_records(warc.read_index(spark, str(folder)), str(folder))
@@ -94,16 +104,22 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path, least_by
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "revisit" if original else "response"
-        expected.append((page_id, None if original else payload, len(payload), digest, kind, original))
+        expected.append(
+            (page_id, None if original else payload, len(payload), digest, kind, original)
+        )
     assert bag(warc.read_pages(stored).drop("url").collect()) == bag(expected)
 
     headers = [row.headers for row in stored.select("headers").collect()]
     responses = {each["warc-record-id"] for each in headers if each["warc-type"] == "response"}
-    assert {each["warc-refers-to"] for each in headers if each["warc-type"] == "revisit"} <= responses
+    assert {
+        each["warc-refers-to"] for each in headers if each["warc-type"] == "revisit"
+    } <= responses
     assert {each["warc-date"] for each in headers} == {"2024-05-06T00:00:00Z"}
 
 
 def test_no_sources_give_an_empty_folder(spark, tmp_path):
     sources = spark.createDataFrame([(None, "x")], "source string, archive string")
     assert warc.normalise(sources, f"{tmp_path}/out").collect() == []
-    assert warc.read_records(warc.read_index(spark, f"{tmp_path}/out"), f"{tmp_path}/out").collect() == []
+    assert warc.read_records(
+        warc.read_index(spark, f"{tmp_path}/out"), f"{tmp_path}/out"
+    ).collect() == []
