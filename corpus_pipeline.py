@@ -34,7 +34,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cleaned = remove_repeated_chunks(nested).where(~is_changed | (F.col("text") != ""))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("rest.n_chars"))
     updated = {"text": F.col("text"), "n_chars": n_chars}
-    return cleaned.select(*(updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
+    return cleaned.select(
+        *(updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
+    )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
