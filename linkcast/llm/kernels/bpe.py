@@ -7,19 +7,23 @@ wherever that split is certain, and only the words that were not met lately go t
 import json
 import os
 import string
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Tokenizer
 
-from linkcast.llm.kernels.ragged import Ragged, small_batches
+from linkcast.llm.kernels.ragged import Ragged, byte_sizes, slices, small_batches
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 48
+_SLICE_BYTES = 4 << 20
+_LIBRARY_BYTES = 1 << 16
+_REMEMBERED_WORDS = 500_000
+_LONGEST_REMEMBERED = 64
+_WORDS_PER_RUN = 64
+_FADING = 0.98
 # In UTF-8, the last byte but one of each white-space character outside ASCII.
 _WIDE_SPACE_MARKS = bytes([0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -37,39 +41,67 @@ class Encoder:
         self._by_word = _splits_into_words(settings)
         in_added_tokens = set().union(*(token["content"] for token in settings["added_tokens"]))
         self._punctuation = "".join(set(string.punctuation) - in_added_tokens).encode()
-        self._remembered: dict[bytes, bytes] = {}
+        # In a byte-level vocabulary, each character stands for one byte of text.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, texts: Ragged) -> Ragged:
-        """The ids of each UTF-8 text."""
+        """The ids of each text, which must be valid UTF-8."""
+        if not self._by_word:
+            return self._ask_library(texts)
         is_cut = np.zeros(len(texts.values) + 1, bool)
         is_cut[texts.offsets] = True
-        if self._by_word:
-            is_cut[_word_starts(texts.values, self._punctuation)] = True
+        is_cut[_word_starts(texts.values, self._punctuation)] = True
         cuts = np.flatnonzero(is_cut)
         words = Ragged(texts.values, cuts).to_arrow().dictionary_encode()
-        known = pa.array(self._look_up(words.dictionary.to_numpy(False)), pa.large_binary())
-        ids = Ragged.from_arrow(known.take(words.indices), "<u4")
+        ids = Ragged.from_arrow(self._look_up(words.dictionary).take(words.indices), "<u4")
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        remembered = self._remembered
-        found = list(map(remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(remembered) + len(missing) > _REMEMBERED_WORDS:
-            # Common words are met early, so it is the latest entries that make room.
-            for _ in range(len(remembered) // 4):
-                remembered.popitem()
-        for first in range(0, len(missing), 256):
-            places = missing[first : first + 256]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(remembered) < _REMEMBERED_WORDS
-            for place, encoding in zip(places, encoded):
-                found[place] = array("I", encoding.ids).tobytes()
-                if has_room and len(words[place]) <= _LONGEST_REMEMBERED:
-                    remembered[words[place]] = found[place]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. When memory is full, the words used least lately make room."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        is_new = places < 0
+        places[is_new] = len(self._words) + np.arange(is_new.sum())
+        new = words.filter(is_new)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(Ragged.from_arrow(new))])
+        self._uses = np.pad(self._uses * _FADING, (0, len(new)))
+        self._uses[places] += 1
+        found = self._ids.take(places)
+
+        is_short = byte_sizes(self._words) <= _LONGEST_REMEMBERED
+        if len(self._words) > _REMEMBERED_WORDS or not is_short.all():
+            kept = np.flatnonzero(is_short)
+            if len(kept) > (room := _REMEMBERED_WORDS * 4 // 5):
+                kept = np.sort(kept[np.argpartition(-self._uses[kept], room)[:room]])
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
         return found
 
+    def _encode_words(self, words: Ragged) -> pa.Array:
+        """Words go to the library in runs, joined wherever it is sure to part them again."""
+        is_parted = np.zeros(len(words.values) + 1, bool)
+        is_parted[_word_starts(words.values, self._punctuation)] = True
+        is_parted[words.offsets[::_WORDS_PER_RUN]] = False
+        ids = self._ask_library(
+            Ragged(words.values, words.offsets[~is_parted[words.offsets]])
+        ).values
+        ends = np.cumsum(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(ends, words.offsets, side="right")).to_arrow()
+
+    def _ask_library(self, texts: Ragged) -> Ragged:
+        strings, parts, lengths = texts.to_arrow().cast(pa.string()), [np.empty(0, "<u4")], []
+        for rows in slices(texts.lengths, _LIBRARY_BYTES):
+            batch = strings[rows].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids = [each.ids for each in encoded]
+            parts.append(np.fromiter(chain.from_iterable(ids), "<u4"))
+            lengths += map(len, ids)
+        return Ragged.of_lengths(np.concatenate(parts), lengths)
+
 
 def encode_batches(
     model: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
@@ -90,7 +122,9 @@ def _word_starts(data: np.ndarray, punctuation: bytes) -> np.ndarray:
     places = np.flatnonzero(_byte_set(b" \n" + punctuation)[data[2:-1]]) + 2
     byte, before = data[places], data[places - 1]
     is_gap = byte <= 32
-    maybe_space = (before <= 32) | ((before >= 128) & _byte_set(_WIDE_SPACE_MARKS)[data[places - 2]])
+    maybe_space = (before <= 32) | (
+        (before >= 128) & _byte_set(_WIDE_SPACE_MARKS)[data[places - 2]]
+    )
     starts = places[np.where(is_gap, ~maybe_space, is_letter[before])]
     lines = starts[data[starts] == ord("\n")] + 1
     return np.concatenate([starts, lines[is_letter[data[lines]]]])

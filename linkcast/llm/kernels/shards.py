@@ -20,7 +20,7 @@ from linkcast.llm.kernels.files import new_file, open_file
 from linkcast.llm.kernels.huffman import Code
 from linkcast.llm.kernels.ragged import Ragged, small_batches
 
-CODED = "doc_id long, n_tokens long, checkpoints binary, payload binary"
+CODED = "shard int, doc_id long, n_tokens long, checkpoints binary, payload binary"
 FRAMES = "shard int, file string, offset long, size long, n_docs long, n_tokens long, before long"
 DOCUMENTS = "doc_id long, start long, ids binary"
 
@@ -41,13 +41,23 @@ def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"id": used, "count": total[used]})
 
 
-def encode(code: Code, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``doc_id, ids`` into ``CODED`` rows."""
+def encode(
+    code: Code, cuts: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``doc_id, ids`` into ``CODED`` rows. Each of the ``cuts`` starts a new shard."""
     for batch in small_batches(batches, "ids", _SLICE_BYTES):
-        ids = Ragged.from_arrow(batch["ids"], "<u4")
+        ids, doc_ids = Ragged.from_arrow(batch["ids"], "<u4"), batch["doc_id"]
         payload, checkpoints = code.encode(ids)
-        columns = [batch["doc_id"], ids.lengths, checkpoints.to_arrow(), payload.to_arrow()]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "checkpoints", "payload"])
+        shard = np.searchsorted(cuts, pc.fill_null(doc_ids, 0).to_numpy(), side="right")
+        yield pa.record_batch(
+            {
+                "shard": pc.if_else(doc_ids.is_valid(), shard, 0).cast(pa.int32()),
+                "doc_id": doc_ids,
+                "n_tokens": ids.lengths,
+                "checkpoints": checkpoints.to_arrow(),
+                "payload": payload.to_arrow(),
+            }
+        )
 
 
 def write_shard(
@@ -127,4 +137,6 @@ def _decode_frame(code: Code, data: bytes, start: int, wanted: range) -> pa.Reco
         "start": firsts,
         "ids": Ragged.of_lengths(ids[skipped:], lasts - firsts).to_arrow(),
     }
-    return pa.record_batch(documents).filter((lasts > firsts) | ((n_tokens == 0) & (firsts == starts)))
+    return pa.record_batch(documents).filter(
+        (lasts > firsts) | ((n_tokens == 0) & (firsts == starts))
+    )

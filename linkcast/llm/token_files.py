@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkcast.llm.frames import id_cuts, id_range, store
+from linkcast.llm.frames import id_cuts, store
 from linkcast.llm.kernels import huffman, shards
 from linkcast.parallelism import task_count
 from linkcast.paths import any_path, literal, qualified
@@ -44,10 +44,9 @@ def write_token_files(
     code = huffman.Code(huffman.code_lengths(counts, max_bits), block_tokens)
 
     wanted = max(math.ceil(counts.sum() / shard_tokens), spark.sparkContext.defaultParallelism)
-    cuts = id_cuts(staged, wanted)
+    cuts = np.array(id_cuts(staged, wanted), np.int64)
     written = (
-        staged.mapInArrow(partial(shards.encode, code), shards.CODED)
-        .withColumn("shard", id_range(F.col("doc_id"), cuts))
+        staged.mapInArrow(partial(shards.encode, code, cuts), shards.CODED)
         .repartitionById(len(cuts) + 1, "shard")
         .sortWithinPartitions("doc_id", "payload", "n_tokens")
         .mapInArrow(partial(shards.write_shard, code, folder, frame_bytes), shards.FRAMES)

@@ -23,7 +23,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     model = docs.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(partial(bpe.encode_batches, model, end_id), "doc_id long, ids binary")
 
 
