@@ -20,6 +20,7 @@ from linkcast.plans import (
     issued_reports,
     link_folders,
     lstm_reports,
+    lstm_updates,
     request_jobs,
     series_reports,
 )
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     request_jobs,
     arima_reports,
     lstm_reports,
+    lstm_updates,
     series_reports,
     issued_reports,
     estimates,

@@ -18,3 +18,4 @@ class FileKind(NamedTuple):
 HISTORIES = FileKind("actual", "saved_histories")
 FORECASTS = FileKind("predict", "issued_forecasts")
 CAPACITIES = FileKind("capacity", "saved_capacities")
+KINDS = (HISTORIES, FORECASTS, CAPACITIES)

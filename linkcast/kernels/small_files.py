@@ -1,54 +1,160 @@
-"""Writing and reading many small text files from within a task, one file per row."""
+"""Writing, finding and reading the text files of a folder tree from within tasks.
+
+A ``place`` is the path of a link's folder below the tree's root.
+"""
 
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from io import BufferedReader
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+
+FIRST_PART = "part-00000"
+# Holds the link's true names, in a folder whose path had to escape or shorten them.
+NAMES_FILE = "@link"
+FOUND = "place string, names string, subfolder string, part string, size bigint"
+
+_BATCH_BYTES = 8 << 20
 
-_FILES_PER_BATCH = 32
+
+def write_drafts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Put each row's ``text`` in a new file in ``folder``, and name that ``draft`` in its place."""
+    file_system, base = _open(folder)
+    for batch in batches:
+        file_system.create_dir(base)
+        names = [uuid.uuid4().hex for _ in range(len(batch))]
+        for name, text in zip(names, batch["text"], strict=True):
+            _write(file_system, f"{base}/{name}", [text.as_buffer()])
+        drafts = pa.array([f"{folder}/{name}" for name in names], pa.string())
+        yield batch.drop_columns("text").append_column("draft", drafts)
 
 
 def write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``text`` to its ``path`` below ``root``, and pass the other columns on."""
+    """Make each row's ``text``, or its ``drafts`` joined, the whole content of its ``subfolder``.
+
+    A row with neither makes no new file, and empties an earlier one. Adds each file's ``size``.
+    """
     file_system, base = _open(root)
     for batch in batches:
-        for path, text in zip(batch["path"].to_pylist(), batch["text"], strict=True):
-            _write_once(file_system, f"{base}/{path}", text.as_buffer().to_pybytes())
-        yield batch.drop_columns("text")
+        sizes = []
+        for row in batch.select(["place", "names", "subfolder", "text", "drafts"]).to_pylist():
+            folder = f"{base}/{row['place']}/{row['subfolder']}"
+            earlier = [each.base_name for each in _list(file_system, folder) if each.size]
+            earlier = [name for name in earlier if name.removeprefix(".").startswith("part-")]
+            pieces = map(_read, row["drafts"]) if row["drafts"] else [(row["text"] or "").encode()]
+            if not (earlier or row["drafts"] or row["text"] is not None):
+                sizes.append(None)
+                continue
+            file_system.create_dir(folder)
+            names_path = f"{base}/{row['place']}/{NAMES_FILE}"
+            if row["names"] and not file_system.get_file_info(names_path).is_file:
+                _write(file_system, names_path, [row["names"].encode()])
+            sizes.append(_write(file_system, f"{folder}/{FIRST_PART}", pieces))
+            # Further parts and checksums belong to the text that was just replaced.
+            for name in set(earlier) - {FIRST_PART}:
+                _write(file_system, f"{folder}/{name}", [])
+        kept = batch.drop_columns(["names", "text", "drafts"])
+        yield kept.append_column("size", pa.array(sizes, pa.int64()))
+
+
+def descend(
+    batches: Iterator[pa.RecordBatch], root: str, subfolders: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Turn each ``place`` that is to be searched in ``depth`` into itself and its children."""
+    file_system, base = _open(root)
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            entries = _list(file_system, f"{base}/{row['place']}") if row["depth"] else []
+            children = {each.base_name for each in entries if not each.is_file} - set(subfolders)
+            rows.append(row | {"depth": False})
+            rows += ({"place": posixpath.join(row["place"], n), "depth": True} for n in children)
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def find_files(
+    batches: Iterator[pa.RecordBatch], root: str, subfolders: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The part files ``FOUND`` in each ``place`` and, with ``depth``, in all places below it."""
+    file_system, base = _open(root)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        entries = _list(file_system, posixpath.join(base, row["place"]), row["depth"])
+        if not row["depth"]:
+            inner = [each for each in entries if each.base_name in subfolders and not each.is_file]
+            entries += (file for each in inner for file in _list(file_system, each.path))
+        named = (each.path for each in entries if each.is_file and each.base_name == NAMES_FILE)
+        names = {posixpath.dirname(path): _range(file_system, path).decode() for path in named}
+        found = []
+        for each in entries:
+            place, subfolder = posixpath.split(posixpath.dirname(each.path))
+            if each.is_file and subfolder in subfolders and each.base_name.startswith("part-"):
+                link = {"place": place[len(base) + 1 :], "names": names.get(place, "")}
+                found.append(
+                    link | {"subfolder": subfolder, "part": each.base_name, "size": each.size}
+                )
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def count_lines(paths: pa.Array, starts: pa.Array, root: str, size: int) -> pa.Array:
+    """The lines that begin in ``size`` bytes from each start; 0 where the path is null."""
+    file_system, base = _open(root)
+    ranges = zip(paths.to_pylist(), starts.to_pylist(), strict=True)
+    texts = (path and _range(file_system, f"{base}/{path}", start, size) for path, start in ranges)
+    return pa.array([text.count(b"\n") if text else 0 for text in texts], pa.int64())
 
 
-def read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Add to each row the ``text`` of the file at its ``path`` below ``root``."""
+def read_ranges(
+    batches: Iterator[pa.RecordBatch], root: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """Add as ``text`` the lines that begin in ``size`` bytes from ``start`` of each ``path``."""
     file_system, base = _open(root)
     for batch in batches:
-        for start in range(0, len(batch), _FILES_PER_BATCH):
-            files = batch.slice(start, _FILES_PER_BATCH)
-            texts = [_read(file_system, f"{base}/{path}") for path in files["path"].to_pylist()]
-            yield files.append_column("text", pa.array(texts, pa.string()))
-
-
-def _write_once(file_system: FileSystem, path: str, content: bytes) -> None:
-    """A file gets its name only when it is whole, so a repeated task finds it done or absent."""
-    if file_system.get_file_info(path).is_file:
-        if _read(file_system, path) != content:
-            raise FileExistsError(f"{path} already exists with other content")
-        return
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as stream:
-        stream.write(content)
-    file_system.move(draft, path)
-
-
-def _read(file_system: FileSystem, path: str) -> bytes:
+        texts, held = [], 0
+        for done, row in enumerate(batch.select(["path", "start"]).to_pylist(), 1):
+            text = _range(file_system, f"{base}/{row['path']}", row["start"], size)
+            texts.append(text.decode("utf-8-sig", errors="replace").replace("\r\n", "\n"))
+            held += len(text)
+            if held >= _BATCH_BYTES or done == len(batch):
+                yield batch[done - len(texts) : done].append_column("text", pa.array(texts))
+                texts, held = [], 0
+
+
+def _range(file_system: FileSystem, path: str, start: int = 0, size: int = 1) -> bytes:
+    """The whole lines that begin in a range of bytes, each closed by a line break."""
+    with file_system.open_input_file(path) as source:
+        file, end = BufferedReader(source), min(start + size, source.size())
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        text = file.read(max(end - file.tell(), 0))
+        if text and not text.endswith(b"\n"):
+            text += file.readline().removesuffix(b"\n") + b"\n"
+        return text
+
+
+def _write(file_system: FileSystem, path: str, pieces: Iterable[bytes]) -> int:
+    """A file gets its name only when it is whole, so a reader sees the old text or the new."""
+    hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(hidden) as stream:
+        size = sum(map(stream.write, pieces))
+    file_system.move(hidden, path)
+    return size
+
+
+def _read(uri: str) -> bytes:
+    file_system, path = _open(uri)
     with file_system.open_input_file(path) as file:
         return file.read()
 
 
+def _list(file_system: FileSystem, folder: str, recursive: bool = False) -> list[FileInfo]:
+    return file_system.get_file_info(FileSelector(folder.rstrip("/"), True, recursive))
+
+
 def _open(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", root), safe=":/@"))

@@ -9,6 +9,8 @@ LINK = ("phub", "cmts", "macdomain")
 DIRECTED_LINK = ("direction", *LINK)
 LABELLED_LINK = ("cbu", *LINK)
 FOLDER = ("folder",)
+# The label of outputs that were made for no business unit in particular.
+ANY_UNIT = "all"
 
 DOWNSTREAM = "downstream"
 DIRECTIONS = (DOWNSTREAM, "upstream")

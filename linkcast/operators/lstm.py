@@ -22,6 +22,13 @@ from linkcast.kernels.lstm import LstmSettings
 from linkcast.operators import series, windows
 
 DEFAULT_HORIZON = 100
+MODES = ("feedback", "replay")
+
+
+def check_mode(mode: str) -> None:
+    """Refuse a mode that isn't one of :data:`MODES`."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
 
 
 def sample_count(look_back: Column | int = LstmSettings.look_back) -> Column:
@@ -47,6 +54,22 @@ def fit_trainable(
     return fit(prepared.where(sample_count(settings.look_back) > 0), horizon, settings)
 
 
+def forecast(
+    prepared: DataFrame, horizon: int, mode: str, settings: LstmSettings = LstmSettings()
+) -> DataFrame:
+    """As :func:`fit`, with ``forecasts`` by ``feedback`` or by ``replay``.
+
+    A replay is the one-step predictions for the samples in the window's first ``horizon`` rows.
+    """
+    check_mode(mode)
+    series.check_horizon(horizon)
+    if mode == "feedback":
+        return fit(prepared, horizon, settings)
+    last = F.least(series.length(), F.lit(horizon)) - 1
+    replayed = between("predictions", settings.look_back + 1, last)
+    return fit(prepared, settings=settings).withColumn("forecasts", replayed)
+
+
 def fit_chosen(
     prepared: DataFrame, horizon: int, options: Sequence[LstmSettings], choice: Column
 ) -> DataFrame:

@@ -57,6 +57,16 @@ def daily_totals(readings: DataFrame, keys: Sequence[str] = LINK) -> DataFrame:
     )
 
 
+def merged_totals(totals: DataFrame, *others: Column) -> DataFrame:
+    """Several :func:`daily_totals` of a link and day as one, with any ``others`` aggregates."""
+    return totals.groupBy(*LINK, "day").agg(
+        *(F.sum(name).alias(name) for name in ("n_readings", "total")),
+        F.min("lowest").alias("lowest"),
+        *(F.max(name).alias(name) for name in ("highest", "capacity")),
+        *others,
+    )
+
+
 def with_average_and_peak(totals: DataFrame, floor: float | None = 0.0) -> DataFrame:
     """Add the day's ``average`` traffic and its ``peak``, which is at least ``floor``.
 

@@ -1,20 +1,23 @@
 """From the lines of saved files to typed histories, forecasts and thresholds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkcast.functions.projection import evaluated_once
 from linkcast.functions.text import finite, parse_date, parse_decimal
+from linkcast.links import FOLDER
 
 
 def parse_history_lines(lines: DataFrame) -> DataFrame:
-    """``folder``, ``line_no``, ``day`` and ``value`` of ``date,number`` lines.
+    """Put ``day`` and ``value`` in the place of each ``date,number`` line.
 
     Every line keeps its row; see :func:`is_dated_value`.
     """
     first, second = F.get("fields", 0), F.get("fields", 1)
     parsed = evaluated_once(day=parse_date(first), value=parse_decimal(second))
-    return _with_finite_value(_split(lines).select("folder", "line_no", parsed))
+    return _with_finite_value(_split(lines).select(*lines.drop("line").columns, parsed))
 
 
 def parse_forecast_lines(lines: DataFrame) -> DataFrame:
@@ -29,7 +32,7 @@ def parse_forecast_lines(lines: DataFrame) -> DataFrame:
         day=parse_date(F.when(date_first, first).otherwise(second)),
         value=parse_decimal(F.when(date_first, second).otherwise(first)),
     )
-    return _with_finite_value(_split(lines).select("folder", "line_no", parsed))
+    return _with_finite_value(_split(lines).select(*lines.drop("line").columns, parsed))
 
 
 def is_dated_value() -> Column:
@@ -43,19 +46,19 @@ def history_by_day(lines: DataFrame) -> DataFrame:
     return values.groupBy("folder", "day").agg(F.max("value").alias("value"))
 
 
-def last_forecast_per_day(parsed: DataFrame) -> DataFrame:
+def last_forecast_per_day(parsed: DataFrame, keys: Sequence[str] = FOLDER) -> DataFrame:
     """The ``forecast`` and ``model`` of each folder and day. Of repeats, the last line wins."""
     from_lstm = F.max_by(F.col("model") == "LSTM", "line_no")
-    return parsed.groupBy("folder", "day").agg(
+    return parsed.groupBy(*keys, "day").agg(
         F.max_by("value", "line_no").alias("forecast"),
         F.when(from_lstm, "LSTM").otherwise("ARIMA").alias("model"),
     )
 
 
-def saved_thresholds(lines: DataFrame) -> DataFrame:
+def saved_thresholds(lines: DataFrame, keys: Sequence[str] = FOLDER) -> DataFrame:
     """Each folder's ``threshold``: the first line of its file if that is a finite number."""
     threshold = finite(parse_decimal(F.col("line")))
-    return lines.where(F.col("line_no") == 1).select("folder", threshold.alias("threshold"))
+    return lines.where(F.col("line_no") == 1).select(*keys, threshold.alias("threshold"))
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -28,12 +28,17 @@ def sort_across_tasks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``pos``, the row's number from 1 within its series, without one task per series.
+    """Add ``pos``, the row's number from 1 within its series, without one task per series."""
+    ranged = sort_across_tasks(rows, [*keys, *order])
+    return number_in_ranges(ranged.withColumn("serial", F.monotonically_increasing_id()), keys)
+
+
+def number_in_ranges(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn ``place``, a range, and ``serial``, which counts a series' rows in it, into ``pos``.
 
     Ranges number their own rows. Only their sizes meet in a window, to give each an offset.
     """
-    ranged = sort_across_tasks(rows, [*keys, *order])
-    numbered = materialize(ranged.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = materialize(ranged)
     last_pos = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("place"))
     offsets = (
         numbered.groupBy(*keys, "place")
@@ -41,7 +46,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         .select(*keys, "place", (last_pos - F.col("last_serial")).alias("offset"))
     )
     pos = F.col("serial") + F.col("offset")
-    return numbered.join(offsets, [*keys, "place"]).select(*rows.columns, pos.alias("pos"))
+    columns = ranged.drop("place", "serial").columns
+    return numbered.join(offsets, [*keys, "place"]).select(*columns, pos.alias("pos"))
 
 
 def join_salted(

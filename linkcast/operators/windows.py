@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from linkcast.functions.arrays import between
 from linkcast.functions.projection import evaluated_once
 from linkcast.functions.scaling import scale
+from linkcast.links import FOLDER
 from linkcast.operators import series
 from linkcast.operators.saved_lines import is_dated_value, parse_history_lines
 from linkcast.parallelism import task_count
 
-# Over five years of daily lines, which is more than an ordinary file has.
-_ORDINARY_LINES = 2000
-# Lines beyond those are narrowed in runs of 2^16, and then 2^9 such runs at a time.
+# Saved lines are narrowed in runs of 2^16, and then 2^9 such runs at a time.
 _RUN_BITS = (16, 9)
 
 # The first and last position of each segment, by name.
@@ -68,31 +67,37 @@ def from_readings(
     return from_series(series.from_points(recent), settings)
 
 
-def from_saved_lines(lines: DataFrame, settings: WindowSettings = WindowSettings()) -> DataFrame:
+def from_saved_lines(
+    lines: DataFrame, settings: WindowSettings = WindowSettings(), keys: Sequence[str] = FOLDER
+) -> DataFrame:
     """One window per folder of saved history lines; it is empty if too few lines are usable.
 
     Trimming goes by line number and the window by date, as saved files are often out of order.
-    A file may be of any length, so only its early lines are gathered as they are. Later lines
-    are first narrowed to those that can still matter; for ordinary files, that scan finds nothing.
+    A file may be of any length, so each run of its lines is narrowed to those that can still
+    matter before it meets the others. An ordinary file is one run, and one row from then on.
     """
-    line = F.when(is_dated_value(), F.struct("line_no", "day", "value")).alias("line")
-    parsed = parse_history_lines(lines).select("folder", "line_no", line)
-    is_early = F.col("line_no").between(0, _ORDINARY_LINES)
+    gathered = F.collect_list(F.when(is_dated_value(), F.struct("line_no", "day", "value")))
+    runs = parse_history_lines(lines).withColumn("run", F.col("line_no"))
+    for bits in _RUN_BITS:
+        runs = (
+            runs.groupBy(*keys, F.shiftright("run", bits).alias("run"))
+            .agg(F.sort_array(gathered).alias("lines"))
+            .withColumn("lines", _narrowed(settings))
+        )
+        gathered = F.flatten(F.collect_list("lines"))
     packed = (
-        parsed.where(is_early)
-        .select("folder", "line")
-        .unionByName(_narrow_in_runs(parsed.where(~is_early), settings))
-        .repartition(task_count(lines.sparkSession), "folder")
-        .groupBy("folder")
-        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
-        .select("folder", evaluated_once(points=_inner_by_date(settings)))
+        runs.repartition(task_count(lines.sparkSession), *keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(gathered).alias("lines"))
+        .select(*keys, evaluated_once(points=_inner_by_date(settings)))
     )
     return _prepare(series.from_points(packed), settings)
 
 
 def truncate_values(packed: DataFrame) -> DataFrame:
-    """Cut every value to a whole number, towards zero."""
-    return packed.withColumn("values", F.transform("values", lambda value: value - value % 1))
+    """Cut every value to a whole number, towards zero. ``exact_values`` keeps them as they were."""
+    whole = F.transform("values", lambda value: value - value % 1)
+    return packed.withColumns({"exact_values": F.col("values"), "values": whole})
 
 
 def split_backtest(packed: DataFrame, train_share: float = WindowSettings.train_share) -> DataFrame:
@@ -167,11 +172,8 @@ def _prepare(trimmed: DataFrame, settings: WindowSettings) -> DataFrame:
     return minmax_scale(kept, settings.scale_on)
 
 
-def _narrow_in_runs(parsed: DataFrame, settings: WindowSettings) -> DataFrame:
-    """Of each run of lines, keep those that trimming may yet hit and the latest of the others.
-
-    What is left of neighbouring runs is merged and narrowed again.
-    """
+def _narrowed(settings: WindowSettings) -> Column:
+    """Of a long run of ``lines``, those that trimming may yet hit and the latest of the others."""
     (head, tail), size = settings.trim, F.size("lines")
     latest = F.slice(_inner_by_date(settings), -settings.keep, settings.keep)
     narrowed = F.concat(
@@ -179,16 +181,7 @@ def _narrow_in_runs(parsed: DataFrame, settings: WindowSettings) -> DataFrame:
         F.transform(latest, lambda line: _reordered(line, "line_no", "day", "value")),
         F.slice("lines", size - tail + 1, tail),
     )
-    kept = F.when(size > head + settings.keep + tail, narrowed).otherwise(F.col("lines"))
-
-    runs = parsed.withColumnRenamed("line_no", "run")
-    for bits in _RUN_BITS:
-        runs = (
-            runs.groupBy("folder", F.shiftright("run", bits).alias("run"))
-            .agg(F.sort_array(F.collect_list("line")).alias("lines"))
-            .select("folder", "run", F.explode_outer(kept).alias("line"))
-        )
-    return runs.drop("run")
+    return F.when(size > 4 * (head + settings.keep + tail), narrowed).otherwise(F.col("lines"))
 
 
 def _inner_by_date(settings: WindowSettings) -> Column:

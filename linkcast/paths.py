@@ -1,7 +1,9 @@
 """Listing and naming paths on any file system that Spark can read."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,29 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
+    hadoop_path, file_system = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    hadoop_path, file_system = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file. Unless told to ``overwrite``, it must be new, and appears only whole."""
+    target, file_system = _resolve(spark, path)
+    draft = target if overwrite else target.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, overwrite)) as stream:
+        stream.write(text.encode())
+    if not overwrite and (file_system.exists(target) or not file_system.rename(draft, target)):
+        raise FileExistsError(f"{path} already exists")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder and any that are missing above it."""
     hadoop_path, file_system = _resolve(spark, path)
@@ -39,5 +64,5 @@ def _glob(spark: SparkSession, pattern: str) -> Sequence:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())

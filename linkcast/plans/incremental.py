@@ -87,9 +87,8 @@ def refresh_changed_forecasts(
 
 def refresh_forecasts(readings: DataFrame, load_no: int, root: str, horizon: int) -> None:
     """Add a load to the roll-up under ``root``, and replace the forecasts of its links."""
-    rollup = RollupStore(readings.sparkSession, root)
-    rollup.load(readings, load_no)
-    models = arima.fit(series.pack(rollup.links_changed_since(load_no), LINK, "peak"))
+    daily = RollupStore(readings.sparkSession, root).load_and_reread(readings, load_no)
+    models = arima.fit(series.pack(daily, LINK, "peak"))
     refitted = models.where(arima.is_fitted()).select(
         *LINK,
         F.lit(load_no).cast("bigint").alias("load_no"),
@@ -116,6 +115,7 @@ def extend_saved_histories(
 
     One row per folder and day. A measured peak wins over a saved value, and ``action`` tells
     whether the day was ``kept``, ``inserted`` or ``replaced``. Links without a folder are left out.
+    Days that earlier runs merged into ``output`` stay; one measured twice keeps its higher peak.
     """
     lines = read_saved_lines(spark, data_dir, HISTORIES)
     folders = lines.select("folder").distinct().select("folder", *folder_names(F.col("folder")))
@@ -133,10 +133,17 @@ def extend_saved_histories(
     )
     schema = "folder string, day date, value double, action string"
     table = BucketedTable(spark, output or new_folder(spark, "extended"), schema, FOLDER)
-    table.replace(merged, then_by=["day"])
+    table.merge(merged, _best_of_each_day, then_by=["day"])
     return table.read()
 
 
+def _best_of_each_day(stored: DataFrame, new: DataFrame) -> DataFrame:
+    peak = F.when(F.col("action") != "kept", F.col("value"))
+    both = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    best = F.max_by(F.struct("value", "action"), F.struct(peak, "is_new")).alias("best")
+    return both.groupBy("folder", "day").agg(best).select("folder", "day", "best.*")
+
+
 def _two_loads(delivered: DataFrame, cutoff: str) -> list[tuple[int, DataFrame]]:
     readings = usable_readings(delivered)
     is_early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")

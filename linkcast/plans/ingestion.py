@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES, FileKind
-from linkcast.functions.text import folder_names
+from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
+from linkcast.links import FOLDER, LABELLED_LINK
 from linkcast.operators import export_lines, saved_lines
 from linkcast.sinks.parquet import write_table
 from linkcast.sources.exports import read_export_header, read_export_lines
-from linkcast.sources.saved import read_saved_lines
+from linkcast.sources.saved import SavedFiles
 from linkcast.workspace import new_folder
 
 
@@ -40,39 +40,40 @@ def audit_export_files(spark: SparkSession, source: str) -> DataFrame:
     One row per file, with its lines counted by verdict. ``n_repeated`` counts ok lines whose
     exact text stands earlier in this file or one before it; they would count twice in a roll-up.
     """
-    classified, verdict = _classified_exports(spark, source), F.col("verdict")
-    counts = classified.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(verdict == each).alias(f"n_{each}") for each in export_lines.VERDICTS),
-        F.min(F.when(export_lines.is_bad(), F.col("line_no"))).alias("first_bad_line"),
-    )
-    originals = (
-        classified.where(export_lines.is_ok())
-        .groupBy("line")
-        .agg(F.min("file_name").alias("file_name"))
+    counts = {"n_lines": F.count("*")} | {
+        f"n_{each}": F.count_if(F.col("verdict") == each) for each in export_lines.VERDICTS
+    }
+    # An ok line is known by its digest. The other lines of a file make one group.
+    text = F.when(export_lines.is_ok(), F.unhex(F.md5("line")))
+    group = F.coalesce(text, F.unhex(F.sha1("file_name"))).alias("group")
+    is_first = F.row_number().over(Window.partitionBy("group").orderBy("file_name")) == 1
+    return (
+        _classified_exports(spark, source)
+        .groupBy("file_name", group)
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.min(F.when(export_lines.is_bad(), F.col("line_no"))).alias("first_bad_line"),
+        )
+        .withColumn("is_original", is_first & (F.col("n_ok") > 0))
         .groupBy("file_name")
-        .agg(F.count("*").alias("n_original"))
-    )
-    return counts.join(originals, "file_name", "left").select(
-        *counts.drop("first_bad_line").columns,
-        (F.col("n_ok") - F.zeroifnull("n_original")).alias("n_repeated"),
-        "first_bad_line",
-        F.col("first_bad_line").isNull().alias("passes_strict"),
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            (F.sum("n_ok") - F.count_if("is_original")).alias("n_repeated"),
+            F.min("first_bad_line").alias("first_bad_line"),
+        )
+        .withColumn("passes_strict", F.col("first_bad_line").isNull())
     )
 
 
 def load_saved_outputs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the history, forecast and threshold files of earlier runs into one typed Parquet table.
 
-    ``source`` is a data folder with their tables, or the root of their folder tree. One row per
-    valid line; ``dataset`` is ``actual``, ``predict`` or ``capacity``.
+    ``source`` holds them as tables, a folder tree or a job's output. One row per valid line;
+    ``dataset`` is ``actual``, ``predict`` or ``capacity``.
     """
-
-    def lines(kind: FileKind) -> DataFrame:
-        return read_saved_lines(spark, source, kind)
-
-    is_valid = saved_lines.is_dated_value()
-    thresholds = saved_lines.saved_thresholds(lines(CAPACITIES)).dropna(subset="threshold")
+    lines, is_valid = SavedFiles(spark, source).lines, saved_lines.is_dated_value()
+    thresholds = saved_lines.saved_thresholds(lines(CAPACITIES), (*FOLDER, *LABELLED_LINK))
+    thresholds = thresholds.dropna(subset="threshold")
     by_kind = {
         HISTORIES: saved_lines.parse_history_lines(lines(HISTORIES)).where(is_valid),
         FORECASTS: saved_lines.parse_forecast_lines(lines(FORECASTS)).where(is_valid),
@@ -81,9 +82,7 @@ def load_saved_outputs(spark: SparkSession, source: str, output: str | None = No
     typed = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         (rows.withColumn("dataset", F.lit(kind.name)) for kind, rows in by_kind.items()),
-    ).select(
-        "dataset", "folder", "line_no", *folder_names(F.col("folder")), "model", "day", "value"
-    )
+    ).select("dataset", "folder", "line_no", *LABELLED_LINK, "model", "day", "value")
     return write_table(typed, output or new_folder(spark, "saved-outputs"))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkcast.file_kinds import HISTORIES
-from linkcast.links import DIRECTED_LINK, LINK
+from linkcast.links import DIRECTED_LINK, LINK, Link
 from linkcast.operators import rollup, series, windows
 from linkcast.operators.windows import WindowSettings
-from linkcast.sources.saved import read_saved_lines
+from linkcast.sources.saved import SavedFiles
 from linkcast.sources.tables import read_both_directions, read_readings
 
 
@@ -27,7 +27,11 @@ def link_peaks(spark: SparkSession, data_dir: str, direction: str) -> DataFrame:
 
 
 def saved_windows(
-    spark: SparkSession, source: str, settings: WindowSettings = WindowSettings()
+    spark: SparkSession,
+    source: str,
+    settings: WindowSettings = WindowSettings(),
+    link: Link | None = None,
+    cbu: str | None = None,
 ) -> DataFrame:
-    """One LSTM window per saved history, from their table or their folder tree."""
-    return windows.from_saved_lines(read_saved_lines(spark, source, HISTORIES), settings)
+    """One LSTM window per history of the :class:`SavedFiles`."""
+    return windows.from_saved_lines(SavedFiles(spark, source, link, cbu).lines(HISTORIES), settings)

@@ -1,18 +1,17 @@
 """Reports on the forecasts that earlier runs published, and on how they turned out.
 
-``source`` holds the saved files as tables or as a folder tree. Reports that also need the
-readings take a data folder, and ``saved`` if the files lie elsewhere.
+``source`` holds the saved files as tables, a folder tree or a job's output. Reports that also need
+the readings take a data folder, and ``saved`` if the files lie elsewhere.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES
-from linkcast.functions.text import folder_names
-from linkcast.links import DOWNSTREAM, LINK
+from linkcast.links import DOWNSTREAM, FOLDER, LINK
 from linkcast.operators import saved_lines
 from linkcast.plans.inputs import link_daily
-from linkcast.sources.saved import read_saved_lines
+from linkcast.sources.saved import SavedFiles, read_saved_lines
 
 
 def issued_forecast_breach(spark: SparkSession, source: str) -> DataFrame:
@@ -107,8 +106,9 @@ def saved_chart_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _forecasts(spark: SparkSession, source: str) -> DataFrame:
-    lines = saved_lines.parse_forecast_lines(read_saved_lines(spark, source, FORECASTS))
-    return saved_lines.last_forecast_per_day(lines.where(saved_lines.is_dated_value()))
+    lines = saved_lines.parse_forecast_lines(SavedFiles(spark, source).lines(FORECASTS))
+    usable = lines.where(saved_lines.is_dated_value())
+    return saved_lines.last_forecast_per_day(usable, (*FOLDER, *LINK))
 
 
 def _thresholds(spark: SparkSession, source: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _thresholds(spark: SparkSession, source: str) -> DataFrame:
 
 def _with_measured_peak(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     peaks = daily.select(*LINK, "day", "peak")
-    return forecasts.select("*", *folder_names(F.col("folder"))).join(peaks, [*LINK, "day"])
+    return forecasts.join(peaks, [*LINK, "day"])
 
 
 def _is_above(name: str) -> Column:

@@ -1,8 +1,8 @@
 """LSTM models of the saved histories: their inputs, training, forecasts and quality.
 
-``source`` is a data folder with a ``saved_histories`` table, or the root of the histories' folder
-tree. Each history becomes a window as :class:`WindowSettings` describes. A window needs five values
-to train a network, and reports on trained networks leave shorter ones out.
+``source`` is a data folder with a ``saved_histories`` table, the root of a folder tree, or an
+export job's output. Each history becomes a window as :class:`WindowSettings` describes. A window
+needs five values to train a network, and reports on trained networks leave shorter ones out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linkcast.file_kinds import CAPACITIES
 from linkcast.functions import arrays
 from linkcast.functions.scaling import scale, spread
-from linkcast.links import FOLDER
+from linkcast.links import FOLDER, Link
 from linkcast.operators import arima, breach, lstm, model_search, series, windows
 from linkcast.operators.lstm import DEFAULT_HORIZON, LstmSettings
 from linkcast.operators.saved_lines import saved_thresholds
@@ -31,16 +31,18 @@ def lstm_forecast_job(
     horizon: int = DEFAULT_HORIZON,
     window: WindowSettings = WindowSettings(),
     network: LstmSettings = LstmSettings(),
+    link: Link | None = None,
+    cbu: str | None = None,
 ) -> DataFrame:
     """Train an LSTM on each saved history and publish a forecast that feeds its own output back.
 
     One row per folder and step, with the weights on step 1. The files under ``output`` replace
-    each folder's earlier forecast.
+    each folder's earlier forecast, or withdraw it if the history is now too short. ``link`` and
+    ``cbu`` choose the folders.
     """
-    models = lstm.fit_trainable(saved_windows(spark, source, window), horizon, network)
-    kept = materialize(models.select("folder", "last_day", "forecasts", "weights"))
-    steps = series.forecast_rows(kept)
-    _publish(steps, output or new_folder(spark, "lstm"))
+    prepared = saved_windows(spark, source, window, link, cbu)
+    models = lstm.forecast(prepared, horizon, "feedback", network)
+    steps = _publish(models, output or new_folder(spark, "lstm"))
     return steps.select("folder", "step", "day", "forecast", _weights_where(F.col("step") == 1))
 
 
@@ -51,6 +53,8 @@ def lstm_replay_job(
     horizon: int = DEFAULT_HORIZON,
     window: WindowSettings = WindowSettings(),
     network: LstmSettings = LstmSettings(),
+    link: Link | None = None,
+    cbu: str | None = None,
 ) -> DataFrame:
     """Train an LSTM on each saved history and publish a replay of its window under future dates.
 
@@ -58,19 +62,12 @@ def lstm_replay_job(
     the future looks if that stretch repeats; ``lstm_forecast_job`` makes a true forecast. One row
     per folder and step, two steps fewer than rows replayed.
     """
-    series.check_horizon(horizon)
-    models = materialize(lstm.fit_trainable(saved_windows(spark, source, window), settings=network))
-    step = F.col("pos") - network.look_back
-    steps = lstm.predict_samples(models, windows.replay(horizon), network.look_back).select(
-        "folder",
-        step.alias("step"),
-        F.date_add(series.last_day(), step).alias("day"),
-        F.col("previous").alias("input_value"),
-        F.col("prediction").alias("forecast"),
-        _weights_where(step == 1),
-    )
-    _publish(steps, output or new_folder(spark, "lstm-replay"))
-    return steps
+    prepared = saved_windows(spark, source, window, link, cbu)
+    models = lstm.forecast(prepared, horizon, "replay", network)
+    steps = _publish(models, output or new_folder(spark, "lstm-replay"), "values")
+    previous = F.get("values", F.col("step") + network.look_back - 2).alias("input_value")
+    weights = _weights_where(F.col("step") == 1)
+    return steps.select("folder", "step", "day", previous, "forecast", weights)
 
 
 def lstm_input_windows(spark: SparkSession, source: str) -> DataFrame:
@@ -282,6 +279,10 @@ def _weights_where(condition: Column) -> Column:
     return F.when(condition, F.col("weights")).alias("weights")
 
 
-def _publish(steps: DataFrame, output: str) -> None:
-    forecasts = SeriesFiles(steps.sparkSession, output, FOLDER).lstm_forecasts()
-    forecasts.replace(steps.select("folder", "day", "forecast"), then_by=["day"])
+def _publish(models: DataFrame, output: str, *carried: str) -> DataFrame:
+    """Write the forecasts of all windows, trained or not, and return them step by step."""
+    kept = materialize(models.select("folder", "last_day", "forecasts", "weights", *carried))
+    steps = series.forecast_rows(kept)
+    forecasts = SeriesFiles(models.sparkSession, output, FOLDER).lstm_forecasts()
+    forecasts.replace(steps.select("folder", "day", "forecast"), then_by=["day"], scope=kept)
+    return steps

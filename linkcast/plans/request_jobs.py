@@ -1,20 +1,22 @@
 """Running a whole table of forecast requests at once, each with its own link and settings."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.file_kinds import HISTORIES
 from linkcast.links import LABELLED_LINK, LINK
-from linkcast.operators import arima, lstm, series
+from linkcast.operators import arima, export_lines, lstm, series
 from linkcast.operators.forecast import READING_ORDER
 from linkcast.operators.histories import build_histories
-from linkcast.operators.rollup import daily_rollup
+from linkcast.operators.rollup import daily_totals, merged_totals, with_average_and_peak
 from linkcast.operators.skew import join_salted
 from linkcast.parallelism import run_together
 from linkcast.plans.export_run import ExportRun
 from linkcast.plans.link_folders import add_lstm_forecasts
 from linkcast.sinks import link_files
-from linkcast.sinks.folder_tree import FolderTree
+from linkcast.sinks.folder_tree import REQUESTS_FOLDER, FolderTree
+from linkcast.sinks.link_files import LINES_PER_DRAFT, file_rows
 from linkcast.sinks.stored_table import BucketedTable
 from linkcast.sources.tables import read_table
 from linkcast.workspace import materialize, new_folder
@@ -24,8 +26,30 @@ _VARIANT = [*LINK, "base", "trend"]
 _LEVELS = ("request_id", *LABELLED_LINK)
 # Each request gets a copy of a whole history, so few of them make a large group.
 _REQUESTS_PER_SALT = 200
-# A forecast is one array and one text in one row. Far beyond this it would fail the whole batch.
-_MAX_HORIZON = 10_000_000
+_MAX_BROADCAST_LINKS = 200_000
+# The doubles that fit in one of Spark's cells, which hold under 2 GB.
+_CELL_VALUES = 250_000_000
+
+
+@dataclass(frozen=True, kw_only=True)
+class RequestedExports(ExportRun):
+    """A pass over the exports that keeps only the ``links`` which somebody asked for.
+
+    ``accepted`` has their daily totals or, where a link ``wants_readings``, a row for each reading.
+    """
+
+    links: DataFrame
+
+    def _reduced(self, classified: DataFrame) -> DataFrame:
+        links = materialize(self.links)
+        if links.count() <= _MAX_BROADCAST_LINKS:
+            links = F.broadcast(links)
+        rows = export_lines.with_rejects(classified, F.xxhash64("file_name", "line_no").alias("at"))
+        apart = {name: F.when(F.col("wants_readings"), F.col(name)) for name in ("ts", "at")}
+        wanted = rows.join(links, list(LINK), "left").where(
+            F.col("wants_readings").isNotNull() | F.col("reject").isNotNull()
+        )
+        return daily_totals(wanted.withColumns(apart), [*export_lines.KEYS_WITH_REJECT, *apart])
 
 
 def run_forecast_requests(
@@ -47,24 +71,25 @@ def run_lstm_requests(
     output: str | None = None,
     exports: str | None = None,
     horizon: int = lstm.DEFAULT_HORIZON,
+    mode: str = "feedback",
 ) -> DataFrame:
     """Take the LSTM requests all the way: write their histories, train on those files, forecast.
 
-    Each forecast file goes beside the history that it came from. One row per trained request and
-    step.
+    Each forecast file goes beside the history that it came from. ``mode`` is ``feedback`` or
+    ``replay``. One row per trained request and step.
     """
+    lstm.check_mode(mode)
     requests = read_table(spark, data_dir, "forecast_requests").where(F.col("model") == "LSTM")
     output = output or new_folder(spark, "lstm-requests")
-    serve_requests(requests, exports or data_dir, output)
-    tree = request_tree(spark, output)
-    own = requests.select(F.col("request_id").cast("string"))
-    steps = add_lstm_forecasts(tree, tree.files(HISTORIES).join(own, "request_id"), horizon)
+    _, written = _serve(requests, exports or data_dir, output, LINES_PER_DRAFT)
+    models, _ = add_lstm_forecasts(request_tree(spark, output), written, horizon, mode)
+    steps = series.forecast_rows(models).select(*_LEVELS, "step", "day", "forecast")
     return steps.withColumn("request_id", F.col("request_id").cast("bigint"))
 
 
 def request_tree(spark: SparkSession, output: str) -> FolderTree:
     """The files of served requests, in ``output/requests/request_id/cbu/phub/cmts/macdomain``."""
-    return FolderTree(spark, f"{output}/requests", _LEVELS)
+    return FolderTree(spark, f"{output}/{REQUESTS_FOLDER}", _LEVELS)
 
 
 def request_reports(spark: SparkSession, output: str) -> BucketedTable:
@@ -77,38 +102,17 @@ def request_reports(spark: SparkSession, output: str) -> BucketedTable:
 
 
 def serve_requests(
-    submitted: DataFrame, exports: str, output: str, lines_per_file: int = link_files.LINES_PER_FILE
+    submitted: DataFrame, exports: str, output: str, lines_per_draft: int = LINES_PER_DRAFT
 ) -> DataFrame:
     """Write each request's files, then store and return a report with one row per request.
 
     ``status`` is ``invalid``, with a ``reason``; ``no_data`` for an unknown link; ``too_short``
     if ARIMA has under five observations; or ``done``. An LSTM request gets its history and
-    threshold, for :func:`add_lstm_forecasts` to train on. A raw history of more than
-    ``lines_per_file`` lines goes on in further part files, so that no task has to hold it.
+    threshold, for :func:`add_lstm_forecasts` to train on. Every file is one ``part-00000``, which
+    tasks render ``lines_per_draft`` lines at a time. A forecast that no Spark array can hold is in
+    its file alone.
     """
-    spark = submitted.sparkSession
-    run = ExportRun(spark, exports, output, base="raw")
-    readings, requests = run_together(
-        spark, run.accepted, lambda: materialize(validate_requests(submitted))
-    )
-    valid = requests.where(F.col("reason").isNull())
-    variants = valid.groupBy(*_VARIANT).agg(F.bool_or(_wants_arima()).alias("needs_model"))
-
-    histories, raw, _ = run_together(
-        spark,
-        lambda: materialize(_fitted_histories(readings, variants)),
-        lambda: materialize(join_salted(readings, variants.where(_is_unpacked()), LINK)),
-        run.write_quarantine,
-    )
-    served, raw_files = run_together(
-        spark,
-        lambda: materialize(_answer(valid, _with_raw_models(histories, raw))),
-        lambda: materialize(link_files.raw_history_files(raw, LINK, lines_per_file)),
-    )
-    request_tree(spark, output).write(_files(served, raw_files, lines_per_file))
-    report = _report(served, requests.where(F.col("reason").isNotNull()))
-    request_reports(spark, output).replace(report)
-    return report
+    return _serve(submitted, exports, output, lines_per_draft)[0]
 
 
 def validate_requests(submitted: DataFrame) -> DataFrame:
@@ -123,7 +127,6 @@ def validate_requests(submitted: DataFrame) -> DataFrame:
         "model must be ARIMA or LSTM": model.isin("ARIMA", "LSTM"),
         "trend must be True or False": trend.isin("True", "False"),
         "horizon must be a positive 32-bit integer": ignores_horizon | (steps > 0),
-        "horizon is too long to hold": ignores_horizon | (F.zeroifnull(steps) <= _MAX_HORIZON),
     }
     broken = (F.when(~holds.eqNullSafe(True), reason) for reason, holds in rules.items())
     return submitted.select(
@@ -136,9 +139,37 @@ def validate_requests(submitted: DataFrame) -> DataFrame:
     )
 
 
-def _fitted_histories(readings: DataFrame, variants: DataFrame) -> DataFrame:
+def _serve(
+    submitted: DataFrame, exports: str, output: str, lines_per_draft: int
+) -> tuple[DataFrame, DataFrame]:
+    """The report, and the listing of the files written."""
+    spark = submitted.sparkSession
+    requests = materialize(validate_requests(submitted))
+    valid = requests.where(F.col("reason").isNull())
+    variants = valid.groupBy(*_VARIANT).agg(F.bool_or(_wants_arima()).alias("needs_model"))
+    links = valid.groupBy(*LINK).agg(F.bool_or(_is_unpacked()).alias("wants_readings"))
+    run = RequestedExports(spark, exports, output, links=links)
+    totals = run.accepted()
+    raw = totals.dropna(subset="at").withColumnRenamed("highest", "traffic")
+
+    histories, raw_models, raw_files, _ = run_together(
+        spark,
+        lambda: materialize(_fitted_histories(totals, variants)),
+        lambda: materialize(arima.fit_readings(raw, LINK, READING_ORDER)),
+        lambda: materialize(link_files.raw_history_files(raw, LINK, lines_per_draft)),
+        run.write_quarantine,
+    )
+    complete = _with_raw_parts(histories, raw_models, raw_files)
+    served = materialize(join_salted(valid, complete, _VARIANT, "left", _REQUESTS_PER_SALT))
+    written = request_tree(spark, output).write(_files(served, lines_per_draft))
+    report = _report(served, requests.where(F.col("reason").isNotNull()))
+    request_reports(spark, output).replace(report)
+    return report, written
+
+
+def _fitted_histories(totals: DataFrame, variants: DataFrame) -> DataFrame:
     """One row per variant whose link has readings, with a model if it is packed and needs one."""
-    daily = daily_rollup(readings).join(variants, list(LINK))
+    daily = with_average_and_peak(merged_totals(totals)).join(variants, list(LINK))
     histories = build_histories(daily, variants.columns, F.col("base"), F.col("trend"))
     # The fit describes only the values that it was given, which may be none.
     facts = histories.withColumn("facts", F.struct("n_obs", "last_day"))
@@ -146,38 +177,36 @@ def _fitted_histories(readings: DataFrame, variants: DataFrame) -> DataFrame:
     return fitted.drop("n_obs", "last_day", "residuals").select("*", "facts.*").drop("facts")
 
 
-def _with_raw_models(histories: DataFrame, raw: DataFrame) -> DataFrame:
-    models = arima.fit_readings(raw.where("needs_model"), LINK, READING_ORDER)
-    unpacked = histories.where(_is_unpacked()).drop(*arima.MODEL_COLUMNS)
-    fitted = unpacked.join(models.select(*LINK, *arima.MODEL_COLUMNS), list(LINK), "left")
-    return histories.where(~_is_unpacked()).unionByName(fitted)
-
-
-def _answer(valid: DataFrame, histories: DataFrame) -> DataFrame:
-    """Each valid request with its history, if the link has one, and its ``forecasts``."""
-    answered = join_salted(valid, histories, _VARIANT, "left", _REQUESTS_PER_SALT)
-    forecasts = F.when(_wants_arima(), arima.forecast_values(F.col("horizon")))
-    return answered.withColumn("forecasts", forecasts)
+def _with_raw_parts(histories: DataFrame, models: DataFrame, files: DataFrame) -> DataFrame:
+    """Give the variants that aren't packed their model, and their history as a file."""
+    raw_file = F.struct("subfolder", "text", "drafts").alias("raw_file")
+    unpacked = (
+        histories.where(_is_unpacked())
+        .drop(*arima.MODEL_COLUMNS)
+        .join(models.select(*LINK, *arima.MODEL_COLUMNS), list(LINK), "left")
+        .join(files.select(*LINK, raw_file), list(LINK))
+    )
+    return histories.where(~_is_unpacked()).unionByName(unpacked, allowMissingColumns=True)
 
 
-def _files(served: DataFrame, raw_files: DataFrame, lines_per_file: int) -> DataFrame:
-    own_files = link_files.file_rows(
-        link_files.history_file(is_ramp=F.col("trend")),
-        link_files.forecast_file(date_first=False),
+def _files(served: DataFrame, lines_per_draft: int) -> DataFrame:
+    is_long = _has_forecast() & (F.col("horizon") > lines_per_draft)
+    own_files = file_rows(
+        F.coalesce("raw_file", link_files.history_file(is_ramp=F.col("trend"))),
+        F.when(~is_long, link_files.forecast_file(date_first=False)),
         link_files.threshold_file(),
     )
-    parts = F.sequence(F.lit(0), link_files.part_of(F.col("n_obs"), lines_per_file))
-    raw_parts = served.where(_is_unpacked()).select(*_LEVELS, F.explode(parts).alias("part"))
-    copies = raw_parts.join(raw_files, [*LINK, "part"])
-    return served.select(*_LEVELS, own_files).unionByName(copies)
+    short = served.withColumn("forecasts", _forecast_up_to(lines_per_draft))
+    long = link_files.long_forecast_files(served.where(is_long), _LEVELS, lines_per_draft)
+    return short.select(*_LEVELS, own_files).dropna(subset="subfolder").unionByName(long)
 
 
 def _report(served: DataFrame, invalid: DataFrame) -> DataFrame:
-    has_history, forecast = F.col("n_obs").isNotNull(), F.col("forecasts")
+    has_history = F.col("n_obs").isNotNull()
     status = (
         F.when(F.col("reason").isNotNull(), "invalid")
         .when(~has_history, "no_data")
-        .when(_wants_arima() & forecast.isNull(), "too_short")
+        .when(_wants_arima() & ~_has_forecast(), "too_short")
         .otherwise("done")
     )
     return served.unionByName(invalid, allowMissingColumns=True).select(
@@ -187,12 +216,21 @@ def _report(served: DataFrame, invalid: DataFrame) -> DataFrame:
         F.col("highest").alias("history_max"),
         "last_day",
         "threshold",
-        F.when(has_history, F.zeroifnull(F.array_size(forecast))).alias("forecast_rows"),
-        forecast.alias("forecast"),
+        F.when(_has_forecast(), F.col("horizon")).when(has_history, 0).alias("forecast_rows"),
+        _forecast_up_to(_CELL_VALUES).alias("forecast"),
         "reason",
     )
 
 
+def _forecast_up_to(most_steps: int) -> Column:
+    fits = _has_forecast() & (F.col("horizon") <= most_steps)
+    return F.when(fits, arima.forecast_values(F.col("horizon")))
+
+
+def _has_forecast() -> Column:
+    return _wants_arima() & F.col("ar").isNotNull()
+
+
 def _wants_arima() -> Column:
     return F.col("model") == "ARIMA"
 

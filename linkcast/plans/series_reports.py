@@ -10,8 +10,9 @@ from linkcast.operators import arima, rollup, series, windows
 from linkcast.operators.histories import with_extremes
 from linkcast.operators.skew import number_rows
 from linkcast.plans.inputs import directed_daily, link_daily, link_peaks
+from linkcast.sinks.series_files import SeriesFiles
 from linkcast.sources.tables import read_both_directions, read_readings
-from linkcast.workspace import materialize
+from linkcast.workspace import materialize, new_folder
 
 CORE_LINK = Link("HCORE", "ct-core", "MAC 1")
 
@@ -103,6 +104,34 @@ def series_gaps(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM)
     ).where(F.col("missing_days") > 0)
 
 
+def fill_history_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None, direction: str = DOWNSTREAM
+) -> DataFrame:
+    """Write each link's peaks on an unbroken calendar, so that one model step is one day.
+
+    One row per link and day from its first to its last. A missing day lies on the straight line
+    between the peaks around it, and ``gap_days`` is the length of its gap; 0 on an observed day.
+    """
+    by_day = Window.partitionBy(*LINK).orderBy("day")
+    span = F.coalesce(F.datediff(F.lead("day").over(by_day), "day"), F.lit(1))
+    rise = F.zeroifnull(F.lead("peak").over(by_day) - F.col("peak"))
+    passed = F.col("passed")
+    filled = materialize(
+        link_daily(spark, data_dir, direction)
+        .withColumns({"span": span, "rise": rise})
+        .withColumn("passed", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        .select(
+            *LINK,
+            F.date_add("day", passed).alias("day"),
+            (F.col("peak") + F.col("rise") * passed / F.col("span")).alias("value"),
+            F.when(passed > 0, F.col("span") - 1).otherwise(0).alias("gap_days"),
+        )
+    )
+    files = SeriesFiles(spark, output or new_folder(spark, "filled"))
+    files.histories(padded_dates=True).replace(filled.drop("gap_days"), then_by=["day"])
+    return filled
+
+
 def series_readiness(spark: SparkSession, data_dir: str, direction: str = DOWNSTREAM) -> DataFrame:
     """Report whether each link's history is clean, long, varied and fresh enough to forecast.
 

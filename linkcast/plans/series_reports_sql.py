@@ -43,6 +43,29 @@ FROM (SELECT *, lead(day) OVER (PARTITION BY {LINK} ORDER BY day) AS next_day FR
 WHERE next_day > day + 1
 """
 
+FILLED_HISTORIES = f"""
+WITH {DAILY_READINGS},
+calendar AS (
+    SELECT {LINK}, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day
+    FROM daily GROUP BY {LINK}
+),
+bracketed AS (
+    SELECT calendar.*, peak,
+           last_value(if(peak IS NULL, NULL, day) IGNORE NULLS) OVER earlier AS day_before,
+           last_value(if(peak IS NULL, NULL, day) IGNORE NULLS) OVER later AS day_after,
+           last_value(peak IGNORE NULLS) OVER earlier AS peak_before,
+           last_value(peak IGNORE NULLS) OVER later AS peak_after
+    FROM calendar LEFT JOIN daily USING ({LINK}, day)
+    WINDOW earlier AS (PARTITION BY {LINK} ORDER BY day),
+           later AS (PARTITION BY {LINK} ORDER BY day DESC)
+)
+SELECT {LINK}, day,
+       coalesce(peak, (peak_before * (day_after - day) + peak_after * (day - day_before))
+                      / (day_after - day_before)) AS value,
+       greatest(day_after - day_before - 1, 0)::INT AS gap_days
+FROM bracketed
+"""
+
 SERIES_READINESS = f"""
 WITH {DAILY_READINGS},
 delivered AS (

@@ -4,97 +4,168 @@
     root/cbu/phub/cmts/macdomain/_predict/part-00000
     root/cbu/phub/cmts/macdomain/_capacity/part-00000
 
-A partitioned write would move and later list every one of these files from a single process.
-Here the tasks write and read the files themselves, and a manifest table lists them. The files
-of one write enter the manifest together, after the last of them is whole.
+A partitioned write would move and later list every one of these files from a single process. Here
+the tasks write, find and read the files themselves, in trees of any origin. Each file is replaced
+whole. A run that dies may have replaced only some files, and is finished by running it again.
+
+In a listing of files, ``folder`` has a link's true names and ``place`` its path below the root.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcast.file_kinds import FileKind
+from linkcast.file_kinds import KINDS
 from linkcast.kernels import small_files
 from linkcast.links import LABELLED_LINK
 from linkcast.parallelism import task_count
-from linkcast.paths import any_path, literal, make_folder, qualified
-from linkcast.sinks.stored_table import LogTable
+from linkcast.paths import exists, qualified, read_text, write_text
+from linkcast.workspace import materialize
+
+REQUESTS_FOLDER = "requests"
 
 _MAX_NAME_BYTES = 255
+_LEVELS_FILE = "@levels"
+# The search of a tree is dealt out anew at each of its upper levels.
+_SPREAD_LEVELS = 3
 
 
 @dataclass(frozen=True)
 class FolderTree:
-    """The folders below ``root``, nested by the ``levels`` columns."""
+    """The folders below ``root``, nested by the ``levels`` columns, which end with the link's."""
 
     spark: SparkSession
     root: str
     levels: Sequence[str] = LABELLED_LINK
+    range_bytes: int = 16 << 20
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "FolderTree":
+        """The tree at ``root`` or in a request job's output there, with the levels it was given."""
+        for folder in (root, f"{root}/{REQUESTS_FOLDER}"):
+            if exists(spark, marker := f"{folder}/{_LEVELS_FILE}"):
+                return cls(spark, folder, tuple(json.loads(read_text(spark, marker))))
+        return cls(spark, root)
 
-    def write(self, files: DataFrame) -> None:
-        """Write rows of the level columns, ``subfolder``, ``part``, ``first_line`` and ``text``.
+    def write(self, files: DataFrame) -> DataFrame:
+        """Write rows of the level columns, ``subfolder``, ``text`` and ``drafts``, and list them.
 
-        A file that is already there with another text is never replaced; it fails the job. So
-        does a root with files of another origin, as the manifest would hide those from readers.
+        Rows that come from a listing keep their ``place``. See :func:`link_files.file_of`.
         """
-        if not self.has_manifest():
-            if any_path(self.spark, f"{literal(self.root)}/[^@]*"):
-                raise FileExistsError(f"{self.root} holds files but no manifest; use a new folder")
-            make_folder(self.spark, self._manifest().path)
-        names = [F.col(level).cast("string").alias(level) for level in self.levels]
-        folder = F.concat_ws("/", *(folder_name(F.col(level)) for level in self.levels))
-        placed = (
-            files.where(F.col("text").isNotNull())
-            .select(*names, "subfolder", "part", "first_line", "text")
-            .withColumns({"folder": folder, "name": F.concat_ws("/", *self.levels)})
-            .withColumn("path", F.format_string("%s/%s/part-%05d", "folder", "subfolder", "part"))
-            .repartition(task_count(self.spark), "folder", "part")
+        marker = f"{self.root}/{_LEVELS_FILE}"
+        if tuple(self.levels) != LABELLED_LINK and not exists(self.spark, marker):
+            write_text(self.spark, marker, json.dumps(list(self.levels)))
+        folder = F.concat_ws("/", *self.levels)
+        place = F.col("place") if "place" in files.columns else _escaped_path(self.levels)
+        placed = files.select(
+            *(F.col(level).cast("string") for level in self.levels),
+            folder.alias("folder"),
+            place.alias("place"),
+            F.when(place != folder, F.to_json(F.array(*LABELLED_LINK))).alias("names"),
+            "subfolder",
+            "text",
+            "drafts",
+        ).repartition(task_count(self.spark), "place")
+        schema = StructType([*placed.drop("names", "text", "drafts").schema]).add("size", "long")
+        written = materialize(placed.mapInArrow(self._at_root(small_files.write_files), schema))
+        return written.dropna(subset="size").withColumn("part", F.lit(small_files.FIRST_PART))
+
+    def files(self, names: Sequence[str] | None = None) -> DataFrame:
+        """List the files of all links, or look only in the folder with a name for each level."""
+        subfolders = [kind.subfolder for kind in KINDS]
+        places = self.spark.range(0, 1, 1, 1)
+        if names is None:
+            places = places.select(F.lit("").alias("place"), F.lit(True).alias("depth"))
+            descend = self._at_root(small_files.descend, subfolders=subfolders)
+            for _ in range(_SPREAD_LEVELS):
+                places = places.mapInArrow(descend, "place string, depth boolean")
+                places = places.repartition(self.spark.sparkContext.defaultParallelism, "place")
+        else:
+            verbatim = "/".join(names)
+            spellings = [_escaped_path([F.lit(name) for name in names])]
+            if not {"", ".", ".."} & set(verbatim.split("/")) and _fits(verbatim):
+                spellings.append(F.lit(verbatim))
+            place = F.explode(F.array_distinct(F.array(*spellings)))
+            places = places.select(place.alias("place"), F.lit(False).alias("depth"))
+
+        find = self._at_root(small_files.find_files, subfolders=subfolders)
+        on_path = F.split("place", "/", len(self.levels))
+        above_link = F.slice(on_path, 1, len(self.levels) - len(LABELLED_LINK))
+        levels = F.coalesce(F.concat(above_link, F.from_json("names", "array<string>")), on_path)
+        return materialize(places.mapInArrow(find, small_files.FOUND)).select(
+            *(F.get(levels, depth).alias(level) for depth, level in enumerate(self.levels)),
+            F.concat_ws("/", levels).alias("folder"),
+            "place",
+            "subfolder",
+            "size",
+            "part",
         )
-        write = partial(small_files.write_files, root=qualified(self.spark, self.root))
-        self._manifest().append(placed.mapInArrow(write, placed.drop("text").schema))
-
-    def files(self, *kinds: FileKind) -> DataFrame:
-        """The written files of these kinds. ``folder`` is escaped, and ``name`` is verbatim."""
-        subfolders = [kind.subfolder for kind in kinds]
-        return self._manifest().read().where(F.col("subfolder").isin(subfolders)).distinct()
 
     def lines(self, files: DataFrame) -> DataFrame:
-        """Every ``line`` of some :meth:`files`. ``line_no`` runs on through a file's parts."""
-        read = partial(small_files.read_files, root=qualified(self.spark, self.root))
-        spread = files.repartition(task_count(self.spark), "folder", "part")
+        """Every ``line`` of some listed files, with a ``line_no`` that runs on through their parts.
+
+        A large file is read in ranges by many tasks. Only ranges that others follow are counted
+        first, so an ordinary file is opened once.
+        """
+        count = self._at_root(small_files.count_lines, size=self.range_bytes)
+
+        @F.arrow_udf("bigint")
+        def count_lines(paths: pa.Array, starts: pa.Array) -> pa.Array:
+            return count(paths, starts)
+
+        in_order = Window.partitionBy("place", "subfolder").orderBy("part", "start")
+        followed = F.when(F.lead("start").over(in_order).isNotNull(), F.col("path"))
+        ranges = (
+            files.where(F.col("size") > 0)
+            .withColumn("path", F.concat_ws("/", "place", "subfolder", "part"))
+            .withColumn(
+                "start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.range_bytes)))
+            )
+            .withColumn("followed", followed)
+            .withColumn("n_lines", count_lines("followed", "start"))
+            .withColumn("first_line", F.sum("n_lines").over(in_order) - F.col("n_lines") + 1)
+            .repartition(task_count(self.spark), "path", "start")
+        )
+        read = self._at_root(small_files.read_ranges, size=self.range_bytes)
+        lines = F.split(F.left("text", F.length("text") - 1), "\n")
         return (
-            spread.mapInArrow(read, StructType([*files.schema]).add("text", "string"))
-            .select(*files.columns, F.posexplode(F.split("text", "\n")).alias("index", "line"))
-            .where(F.col("line") != "")
-            .withColumn("line_no", F.col("first_line") + F.col("index"))
-            .drop("index")
+            ranges.mapInArrow(read, StructType([*ranges.schema]).add("text", "string"))
+            .where(F.col("text") != "")
+            .select(*files.columns, "first_line", F.posexplode(lines).alias("index", "line"))
+            .select(*files.columns, (F.col("first_line") + F.col("index")).alias("line_no"), "line")
         )
 
-    def has_manifest(self) -> bool:
-        """Whether the root was written by this class."""
-        return any_path(self.spark, literal(self._manifest().path))
-
     def side_folder(self, name: str) -> str:
         """A folder in the root that no link can claim, as no escaped name holds an at sign."""
         return f"{self.root}/@{name}"
 
-    def _manifest(self) -> LogTable:
-        names = (*self.levels, "name", "folder", "subfolder", "path")
-        schema = ", ".join([*(f"{name} string" for name in names), "part int, first_line bigint"])
-        return LogTable(self.spark, self.side_folder("manifest"), schema, ["path"])
+    def _at_root(self, kernel, **settings) -> partial:
+        return partial(kernel, root=qualified(self.spark, self.root), **settings)
 
 
 def folder_name(name: Column) -> Column:
     """A name as one safe path segment. Different names never get the same one.
 
     Letters, digits, spaces and ``._-`` stay; the rest is percent-encoded. A name that would be
-    empty, hidden or too long for a file system is shortened and marked with its SHA-256.
+    empty, hidden or too long for a file system is shortened and marked with its SHA-256. The
+    link's folder then has a file with its true names.
     """
     escaped = F.replace(F.translate(F.url_encode(name), "+", " "), F.lit("*"), F.lit("%2A"))
     is_plain = escaped.rlike(rf"\A[^._].{{0,{_MAX_NAME_BYTES - 1}}}\z")
     marked = F.concat(F.lit("~"), F.left(escaped, F.lit(100)), F.lit("~"), F.sha2(name, 256))
     return F.when(is_plain, escaped).otherwise(marked)
+
+
+def _escaped_path(names: Sequence[Column | str]) -> Column:
+    texts = F.array(*(F.concat(name).cast("string") for name in names))
+    return F.concat_ws("/", F.transform(texts, folder_name))
+
+
+def _fits(path: str) -> bool:
+    return all(len(segment) <= _MAX_NAME_BYTES for segment in path.encode().split(b"/"))

@@ -6,14 +6,16 @@ replaces its earlier lines and keeps all others; ``lookup`` retrieves one series
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.functions.text import PADDED_DATE, PLAIN_DATE
-from linkcast.links import LINK
-from linkcast.operators.skew import join_salted, sort_across_tasks
+from linkcast.file_kinds import CAPACITIES, FORECASTS, HISTORIES, KINDS, FileKind
+from linkcast.functions.text import PADDED_DATE, PLAIN_DATE, folder_names
+from linkcast.links import ANY_UNIT, FOLDER, LABELLED_LINK, LINK, Link
+from linkcast.operators.skew import join_salted, number_in_ranges, sort_across_tasks
 from linkcast.sinks.stored_table import BucketedTable
 
 # Standard quoting, with nothing trimmed or taken for null, so that any name comes back unchanged.
@@ -33,17 +35,23 @@ class SeriesTable(BucketedTable):
     Finding even ranges takes an extra look at the rows, so write from something materialized.
     """
 
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Give rows from ``read`` or ``lookup`` their file as ``place``, and a ``serial``."""
+        file = F.col("_metadata.file_name") if rows.inputFiles() else F.lit("")
+        return rows.withColumns({"place": file, "serial": F.monotonically_increasing_id()})
+
     def _arrange(self, rows: DataFrame, partition: str, order: Sequence[str]) -> DataFrame:
+        if "day" not in rows.columns:
+            return super()._arrange(rows, partition, order)
         if "stored_at" in rows.columns:
             order = [*self.keys, "stored_at", *order[len(self.keys) :]]
         return sort_across_tasks(rows, [partition, *order])
 
-    def _replacing(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """Lines have no time of day, so those that stay keep their order by their old place."""
-        stored_at = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-        replaced = new.select(*self.keys).distinct()
-        kept = join_salted(stored.withColumn("stored_at", stored_at), replaced, self.keys, "anti")
-        return kept.unionByName(new, allowMissingColumns=True)
+        stored_at = F.struct("place", "serial").alias("stored_at")
+        ordered = self.in_file_order(stored).select(*stored.columns, stored_at)
+        return join_salted(ordered, keys, self.keys, "anti")
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,44 @@ class SeriesFiles:
         """One line of key and threshold per series."""
         return self._output("capacity", "threshold double")
 
+    def exist(self) -> bool:
+        """Whether any of the outputs has been written."""
+        return any(len(table(self).commits) for kind in KINDS for table in _TABLES[kind])
+
+    def lines(self, kind: FileKind, link: Link | None = None) -> DataFrame:
+        """The written lines as those of saved files: by ``folder`` and link, with a ``line_no``.
+
+        An output that is keyed by link has the unit ``all``, and only ``link``'s bucket is read.
+        A series with forecasts of both models has the ARIMA lines first.
+        """
+        parts = []
+        for number, table_of in enumerate(_TABLES[kind]):
+            keys = tuple(table_of(self).commits.newest().get("keys", LINK))
+            table = table_of(replace(self, keys=keys))
+            rows = table.lookup(link) if link and keys == LINK else table.read()
+            fields = (
+                F.date_format(name, PLAIN_DATE) if name == "day" else F.col(name).cast("string")
+                for name in rows.columns[len(keys) :]
+            )
+            if keys == LINK:
+                folder = F.concat_ws("/", F.lit(ANY_UNIT), *LINK).alias("folder")
+                names = [folder, F.lit(ANY_UNIT).alias("cbu"), *LINK]
+            else:
+                names = ["folder", *folder_names(F.col("folder"))]
+            place = F.concat(F.lit(number), "place").alias("place")
+            line = F.concat_ws(",", *fields).alias("line")
+            parts.append(table.in_file_order(rows).select(*names, line, place, "serial"))
+        numbered = number_in_ranges(reduce(DataFrame.union, parts), (*FOLDER, *LABELLED_LINK))
+        return numbered.withColumnRenamed("pos", "line_no")
+
     def _output(self, name: str, columns: str, dates: str = PLAIN_DATE) -> SeriesTable:
         schema = ", ".join([*(f"{key} string" for key in self.keys), columns])
         options = _VERBATIM_CSV | {"dateFormat": dates}
         return SeriesTable(self.spark, f"{self.root}/{name}", schema, self.keys, "csv", options)
+
+
+_TABLES = {
+    HISTORIES: [SeriesFiles.histories],
+    FORECASTS: [SeriesFiles.arima_forecasts, SeriesFiles.lstm_forecasts],
+    CAPACITIES: [SeriesFiles.thresholds],
+}

@@ -5,29 +5,34 @@ A load rewrites only the partitions that it touches, into a folder of its own::
     table/000001-backfill/week=2024-02-19/...
     table/000001-backfill/week=2024-02-26/...
     table/000002-friday/week=2024-02-26/...
+    table/_commits/000002.json
 
-A folder counts once Spark has marked it with ``_SUCCESS``, and the table is the newest copy of
-each partition. So a load that dies is never visible, a load whose id is already there is skipped,
-and readers aren't disturbed by a writer. Nothing is deleted: ``superseded_folders`` tells a
-retention job what it may remove. A table has one writer at a time.
+It counts once its commit is written, which names the current folder of every partition. So a load
+that dies is never visible, a load whose id is already there is skipped, readers aren't disturbed
+by a writer, and neither has to look at earlier loads. Nothing is deleted: ``superseded_folders``
+tells a retention job what it may remove. A table has one writer at a time.
 """
 
 import re
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from posixpath import basename, dirname
+from itertools import count
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkcast.paths import find_paths, literal
+from linkcast.paths import exists, find_paths, literal
+from linkcast.sinks.commit_log import CommitLog
 from linkcast.workspace import materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+BUCKETS_SETTING = "spark.linkcast.buckets"
+PERIOD_BUCKETS_SETTING = "spark.linkcast.bucketsPerPeriod"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -40,35 +45,17 @@ class StoredTable:
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first load."""
-        return self._read(self._current().values())
+    @property
+    def commits(self) -> CommitLog:
+        """The record of the table's loads."""
+        return CommitLog(self.spark, f"{self.path}/_commits")
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether a load with this id is complete. A load without an id is always new."""
-        return any(basename(load).partition("-")[2] == load_id for load in self._complete_loads())
-
-    def superseded_folders(self) -> list[str]:
-        """The partition folders that later loads have replaced, which no new reader will open."""
-        folders = self._partition_folders()
-        return sorted(set(folders) - set(_newest(folders).values()))
-
-    def _find(self, pattern: str) -> list[str]:
-        return find_paths(self.spark, f"{literal(self.path)}/{pattern}")
-
-    def _complete_loads(self) -> set[str]:
-        return {dirname(marker) for marker in self._find("*-*/_SUCCESS")}
-
-    def _partition_folders(self) -> list[str]:
-        complete = self._complete_loads()
-        folders = self._find("*-*/*=*")
-        return [folder for folder in folders if dirname(folder) in complete]
-
-    def _current(self) -> dict[str, str]:
-        return _newest(self._partition_folders())
+        return self.commits.has_load(load_id)
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
-        if paths := sorted(map(literal, folders)):
+        if paths := sorted(literal(f"{self.path}/{folder}") for folder in folders):
             return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
         return self.spark.createDataFrame([], self.schema).limit(0)
 
@@ -77,20 +64,30 @@ class StoredTable:
         return rows.hint("rebalance", partition).sortWithinPartitions(partition, *order)
 
     def _write(
-        self, rows: DataFrame, partition: str, load_id: str | None, then_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        partition: str,
+        load_id: str | None,
+        then_by: Sequence[str] = (),
+        untouched: dict[str, str] | None = None,
+        **settings: int,
     ) -> None:
-        load_id = load_id or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+        if load_id is not None and not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"a load id holds only letters, digits and _.-, not {load_id!r}")
-        attempts = self._find("[0-9]*-*")
-        number = max(map(_load_number, attempts), default=0) + 1
+        number = len(self.commits) + 1
+        name = f"{number:06d}-{load_id or uuid.uuid4().hex}"
+        attempts = (f"{name}~{attempt}" if attempt else name for attempt in count())
+        folder = next(each for each in attempts if not exists(self.spark, f"{self.path}/{each}"))
         (
             self._arrange(rows, partition, [*self.keys, *then_by])
             .select(*StructType.fromDDL(self.schema).names, partition)
             .write.partitionBy(partition)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(f"{self.path}/{number:06d}-{load_id}", self.file_format, **self.options)
+            .save(f"{self.path}/{folder}", self.file_format, **self.options)
         )
+        written = find_paths(self.spark, f"{literal(self.path)}/{folder}/*=*")
+        partitions = (untouched or {}) | dict.fromkeys(map(basename, written), folder)
+        record = {"load_id": load_id, "keys": list(self.keys), "partitions": partitions}
+        self.commits.append(number, record | settings)
 
 
 class LogTable(StoredTable):
@@ -101,13 +98,38 @@ class LogTable(StoredTable):
         if not self.has_load(load_id):
             self._write(rows.withColumn("load", F.lit(uuid.uuid4().hex)), "load", load_id)
 
+    def read(self) -> DataFrame:
+        """The rows of all loads."""
+        return self._read(folder for each in self.commits.records() for folder in _folders(each))
+
+
+@dataclass(frozen=True)
+class KeyedTable(StoredTable):
+    """A table whose rows change by key. A key always falls in the same partition.
+
+    A partition is a ``period`` of the ``day`` column, a hash bucket of the ``bucket_by`` columns,
+    or both. The first load fixes the number of ``buckets``; unless it is given here, it comes
+    from ``spark.linkcast.buckets``, or ``spark.linkcast.bucketsPerPeriod`` if there are periods.
+    """
 
-class KeyedTable(StoredTable, ABC):
-    """A table whose rows change by key. A key always falls in the same partition."""
+    period: str | None = None
+    bucket_by: Sequence[str] = ()
+    buckets: int | None = None
 
-    @abstractmethod
-    def _partitioning(self, partitions: Iterable[str]) -> tuple[str, Column]:
-        """The name and the value of the partition column, given the partitions so far."""
+    def read(self) -> DataFrame:
+        """The current rows; none before the first load."""
+        return self._read(_folders(self.commits.newest()))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that ``rows`` fall in.
+
+        If they have no ``day``, that is their buckets in every period.
+        """
+        commit = self.commits.newest()
+        by_period = self.period is not None and "day" in rows.columns
+        wanted = self._touched(rows, commit, by_period)
+        separator = "_" if self.period and not by_period else "="
+        return self._read(each for each in _folders(commit) if each.split(separator)[-1] in wanted)
 
     def merge(
         self,
@@ -115,28 +137,47 @@ class KeyedTable(StoredTable, ABC):
         combine: Combine,
         load_id: str | None = None,
         then_by: Sequence[str] = (),
+        scope: DataFrame | None = None,
     ) -> None:
         """Store ``combine(stored rows, changes)`` in the partitions that the changes fall in.
 
-        With nothing stored yet, the changes are stored as they are. ``then_by`` orders rows with
-        equal keys, and may name columns that aren't stored.
+        With nothing stored there, the changes are stored as they are. ``then_by`` orders rows with
+        equal keys, and may name columns that aren't stored. ``scope`` has the keys of the changes
+        and further ones, whose partitions are rewritten too and may end up empty.
         """
         if self.has_load(load_id):
             return
-        current = self._current()
-        name, value = self._partitioning(current)
-        if current:
+        commit = self.commits.newest()
+        if commit and commit["keys"] != list(self.keys):
+            raise ValueError(f"{self.path} is keyed by {commit['keys']}, not by {list(self.keys)}")
+        name = "_".join(filter(None, [self.period, self.bucket_by and "bucket"]))
+        untouched = commit.get("partitions", {})
+        if untouched:
             changes = materialize(changes)
-            touched = {f"{name}={row[0]}" for row in changes.select(value).distinct().collect()}
-            stored = self._read(current[partition] for partition in touched & current.keys())
-            changes = combine(stored, changes)
-        self._write(changes.withColumn(name, value), name, load_id, then_by)
+            values = self._touched(changes if scope is None else scope, commit)
+            touched = {f"{name}={value}" for value in values} & untouched.keys()
+            if stored := [f"{untouched.pop(partition)}/{partition}" for partition in touched]:
+                changes = combine(self._read(stored), changes)
+        placed = changes.withColumn(name, self._partition(commit))
+        self._write(placed, name, load_id, then_by, untouched, buckets=self._bucket_count(commit))
 
     def replace(
-        self, rows: DataFrame, load_id: str | None = None, then_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        load_id: str | None = None,
+        then_by: Sequence[str] = (),
+        scope: DataFrame | None = None,
     ) -> None:
-        """Store ``rows`` in place of all stored rows with the same keys, and keep the others."""
-        self.merge(rows, self._replacing, load_id, then_by)
+        """Store ``rows`` in place of all stored rows with the same keys, and keep the others.
+
+        ``scope`` lists every key that a run looked at; those without new rows lose their old ones.
+        """
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            replaced = (new if scope is None else scope).select(*self.keys).distinct()
+            return self._without(stored, replaced).unionByName(new, allowMissingColumns=True)
+
+        self.merge(rows, combine, load_id, then_by, scope)
 
     def accumulate(
         self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load_id: str
@@ -144,53 +185,59 @@ class KeyedTable(StoredTable, ABC):
         """Add ``rows``, one per key; ``reduce`` makes one row of a stored row and a new one."""
         self.merge(rows, lambda stored, new: reduce(stored.unionByName(new)), load_id)
 
-    def _replacing(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        replaced = new.select(*self.keys).distinct()
-        return stored.join(replaced, list(self.keys), "left_anti").unionByName(new)
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that later loads have replaced, which no new reader will open."""
+        *earlier, newest = [{}, *self.commits.records()]
+        folders = set().union(*map(_folders, earlier)) - set(_folders(newest))
+        return sorted(f"{self.path}/{folder}" for folder in folders)
+
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        return stored.join(keys, list(self.keys), "left_anti")
+
+    def _touched(self, rows: DataFrame, commit: dict, by_period: bool = True) -> set[str]:
+        values = rows.select(self._partition(commit, by_period)).distinct()
+        return {value for (value,) in values.collect()}
+
+    def _partition(self, commit: dict, by_period: bool = True) -> Column:
+        parts = []
+        if self.period and by_period:
+            parts.append(F.col("day") if self.period == "day" else F.trunc("day", self.period))
+        if self.bucket_by:
+            parts.append(F.pmod(F.xxhash64(*self.bucket_by), F.lit(self._bucket_count(commit))))
+        return F.concat_ws("_", *parts)
+
+    def _bucket_count(self, commit: dict) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        if self.period:
+            configured = self.spark.conf.get(PERIOD_BUCKETS_SETTING, str(max(cores // 32, 2)))
+        else:
+            configured = self.spark.conf.get(BUCKETS_SETTING, str(max(cores, 8)))
+        return commit.get("buckets") or self.buckets or int(configured)
 
 
+@dataclass(frozen=True)
 class WeeklyTable(KeyedTable):
     """Partitioned by the week of its ``day`` column, so new and late rows touch few partitions."""
 
-    def _partitioning(self, partitions: Iterable[str]) -> tuple[str, Column]:
-        return "week", F.trunc("day", "week")
-
-    def read_weeks_of(self, load_id: str) -> DataFrame:
-        """The current rows of the weeks that a load touched."""
-        current = self._current()
-        touched = self._find(f"*-{load_id}/*=*")
-        return self._read({current[week] for week in map(basename, touched) if week in current})
+    period: str = "week"
 
 
+@dataclass(frozen=True)
 class BucketedTable(KeyedTable):
-    """Partitioned by a hash of its keys, so that one series is found in one partition.
+    """Partitioned by a hash of its keys, so that one series is found in one partition."""
 
-    The first load makes one bucket per core of its cluster. Their number is part of the folder
-    names, as in ``bucket_of_8=3``, and stays the same whatever cluster comes later.
-    """
-
-    def _partitioning(self, partitions: Iterable[str]) -> tuple[str, Column]:
-        known = (int(re.search(r"\d+", partition)[0]) for partition in partitions)
-        buckets = next(known, self.spark.sparkContext.defaultParallelism)
-        return f"bucket_of_{buckets}", F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "bucket_by", self.keys)
 
     def lookup(self, key: Sequence) -> DataFrame:
         """The rows of one key, read from its bucket alone."""
-        current = self._current()
-        name, bucket = self._partitioning(current)
         types, wanted = StructType.fromDDL(self.schema), dict(zip(self.keys, key, strict=True))
         typed = {column: F.lit(wanted[column]).cast(types[column].dataType) for column in wanted}
-        partition = f"{name}={self.spark.range(1).withColumns(typed).select(bucket).first()[0]}"
-        rows = self._read([current[partition]] if partition in current else [])
+        rows = self.read_around(self.spark.range(0, 1, 1, 1).withColumns(typed))
         for column, value in typed.items():
             rows = rows.where(F.col(column) == value)
         return rows
 
 
-def _newest(folders: Iterable[str]) -> dict[str, str]:
-    in_load_order = sorted(folders, key=lambda folder: _load_number(dirname(folder)))
-    return {basename(folder): folder for folder in in_load_order}
-
-
-def _load_number(load_folder: str) -> int:
-    return int(basename(load_folder).partition("-")[0])
+def _folders(commit: dict) -> list[str]:
+    return [f"{load}/{partition}" for partition, load in commit.get("partitions", {}).items()]

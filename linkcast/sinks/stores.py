@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkcast.links import LINK
-from linkcast.operators.rollup import daily_totals, with_average_and_peak
-from linkcast.sinks.stored_table import LogTable, WeeklyTable
+from linkcast.operators.rollup import (
+    daily_rollup,
+    daily_totals,
+    merged_totals,
+    with_average_and_peak,
+)
+from linkcast.sinks.stored_table import KeyedTable, LogTable, WeeklyTable
+from linkcast.workspace import materialize
 
 LINK_SCHEMA = "phub string, cmts string, macdomain string"
 
@@ -36,12 +42,18 @@ class ReadingStore:
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = WeeklyTable(spark, f"{root}/readings", self._SCHEMA, self._KEYS)
+        path = f"{root}/readings"
+        self.table = KeyedTable(spark, path, self._SCHEMA, self._KEYS, period="day", bucket_by=LINK)
 
     def load(self, readings: DataFrame, load_no: int) -> None:
         """Merge usable readings, unless a load of this number is already stored."""
         self.table.accumulate(self._winners(readings), self._winners, load_id(load_no))
 
+    def daily(self, link_days: DataFrame) -> DataFrame:
+        """The daily roll-up of the given links and days, read from their partitions alone."""
+        rolled_up = daily_rollup(self.table.read_around(link_days))
+        return rolled_up.join(link_days, [*LINK, "day"])
+
     def _winners(self, readings: DataFrame) -> DataFrame:
         winner = F.max(F.struct("received_at", "traffic", "capacity")).alias("winner")
         return readings.groupBy(*self._KEYS).agg(winner).select(*self._KEYS, "winner.*")
@@ -60,7 +72,8 @@ class RollupStore:
     )
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = WeeklyTable(spark, f"{root}/daily_totals", self._SCHEMA, self._KEYS)
+        path = f"{root}/daily_totals"
+        self.table = WeeklyTable(spark, path, self._SCHEMA, self._KEYS, bucket_by=LINK)
 
     def load(self, readings: DataFrame, load_no: int) -> None:
         """Add usable readings, unless a load of this number is already counted."""
@@ -76,15 +89,14 @@ class RollupStore:
         """The daily rows of all loads so far, with ``average`` and ``peak``."""
         return with_average_and_peak(self.table.read())
 
-    def links_changed_since(self, load_no: int) -> DataFrame:
-        """All daily rows of the links that got readings in this load or a later one."""
-        daily = self.daily()
-        changed = daily.where(F.col("last_load") >= load_no).select(*LINK).distinct()
-        return daily.join(changed, list(LINK), "left_semi")
+    def load_and_reread(self, readings: DataFrame, load_no: int) -> DataFrame:
+        """As :meth:`load`; then read the daily rows of those links, from their buckets alone."""
+        totals = materialize(daily_totals(readings))
+        self.load_totals(totals, load_no)
+        links = totals.select(*LINK).distinct()
+        stored = self.table.read_around(links).join(links, list(LINK), "left_semi")
+        return with_average_and_peak(stored)
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*self._KEYS).agg(
-            *(F.sum(name).alias(name) for name in ("n_readings", "total")),
-            *(F.min(name).alias(name) for name in ("lowest", "first_load")),
-            *(F.max(name).alias(name) for name in ("highest", "capacity", "last_load")),
-        )
+        first, last = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+        return merged_totals(totals, first, last)

@@ -1,48 +1,71 @@
 """The history, forecast and threshold files that earlier runs left, one of each kind per folder."""
 
-from itertools import count, takewhile
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkcast.file_kinds import CAPACITIES, HISTORIES, FileKind
-from linkcast.paths import any_path, qualified
+from linkcast.file_kinds import CAPACITIES, FileKind
+from linkcast.functions.text import folder_names
+from linkcast.links import LABELLED_LINK, Link
 from linkcast.sinks.folder_tree import FolderTree
-from linkcast.sources.tables import SCHEMAS, has_table, read_table, spread_lines
-from linkcast.sources.text_files import number_lines, path_below, with_splits
+from linkcast.sinks.series_files import SeriesFiles
+from linkcast.sources.tables import has_table, read_table, spread_lines
 
 
-def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
-    """``folder``, ``line_no`` and ``line`` of every saved file of one kind.
+@dataclass(frozen=True)
+class SavedFiles:
+    """The saved files at ``source``, of all links or of one ``link`` and one ``cbu``.
 
-    ``source`` is a data folder with the kind's table, or else the root of a tree of files such as
-    ``cbu/phub/cmts/macdomain/_actual/part-00000``. A tree with a manifest is read through that.
+    ``source`` is a data folder with the files' tables, the output of an export job, or the root of
+    a tree of files such as ``cbu/phub/cmts/macdomain/_actual/part-00000``, whoever wrote it.
     """
-    if not has_table(spark, source, kind.table):
-        return _read_tree(spark, source, kind)
-    lines = read_table(spark, source, kind.table)
-    if kind == CAPACITIES:
-        return lines.select("folder", F.lit(1).cast("bigint").alias("line_no"), "line")
-    return spread_lines(lines)
-
-
-def _read_tree(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
-    tree = FolderTree(spark, source)
-    if tree.has_manifest():
-        return tree.lines(tree.files(kind)).select(F.col("name").alias("folder"), "line_no", "line")
-
-    # Spark's recursive listing skips folders that start with an underscore, and a slash in a
-    # domain's name deepens its folder, so each depth of the tree gets a glob of its own.
-    depths = (source + "/*" * depth for depth in count())
-    levels = list(takewhile(lambda level: any_path(spark, level), depths))
-
-    def globs_with(subfolder: str) -> list[str]:
-        globs = (f"{level}/{subfolder}/part-*" for level in levels)
-        return [glob for glob in globs if any_path(spark, glob)]
-
-    if globs := globs_with(kind.subfolder):
-        folder = F.regexp_replace(path_below(qualified(spark, source)), r"/?[^/]*/[^/]*\z", "")
-        return number_lines(with_splits(spark.read.text(globs)), "folder", folder)
-    if globs_with("_*"):
-        return spark.createDataFrame([], SCHEMAS[HISTORIES.table])
-    raise FileNotFoundError(f"neither a {kind.table} table nor saved files at {source}")
+
+    spark: SparkSession
+    source: str
+    link: Link | None = None
+    cbu: str | None = None
+
+    def lines(self, kind: FileKind) -> DataFrame:
+        """``folder``, the labelled link, ``line_no`` and ``line`` of every file of one kind.
+
+        Lines from a tree also have the other columns of its listing.
+        """
+        if has_table(self.spark, self.source, kind.table):
+            lines = read_table(self.spark, self.source, kind.table)
+            if kind == CAPACITIES:
+                lines = lines.withColumn("line_no", F.lit(1).cast("bigint"))
+            else:
+                lines = spread_lines(lines)
+            return self._chosen(lines.select("*", *folder_names(F.col("folder"))))
+        if self.tree is None:
+            return self._chosen(SeriesFiles(self.spark, self.source).lines(kind, self.link))
+        return self.tree.lines(self.listing.where(F.col("subfolder") == kind.subfolder))
+
+    @cached_property
+    def tree(self) -> FolderTree | None:
+        """The source as a folder tree, unless it is the output of an export job."""
+        if SeriesFiles(self.spark, self.source).exist():
+            return None
+        return FolderTree.open(self.spark, self.source)
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """The chosen files of the tree. Where the choice names one folder, no other is opened."""
+        if None not in (self.link, self.cbu) and self.tree.levels == LABELLED_LINK:
+            return self.tree.files((self.cbu, *self.link))
+        files = self.tree.files()
+        if files.isEmpty():
+            raise FileNotFoundError(f"neither tables of saved files nor the files at {self.source}")
+        return self._chosen(files)
+
+    def _chosen(self, rows: DataFrame) -> DataFrame:
+        if self.link is not None:
+            rows = rows.where(self.link.matches())
+        return rows if self.cbu is None else rows.where(F.col("cbu") == self.cbu)
+
+
+def read_saved_lines(spark: SparkSession, source: str, kind: FileKind) -> DataFrame:
+    """``folder``, ``line_no`` and ``line`` of all :class:`SavedFiles` of one kind."""
+    return SavedFiles(spark, source).lines(kind).select("folder", "line_no", "line")

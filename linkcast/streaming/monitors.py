@@ -5,7 +5,7 @@ only the files that have landed since. ``files_per_batch`` bounds a micro-batch,
 keeps the monitor running at that interval. Each ``direction`` needs an ``output`` of its own.
 
 Readings arrive up to weeks late and none may be dropped, so there is no watermark that could
-expire state. Whatever grows with time is therefore merged into a stored table, week by week, and
+expire state. Whatever grows with time is therefore merged into a stored table, part by part, and
 only state with one entry per link is left to the stream.
 """
 
@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 
 from linkcast.links import DIRECTED_LINK, DOWNSTREAM, LINK
 from linkcast.operators import arima, breach, export_lines
-from linkcast.operators.rollup import (
-    daily_rollup,
-    daily_totals,
-    exceeds_own_capacity,
-    usable_readings,
-)
+from linkcast.operators.rollup import daily_totals, exceeds_own_capacity, usable_readings
 from linkcast.parallelism import run_together
-from linkcast.sinks.stored_table import BucketedTable, WeeklyTable
+from linkcast.sinks.stored_table import BucketedTable, KeyedTable, WeeklyTable
 from linkcast.sinks.stores import LINK_SCHEMA, ReadingStore, RollupStore, load_id, quarantine
 from linkcast.sources.exports import stream_exports
 from linkcast.sources.tables import both_directions, readings_table, stream_table
@@ -71,16 +66,16 @@ def stream_corrected_rollup(
     """Keep daily averages and peaks current while readings are re-sent and corrected.
 
     One row per link and day, over the current version of each poll. A correction can lower a
-    peak, so the weeks that a batch touches are rolled up again from the stored versions.
+    peak, so the link days that a batch touches are rolled up again from the stored versions.
     """
     output = output or new_folder(spark, "corrected-rollup")
     versions, days = ReadingStore(spark, output), corrected_days(spark, output)
 
     def store_batch(readings: DataFrame, batch_no: int) -> None:
         versions.load(readings, batch_no)
-        daily = daily_rollup(versions.table.read_weeks_of(load_id(batch_no)))
-        weeks = daily.select(*LINK, "day", F.col("n_readings").alias("n_polls"), "average", "peak")
-        days.merge(weeks, lambda _, whole_weeks: whole_weeks, load_id(batch_no))
+        daily = versions.daily(materialize(readings.select(*days.keys).distinct()))
+        polls = F.col("n_readings").alias("n_polls")
+        days.replace(daily.select(*days.keys, polls, "average", "peak"), load_id(batch_no))
 
     run_stream(_readings(spark, data_dir, direction, files_per_batch), store_batch, output, every)
     return days.read()
@@ -137,7 +132,8 @@ def stream_silent_links(
     """Track when each link was last heard from, and show the links that have stopped reporting.
 
     One row per link. Silence is measured from the latest reading of any link, not from the wall
-    clock, so a delayed feed doesn't make the whole network look silent.
+    clock, so a delayed feed doesn't make the whole network look silent. While the monitor runs,
+    ``silent_links`` gives the same report.
     """
     output = output or new_folder(spark, "last-heard")
     table = last_heard(spark, output)
@@ -154,9 +150,7 @@ def stream_silent_links(
         table.replace(materialize(links), load_id(batch_no))
 
     run_stream(changed, store_batch, output, every)
-    links = table.read()
-    deadline = links.select(F.max("last_ts") - F.make_dt_interval(hours=F.lit(silent_hours)))
-    return links.withColumn("is_silent", F.col("last_ts") < deadline.scalar())
+    return silent_links(spark, output, silent_hours)
 
 
 def stream_breach_watch(
@@ -176,18 +170,18 @@ def stream_breach_watch(
     rollup, table = RollupStore(spark, output), breach_warnings(spark, output)
 
     def store_batch(readings: DataFrame, batch_no: int) -> None:
-        rollup.load(readings, batch_no)
-        refitted = breach.arima_warnings(rollup.links_changed_since(batch_no), LINK, horizon)
+        refitted = breach.arima_warnings(rollup.load_and_reread(readings, batch_no), LINK, horizon)
         table.replace(refitted, load_id(batch_no))
 
     run_stream(_readings(spark, data_dir, direction, files_per_batch), store_batch, output, every)
     return table.read()
 
 
-def corrected_days(spark: SparkSession, root: str) -> WeeklyTable:
+def corrected_days(spark: SparkSession, root: str) -> KeyedTable:
     """The table that :func:`stream_corrected_rollup` keeps."""
     schema = f"{LINK_SCHEMA}, day date, n_polls bigint, average double, peak double"
-    return WeeklyTable(spark, f"{root}/corrected_days", schema, (*LINK, "day"))
+    path = f"{root}/corrected_days"
+    return KeyedTable(spark, path, schema, (*LINK, "day"), period="day", bucket_by=LINK)
 
 
 def alerts(spark: SparkSession, root: str) -> WeeklyTable:
@@ -205,6 +199,13 @@ def last_heard(spark: SparkSession, root: str) -> BucketedTable:
     return BucketedTable(spark, f"{root}/last_heard", schema, LINK)
 
 
+def silent_links(spark: SparkSession, root: str, silent_hours: int = 48) -> DataFrame:
+    """:func:`last_heard` with ``is_silent``, as of the last batch, even while the monitor runs."""
+    links = last_heard(spark, root).read()
+    deadline = links.select(F.max("last_ts") - F.make_dt_interval(hours=F.lit(silent_hours)))
+    return links.withColumn("is_silent", F.col("last_ts") < deadline.scalar())
+
+
 def breach_warnings(spark: SparkSession, root: str) -> BucketedTable:
     """The table that :func:`stream_breach_watch` keeps."""
     schema = (

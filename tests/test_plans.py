@@ -5,8 +5,8 @@ import pytest
 from linkcast import Link
 from linkcast.plans import arima_reports, capacity_reports, ingestion, lstm_reports, series_reports
 
-# One to gather, two that only very long files pass, and one per scan to spread a tiny table.
-WINDOW_SHUFFLES = 5
+# One of lines, two of a row per file, and one to spread a tiny table.
+WINDOW_SHUFFLES = 4
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def plan_of(capsys, configure):
     ("job", "shuffles"),
     [
         (capacity_reports.capacity_breach, 2),
-        (capacity_reports.capacity_upgrade_plan, 2),
+        (capacity_reports.capacity_upgrade_plan, 0),
         (capacity_reports.trend_capacity_breach, 3),
         (arima_reports.arima_band_coverage, 3),
         (arima_reports.arima_fitted_path, 2),
@@ -66,6 +66,11 @@ def test_each_task_sends_on_only_its_busiest_links(spark, odd, plan_of):
     assert "row_number(), 5, Partial" in plan
 
 
-def test_a_line_is_split_once_per_scan(spark, odd, plan_of):
+def test_the_audit_reads_and_splits_each_line_once(spark, odd, plan_of):
     plan = plan_of(ingestion.audit_export_files(spark, odd.dir))
-    assert plan.count("split(") == plan.count("FileScan")
+    assert plan.count("split(") == plan.count("FileScan") == 1
+    assert "SortAggregate" not in plan
+
+
+def test_saved_histories_are_scanned_once(spark, odd, plan_of):
+    assert plan_of(lstm_reports.lstm_input_windows(spark, odd.dir)).count("FileScan") == 1

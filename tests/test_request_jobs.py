@@ -3,14 +3,17 @@ from pathlib import Path
 from statistics import mean
 
 from linkcast.file_kinds import HISTORIES
+from linkcast.links import LINK
 from linkcast.plans import request_jobs
+from linkcast.plans.ingestion import load_saved_outputs
 from linkcast.plans.inputs_sql import DAILY_EXPORTS, DATE_PATTERN
 from linkcast.plans.lstm_reports import lstm_forecast_job
+from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sources.saved import read_saved_lines
 from linkcast.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.odd_tables import CORE
-from tests.support import checked_fit, close, column, days_after, groups
+from tests.support import Tables, checked_fit, close, column, days_after, groups
 
 READINGS = f"""WITH {DAILY_EXPORTS}
     SELECT * FROM readings ORDER BY day, regexp_replace(ts, '^{DATE_PATTERN}', ''), traffic"""
@@ -47,6 +50,11 @@ def submitted(tables):
         yield request, by_link.get(link) if is_valid(request) else None
 
 
+def arima_requests(spark, horizons, base="peak"):
+    rows = [(n, "B1", *CORE, str(n), base, "ARIMA", "False") for n in horizons]
+    return spark.createDataFrame(rows, SCHEMAS["forecast_requests"])
+
+
 def parts_of(output, request, subfolder):
     return sorted(Path(output).glob(f"requests/{request.request_id}/*/*/*/*/{subfolder}/part-*"))
 
@@ -107,12 +115,58 @@ def test_invalid_requests_say_why(spark, odd):
     }
 
 
-def test_an_absurd_horizon_fails_only_its_own_request(spark, odd, tmp_path):
-    rows = [(n, "B1", *CORE, str(n), "peak", "ARIMA", "False") for n in (50_000, 2**31 - 1)]
-    batch = spark.createDataFrame(rows, SCHEMAS["forecast_requests"])
-    long, absurd = sorted(request_jobs.serve_requests(batch, odd.dir, str(tmp_path)).collect())
-    assert (long.status, len(long.forecast)) == ("done", 50_000)
-    assert (absurd.status, absurd.reason) == ("invalid", "horizon is too long to hold")
+def test_every_positive_32_bit_horizon_is_valid(spark):
+    horizons = (10_000_001, 2**31 - 1, 2**31)
+    validated = request_jobs.validate_requests(arima_requests(spark, horizons))
+    assert column(validated.collect(), "reason")[:2] == [None, None]
+    assert column(validated.collect(), "horizon") == [*horizons[:2], None]
+
+
+def test_a_forecast_rendered_in_many_drafts_is_one_file(spark, odd, tmp_path):
+    batch = arima_requests(spark, (999, 1000, 1001, 20_000))
+    for row in request_jobs.serve_requests(batch, odd.dir, str(tmp_path), 1000).collect():
+        (file,) = parts_of(tmp_path, row, "_predict")
+        numbers, dates = fields_in([file])
+        assert (row.status, row.forecast_rows) == ("done", row.request_id)
+        assert list(map(float, numbers)) == row.forecast
+        assert dates == list(map(plain, days_after(row.last_day, row.request_id)))
+
+
+def test_only_requested_links_are_kept_and_only_raw_ones_reading_by_reading(spark, odd, tmp_path):
+    by_link = odd.groups(READINGS)
+    other = max(by_link.keys() - {CORE}, key=lambda link: len(by_link[link]))
+    links = spark.createDataFrame([(*CORE, False), (*other, True)], [*LINK, "wants_readings"])
+    run = request_jobs.RequestedExports(spark, odd.dir, str(tmp_path), links=links)
+    expected = {CORE: len(set(column(by_link[CORE], "day"))), other: len(by_link[other])}
+    assert {link: len(rows) for link, rows in groups(run.accepted()).items()} == expected
+
+
+def test_many_raw_requests_for_the_busy_link_spread_over_tasks(spark, odd, tmp_path, monkeypatch):
+    write, seen = FolderTree.write, {}
+
+    def watched(tree, files):
+        histories = files.where("subfolder = '_actual'")
+        seen["texts"] = histories.dropna(subset="text").count()
+        written = write(tree, files)
+        seen["shares"] = written.rdd.glom().map(len).collect()
+        return written
+
+    monkeypatch.setattr(FolderTree, "write", watched)
+    batch = arima_requests(spark, range(1, 81), base="raw")
+    request_jobs.serve_requests(batch, odd.dir, str(tmp_path), lines_per_draft=100)
+    assert seen["texts"] == 0
+    assert sum(seen["shares"]) == 240 and max(seen["shares"]) < 100
+
+
+def test_a_long_name_reads_back_from_its_requests_own_root(spark, tmp_path):
+    name = "Zone é/" + "x" * 293
+    lines = [("a.csv", day, f"B,H,C,{name},1/{day}/2024,9,{day},0") for day in range(1, 7)]
+    request = (5, "B", "H", "C", name, "2", "peak", "ARIMA", "False")
+    tables = Tables.write(tmp_path / "tables", export_lines=lines, forecast_requests=[request])
+    request_jobs.run_forecast_requests(spark, tables.dir, f"{tmp_path}/out")
+    for root in ("out", "out/requests", "out/requests/5"):
+        loaded = load_saved_outputs(spark, f"{tmp_path}/{root}").select("cbu", *LINK)
+        assert loaded.collect() == [("B", "H", "C", name)] * 9
 
 
 def test_batches_of_requests_share_an_output(spark, odd, tmp_path):
@@ -124,15 +178,15 @@ def test_batches_of_requests_share_an_output(spark, odd, tmp_path):
     assert column(reports.lookup([-3]).collect(), "status") == ["done"]
 
 
-def test_a_long_raw_history_goes_on_in_further_parts(spark, odd, tmp_path):
+def test_a_long_raw_history_lands_as_one_ordered_file(spark, odd, tmp_path):
     raw = read_table(spark, odd.dir, "forecast_requests").where("base = 'raw' AND trend = 'False'")
-    request_jobs.serve_requests(raw, odd.dir, str(tmp_path), lines_per_file=50)
+    request_jobs.serve_requests(raw, odd.dir, str(tmp_path), lines_per_draft=50)
     lines = read_saved_lines(spark, f"{tmp_path}/requests", HISTORIES)
     read_back = groups(lines, ["folder"], ["line_no"])
     for request, readings in submitted(odd):
         if (request.base, request.trend) == ("raw", "False"):
             parts = parts_of(tmp_path, request, "_actual")
-            assert len(parts) == -(-len(readings) // 50)
+            assert [part.name for part in parts] == ["part-00000"]
             assert list(map(float, fields_in(parts)[1])) == column(readings, "traffic")
             folder = "/".join(map(str, list(vars(request).values())[:5]))
             assert column(read_back[(folder,)], "line_no") == list(range(1, len(readings) + 1))

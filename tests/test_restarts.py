@@ -3,17 +3,21 @@
 import os
 import shutil
 import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from linkcast import Link, usable_readings
 from linkcast.plans import capacity_reports, incremental
 from linkcast.plans.inputs_sql import DAILY_EXPORTS
 from linkcast.sinks.stores import RollupStore, quarantine
+from linkcast.sources.tables import read_readings
 from linkcast.streaming import monitors, monitors_sql
-from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, column, files_under, groups, write_lines
+from tests.odd_tables import CORE, HEADER
+from tests.support import arrow_table, assert_same_rows, column, files_under, groups, write_lines
 
 STREAMED = ("downstream_readings", "upstream_readings", "export_lines")
 BAD_LINES = f"""WITH {DAILY_EXPORTS}
@@ -101,9 +105,53 @@ def test_extending_histories_again_changes_no_value(spark, odd, tmp_path):
     assert_same_rows(incremental.extend_saved_histories(spark, odd.dir, str(tmp_path)), first)
 
 
-def test_only_links_with_new_readings_are_handed_on_for_refitting(spark, odd, tmp_path):
-    merged = groups(incremental.merge_daily_rollup(spark, odd.dir, str(tmp_path)))
-    changed = {k: len(days) for k, days in merged.items() if any(d.action != "kept" for d in days)}
-    handed_on = groups(RollupStore(spark, str(tmp_path)).links_changed_since(2))
-    assert 0 < len(changed) < len(merged)
-    assert {link: len(days) for link, days in handed_on.items()} == changed
+def test_only_links_with_new_readings_are_read_for_refitting(spark, odd, tmp_path):
+    store = RollupStore(spark, str(tmp_path))
+    readings = usable_readings(read_readings(spark, odd.dir, "downstream"))
+    store.load(readings, 1)
+    handed_on = store.load_and_reread(readings.where(Link(*CORE).matches()).limit(1), 2)
+    assert_same_rows(handed_on, store.daily().where(Link(*CORE).matches()).toArrow())
+    assert len({Path(file).parent.name[-1] for file in handed_on.inputFiles()}) == 1
+    assert len(handed_on.inputFiles()) < len(store.daily().inputFiles())
+
+
+def land_readings(folder, name, *polls):
+    rows = [("B", "H", "C", link, ts, 100.0, traffic, 0.0, ts) for link, ts, traffic in polls]
+    Path(folder, "downstream_readings.parquet").mkdir(exist_ok=True)
+    path = f"{folder}/downstream_readings.parquet/{name}.parquet"
+    pq.write_table(arrow_table("downstream_readings", rows), path)
+
+
+def test_one_late_row_rewrites_only_its_day_and_bucket(spark, tmp_path):
+    polls = [(link, datetime(2024, 1, day), 5.0) for link in "abcdef" for day in (1, 2, 3)]
+    land_readings(tmp_path, "first", *polls)
+    monitors.stream_corrected_rollup(spark, str(tmp_path), f"{tmp_path}/output")
+    land_readings(tmp_path, "late", ("a", datetime(2024, 1, 2, 12), 9.0))
+    days = monitors.stream_corrected_rollup(spark, str(tmp_path), f"{tmp_path}/output")
+
+    assert days.count() == 18
+    assert days.where("peak > 5").collect() == [("H", "C", "a", date(2024, 1, 2), 2, 7.0, 9.0)]
+    for table in ("readings", "corrected_days"):
+        assert len(list(tmp_path.glob(f"output/{table}/000001-*/*=*"))) == 6
+        (rewritten,) = tmp_path.glob(f"output/{table}/000002-*/*=*")
+        assert rewritten.name.startswith("day_bucket=2024-01-02_")
+
+
+def test_silence_can_be_read_while_the_monitor_runs(spark, tmp_path):
+    land_readings(
+        tmp_path, "all", ("a", datetime(2024, 1, 1), 1.0), ("b", datetime(2024, 1, 9), 1.0)
+    )
+    output = f"{tmp_path}/output"
+    with ThreadPoolExecutor() as pool:
+        monitor = pool.submit(
+            monitors.stream_silent_links, spark, str(tmp_path), output, every="1 second"
+        )
+        try:
+            while not monitor.done() and monitors.silent_links(spark, output).isEmpty():
+                time.sleep(0.5)
+            rows = monitors.silent_links(spark, output).select("macdomain", "is_silent").collect()
+            assert not monitor.done()
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert sorted(rows) == [("a", True), ("b", False)]

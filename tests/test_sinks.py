@@ -1,11 +1,15 @@
+import json
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from linkcast import paths
 from linkcast.file_kinds import CAPACITIES
+from linkcast.sinks import commit_log, stored_table
 from linkcast.sinks.folder_tree import FolderTree
 from linkcast.sinks.link_files import file_of, file_rows
 from linkcast.sinks.series_files import SeriesFiles
@@ -39,7 +43,7 @@ def test_a_load_rewrites_only_the_weeks_it_touches(weekly, rows, tmp_path):
 
     march = [("a", MARCH, 12), ("b", MARCH, 5)]
     assert sorted(weekly.read().collect()) == [("a", JANUARY, 1), *march]
-    assert sorted(weekly.read_weeks_of("second").collect()) == march
+    assert sorted(weekly.read_around(rows(("z", MARCH, 0))).collect()) == march
     assert before.items() <= files_under(tmp_path).items()
     (superseded,) = weekly.superseded_folders()
     assert superseded.endswith("000001-first/week=2024-03-04")
@@ -51,7 +55,7 @@ def test_a_repeated_load_changes_nothing(weekly, rows, tmp_path):
     assert files_under(tmp_path) == before
 
 
-def test_a_load_without_its_marker_is_invisible_and_can_be_repeated(weekly, rows):
+def test_a_load_without_its_commit_is_invisible_and_can_be_repeated(weekly, rows):
     rows(("a", MARCH, 99)).write.parquet(f"{weekly.path}/000002-second/week=2024-03-04")
     assert not weekly.has_load("second")
     assert sorted(weekly.read().collect()) == [("a", JANUARY, 1), ("a", MARCH, 2)]
@@ -74,6 +78,41 @@ def test_a_load_id_cannot_leave_the_table_folder(weekly, rows):
         weekly.replace(rows(("a", MARCH, 1)), "../elsewhere")
 
 
+def test_a_load_costs_no_more_listing_after_five_hundred_others(weekly, rows, monkeypatch):
+    calls = Counter()
+
+    def counted(name, function, size):
+        def call(*arguments):
+            result = function(*arguments)
+            calls[name] += size(result)
+            return result
+
+        return call
+
+    monkeypatch.setattr(stored_table, "find_paths", counted("listed", paths.find_paths, len))
+    monkeypatch.setattr(commit_log, "read_text", counted("read", paths.read_text, lambda _: 1))
+
+    def work_after(loads):
+        record = json.dumps(weekly.commits.newest() | {"load_id": None})
+        for number in range(len(weekly.commits), loads):
+            Path(weekly.path, f"{number + 1:06d}-other/week=2024-03-04").mkdir(parents=True)
+            Path(weekly.commits.folder, f"{number + 1:06d}.json").write_text(record)
+        calls.clear()
+        weekly.accumulate(rows(("a", MARCH, 1)), add_up, f"after-{loads}")
+        return dict(calls)
+
+    assert work_after(5) == work_after(500) == {"listed": 1, "read": 1}
+    assert len(weekly.commits) == 501 and weekly.has_load("first") and weekly.has_load("after-5")
+    assert sorted(weekly.read().collect()) == [("a", JANUARY, 1), ("a", MARCH, 4)]
+
+
+def test_the_bucket_count_is_a_setting_that_the_first_load_fixes(spark, tmp_path, rows):
+    many = rows(*((str(number), MARCH, 1) for number in range(99)))
+    for buckets in (3, 7):
+        BucketedTable(spark, str(tmp_path), SCHEMA, ["name"], buckets=buckets).replace(many)
+    assert {path.name for path in tmp_path.glob("*/*=*")} == {"bucket=0", "bucket=1", "bucket=2"}
+
+
 def test_a_log_keeps_each_load_once(spark, tmp_path, rows):
     log = LogTable(spark, str(tmp_path), SCHEMA, ["name"])
     assert log.read().collect() == []
@@ -101,7 +140,7 @@ def test_any_name_survives_the_csv_outputs(spark, tmp_path):
     assert sorted(histories.read().collect()) == written
 
 
-def test_every_name_gets_a_folder_of_its_own_and_no_file_is_replaced(spark, tmp_path):
+def test_every_name_gets_a_folder_of_its_own_whose_file_can_be_replaced(spark, tmp_path):
     tree = FolderTree(spark, f"{tmp_path}/a tree 100%")
     names = spark.createDataFrame([("B1", "007", "ct-1", n) for n in AWKWARD_NAMES], tree.levels)
 
@@ -109,18 +148,29 @@ def test_every_name_gets_a_folder_of_its_own_and_no_file_is_replaced(spark, tmp_
         text = F.format_string(template, "macdomain")
         tree.write(names.select("*", file_rows(file_of(CAPACITIES, text))))
 
+    write("(%s)")
     write("[%s]")
-    write("[%s]")
-    with pytest.raises(PythonException, match="already exists with other content"):
-        write("(%s)")
 
     assert len(list(Path(tree.root).glob("B1/007/ct-1/*/_capacity/*"))) == len(AWKWARD_NAMES)
     assert Path(tree.root, "B1/007/ct-1/MAC 1/_capacity/part-00000").read_text() == "[MAC 1]\n"
-    read_back = tree.lines(tree.files(CAPACITIES)).select("macdomain", "line").collect()
+    read_back = tree.lines(tree.files()).select("macdomain", "line").collect()
     assert sorted(read_back) == sorted((name, f"[{name}]") for name in AWKWARD_NAMES)
 
 
-def test_a_tree_is_not_started_among_files_of_another_origin(spark, tmp_path):
-    write_lines(tmp_path / "B1/H1/ct-1/MAC 1/_capacity/part-00000", ["5"])
-    with pytest.raises(FileExistsError, match="no manifest"):
-        FolderTree(spark, str(tmp_path)).write(spark.range(0))
+def test_a_foreign_file_in_several_parts_is_replaced_whole(spark, tmp_path):
+    for name in ("MAC 1/_capacity/part-00000", "MAC 1/_capacity/part-00001", "x/_capacity/part-0"):
+        write_lines(tmp_path / "B1/H1/ct-1" / name, ["5"])
+    tree = FolderTree(spark, str(tmp_path))
+    link = spark.createDataFrame([("B1", "H1", "ct-1", "MAC 1")], tree.levels)
+    tree.write(link.select("*", file_rows(file_of(CAPACITIES, F.lit("7")))))
+    read_back = tree.lines(tree.files()).select("macdomain", "line").collect()
+    assert sorted(read_back) == [("MAC 1", "7"), ("x", "5")]
+
+
+def test_a_large_file_is_read_in_ranges(spark, tmp_path):
+    lines = ["é" * (number * 7 % 40) for number in range(300)]
+    write_lines(tmp_path / "a/_actual/part-00000", lines[:200])
+    Path(tmp_path, "a/_actual/part-00001").write_text("\r\n".join(lines[200:]))
+    tree = FolderTree(spark, str(tmp_path), range_bytes=50)
+    read_back = tree.lines(tree.files()).select("line_no", "line").collect()
+    assert sorted(read_back) == list(enumerate(lines, 1))

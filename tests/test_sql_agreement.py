@@ -43,6 +43,7 @@ SQL = {
     series_reports.series_extrema: series_reports_sql.SERIES_EXTREMA,
     series_reports.series_vectors: series_reports_sql.SERIES_VECTORS,
     series_reports.series_gaps: series_reports_sql.SERIES_GAPS,
+    series_reports.fill_history_gaps: series_reports_sql.FILLED_HISTORIES,
     series_reports.series_readiness: series_reports_sql.SERIES_READINESS,
     series_reports.series_autocorrelation: series_reports_sql.SERIES_AUTOCORRELATION,
     series_reports.trend_ramp_deviation: series_reports_sql.RAMP_DEVIATION,
