@@ -36,6 +36,13 @@ _FURNITURE_WORD = re.compile(
     r"subscribe|signup|pag(er|ination)|copyright|disclaimer"
 )
 _CONTENT_WORD = re.compile(r"(article|main|content|post|entry|story|body|text|prose)$")
+# Headings that open a box of comments or further reading.
+_FURNITURE_HEADING = re.compile(
+    r"(\w+ )?(comments?|replies|responses|related|kommentare|commentaires|comentarios)( \S+)?$",
+    re.IGNORECASE,
+)
+# Class names that tell a topic or a state, not a purpose.
+_MODIFIER = re.compile(r"(?<!\S)(tag|category|has|with|no)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WHITE_SPACE = re.compile(r"\s\s+|[^\S ]")
@@ -68,11 +75,12 @@ def parse(html: str | None) -> list[Node]:
         parent.link_chars += node.link_chars
         parent.blocks += node.blocks
         parent.has_title |= node.has_title
+    _revise_hints(nodes)
     return nodes
 
 
 def features(nodes: list[Node]) -> list[tuple]:
-    """The same number of categorical features for each node. None of them needs a language."""
+    """The same number of categorical features for each node."""
     holder = list(range(len(nodes)))
     setting, prose = [""] * len(nodes), [0] * len(nodes)
     for place, node in enumerate(nodes[1:], 1):
@@ -192,6 +200,20 @@ class _TreeBuilder(HTMLParser):
         return False
 
 
+def _revise_hints(nodes: list[Node]) -> None:
+    """A box's opening heading hints as its name would. A name on the page's frame does not."""
+    for place, node in enumerate(nodes[1:], 1):
+        first, second = [*nodes[place + 1 : place + 3], node, node][:2]
+        has_heading = first.parent == place and first.tag in _HEADINGS - {"h1"}
+        if has_heading and not node.hint and _FURNITURE_HEADING.match(second.text):
+            node.hint = "furniture"
+        share = node.chars / (nodes[0].chars + 1)
+        if node.hint == "furniture" and node.blocks > 1 and share > (
+            0.6 if node.has_title else 0.95
+        ):
+            node.hint = "frame"
+
+
 def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     if tag in ("html", "body"):
         return False
@@ -200,10 +222,10 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
 
 def _hint(tag: str, attributes: dict[str, str]) -> str:
     names = " ".join([tag, *(attributes.get(name, "") for name in ("class", "id", "role"))])
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
     if tag in ("article", "main") and "comment" not in words:
         return "content"
-    if any(map(_FURNITURE_WORD.match, words)) and not {"has", "with", "no"} & set(words):
+    if any(map(_FURNITURE_WORD.match, words)):
         return "furniture"
     if any(map(_CONTENT_WORD.match, words)):
         return "content"

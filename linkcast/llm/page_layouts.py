@@ -19,6 +19,8 @@ _NAMES = {
     "form": ("form", "newsletter subscribe search login"),
     "comments": ("", "comments comment-list discussion replies"),
     "comment": ("article", "comment comment-body reply"),
+    "teaser": ("article", "teaser card post"),
+    "frame": ("form", "sidebar-right menu-open tag-news"),
     "footer": ("footer", "footer site-footer copyright legal"),
 }
 _PLAIN_NAMES = "wrap container row col box block inner page c1 x7".split()
@@ -42,14 +44,17 @@ class _Layout:
         before = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         beside = self._some(0.35, self._sidebar, self._advert)
         column = self._article() if self._chance.random() < 0.97 else ""
-        column = self._wrapped(column + self._some(0.35, self._links, self._comments, self._form))
+        column = self._wrapped(
+            column + self._some(0.35, self._links, self._teasers, self._comments, self._form)
+        )
         middle = self._chance.choice([column + beside, column + beside, beside + column])
         if self._chance.random() < 0.1:
             middle = f"<table><tr><td>{beside}<td>{column}</table>"
         elif self._chance.random() < 0.3:
             middle = self._part("article", middle)
         after = self._some(0.2, self._notice, self._menu) + self._some(0.9, self._footer)
-        return self._wrapped(before + self._wrapped(middle) + after)
+        whole = before + self._wrapped(middle) + after
+        return self._wrapped(self._part("frame", whole) if self._chance.random() < 0.1 else whole)
 
     def _article(self) -> str:
         chance = self._chance
@@ -66,7 +71,8 @@ class _Layout:
         if chance.random() < 0.2:
             body = self._part("article", body)
         extras = self._some(0.15 * (self._classed == 1), self._footer, self._comments)
-        return self._part("article", title + body + self._some(0.15, self._links) + extras)
+        whole = title + body + self._some(0.15, self._links) + extras
+        return self._part("article", whole) if chance.random() < 0.88 else whole
 
     def _section(self, tag: str) -> str:
         chance, kept = self._chance, self._kept
@@ -121,6 +127,12 @@ class _Layout:
             "links", self._some(0.5, lambda: self._line("h3", 3)) + self._link_list(9)
         )
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._part("teaser", f"<h4>{self._line('a', 9)}</h4>{self._line('p', 25)}")
+
+        return f"<div>{self._line('h3', 3)}{self._several(teaser)}</div>"
+
     def _form(self) -> str:
         return self._part("form", f"<form>{self._line('p', 20)}{self._line('label', 3)}</form>")
 
@@ -129,7 +141,9 @@ class _Layout:
             author = self._line(self._chance.choice(["a", "b", "h4"]), 2)
             return self._part("comment", author + self._line("p", 90) + self._line("a", 1))
 
-        return self._part("comments", self._line("h2", 2) + self._several(comment))
+        is_bare = self._classed == 1 and self._chance.random() < 0.4
+        remarks = self._line("p", 250) if is_bare else self._several(comment)
+        return self._part("comments", self._line("h2", 2) + remarks)
 
     def _footer(self) -> str:
         line = self._line(self._chance.choice(["span", "p"]), 25)

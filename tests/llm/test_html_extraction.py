@@ -38,6 +38,11 @@ PAGES = {
         <div class="c"><ul><li><a href=/1>An older story</a>
         <li><a href=/2>Another one</a></ul></div>
         <div class="d">All rights reserved. <a href=/t>Terms</a></div>""",
+    "all in a form": f"""<form id="page"><div><a href=/>Home</a> <a href=/b>Blog</a></div>
+        <div class="layout sidebar-right"><div id="main"><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
+        <div class="widget">About us</div></div><div id="footer">Imprint</div></form>""",
+    "named by a heading": f"""<nav><a href=/>Home</a></nav><h1>Title</h1><p>{FIRST}<p>{SECOND}
+        <section><h2>2 Comments</h2><p>{REMARK}</section><footer>Imprint</footer>""",
     "table": f"""<table><tr><td><a href=/>Home</a><br><a href=/b>Blog</a>
         <td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table><div style="display: none">{REMARK}</div>""",
 }
