@@ -19,8 +19,9 @@ from linkcast.kernels.batches import (
     to_structs,
 )
 
-# A fit has converged when a full step promises less than this share of its sum of squares.
-TOLERANCE = 1e-7
+# A fit has converged when a full step promises less than this share of its sum of squares. It is
+# small enough for a fit not to halt at a saddle point.
+TOLERANCE = 1e-10
 
 _MOST_CORRELATION = 0.999
 _LEAST_DAMPING, _MOST_DAMPING = 1e-7, 1e9
