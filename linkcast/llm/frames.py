@@ -2,9 +2,6 @@
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +63,3 @@ def id_cuts(frame: DataFrame, ranges: int) -> list[int]:
     sample = frame.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).limit(size)
     ids = sorted(row.doc_id for row in sample.collect())
     return sorted({ids[len(ids) * k // ranges] for k in range(1, ranges)}) if ids else []
-
-
-def id_range(doc_id: Column, cuts: list[int]) -> Column:
-    """How many of the ``cuts`` are at or below an id; 0 for a null."""
-    edges = np.array(cuts, np.int64)
-
-    @F.arrow_udf("int")
-    def find(ids: pa.Array) -> pa.Array:
-        found = np.searchsorted(edges, pc.fill_null(ids, 0).to_numpy(), side="right")
-        return pc.if_else(ids.is_valid(), pa.array(found), 0).cast(pa.int32())
-
-    return find(doc_id)
