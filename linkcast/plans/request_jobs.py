@@ -150,7 +150,8 @@ def _serve(
     links = valid.groupBy(*LINK).agg(F.bool_or(_is_unpacked()).alias("wants_readings"))
     run = RequestedExports(spark, exports, output, links=links)
     totals = run.accepted()
-    raw = totals.dropna(subset="at").withColumnRenamed("highest", "traffic")
+    copies = F.explode(F.sequence(F.lit(1), "n_readings"))
+    raw = totals.dropna(subset="at").select("*", F.col("highest").alias("traffic"), copies)
 
     histories, raw_models, raw_files, _ = run_together(
         spark,

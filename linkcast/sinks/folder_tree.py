@@ -12,7 +12,7 @@ In a listing of files, ``folder`` has a link's true names and ``place`` its path
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -58,9 +58,9 @@ class FolderTree:
 
         Rows that come from a listing keep their ``place``. See :func:`link_files.file_of`.
         """
-        marker = f"{self.root}/{_LEVELS_FILE}"
-        if tuple(self.levels) != LABELLED_LINK and not exists(self.spark, marker):
-            write_text(self.spark, marker, json.dumps(list(self.levels)))
+        is_new = not exists(self.spark, self.root)
+        if (is_new or tuple(self.levels) != LABELLED_LINK) and not self.is_marked():
+            write_text(self.spark, f"{self.root}/{_LEVELS_FILE}", json.dumps(list(self.levels)))
         folder = F.concat_ws("/", *self.levels)
         place = F.col("place") if "place" in files.columns else _escaped_path(self.levels)
         placed = files.select(
@@ -141,11 +141,15 @@ class FolderTree:
             .select(*files.columns, (F.col("first_line") + F.col("index")).alias("line_no"), "line")
         )
 
+    def is_marked(self) -> bool:
+        """Whether the root has a note of its levels, and so is a tree even if it has no files."""
+        return exists(self.spark, f"{self.root}/{_LEVELS_FILE}")
+
     def side_folder(self, name: str) -> str:
         """A folder in the root that no link can claim, as no escaped name holds an at sign."""
         return f"{self.root}/@{name}"
 
-    def _at_root(self, kernel, **settings) -> partial:
+    def _at_root(self, kernel: Callable, **settings: object) -> Callable:
         return partial(kernel, root=qualified(self.spark, self.root), **settings)
 
 

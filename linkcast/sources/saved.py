@@ -56,7 +56,7 @@ class SavedFiles:
         if None not in (self.link, self.cbu) and self.tree.levels == LABELLED_LINK:
             return self.tree.files((self.cbu, *self.link))
         files = self.tree.files()
-        if files.isEmpty():
+        if not self.tree.is_marked() and files.isEmpty():
             raise FileNotFoundError(f"neither tables of saved files nor the files at {self.source}")
         return self._chosen(files)
 

@@ -3,13 +3,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from linkcast import cli
+from linkcast.plans.export_jobs import history_export_job
 from tests.odd_tables import CORE
 
 
-def test_empty_tables_give_empty_results(spark, empty):
+def test_empty_tables_give_empty_results(spark, empty, tmp_path):
+    history_export_job(spark, empty.dir, str(tmp_path))
+    inputs = dict.fromkeys(cli.jobs(), empty.dir) | {"train_written_histories": str(tmp_path)}
     with ThreadPoolExecutor(4) as pool:
         runs = {
-            name: pool.submit(lambda job: job(spark, empty.dir).collect(), job)
+            name: pool.submit(lambda job, path: job(spark, path).collect(), job, inputs[name])
             for name, job in cli.jobs().items()
         }
     assert {name: run.exception() or run.result() for name, run in runs.items()} == {

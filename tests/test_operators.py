@@ -188,7 +188,7 @@ def test_the_shared_lstm_learns_an_exact_rule(spark, rule):
 
 
 def test_the_shared_lstm_says_when_its_passes_did_not_suffice(spark):
-    rows = [([x], 4 * x * (1 - x)) for x in np.linspace(0, 1, 50).tolist()]
+    rows = [([x], float(x > 0.3)) for x in np.linspace(0, 1, 50).tolist()]
     samples = spark.createDataFrame(rows, "features array<double>, label double").coalesce(1)
     with pytest.raises(RuntimeError, match="not converged in 0 passes"):
         fit_shared(samples.checkpoint(), max_passes=0)
