@@ -17,7 +17,7 @@ from linkcast.sinks.stores import RollupStore, quarantine
 from linkcast.sources.tables import read_readings
 from linkcast.streaming import monitors, monitors_sql
 from tests.odd_tables import CORE, HEADER
-from tests.support import arrow_table, assert_same_rows, column, files_under, groups, write_lines
+from tests.support import arrow_table, assert_same_rows, column, files_under, write_lines
 
 STREAMED = ("downstream_readings", "upstream_readings", "export_lines")
 BAD_LINES = f"""WITH {DAILY_EXPORTS}
