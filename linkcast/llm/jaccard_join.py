@@ -1,10 +1,10 @@
 """An exact similarity join on sets of word shingles, in the metric space of Jaccard distance.
 
 1. Equal sets become one class, which its smallest ``doc_id`` stands for.
-2. The space is cut into islands that no link can leave. Unrelated texts are all at distance 1 from
-   each other, where no pivot can part them; but linked sets must share one of their rarest
-   shingles (see ``kernels.census``), and that parts them.
-3. Pivots split each island into Voronoi cells and the windows between them, recursively (see
+2. The first regions are neighbourhoods. Unrelated texts are all at distance 1 from each other,
+   where no pivot can part them. But linked sets must share one of their rarest shingles (see
+   ``kernels.census``), so they meet around the most central set that has that shingle.
+3. Pivots split each region into Voronoi cells and the windows between them, recursively (see
    ``kernels.pivots``): by Spark while a region is too large for a task, and then within the task.
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linkcast.llm.components import connected_components
@@ -91,7 +91,7 @@ class JaccardJoin:
         bits = math.ceil(math.log2(max(total / self.block_bytes, cores)))
         counter = census.Census(self.width, self._exact_threshold, bits)
 
-        def dealt(frame: DataFrame, key: str):
+        def dealt(frame: DataFrame, key: str) -> GroupedData:
             return frame.repartitionById(1 << bits, key).groupBy(key)
 
         block = F.pmod(F.hash("doc_id", "text"), F.lit(1 << bits))
@@ -117,7 +117,7 @@ class JaccardJoin:
     def _links(self, sets: DataFrame, classes: DataFrame, all_links: bool) -> DataFrame:
         """Split regions until each fits a task, and join those."""
         tasks, threshold = task_count(sets.sparkSession), self._exact_threshold
-        members, leaves, links = _island_members(sets, classes), [], []
+        members, leaves, links = _neighbourhoods(sets, classes), [], []
         while True:
             regions = lookup_table(self._open_regions(members), "regions")
             is_stuck = (F.col("load") > 0.8 * F.col("inherited")).eqNullSafe(True)
@@ -185,7 +185,7 @@ class JaccardJoin:
         """Leave small regions whole, and cut those that pivots could not shrink into a grid."""
         side = F.col("side")
 
-        def strips(of_right_side):
+        def strips(of_right_side: Column) -> Column:
             load = F.when(of_right_side, F.col("right_load")).otherwise(F.col("left_load"))
             wanted = F.ceil(2 * load / self.region_shingles)
             return F.when(F.col("load") > self.region_shingles, wanted).otherwise(1)
@@ -200,29 +200,32 @@ class JaccardJoin:
         )
 
 
-def _island_members(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The first regions: groups of classes that are connected by shared prefix shingles."""
+def _neighbourhoods(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Put each class in the region of the most central holder of each of its prefix shingles.
+
+    Near copies mostly agree on that holder, so a class is in few regions. Regions overlap and are
+    not merged, so passages that lead from one text to the next never add up to a large one.
+    """
     named = classes.withColumnRenamed("class_id", "doc_id")
     leaders = sets.where(F.col("prefix").isNotNull()).join(named, ["digest", "doc_id"], "left_semi")
-    postings = leaders.select("doc_id", F.explode("prefix").alias("shingle"))
+    # One number that ranks the sets by centrality, which is below 256, and tells them apart.
+    own_bits = F.shiftrightunsigned(F.xxhash64("digest"), 18)
+    rank = (F.shiftleft(F.floor(F.col("centrality") * 256), 46) + own_bits).alias("rank")
+    postings = leaders.select("doc_id", rank, "prefix").withColumn("shingle", F.explode("prefix"))
     holders = postings.groupBy("shingle").agg(
-        F.min("doc_id").alias("left"), F.max("doc_id").alias("last")
-    )
-    anchors = lookup_table(holders.where("left < last").drop("last"), "anchors")
-    stars = connected_components(
-        postings.join(anchors, "shingle").withColumnRenamed("doc_id", "right")
+        F.max("rank").alias("region"), F.count("*").alias("n")
     )
-    islands = stars.select(F.explode(F.array("node", "component")).alias("doc_id"), "component")
-    members = leaders.join(lookup_table(islands.distinct(), "islands"), "doc_id").withColumns(
+    shared = lookup_table(holders.where("n > 1").drop("n"), "shared-shingles")
+    places = postings.join(shared, "shingle").select("doc_id", "region").distinct()
+    members = leaders.join(lookup_table(places, "neighbourhoods"), "doc_id").withColumns(
         {
-            "region": F.col("component"),
             "member": F.xxhash64("digest"),
             "parent_load": F.lit(None).cast("long"),
             "side": F.lit(0).cast("long"),
             "label": F.col("doc_id"),
         }
     )
-    return store(members.select(*_MEMBER), "island-members")
+    return store(members.select(*_MEMBER), "members")
 
 
 def _with_class(sets: DataFrame, classes: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 import random
 from fractions import Fraction
 
-import pytest
-
+from linkcast.llm import jaccard_join
 from linkcast.llm.components import connected_components
 from linkcast.llm.jaccard_join import JaccardJoin
 from linkcast.llm.kernels import pivots
@@ -93,6 +92,20 @@ def test_odd_documents(spark):
     assert kept_clashing_columns(kept)
 
 
+def test_a_chain_of_shared_passages_does_not_become_one_region(spark, monkeypatch):
+    first_regions, sizes = jaccard_join._neighbourhoods, []
+
+    def measured(*arguments):
+        members = first_regions(*arguments)
+        sizes.extend(row["count"] for row in members.groupBy("region").count().collect())
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_neighbourhoods", measured)
+    rows = [(n, f"{prose(n, 100)} {prose(n + 1, 100)}") for n in range(500)]
+    assert JaccardJoin().deduplicate(documents(spark, rows)).count() == 500
+    assert 2 <= max(sizes) <= 3
+
+
 def test_an_empty_table(spark):
     assert JaccardJoin().components(documents(spark, [])).collect() == []
 
