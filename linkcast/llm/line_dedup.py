@@ -2,7 +2,8 @@
 
 Texts are cut into chunks of a few lines at places that the lines themselves choose, so a passage
 is cut the same way wherever it stands. Hashes clear most chunks as unique, and the others are
-compared byte by byte.
+compared byte by byte. The ends of a passage share their chunks with the lines around it and stay,
+so a passage of only a few lines may stay whole.
 """
 
 from functools import reduce
@@ -74,10 +75,9 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
     empty texts. A null id comes first. Rows with the same id and text are one document, and get
     the same result.
     """
-    rows = docs.select(
-        F.struct("*").alias("row"), document_key(F.col("doc_id"), F.col("text")).alias("key")
-    )
-    chunks = line_chunks(F.col("row.text"), **chunking)
+    key = document_key(F.col("doc_id"), F.col("text")).alias("key")
+    texts = docs.select(key, "text")
+    chunks = line_chunks(F.col("text"), **chunking)
     place = F.struct("key", "number")
 
     def numbers_by_document(places: DataFrame, name: str) -> DataFrame:
@@ -90,9 +90,11 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
 
     # Both groupings give the places that stay, so no join ever meets a common chunk's many rows.
     hashes = F.posexplode(F.transform(chunks, _chunk_hash))
-    hashed = rows.select("key", hashes.alias("number", "hash"))
+    hashed = texts.select("key", hashes.alias("number", "hash"))
     by_hash = hashed.groupBy("hash").agg(F.count("*").alias("count"), F.min(place).alias("place"))
-    screened = rows.join(numbers_by_document(by_hash.where("count = 1"), "unique"), "key", "left")
+    unique = numbers_by_document(by_hash.where("count = 1"), "unique")
+    # Texts travel apart from the other columns, so that both uses below share one shuffle of them.
+    screened = texts.dropDuplicates(["key"]).join(unique, "key", "left")
 
     suspects = F.transform(
         all_but("unique"),
@@ -112,17 +114,19 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
 
     kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
     rebuilt = F.array_join(F.transform(kept, lambda number: F.col("chunks")[number]), "\n")
-    cleaned = judged.withColumn(
-        "text", F.when(F.size("removed") > 0, rebuilt).otherwise(F.col("row.text"))
-    )
+    shortened = F.when(F.size("removed") > 0, rebuilt).otherwise(F.col("text"))
     results = {
-        "text": F.col("text"),
+        "text": F.col("shortened"),
         "n_chunks": F.size("chunks"),
         "n_chunks_removed": F.size("removed"),
-        "n_chars_removed": F.coalesce(F.length("row.text") - F.length("text"), F.lit(0)),
+        "n_chars_removed": F.coalesce(F.length("text") - F.length("shortened"), F.lit(0)),
     }
-    row = reduce(lambda struct, field: struct.withField(*field), results.items(), F.col("row"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    cleaned = judged.withColumn("shortened", shortened).withColumns(results)
+    others = docs.select(key, F.struct("*").dropFields("text").alias("row"))
+    names = dict.fromkeys([*docs.columns, *results])
+    return others.join(cleaned, "key").select(
+        *(F.col(name) if name in results else F.col("row")[name].alias(name) for name in names)
+    )
 
 
 def _chunk_hash(chunk: Column) -> Column:
