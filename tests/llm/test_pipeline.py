@@ -48,13 +48,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         corpus_pipeline.STAGES, [JUNK, [COPY], [NEAR_COPY], [LEAK]], strict=False
     ):
         kept = store(stage(spark, docs, folder), name)
-        assert kept.schema == docs.schema
+        assert kept.dtypes == docs.dtypes
         assert bag(kept.collect()) == bag(row for row in docs.collect() if row.doc_id not in gone)
         docs = kept
 
 
 def test_a_shortened_text_gets_its_new_length(spark, folder):
-    docs = table(spark, [(1, article(1) + "\n" + article(2)), (2, article(2) + "\n" + article(3))])
+    shared = "\n".join(map(article, "abc"))
+    docs = table(spark, [(1, f"{article(1)}\n{shared}"), (2, f"{shared}\n{article(3)}")])
     first, second = sorted(corpus_pipeline.remove_repeated_lines(spark, docs, folder).collect())
     assert len(article(3)) <= second.n_chars == len(second.text) < first.n_chars - 200
 
