@@ -41,9 +41,8 @@ class RequestedExports(ExportRun):
     links: DataFrame
 
     def _reduced(self, classified: DataFrame) -> DataFrame:
-        links = materialize(self.links)
-        if links.count() <= _MAX_BROADCAST_LINKS:
-            links = F.broadcast(links)
+        is_small = self.links.count() <= _MAX_BROADCAST_LINKS
+        links = F.broadcast(self.links) if is_small else self.links
         rows = export_lines.with_rejects(classified, F.xxhash64("file_name", "line_no").alias("at"))
         apart = {name: F.when(F.col("wants_readings"), F.col(name)) for name in ("ts", "at")}
         wanted = rows.join(links, list(LINK), "left").where(
@@ -156,8 +155,8 @@ def _serve(
     histories, raw_models, raw_files, _ = run_together(
         spark,
         lambda: materialize(_fitted_histories(totals, variants)),
-        lambda: materialize(arima.fit_readings(raw, LINK, READING_ORDER)),
-        lambda: materialize(link_files.raw_history_files(raw, LINK, lines_per_draft)),
+        lambda: arima.fit_readings(raw, LINK, READING_ORDER),
+        lambda: link_files.raw_history_files(raw, LINK, lines_per_draft),
         run.write_quarantine,
     )
     complete = _with_raw_parts(histories, raw_models, raw_files)
