@@ -7,6 +7,7 @@ read back, so that losing an executor never repeats an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkcast.functions.projection import evaluated_once
 from linkcast.llm.decontamination import drop_contaminated
 from linkcast.llm.frames import store
 from linkcast.llm.jaccard_join import JaccardJoin
@@ -31,7 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     is_changed = F.col("n_chunks_removed") > 0
-    cleaned = remove_repeated_chunks(nested).where(~is_changed | (F.col("text") != ""))
+    results = evaluated_once(text=F.col("text"), n_chunks_removed=F.col("n_chunks_removed"))
+    cleaned = remove_repeated_chunks(nested).select("rest", results)
+    cleaned = cleaned.where(~is_changed | (F.col("text") != ""))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("rest.n_chars"))
     updated = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.select(
