@@ -5,7 +5,7 @@ of theirs. The sum over all pairs is half of (the square of the sum minus the su
 so a row is scored in time linear in its features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from linkcast.llm.kernels.ragged import Ragged, byte_sizes, ranges, slices, smal
 from linkcast.llm.kernels.text_features import STATISTICS, WIDTH, features
 
 EXAMPLES = "draw long, label double, numbers binary, values binary"
+PARAMETERS = "name string, values binary"
 
 _SLICE_BYTES = 2 << 20
 _BATCH_ROWS = 128
@@ -29,15 +30,15 @@ class FactorisationMachine:
         self.bias = np.zeros(1, np.float32)
         self.weights = np.zeros(WIDTH, np.float32)
         self.factors = np.zeros((rank, WIDTH), np.float32)
-        self.centre, self.spread = np.zeros(len(STATISTICS)), np.ones(len(STATISTICS))
+        self.centre = np.zeros(len(STATISTICS), np.float32)
+        self.spread = np.ones(len(STATISTICS), np.float32)
 
     def fit(self, examples: pa.Table, steps: int, seed: int = 0) -> "FactorisationMachine":
         """Lower the logistic loss on ``EXAMPLES`` by Adam, at a rate that falls to zero."""
         if not len(examples):
             return self
-        numbers, labels = Ragged.from_arrow(
-            examples["numbers"], "<i4"
-        ), examples["label"].to_numpy()
+        labels = examples["label"].to_numpy()
+        numbers = Ragged.from_arrow(examples["numbers"], "<i4")
         values = Ragged.from_arrow(examples["values"], "<f4").values
         statistics = values[_statistic_places(numbers)]
         self.centre, self.spread = statistics.mean(axis=0), statistics.std(axis=0) + 0.01
@@ -61,6 +62,20 @@ class FactorisationMachine:
                 parameter -= rate * mean / (np.sqrt(square) + 1e-3)
         return self
 
+    def parameters(self) -> pa.RecordBatch:
+        """All that was learnt, as rows of ``PARAMETERS``."""
+        arrays = vars(self)
+        return pa.record_batch(
+            {"name": list(arrays), "values": [each.tobytes() for each in arrays.values()]}
+        )
+
+    def load(self, parameters: Iterable[tuple[str, bytes]]) -> "FactorisationMachine":
+        """Take over the ``PARAMETERS`` of a machine of the same rank."""
+        for name, values in parameters:
+            array = getattr(self, name)
+            setattr(self, name, np.frombuffer(values, array.dtype).reshape(array.shape).copy())
+        return self
+
     def score(self, texts: pa.Array, metadata: pa.Array) -> pa.Array:
         """The chance of label 1 for each text."""
         scores = [np.empty(0)]
@@ -113,6 +128,12 @@ def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def train(rank: int, steps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn all ``EXAMPLES`` into the ``PARAMETERS`` fitted to them. No examples give no rows."""
+    if sample := list(batches):
+        yield FactorisationMachine(rank).fit(pa.Table.from_batches(sample), steps).parameters()
+
+
 def _statistic_places(numbers: Ragged) -> np.ndarray:
     return numbers.offsets[:-1, None] + np.arange(len(STATISTICS))
 

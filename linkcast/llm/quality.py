@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,6 +41,7 @@ class QualityModel:
     ) -> "QualityModel":
         """Learn the 0 or 1 in ``label`` from at most ``max_rows`` documents, drawn by hash.
 
+        The task that gathers the sample also fits the model, and sends back only its parameters.
         Null ids and labels are passed over, and an id with several labels gets their mean. Without
         any labelled document, the model scores everything 0.5 and so accepts everything.
         """
@@ -61,9 +63,10 @@ class QualityModel:
             .orderBy("draw")
             .limit(max_rows)
         )
-        return cls(
-            factorisation.FactorisationMachine(rank).fit(examples.toArrow(), steps), metadata
+        parameters = examples.coalesce(1).mapInArrow(
+            partial(factorisation.train, rank, steps), factorisation.PARAMETERS
         )
+        return cls(factorisation.FactorisationMachine(rank).load(parameters.collect()), metadata)
 
     def score(self) -> Column:
         """The chance that a row's whole ``text`` has label 1. A null text is scored as empty."""

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from linkcast.llm import queries
@@ -65,6 +66,23 @@ def test_gradients_equal_finite_differences(machine, monkeypatch):
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[place], rel=1e-3)
 
 
+def test_a_machine_loaded_from_its_parameters_scores_alike():
+    texts = pa.array([prose(n, 50) if n % 2 else junk(n) for n in range(20)])
+    tags = pa.array([[n % 3] for n in range(20)])
+    rows = pa.record_batch(
+        {"draw": range(20), "label": [0.0, 1.0] * 10, "text": texts, "metadata": tags}
+    )
+    sample = list(factorisation.examples([rows[:7], rows[7:]]))
+    fitted = factorisation.FactorisationMachine(3).fit(pa.Table.from_batches(sample), 20)
+    (parameters,) = factorisation.train(3, 20, sample)
+    loaded = factorisation.FactorisationMachine(3).load(
+        (row["name"], row["values"]) for row in parameters.to_pylist()
+    )
+    assert loaded.score(texts, tags) == fitted.score(texts, tags)
+    assert (loaded.score(texts, tags).to_numpy() > 0.5).tolist() == [False, True] * 10
+    assert list(factorisation.train(3, 20, [])) == []
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     truth = dict(table_rows(data_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, data_dir).collect()
