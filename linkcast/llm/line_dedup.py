@@ -1,9 +1,12 @@
 """Removing runs of lines that repeat anywhere in the corpus.
 
-Texts are cut into chunks of a few lines at places that the lines themselves choose, so a passage
-is cut the same way wherever it stands. Hashes clear most chunks as unique, and the others are
-compared byte by byte. The ends of a passage share their chunks with the lines around it and stay,
-so a passage of only a few lines may stay whole.
+A hash that rolls over the hashes of lines cuts a passage into chunks at places that its own lines
+choose, so it is cut the same way wherever it stands. Chunks are then compared byte by byte.
+
+Such cuts alone would leave a passage's ends in chunks with the lines around it, and miss a short
+passage altogether. So texts are first parted at every seam, or pair of neighbouring lines, that
+occurs only once in the corpus. No repeated chunk can hold such a seam, so this also keeps nearly
+all unique text out of the comparison.
 """
 
 from functools import reduce
@@ -63,58 +66,52 @@ def line_chunks(text: Column, window: int = 2, min_lines: int = 2, max_lines: in
         hashes = F.transform(lines, lambda line: F.pmod(F.xxhash64(line), F.lit(_MODULUS)))
         return bind(bind(bind(hashes, rolled), ends), lambda stops: cut(lines, stops))
 
-    return bind(F.split(F.coalesce(text, F.lit("")), "\n"), chunks)
+    return bind(_lines(text), chunks)
 
 
-def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, min_lines: int = 2, max_lines: int = 32
+) -> DataFrame:
     """Keep only the first occurrence of each chunk, by ``doc_id`` and then by place in the text.
 
+    A passage is a run of lines whose seams all repeat, and of which at least ``min_lines`` are not
+    blank. ``line_chunks`` cuts the passages, and every other line is a chunk of its own.
+
     Returns every row with its ``text`` cleaned, plus ``n_chunks``, ``n_chunks_removed`` and
-    ``n_chars_removed``, which replace any columns of those names. ``chunking`` goes to
-    ``line_chunks``. Chunks of one line or of white space alone always stay, and so do null and
-    empty texts. A null id comes first. Rows with the same id and text are one document, and get
-    the same result.
+    ``n_chars_removed``, which replace any columns of those names. Chunks of one line or of white
+    space alone always stay, and so do null and empty texts. A null id comes first. Rows with the
+    same id and text are one document, and get the same result. No rows give no rows.
     """
     key = document_key(F.col("doc_id"), F.col("text")).alias("key")
     texts = docs.select(key, "text")
-    chunks = line_chunks(F.col("text"), **chunking)
-    place = F.struct("key", "number")
-
-    def numbers_by_document(places: DataFrame, name: str) -> DataFrame:
-        return places.select("place.*").groupBy("key").agg(F.collect_list("number").alias(name))
 
-    def all_but(*kept: str) -> Column:
-        lists = (F.coalesce(name, F.array()) for name in kept)
-        numbers = reduce(F.array_except, lists, F.sequence(F.lit(0), F.size("chunks") - 1))
-        return F.filter(numbers, lambda number: _can_go(F.col("chunks")[number]))
+    def chunks_of_run(lines: Column) -> Column:
+        is_passage = F.size(F.filter(lines, _is_visible)) >= min_lines
+        cut = line_chunks(F.array_join(lines, "\n"), window, min_lines, max_lines)
+        return F.when(is_passage, cut).otherwise(lines)
 
     # Both groupings give the places that stay, so no join ever meets a common chunk's many rows.
-    hashes = F.posexplode(F.transform(chunks, _chunk_hash))
-    hashed = texts.select("key", hashes.alias("number", "hash"))
-    by_hash = hashed.groupBy("hash").agg(F.count("*").alias("count"), F.min(place).alias("place"))
-    unique = numbers_by_document(by_hash.where("count = 1"), "unique")
     # Texts travel apart from the other columns, so that both uses below share one shuffle of them.
-    screened = texts.dropDuplicates(["key"]).join(unique, "key", "left")
-
-    suspects = F.transform(
-        all_but("unique"),
-        lambda number: F.struct(number.alias("number"), F.col("chunks")[number].alias("chunk")),
-    )
-    by_bytes = (
-        screened.withColumn("chunks", chunks)
-        .select("key", F.inline(suspects))
+    parted = texts.dropDuplicates(["key"]).join(_unique_seams(texts), "key", "left")
+    chunks = F.flatten(F.transform(_runs(F.col("text"), F.col("seams")), chunks_of_run))
+    first_places = (
+        parted.select("key", F.posexplode(chunks).alias("number", "chunk"))
+        .where(_can_go(F.col("chunk")))
         .groupBy(F.xxhash64("chunk"), F.col("chunk").cast("binary"))
-        .agg(F.min(place).alias("place"))
+        .agg(F.min(F.struct("key", "number")).alias("place"))
+        .groupBy(F.col("place.key").alias("key"))
+        .agg(F.collect_list("place.number").alias("first"))
     )
+    numbers = F.sequence(F.lit(0), F.size("chunks") - 1)
+    later = F.array_except(numbers, F.coalesce("first", F.array()))
     judged = (
-        screened.join(numbers_by_document(by_bytes, "first"), "key", "left")
+        parted.join(first_places, "key", "left")
         .withColumn("chunks", chunks)
-        .withColumn("removed", all_but("unique", "first"))
+        .withColumn("removed", F.filter(later, lambda number: _can_go(F.col("chunks")[number])))
     )
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("chunks") - 1), "removed")
-    rebuilt = F.array_join(F.transform(kept, lambda number: F.col("chunks")[number]), "\n")
-    shortened = F.when(F.size("removed") > 0, rebuilt).otherwise(F.col("text"))
+    kept = F.transform(F.array_except(numbers, "removed"), lambda number: F.col("chunks")[number])
+    shortened = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
     results = {
         "text": F.col("shortened"),
         "n_chunks": F.size("chunks"),
@@ -129,9 +126,58 @@ def remove_repeated_chunks(docs: DataFrame, **chunking: int) -> DataFrame:
     )
 
 
-def _chunk_hash(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _unique_seams(texts: DataFrame) -> DataFrame:
+    """For each ``key``, the ``seams`` that occur nowhere else, as the number of lines before each.
+
+    Equal hashes of different seams can only hide a cut. They never make different chunks equal.
+    """
+
+    def hashes(lines: Column) -> Column:
+        following = F.slice(lines, 2, F.size(lines))
+        return F.transform(following, lambda line, number: _seam_hash(lines[number], line))
+
+    # A place is kept as separate numbers, with which Spark aggregates by hash and not by sorting.
+    place = ("doc_id", "text_hash", "number")
+    is_unique = F.min(F.xxhash64(*place)) == F.max(F.xxhash64(*place))
+    return (
+        texts.select("key.*", F.posexplode(bind(_lines(F.col("text")), hashes)))
+        .toDF(*place, "hash")
+        .groupBy("hash")
+        .agg(*(F.min(name).alias(name) for name in place), is_unique.alias("is_unique"))
+        .where("is_unique")
+        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .agg(F.sort_array(F.collect_list(F.col("number") + 1)).alias("seams"))
+    )
+
+
+def _runs(text: Column, seams: Column) -> Column:
+    """The lines of a text, in one array for each run between the ascending ``seams``."""
+
+    def between(lines: Column, stops: Column) -> Column:
+        def run(stop: Column, number: Column) -> Column:
+            first = F.coalesce(F.get(stops, number - 1), F.lit(0))
+            return F.slice(lines, first + 1, stop - first)
+
+        return F.transform(stops, run)
+
+    def runs(lines: Column) -> Column:
+        all_stops = F.array_append(F.coalesce(seams, F.array()), F.size(lines))
+        return bind(all_stops, lambda stops: between(lines, stops))
+
+    return bind(_lines(text), runs)
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _seam_hash(before: Column, after: Column) -> Column:
+    return F.xxhash64(before, after)
+
+
+def _is_visible(text: Column) -> Column:
+    return text.rlike(r"\S")
 
 
 def _can_go(chunk: Column) -> Column:
-    return chunk.contains("\n") & chunk.rlike(r"\S")
+    return chunk.contains("\n") & _is_visible(chunk)

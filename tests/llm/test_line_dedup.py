@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,17 +27,27 @@ def chunks_of(spark, texts, **chunking):
     return [row[0] for row in chunked.collect()]
 
 
-def brute_force(spark, rows):
-    """Walk through the documents in order, remembering every chunk."""
-    seen, results = set(), []
-    for (doc_id, _), chunks in zip(rows, chunks_of(spark, [text for _, text in rows]), strict=True):
-        kept = []
-        for chunk in chunks:
+def brute_force(spark, rows, seam=lambda before, after: (before, after)):
+    """Part the texts at their unique seams, and walk through them remembering every chunk."""
+    counts = Counter(seam(*pair) for _, text in rows for pair in pairwise(text.split("\n")))
+    runs = []
+    for doc_id, text in rows:
+        runs.append((doc_id, text.split("\n")[:1]))
+        for before, after in pairwise(text.split("\n")):
+            if counts[seam(before, after)] == 1:
+                runs.append((doc_id, []))
+            runs[-1][1].append(after)
+
+    seen, kept, totals = set(), defaultdict(list), Counter()
+    cuts = chunks_of(spark, ["\n".join(run) for _, run in runs])
+    for (doc_id, run), chunks in zip(runs, cuts, strict=True):
+        is_passage = sum(bool(line.strip()) for line in run) >= 2
+        for chunk in chunks if is_passage else run:
             if chunk not in seen or "\n" not in chunk or not chunk.strip():
-                kept.append(chunk)
+                kept[doc_id].append(chunk)
             seen.add(chunk)
-        results.append((doc_id, "\n".join(kept), len(chunks), len(chunks) - len(kept)))
-    return results
+            totals[doc_id] += 1
+    return [(n, "\n".join(kept[n]), totals[n], totals[n] - len(kept[n])) for n, _ in rows]
 
 
 def summary(frame):
@@ -44,9 +56,8 @@ def summary(frame):
 
 @pytest.mark.parametrize(("least", "most"), [(2, 32), (4, 6)])
 def test_chunks_rebuild_the_text_and_keep_their_sizes(spark, least, most):
-    texts = ["\n".join(lines(0, count)) for count in range(1, 40)] + [
-        "same\n" * 100, "\n\n", "a\r\nb"
-    ]
+    texts = ["\n".join(lines(0, count)) for count in range(1, 40)]
+    texts += ["same\n" * 100, "\n\n", "a\r\nb"]
     for text, chunks in zip(
         texts, chunks_of(spark, texts, min_lines=least, max_lines=most), strict=True
     ):
@@ -62,29 +73,41 @@ def test_boundaries_do_not_move_when_lines_are_put_in_front(spark):
     assert all(chunks[2 - len(original) :] == original[2:] for chunks in shifted)
 
 
-def test_a_shared_passage_stays_once_and_own_lines_all_stay(spark):
-    passage = lines(0, 40)
+@pytest.mark.parametrize("length", [2, 5, 40])
+def test_a_shared_passage_stays_once_and_own_lines_all_stay(spark, length):
+    passage = lines(0, length)
     own = {doc_id: lines(1000 * doc_id, 4 + doc_id) for doc_id in range(1, 6)}
     rows = [
         (doc_id, "\n".join(each[:doc_id] + passage + each[doc_id:])) for doc_id, each in own.items()
     ]
     first, *others = summary(remove_repeated_chunks(documents(spark, rows)))
     assert first.text == rows[0][1]
-    for row in others:
-        assert [line for line in row.text.split("\n") if line not in passage] == own[row.doc_id]
-        assert sum(line in row.text for line in passage) < 14
+    assert all(row.text.split("\n") == own[row.doc_id] for row in others)
+
+
+def test_an_excerpt_of_a_longer_passage_is_cut_like_the_passage(spark):
+    passage = lines(0, 90)
+    rows = [(1, "\n".join(passage)), (2, "\n".join(passage)), (3, "\n".join(passage[17:70]))]
+    _, copy, excerpt = summary(remove_repeated_chunks(documents(spark, rows)))
+    assert copy.text == ""
+    assert not any(line in excerpt.text for line in passage[25:62])
+
+
+def test_a_single_repeated_line_stays_even_between_blank_lines(spark):
+    rows = [(n, f"{prose(n, 9)}\n\nIntroduction\n\n{prose(n + 50, 9)}") for n in range(20)]
+    result = summary(remove_repeated_chunks(documents(spark, rows)))
+    assert [(row.doc_id, row.text) for row in result] == rows
 
 
 @pytest.mark.parametrize("collide", [False, True], ids=["hashes", "colliding hashes"])
 def test_many_repeats_within_and_across_documents(spark, monkeypatch, collide):
-    if collide:
-        monkeypatch.setattr(line_dedup, "_chunk_hash", lambda chunk: F.length(chunk))
     chance = random.Random(1)
-    rows = [
-        (n, "\n".join(chance.choices(["a", "b", "A", ""], k=chance.randint(1, 25))))
-        for n in range(60)
-    ]
-    assert summary(remove_repeated_chunks(documents(spark, rows))) == brute_force(spark, rows)
+    stock = ["a", "b", "A", ""] * 40 + lines(0, 20)
+    rows = [(n, "\n".join(chance.choices(stock, k=chance.randint(1, 25)))) for n in range(60)]
+    if collide:
+        monkeypatch.setattr(line_dedup, "_seam_hash", lambda before, after: F.lit(0))
+    expected = brute_force(spark, rows, lambda *_: 0) if collide else brute_force(spark, rows)
+    assert summary(remove_repeated_chunks(documents(spark, rows))) == expected
 
 
 def test_the_sample_documents(spark, data_dir):
