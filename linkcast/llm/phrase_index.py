@@ -16,15 +16,15 @@ from linkcast.llm.frames import join_hint, lookup_table, store
 from linkcast.paths import literal
 from linkcast.workspace import new_folder
 
-# Digits, small letters and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything outside ASCII. Java is slow to match negated ranges.
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 _MATCH = ("phrase", "length", "doc", "start")
 
 
 def terms(text: Column) -> Column:
     """The terms of a text in order, with A to Z in lower case. A null text has none."""
-    return F.transform(_words(text), lambda word: F.xxhash64(word))
+    return F.transform(_words(text), _term)
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class PhraseIndex:
             docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc"))
             .select("doc_id", "doc", F.posexplode(closed).alias("position", "word"))
             .select(
-                F.when(~is_end, F.xxhash64("word")).alias("term"),
+                F.when(~is_end, _term(F.col("word"))).alias("term"),
                 "doc",
                 "position",
                 F.when(is_end, F.col("doc_id")).alias("doc_id"),
@@ -119,7 +119,11 @@ class PhraseIndex:
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(
-        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
-    )
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+
+
+def _term(word: Column) -> Column:
+    """``lower`` is the faster way, but it would also change letters outside ASCII."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(translated))

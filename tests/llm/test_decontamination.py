@@ -54,13 +54,20 @@ def test_overlapping_windows_of_a_tiny_vocabulary(spark, monkeypatch, configure,
 
 
 def test_odd_documents_and_items(spark):
-    items = [
-        (10, prose(5, 12)), (10, prose(5, 12)), (9, prose(5, 10).upper()), (None, prose(8, 11))
-    ]
+    items = [(10, prose(5, 12))] * 2 + [(9, prose(5, 10).upper()), (None, prose(8, 11))]
     items += [(1, None), (2, "?!"), (3, "one"), (4, prose(1500, 30)), (5, prose(9, 2))]
     assert assert_equals_brute_force(spark, odd_documents(), items) == 7
 
 
+def test_only_ascii_parts_words_and_only_its_letters_lose_their_case(spark):
+    # The Kelvin sign is the one whose lower case is an ASCII letter.
+    signs = [*map(chr, range(0x180)), "\N{KELVIN SIGN}", "\N{LINE SEPARATOR}", "😀"]
+    text = " ".join(f"X{sign}y" for sign in signs)
+    found = documents(spark, [(1, text)]).select(terms(F.col("text"))).first()[0]
+    pairs = set(zip(brute_force.index_words(text), found, strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(found))
+
+
 def test_empty_tables(spark):
     assert assert_equals_brute_force(spark, [], [(1, "a b")]) == 0
     assert assert_equals_brute_force(spark, [(1, "a b")], []) == 0
