@@ -1,4 +1,4 @@
-"""A page as a tree of block elements whose leaves are its blocks of text, with their features."""
+"""A page as a tree of block elements whose leaves are its blocks of text."""
 
 import re
 from html.parser import HTMLParser
@@ -6,13 +6,14 @@ from html.parser import HTMLParser
 TEXT = "#text"
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | {"p", "pre"}
-_BLOCKS = _PARAGRAPHS | frozenset(
+PARAGRAPHS = _HEADINGS | {"p", "pre"}
+_BLOCKS = PARAGRAPHS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form header hgroup legend li main menu nav ol section summary "
     "table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CONTROLS = frozenset("button input select textarea".split())
 # Elements whose content is not text that a reader sees on the page.
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -31,7 +32,8 @@ _IMPLIED_ENDS = {
 _FURNITURE_WORD = re.compile(
     r"(ads?|aside|form|dialog|modal|rail|side|tags?|alert|search|login|legal|foot|meta)$|nav|menu|"
     r"breadcrumb|footer|contentinfo|sidebar|complementary|widget|banner|masthead|topbar|toolbar|"
-    r"cookie|consent|gdpr|notice|popup|advert|adsense|sponsor|promo|comments?$|disqus|discussion|"
+    r"cookie|consent|gdpr|notice|popup|advert|adsense|sponsor|promo|"
+    r"comment(?!ary|ator)|disqus|discussion|"
     r"repl(y|ies)|respon(d|ses)|shar(e|ing)$|social|related|recommend|popular|trending|newsletter|"
     r"subscribe|signup|pag(er|ination)|copyright|disclaimer"
 )
@@ -59,6 +61,8 @@ class Node:
         self.link_chars = 0
         self.blocks = int(tag == TEXT)
         self.has_title = tag == "h1"
+        self.has_control = False
+        self.classes = ""
 
 
 def parse(html: str | None) -> list[Node]:
@@ -79,49 +83,6 @@ def parse(html: str | None) -> list[Node]:
     return nodes
 
 
-def features(nodes: list[Node]) -> list[tuple]:
-    """The same number of categorical features for each node."""
-    holder = list(range(len(nodes)))
-    setting, prose = [""] * len(nodes), [0] * len(nodes)
-    for place, node in enumerate(nodes[1:], 1):
-        above = setting[node.parent]
-        setting[place] = above if above == "furniture" else node.hint or above
-        if node.tag == TEXT or node.tag in _PARAGRAPHS or (node.blocks == 1 and not node.hint):
-            holder[place] = holder[node.parent]
-        if node.tag == TEXT:
-            weight = {"furniture": 0.01, "content": 3}.get(setting[place], 1)
-            prose[holder[place]] += weight * (node.chars - node.link_chars)
-
-    richest = max(range(len(nodes)), key=prose.__getitem__)
-    relation = ["before" if place < richest else "after" for place in range(len(nodes))]
-    relation[richest], place = "richest", richest
-    while place:
-        place = nodes[place].parent
-        relation[place] = "above"
-    has_article = any(node.hint == "content" for node in nodes)
-
-    rows = []
-    for place, node in enumerate(nodes):
-        parent = nodes[node.parent]
-        if place and relation[node.parent] in ("richest", "inside"):
-            relation[place] = "inside"
-        shape = "leaf" if node.tag == TEXT else "line" if node.tag in _PARAGRAPHS else "box"
-        rows.append(
-            (
-                (node.tag, parent.tag if node.tag == TEXT else ""),
-                (shape, node.hint, setting[node.parent]),
-                (shape, node.hint),
-                (shape, relation[place], node.has_title),
-                (shape, setting[place], has_article),
-                (shape, min(node.chars.bit_length() // 2, 5)),
-                (shape, 4 * node.link_chars // (node.chars + 1)),
-                (shape, 4 * node.chars // (nodes[0].chars + 1)),
-                (shape, relation[place], min(node.blocks, 3), node.link_chars > 0),
-            )
-        )
-    return rows
-
-
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -137,6 +98,8 @@ class _TreeBuilder(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         if self._unseen == [tag] and (tag == "p" or tag in _IMPLIED_ENDS):
             self._unseen.clear()
+        if tag in _CONTROLS:
+            self.nodes[self._open[-1]].has_control = True
         if tag in _VOID:
             if tag == "br":
                 self.handle_data(" ")
@@ -145,7 +108,7 @@ class _TreeBuilder(HTMLParser):
         elif self._unseen or tag in _UNSEEN or _is_hidden(tag, attributes):
             self._unseen.append(tag)
         elif tag in _BLOCKS:
-            self._open_block(tag, _hint(tag, attributes))
+            self._open_block(tag, attributes)
         else:
             self._in_link |= tag == "a"
             if tag not in ("html", "body") and _hint("", attributes) == "furniture":
@@ -179,15 +142,17 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(node)
         self._parts, self._link_chars, self._marked_chars = [], 0, 0
 
-    def _open_block(self, tag, hint):
+    def _open_block(self, tag, attributes):
         self.end_block()
         if self.nodes[self._open[-1]].tag == "p":
             self._open.pop()
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         if len(self._open) < _MAX_DEPTH:
-            self.nodes.append(Node(self._open[-1], len(self._open), tag, hint))
-            self._open.append(len(self.nodes) - 1)
+            node = Node(self._open[-1], len(self._open), tag, _hint(tag, attributes))
+            node.classes = attributes.get("class", "")
+            self._open.append(len(self.nodes))
+            self.nodes.append(node)
 
     def _close(self, tags, barriers) -> bool:
         for depth in range(len(self._open) - 1, 0, -1):
@@ -207,10 +172,8 @@ def _revise_hints(nodes: list[Node]) -> None:
         has_heading = first.parent == place and first.tag in _HEADINGS - {"h1"}
         if has_heading and not node.hint and _FURNITURE_HEADING.match(second.text):
             node.hint = "furniture"
-        share = node.chars / (nodes[0].chars + 1)
-        if node.hint == "furniture" and node.blocks > 1 and share > (
-            0.6 if node.has_title else 0.95
-        ):
+        fills_page = node.chars / (nodes[0].chars + 1) > (0.6 if node.has_title else 0.95)
+        if node.hint == "furniture" and node.blocks > 1 and fills_page:
             node.hint = "frame"
 
 

@@ -7,11 +7,13 @@ messages, passed up and then down, give exact marginals. Many pages go through o
 
 from collections.abc import Callable, Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 from linkcast.llm.kernels import dom
+from linkcast.llm.kernels.page_features import features
 from linkcast.llm.kernels.ragged import byte_sizes, slices
 
 EXTRACTED = "text string, n_blocks long, n_content_blocks long, confidence double"
@@ -55,7 +57,7 @@ class TreeModel:
     def marginals(self, forest: "Forest") -> tuple[float, np.ndarray, np.ndarray]:
         """The log partition function, and the marginals of each node alone and with its parent."""
         tables = self.edge_weights[forest.is_text.astype(int)]
-        below = self.node_weights[forest.features].sum(axis=1)
+        below = self.node_weights[forest.features].sum(axis=1)[forest.kind]
         given_parent = np.zeros_like(tables)
         for level in reversed(forest.levels[1:]):
             message, given_parent[level] = _normalise(tables[level] + below[level, None, :])
@@ -86,13 +88,18 @@ class TreeModel:
 
 
 class Forest:
-    """The nodes of several pages in flat arrays, with their features numbered by ``number``."""
+    """The nodes of several pages in flat arrays, with their features numbered by ``number``.
+
+    Most nodes look like others, so ``features`` has one row for each ``kind`` of node.
+    """
 
     def __init__(self, pages: list[list[dom.Node]], number: Callable[[tuple], int]):
         sizes = [len(nodes) for nodes in pages]
         nodes = [node for page in pages for node in page]
-        rows = (row for page in pages for row in dom.features(page))
-        self.features = np.array([list(map(number, enumerate(row))) for row in rows])
+        rows = (row for page in pages for row in features(page))
+        kinds: dict[tuple, int] = {}
+        self.kind = np.array([kinds.setdefault(row, len(kinds)) for row in rows])
+        self.features = np.array([list(map(number, enumerate(row))) for row in kinds])
         self.parent = np.repeat(np.cumsum(sizes) - sizes, sizes) + [node.parent for node in nodes]
         self.is_text = np.array([node.tag == dom.TEXT for node in nodes])
         self.depth = np.array([node.depth for node in nodes])
@@ -102,8 +109,8 @@ class Forest:
     def counts(self, nodes: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """How often each weight is used, given the chances of node and edge states."""
         by_edge = [edges[(self.is_text == leaf) & (self.depth > 0)].sum(axis=0) for leaf in (0, 1)]
-        repeated = np.repeat(nodes, self.features.shape[1], axis=0)
-        by_node = np.column_stack([np.bincount(self.features.ravel(), each) for each in repeated.T])
+        by_kind = (np.bincount(self.kind, each).repeat(self.features.shape[1]) for each in nodes.T)
+        by_node = np.column_stack([np.bincount(self.features.ravel(), each) for each in by_kind])
         return np.concatenate([np.ravel(by_edge), by_node.ravel()])
 
 
@@ -112,9 +119,8 @@ def _true_states(nodes: list[dom.Node], text: str) -> list[int]:
     leaves = [place for place, node in enumerate(nodes) if node.text]
     blocks = [nodes[place].text for place in leaves]
     content = np.zeros(len(nodes), int)
-    for first, _, size in SequenceMatcher(
-        None, blocks, text.split("\n"), False
-    ).get_matching_blocks():
+    alignment = SequenceMatcher(None, blocks, text.split("\n"), autojunk=False)
+    for first, _, size in alignment.get_matching_blocks():
         content[leaves[first : first + size]] = 1
     for place in range(len(nodes) - 1, 0, -1):
         content[nodes[place].parent] += content[place]
@@ -126,10 +132,11 @@ def _true_states(nodes: list[dom.Node], text: str) -> list[int]:
 
 def _normalise(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The log of the summed exponentials along the last axis, and each one's share."""
-    top = scores.max(axis=-1, keepdims=True)
-    weights = np.exp(scores - top)
-    total = weights.sum(axis=-1, keepdims=True)
-    return (np.log(total) + top)[..., 0], weights / total
+    # NumPy is slow to reduce an axis this short, so its few slices are combined instead.
+    top = reduce(np.maximum, np.moveaxis(scores, -1, 0))
+    weights = np.exp(scores - top[..., None])
+    total = sum(np.moveaxis(weights, -1, 0))
+    return np.log(total) + top, weights / total[..., None]
 
 
 def _minimise(loss: Callable, point: np.ndarray, tolerance: float = 1e-4) -> np.ndarray:

@@ -9,7 +9,9 @@ from collections.abc import Iterator
 
 # For each part of a page: the elements made for it, and class names that sites give it.
 _NAMES = {
-    "article": ("article main", "content post entry-content story article-body main text"),
+    "article": ("article article main", "content post entry-content story article-body main text"),
+    "body": ("", "content entry-content article-body text"),
+    "column": ("main", "content main page-content"),
     "header": ("header", "header site-header masthead topbar"),
     "menu": ("nav", "nav menu navbar main-menu breadcrumbs"),
     "notice": ("dialog aside", "cookie-notice consent banner alert"),
@@ -22,6 +24,7 @@ _NAMES = {
     "teaser": ("article", "teaser card post"),
     "frame": ("form", "sidebar-right menu-open tag-news"),
     "footer": ("footer", "footer site-footer copyright legal"),
+    "unnamed": ("section", "box block"),
 }
 _PLAIN_NAMES = "wrap container row col box block inner page c1 x7".split()
 
@@ -39,40 +42,51 @@ class _Layout:
         self.main_text: list[str] = []
         self._chance = chance
         self._semantic, self._classed = chance.choice([(0.9, 1), (0.5, 0.8), (0, 1), (0, 0)])
+        self._is_bare = chance.random() < 0.5
 
     def page(self) -> str:
         before = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         beside = self._some(0.35, self._sidebar, self._advert)
         column = self._article() if self._chance.random() < 0.97 else ""
-        column = self._wrapped(
-            column + self._some(0.35, self._links, self._teasers, self._comments, self._form)
-        )
+        column += self._some(0.35, self._links, self._teasers, self._comments, self._form)
+        is_named = self._chance.random() < 0.25
+        column = self._part("column", column) if is_named else self._wrapped(column)
         middle = self._chance.choice([column + beside, column + beside, beside + column])
         if self._chance.random() < 0.1:
-            middle = f"<table><tr><td>{beside}<td>{column}</table>"
-        elif self._chance.random() < 0.3:
-            middle = self._part("article", middle)
+            top, edge, bottom = (self._some(0.5, lambda: self._words(25)) for _ in range(3))
+            middle = f"<table><tr><td>{top}<tr><td>{beside}<td>{column}<td>{edge}"
+            middle += f"<tr><td>{bottom}</table>"
+        elif self._chance.random() < 0.2:
+            middle = self._part("column", middle)
         after = self._some(0.2, self._notice, self._menu) + self._some(0.9, self._footer)
         whole = before + self._wrapped(middle) + after
         return self._wrapped(self._part("frame", whole) if self._chance.random() < 0.1 else whole)
 
     def _article(self) -> str:
         chance = self._chance
-        title = self._kept(
-            chance.choice(["h1", "h1", "h1", "h2"]), 12
-        ) if chance.random() < 0.9 else ""
-        if title and chance.random() < 0.2 * self._semantic:
-            title = f"<header>{title}</header>"
+        rank = chance.choice(["h1"] * 8 + ["h2"] * 3 + ["p"])
+        title = self._some(0.92, lambda: self._kept(rank, 12))
+        is_header = chance.random() < 0.2 * self._semantic
+        title = f"<header>{title}</header>" if is_header else self._wrapped(title)
         tag = chance.choice(["p"] * 6 + ["div"])
-        sections = [self._section(tag) for _ in range(chance.choice([1, 1, 1, 2, 3]))]
-        if chance.random() < 0.2:
-            sections = [f"<section>{section}</section>" for section in sections]
-        body = "".join(sections)
-        if chance.random() < 0.2:
-            body = self._part("article", body)
+        sections = [self._section(tag)]
+        for _ in range(chance.choice([0, 0, 1, 1, 2])):
+            sections.append(self._some(0.5, lambda: self._kept("h2", 8)) + self._section(tag))
+        has_headline = bool(title) and rank != "p"
+        if chance.random() < 0.4:
+            title, sections[0] = "", title + sections[0]
+        if chance.random() < 0.4:
+            box, name = chance.choice([("section", ""), ("div", "part")] * 2 + [("div", "")])
+            sections = [f'<{box} class="{name}">{section}</{box}>' for section in sections]
+        body = self._some(0.3 * (self._classed == 1), self._advert).join(sections)
+        if chance.random() < 0.3:
+            body = self._part("body", body)
         extras = self._some(0.15 * (self._classed == 1), self._footer, self._comments)
+        extras = extras or self._some(0.1, self._unnamed_comments)
         whole = title + body + self._some(0.15, self._links) + extras
-        return self._part("article", whole) if chance.random() < 0.88 else whole
+        if chance.random() < 0.12:
+            return whole
+        return self._part("article", whole) + self._some(0.15 * has_headline, self._afterword)
 
     def _section(self, tag: str) -> str:
         chance, kept = self._chance, self._kept
@@ -102,16 +116,15 @@ class _Layout:
         return "<tr>" + self._kept("th", 2) + self._kept("td", 6)
 
     def _header(self) -> str:
-        name = self._line(self._chance.choice(["h1", "div", "a"]), 3)
+        name = self._line(self._chance.choice(["h1", "h1", "div", "a"]), 3)
         return self._part("header", name + self._some(0.5, lambda: self._line("p", 10), self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._link_list(2))
 
     def _notice(self) -> str:
-        return self._part(
-            "notice", self._line("p", 40) + self._some(0.6, lambda: self._line("a", 2))
-        )
+        answer = self._some(0.7, lambda: self._line(self._chance.choice(["a", "button"]), 2))
+        return self._part("notice", self._line("p", 60) + answer)
 
     def _advert(self) -> str:
         if self._classed == 1 and self._chance.random() < 0.15:
@@ -137,13 +150,28 @@ class _Layout:
         return self._part("form", f"<form>{self._line('p', 20)}{self._line('label', 3)}</form>")
 
     def _comments(self) -> str:
-        def comment() -> str:
-            author = self._line(self._chance.choice(["a", "b", "h4"]), 2)
-            return self._part("comment", author + self._line("p", 90) + self._line("a", 1))
+        if self._chance.random() < 0.3:
+            return self._unnamed_comments()
+        is_bare = self._chance.random() < 0.4
+        remarks = self._several(lambda: self._line("p", 120), 1) if is_bare else self._remarks()
+        return self._part("comments", self._line(self._chance.choice(["h2", "h3"]), 2) + remarks)
+
+    def _unnamed_comments(self) -> str:
+        heading = self._some(0.6, lambda: self._line(self._chance.choice(["h2", "h3"]), 3))
+        return self._part("unnamed", heading + self._remarks())
 
-        is_bare = self._classed == 1 and self._chance.random() < 0.4
-        remarks = self._line("p", 250) if is_bare else self._several(comment)
-        return self._part("comments", self._line("h2", 2) + remarks)
+    def _remarks(self) -> str:
+        byline = self._chance.choice(["a", "b", "cite", "div", "footer", "h4"])
+        reply = self._some(0.4, lambda: self._line("a", 1))
+
+        def remark() -> str:
+            return self._part("comment", self._line(byline, 2) + self._line("p", 120) + reply)
+
+        return self._several(remark, 1)
+
+    def _afterword(self) -> str:
+        remarks = self._several(lambda: self._wrapped(self._line("p", 120)), 1)
+        return self._part("unnamed", self._line(self._chance.choice(["h2", "h3"]), 3) + remarks)
 
     def _footer(self) -> str:
         line = self._line(self._chance.choice(["span", "p"]), 25)
@@ -161,6 +189,8 @@ class _Layout:
             return f"<{tag}>{inner}</{tag}>"
         names = classes if self._chance.random() < self._classed else _PLAIN_NAMES
         tag = self._chance.choice(["div"] * 5 + ["section"])
+        if names is _PLAIN_NAMES and self._is_bare:
+            return f"<{tag}>{inner}</{tag}>"
         return f'<{tag} class="{self._chance.choice(names)}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
@@ -182,5 +212,5 @@ class _Layout:
     def _some(self, share: float, *makers) -> str:
         return "".join(make() for make in makers if self._chance.random() < share)
 
-    def _several(self, make) -> str:
-        return "".join(make() for _ in range(self._chance.randint(2, 5)))
+    def _several(self, make, least: int = 2) -> str:
+        return "".join(make() for _ in range(self._chance.randint(least, 5)))

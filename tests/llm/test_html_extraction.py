@@ -43,6 +43,18 @@ PAGES = {
         <div class="widget">About us</div></div><div id="footer">Imprint</div></form>""",
     "named by a heading": f"""<nav><a href=/>Home</a></nav><h1>Title</h1><p>{FIRST}<p>{SECOND}
         <section><h2>2 Comments</h2><p>{REMARK}</section><footer>Imprint</footer>""",
+    "comments as nested articles": f"""<main><article><h1>Title</h1><p>{FIRST}<p>{SECOND}</p>
+        <section>{f"<article><footer>Reader</footer><p>{REMARK}</article>" * 3}</section>""",
+    "comments as further articles": f"""<main><article><h1>Title</h1><p>{FIRST}<p>{SECOND}</article>
+        <section><h2>Your say</h2>{f"<article><b>Reader</b><p>{REMARK}</article>" * 3}""",
+    "a comment list": f"""<div id="content"><div class="post"><h1>Title</h1><p>{FIRST}<p>{SECOND}
+        </div><ol class="commentlist"><li><cite>Reader</cite><div class="text"><p>{REMARK}""",
+    "long unmarked comments": f"""<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div>
+        <div>{f"<div><b>Reader</b><p>{REMARK}</div>" * 4}</div>""",
+    "title in its own box": f"""<div><div><h1>Title</h1></div><div><p>{FIRST}<p>{SECOND}</div></div>
+        <div>All rights reserved. <a href=/t>Terms</a></div>""",
+    "parted by an advert": f"""<div class="content"><div class="half"><h1>Title</h1><p>{FIRST}</div>
+        <div class="ad">Buy it now</div><div class="half"><p>{SECOND}</div></div>""",
     "table": f"""<table><tr><td><a href=/>Home</a><br><a href=/b>Blog</a>
         <td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table><div style="display: none">{REMARK}</div>""",
 }
@@ -81,7 +93,7 @@ def test_message_passing_equals_a_sum_over_all_labellings():
     expected = np.zeros((size, 3))
     for states in map(np.array, product(range(3), repeat=size)):
         edges = model.edge_weights[forest.is_text.astype(int), states[forest.parent], states]
-        score = model.node_weights[forest.features, states[:, None]].sum()
+        score = model.node_weights[forest.features[forest.kind], states[:, None]].sum()
         expected[np.arange(size), states] += np.exp(score + edges[forest.depth > 0].sum())
     log_partition, marginals, _ = model.marginals(forest)
     assert log_partition == pytest.approx(np.log(expected[0].sum()))
