@@ -139,13 +139,15 @@ def _unique_seams(texts: DataFrame) -> DataFrame:
     # A place is kept as separate numbers, with which Spark aggregates by hash and not by sorting.
     place = ("doc_id", "text_hash", "number")
     is_unique = F.min(F.xxhash64(*place)) == F.max(F.xxhash64(*place))
+    # A key with a nullable hash would be of another type, and joining on it would reshuffle texts.
+    key = F.struct("doc_id", F.coalesce("text_hash", F.lit(0)).alias("text_hash"))
     return (
         texts.select("key.*", F.posexplode(bind(_lines(F.col("text")), hashes)))
         .toDF(*place, "hash")
         .groupBy("hash")
         .agg(*(F.min(name).alias(name) for name in place), is_unique.alias("is_unique"))
         .where("is_unique")
-        .groupBy(F.struct("doc_id", "text_hash").alias("key"))
+        .groupBy(key.alias("key"))
         .agg(F.sort_array(F.collect_list(F.col("number") + 1)).alias("seams"))
     )
 

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -116,6 +117,15 @@ def test_the_sample_documents(spark, data_dir):
     assert summary(queries.texts_without_repeats(spark, data_dir)) == expected
 
 
+def test_texts_are_shuffled_once(spark, data_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    remove_repeated_chunks(spark.read.parquet(f"{data_dir}/documents.parquet")).explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    # Within dropDuplicates, the text is an aggregate's buffer, which has a valueSet flag.
+    assert sum(bool(re.search(r"\b(text|valueSet)#", columns)) for columns in inputs) == 1
+
+
 def test_odd_documents(spark):
     text, other = "\n".join(lines(0, 9)), "\n".join(lines(50, 9))
     staying = [*odd_documents(), (20, text), (20, text), (None, other)]
