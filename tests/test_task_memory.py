@@ -1,11 +1,16 @@
 """What one task holds in memory doesn't grow with the input."""
 
+import re
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
-from linkcast.plans import ingestion, ingestion_sql
+from linkcast.plans import capacity_reports, capacity_reports_sql, ingestion, ingestion_sql
 from linkcast.sinks.parquet import write_table
-from tests.support import assert_same_rows
+from tests.support import Tables, assert_same_rows
+
+ROWS_PER_TASK = 10
 
 
 @pytest.fixture
@@ -22,6 +27,22 @@ def plans_run(spark):
     return lambda: [run.physicalPlanDescription() for run in newest() if run.executionId() > last]
 
 
+@pytest.fixture
+def small_tasks(spark):
+    spark.conf.set("spark.linkcast.rowsPerTask", ROWS_PER_TASK)
+    yield
+    spark.conf.unset("spark.linkcast.rowsPerTask")
+
+
+def readings(count, received_at=datetime(2024, 2, 9)):
+    """Made-up readings: two days for each link, three links a device and four devices a hub."""
+    links = [(f"H{n // 24}", f"ct-{n // 6 % 4}", f"MAC {n // 2 % 3}") for n in range(count)]
+    return [
+        ("B1", *link, datetime(2024, 2, 1 + n % 2), 50.0 if n > 7 else None, n, 0.0, received_at)
+        for n, link in enumerate(links)
+    ]
+
+
 def test_ingested_lines_are_written_in_one_pass_without_a_sort(spark, odd, plans_run):
     result = ingestion.ingest_exports(spark, odd.dir)
     (write,) = (plan for plan in plans_run() if "WriteFiles" in plan)
@@ -35,3 +56,18 @@ def test_a_failed_write_leaves_the_session_as_it_was(spark, tmp_path, configure,
     with pytest.raises(AnalysisException, match="already exists"):
         write_table(spark.range(3).selectExpr("id", "id AS part"), str(tmp_path), "part")
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
+@pytest.mark.parametrize("tasks", [6, 12])
+def test_network_load_takes_more_tasks_for_more_readings(
+    spark, tmp_path, small_tasks, capsys, tasks
+):
+    half = readings(tasks * ROWS_PER_TASK // 2)
+    tables = Tables.write(tmp_path, downstream_readings=half, upstream_readings=half)
+    result = capacity_reports.network_daily_load(spark, tables.dir)
+    result.explain()
+    before_tiers = capsys.readouterr().out.partition("Expand")[2]
+    assert re.search(rf"partitioning\(direction#\d+, phub#\d+, cmts#\d+, {tasks}\)", before_tiers)
+    assert before_tiers.index("Window") < before_tiers.index("Exchange ")
+    assert before_tiers.count("Exchange ") == 2
+    assert_same_rows(result, tables.query(capacity_reports_sql.NETWORK_DAILY_LOAD))
