@@ -6,7 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from linkcast.plans import capacity_reports, capacity_reports_sql, ingestion, ingestion_sql
+from linkcast.plans import (
+    capacity_reports,
+    capacity_reports_sql,
+    incremental,
+    incremental_sql,
+    ingestion,
+    ingestion_sql,
+)
 from linkcast.sinks.parquet import write_table
 from tests.support import Tables, assert_same_rows
 
@@ -71,3 +78,20 @@ def test_network_load_takes_more_tasks_for_more_readings(
     assert before_tiers.index("Window") < before_tiers.index("Exchange ")
     assert before_tiers.count("Exchange ") == 2
     assert_same_rows(result, tables.query(capacity_reports_sql.NETWORK_DAILY_LOAD))
+
+
+def test_both_loads_sort_readings_only_in_tasks_sized_by_their_rows(
+    spark, tmp_path, small_tasks, plans_run
+):
+    delivered = readings(60) + readings(70, received_at=datetime(2024, 3, 9))
+    tables = Tables.write(tmp_path / "tables", downstream_readings=delivered)
+    result = incremental.upsert_readings(spark, tables.dir, f"{tmp_path}/store")
+
+    writes = [plan for plan in plans_run() if "WriteFiles" in plan]
+    shuffles = [set(re.findall(r"partitioning\(ts#.*, (\d+)\), (\w+)", plan)) for plan in writes]
+    assert shuffles == [{("6", "REPARTITION_BY_NUM")}, {("13", "REPARTITION_BY_NUM")}]
+    assert_same_rows(result, tables.query(incremental_sql.CURRENT_READINGS))
+
+    before = len(plans_run())
+    incremental.upsert_readings(spark, tables.dir, f"{tmp_path}/store")
+    assert len(plans_run()) == before
